@@ -1,0 +1,103 @@
+"""Cutting each class into bounded blocks of nearby rows, so that a neighbour search can be spread out."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendsift.functions.numbers import quotient
+from spendsift.linalg.distances import NearestSoFar
+from spendsift.linalg.sparse import SparseRows
+from spendsift.operators.ranking import number_rows
+
+NEIGHBORS_SCHEMA = "row_id bigint, neighbors array<struct<distance:double,neighbor_id:bigint>>"
+
+_MAX_AXES = 8
+_CELLS_PER_DEVIATION = 2**12
+_KEY_WORDS = 3
+_BITS_PER_WORD = 7
+
+# Multiplying a 7-bit number by the first and masking with the second moves its bit i to bit 8i.
+_SPREAD_FACTOR, _SPREAD_MASK = 0x40810204081, 0x01010101010101
+
+
+@dataclass(frozen=True)
+class Axes:
+    """The few slots along which the rows spread most, with their means and the widest deviation."""
+
+    slots: list[int]
+    means: list[float]
+    deviation: float
+
+    @classmethod
+    def fit(cls, vectors: DataFrame) -> Axes:
+        """Measure the slots of ``entries``. Figures are cut to single precision to be repeatable."""
+        rows, weight = max(vectors.count(), 1), F.col("weight")
+        mean = F.sum(weight) / rows
+        variance = F.sum(weight * weight) / rows - mean * mean
+        widest = (
+            vectors.select(F.inline("entries"))
+            .groupBy("slot")
+            .agg(mean.cast("float").alias("mean"), variance.cast("float").alias("variance"))
+            .where((F.col("variance") > 0) & (F.col("variance") < math.inf))
+            .orderBy(F.desc("variance"), "slot")
+            .take(_MAX_AXES)
+        )
+        slots, means, variances = zip(*sorted(widest or [(0, 0.0, 1.0)]))
+        return cls(list(slots), list(means), math.sqrt(max(variances)))
+
+    def coordinates(self) -> Column:
+        """A row's weights in the axes' slots."""
+        places = (F.array_position("entries.slot", slot).cast("int") for slot in self.slots)
+        return F.array(*(F.coalesce(F.get("entries", place - 1).weight, F.lit(0.0)) for place in places))
+
+    def z_order(self, coordinates: Column, shift_seed: Column) -> Column:
+        """A sort key that keeps near rows mostly together. Each seed shifts the grid differently."""
+        middle = 2 ** (_KEY_WORDS * _BITS_PER_WORD - 1)
+        cells = []
+        for axis, mean in enumerate(self.means):
+            shift = F.hash(shift_seed, F.lit(axis)) % (_CELLS_PER_DEVIATION // 2)
+            cell = (coordinates[axis] - mean) * (_CELLS_PER_DEVIATION / self.deviation) + middle + shift
+            cells.append(F.least(F.greatest(cell, F.lit(0)), F.lit(2 * middle - 1)).cast("bigint"))
+
+        def word(place: int) -> Column:
+            digits = (F.shiftright(cell, place * _BITS_PER_WORD) % 2**_BITS_PER_WORD for cell in cells)
+            spread = ((digit * _SPREAD_FACTOR).bitwiseAND(_SPREAD_MASK) for digit in digits)
+            return sum(F.shiftleft(bits, axis) for axis, bits in enumerate(spread))
+
+        return F.array(*(word(place) for place in reversed(range(_KEY_WORDS))))
+
+
+def cut_into_blocks(rows: DataFrame, groups: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Add ``block`` from 0: each group, in ``order``, cut into even parts of at most ``size`` rows."""
+    numbered = number_rows(rows, [*groups, *order], "position")
+    extents = numbered.groupBy(*groups).agg(F.min("position").alias("start"), F.count("*").alias("length"))
+    length, offset = F.col("length"), F.col("position") - F.col("start")
+    block = F.floor(offset / length * quotient(length + (size - 1), size))
+    return numbered.join(extents, list(groups)).select(*rows.columns, block.alias("block"))
+
+
+def block_members() -> Column:
+    """Aggregate: the rows of one block as a single value."""
+    return F.collect_list(F.struct("row_id", "entries")).alias("members")
+
+
+def unpack_members(members: pa.Array) -> Iterator[tuple[np.ndarray, SparseRows]]:
+    """The distinct ids and the vectors of each block in an Arrow column, by ascending id."""
+    for block in members:
+        ids, first = np.unique(block.values.field("row_id"), return_index=True)
+        yield ids, SparseRows.from_arrow(block.values.field("entries")).take(first)
+
+
+def neighbor_lists(nearest: NearestSoFar) -> pa.RecordBatch:
+    """A block's result as rows of ``NEIGHBORS_SCHEMA``."""
+    offsets, ids, distances = nearest.found()
+    neighbors = pa.StructArray.from_arrays([distances, ids], ["distance", "neighbor_id"])
+    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), neighbors)
+    return pa.record_batch({"row_id": nearest.ids, "neighbors": lists})

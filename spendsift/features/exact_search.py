@@ -1,0 +1,126 @@
+"""Exact nearest neighbours within each class, by blocks and bounding boxes.
+
+A block's own rows give each of them a radius within which its true neighbours lie. Another block is
+visited only if its bounding box comes within that radius, nearest boxes first, and radii shrink along
+the way. Only the final neighbours leave a task.
+
+How much this prunes depends on the data: where the boxes separate little, the time grows with the
+square of the class size. Very large classes belong to :mod:`spendsift.features.window_search`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spendsift.features.blocking import (
+    NEIGHBORS_SCHEMA,
+    Axes,
+    block_members,
+    cut_into_blocks,
+    neighbor_lists,
+    unpack_members,
+)
+from spendsift.functions.numbers import quotient
+from spendsift.linalg.distances import NearestSoFar
+from spendsift.workspace import materialize, task_count
+
+BLOCK_ROWS = 2_048
+
+_FAN_OUT = 16
+
+
+def search_exactly(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each row's ``count`` nearest classmates, as rows of ``NEIGHBORS_SCHEMA``."""
+    axes = Axes.fit(vectors)
+    blocks = materialize(_boxed_blocks(vectors, axes, count, block_rows), "neighbor-blocks")
+    slots = np.array(axes.slots)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = points = None
+        for batch in batches:
+            visits = batch.select(["is_other", "low", "high"]).to_pylist()
+            for visit, (ids, targets) in zip(visits, unpack_members(batch["members"])):
+                if not visit["is_other"]:
+                    if nearest:
+                        yield neighbor_lists(nearest)
+                    nearest = NearestSoFar(ids, targets, count)
+                    points = targets.on_columns(slots).to_dense(len(slots))
+                gaps = np.linalg.norm(points - points.clip(visit["low"], visit["high"]), axis=1)
+                nearest.offer(ids, targets, np.flatnonzero(gaps <= nearest.radii))
+        if nearest:
+            yield neighbor_lists(nearest)
+
+    return (
+        _blocks_within_reach(blocks.drop("members"), len(slots))
+        .join(blocks.withColumnRenamed("block", "target"), ["class_code", "target"])
+        .withColumn("is_other", F.col("query") != F.col("target"))
+        .repartition(task_count(vectors.sparkSession), "class_code", "query")
+        .sortWithinPartitions("class_code", "query", "is_other", "gap", "target")
+        .select("is_other", "low", "high", "members")
+        .mapInArrow(scan, NEIGHBORS_SCHEMA)
+    )
+
+
+def _bounding_box(low: str, high: str, dimensions: int) -> list[Column]:
+    return [
+        F.array(*(F.min(F.col(low)[axis]) for axis in range(dimensions))).alias("low"),
+        F.array(*(F.max(F.col(high)[axis]) for axis in range(dimensions))).alias("high"),
+    ]
+
+
+def _boxed_blocks(vectors: DataFrame, axes: Axes, count: int, block_rows: int) -> DataFrame:
+    """One row per block: its members, their bounding box, and the largest radius among them."""
+
+    @F.arrow_udf("double")
+    def reach(members: pa.Array) -> pa.Array:
+        radii = []
+        for ids, rows in unpack_members(members):
+            nearest = NearestSoFar(ids, rows, count)
+            nearest.offer(ids, rows)
+            radii.append(nearest.radii.max())
+        return pa.array(radii, pa.float64())
+
+    located = vectors.withColumn("point", axes.coordinates())
+    ordered = located.withColumn("z", axes.z_order(F.col("point"), F.lit(0)))
+    return (
+        cut_into_blocks(ordered, ["class_code"], ["z", "row_id"], block_rows)
+        .repartition(task_count(vectors.sparkSession), "class_code", "block")
+        .groupBy("class_code", "block")
+        .agg(block_members(), *_bounding_box("point", "point", len(axes.slots)))
+        .withColumn("reach", reach("members"))
+    )
+
+
+def _blocks_within_reach(boxes: DataFrame, dimensions: int) -> DataFrame:
+    """The ``query`` and ``target`` blocks that must meet, and the ``gap`` between their boxes.
+
+    Runs of successive blocks form a tree of ever larger boxes. Descending it discards distant
+    regions as a whole, so not even the boxes of a class are all compared with each other.
+    """
+    last_block, run_lengths = boxes.agg(F.max("block")).first()[0] or 0, [1]
+    while run_lengths[0] * _FAN_OUT <= last_block:
+        run_lengths.insert(0, run_lengths[0] * _FAN_OUT)
+
+    def separation(axis: int) -> Column:
+        above = F.col("target_box.low")[axis] - F.col("query_box.high")[axis]
+        below = F.col("query_box.low")[axis] - F.col("target_box.high")[axis]
+        return F.greatest(above, below, F.lit(0.0))
+
+    gap = F.sqrt(sum(separation(axis) ** 2 for axis in range(dimensions)))
+    roots = boxes.where(F.col("block") == 0)
+    pairs = roots.select("class_code", F.col("block").alias("query"), F.col("block").alias("target"))
+    for run_length in run_lengths:
+        regions = boxes.groupBy("class_code", quotient(F.col("block"), run_length)).agg(
+            F.struct(*_bounding_box("low", "high", dimensions), F.max("reach").alias("reach"))
+        )
+        for side in ("query", "target"):
+            children = F.explode(F.sequence(F.col(side) * _FAN_OUT, (F.col(side) + 1) * _FAN_OUT - 1))
+            named = regions.toDF("class_code", side, f"{side}_box")
+            pairs = pairs.withColumn(side, children).join(named, ["class_code", side])
+        pairs = pairs.where(gap <= F.col("query_box.reach")).select("class_code", "query", "target", gap.alias("gap"))
+    return pairs

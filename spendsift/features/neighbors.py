@@ -1,0 +1,52 @@
+"""The nearest rows of the same class, by Euclidean distance."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendsift.features.exact_search import search_exactly
+from spendsift.features.window_search import search_in_windows
+from spendsift.operators.ranking import top_per_group
+from spendsift.workspace import materialize
+
+DEFAULT_NEIGHBORS = 5
+
+# Up to about this class size, the exact search is also the faster one.
+MAX_EXACT_CLASS_ROWS = 50_000
+
+Search = Callable[[DataFrame, int], DataFrame]
+
+
+def cheaper_search(largest_class: int) -> Search:
+    """The search to use where nearly nearest neighbours are good enough."""
+    return search_exactly if largest_class <= MAX_EXACT_CLASS_ROWS else search_in_windows
+
+
+def nearest_classmates(vectors: DataFrame, count: int, search: Search) -> DataFrame:
+    """``row_id, place, neighbor_id, distance`` for rows of ``row_id, class_code`` and canonical ``entries``.
+
+    One vector may fill much of a class. Beyond its first ``count + 1`` copies, further ones change
+    nobody's distances, so they skip the search and take the first copies as their neighbours.
+    """
+    same_vector = ["fingerprint", "class_code", "entries"]
+    rows = vectors.select("row_id", "class_code", "entries", F.xxhash64("entries").alias("fingerprint"))
+    firsts = materialize(top_per_group(rows, same_vector, ["row_id"], count + 1), "first-copies")
+    crowded = (
+        firsts.join(firsts.where(F.col("place") > count).select("fingerprint"), "fingerprint", "left_semi")
+        .groupBy(*same_vector)
+        .agg(F.sort_array(F.collect_list("row_id")).alias("ids"))
+    )
+    at_zero = F.transform(
+        F.slice("ids", 1, count), lambda copy: F.struct(F.lit(0.0).alias("distance"), copy.alias("neighbor_id"))
+    )
+    later_copies = rows.join(crowded, same_vector).where(F.col("row_id") > F.get("ids", count))
+
+    lists = search(firsts.select("row_id", "class_code", "entries"), count).unionByName(
+        later_copies.select("row_id", at_zero.alias("neighbors"))
+    )
+    return lists.select("row_id", F.posexplode("neighbors").alias("index", "neighbor")).select(
+        "row_id", (F.col("index") + 1).alias("place"), "neighbor.neighbor_id", "neighbor.distance"
+    )

@@ -1,0 +1,122 @@
+"""Approximate nearest neighbours within each class, in time linear in the rows.
+
+A near neighbour either shares a sparse slot with the row, such as a merchant's name, or lies close to
+it along the dense axes. So each row is listed once under each of its sparse slots and twice under its
+whole class, every list is put in Z-order, and rows are compared within fixed windows of those lists.
+
+The result is audited against exact neighbours of a few hundred probe rows. If too few are right, the
+search is repeated with wider windows and, failing that, done exactly.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendsift.features.blocking import (
+    NEIGHBORS_SCHEMA,
+    Axes,
+    block_members,
+    cut_into_blocks,
+    neighbor_lists,
+    unpack_members,
+)
+from spendsift.features.exact_search import search_exactly
+from spendsift.functions.numbers import seeded_hash
+from spendsift.linalg.distances import NearestSoFar
+from spendsift.linalg.sparse import SparseRows
+from spendsift.operators.ranking import top_per_group
+from spendsift.schemas import DEFAULT_SEED
+from spendsift.workspace import Shared, materialize, task_count
+
+logger = logging.getLogger(__name__)
+
+WINDOWS = (512, 4_096, 32_768)
+MIN_RECALL = 0.95
+PROBES = 400
+
+_CLASS_WIDE_LISTS = 2
+
+
+def search_in_windows(
+    vectors: DataFrame, count: int, windows: Sequence[int] = WINDOWS, min_recall: float = MIN_RECALL
+) -> DataFrame:
+    """Each row's ``count`` nearly nearest classmates at their true distances, as ``NEIGHBORS_SCHEMA``."""
+    listings = _listings(vectors)
+    for window in windows:
+        found = materialize(_best_in_windows(listings, count, max(window, 2 * count + 2)), "neighbors")
+        recall = estimate_recall(vectors, found, count)
+        logger.info("Windows of %d rows found %.1f%% of the probes' neighbours", window, 100 * recall)
+        if recall >= min_recall:
+            return found
+    return search_exactly(vectors, count)
+
+
+def _listings(vectors: DataFrame) -> DataFrame:
+    """Each row once per list. The slots' lists are strung together as ``series`` 0."""
+    axes = Axes.fit(vectors)
+    sparse_slots = F.array_except("entries.slot", F.lit(axes.slots))
+    by_slot = F.transform(sparse_slots, lambda slot: F.struct(F.lit(0).alias("series"), slot.alias("list")))
+    class_wide = (
+        F.struct(F.lit(series).alias("series"), F.lit(-series).alias("list"))
+        for series in range(1, _CLASS_WIDE_LISTS + 1)
+    )
+    return (
+        vectors.withColumn("point", axes.coordinates())
+        .select("*", F.inline(F.concat(by_slot, F.array(*class_wide))))
+        .withColumn("z", axes.z_order(F.col("point"), F.col("list")))
+        .drop("point")
+    )
+
+
+def _best_in_windows(listings: DataFrame, count: int, window: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, rows in unpack_members(batch["members"]):
+                nearest = NearestSoFar(ids, rows, count)
+                nearest.offer(ids, rows)
+                yield neighbor_lists(nearest)
+
+    series = ["class_code", "series"]
+    # A row is in no more lists than it has entries, which bounds what is gathered for it.
+    offers = F.array_distinct(F.flatten(F.collect_list("neighbors")))
+    return (
+        cut_into_blocks(listings, series, ["list", "z", "row_id"], window)
+        .repartition(task_count(listings.sparkSession), *series, "block")
+        .groupBy(*series, "block")
+        .agg(block_members())
+        .mapInArrow(search, NEIGHBORS_SCHEMA)
+        .groupBy("row_id")
+        .agg(F.slice(F.sort_array(offers), 1, count).alias("neighbors"))
+    )
+
+
+def estimate_recall(vectors: DataFrame, found: DataFrame, count: int) -> float:
+    """The share of ``PROBES`` rows' found neighbours that are no farther than their true last one."""
+    probes = vectors.orderBy(seeded_hash(DEFAULT_SEED, "probe", "row_id")).limit(PROBES).toArrow()
+    shared = Shared(vectors.sparkSession, probes)
+
+    def nearest_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.get()
+        nearest = NearestSoFar(np.asarray(table["row_id"]), SparseRows.from_arrow(table["entries"]), count)
+        wanted = np.asarray(table["class_code"])
+        for batch in batches:
+            ids, classes = np.asarray(batch["row_id"]), np.asarray(batch["class_code"])
+            rows = SparseRows.from_arrow(batch["entries"])
+            for code in np.intersect1d(classes, wanted):
+                members = np.flatnonzero(classes == code)
+                nearest.offer(ids[members], rows.take(members), np.flatnonzero(wanted == code))
+        yield neighbor_lists(nearest)
+
+    offers = vectors.mapInArrow(nearest_in_partition, NEIGHBORS_SCHEMA).select("row_id", F.inline("neighbors"))
+    radii = top_per_group(offers, ["row_id"], ["distance"], count).groupBy("row_id").agg(
+        F.max("distance").alias("radius")
+    )
+    checked = found.join(radii, "row_id").select("radius", F.explode("neighbors.distance").alias("distance"))
+    recall = F.avg((F.col("distance") <= F.col("radius")).cast("double"))
+    return checked.agg(F.coalesce(recall, F.lit(1.0))).first()[0]
