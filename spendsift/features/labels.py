@@ -23,6 +23,11 @@ class LabelCodes:
         sizes = count_classes(train, "category")
         return cls(list(sizes), list(sizes.values()))
 
+    @property
+    def code_sizes(self) -> dict[int, int]:
+        """The training rows of each code."""
+        return dict(enumerate(self.sizes))
+
     def encode(self, name: Column) -> Column:
         """The code of a class name, or null for a class that training lacked."""
         return F.nullif(F.array_position(self._names(), name) - 1, F.lit(-1)).cast("int")

@@ -11,7 +11,7 @@ from spendsift.features.indicators import LEVELS_SCHEMA, learn_levels, with_indi
 from spendsift.features.labels import LabelCodes
 from spendsift.features.scaling import Scaler
 from spendsift.features.text import TermWeights, VocabularySettings
-from spendsift.functions.vectors import entry, non_zero
+from spendsift.functions.vectors import entry
 from spendsift.sources.model_store import load_state, save_state
 from spendsift.sources.tables import table_path, write_table
 from spendsift.workspace import concurrently, local_frame
@@ -78,7 +78,7 @@ class Preprocessor:
         return self.transform(rows).select(
             F.col("txn_id").alias("row_id"),
             self.labels.encode(F.col("category")).alias("class_code"),
-            non_zero(F.col("entries")).alias("entries"),
+            "entries",
             *keep,
         )
 

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.text import phrases, tokens
 from spendsift.functions.vectors import entry
 from spendsift.schemas import ENTRIES_TYPE
 
+DEFAULT_MAX_TERMS = 5_000
+
 
 @dataclass(frozen=True)
 class VocabularySettings:
     """How many terms to keep, how many rows a term must occur in, and its most words."""
 
-    max_terms: int = 5_000
+    max_terms: int = DEFAULT_MAX_TERMS
     min_rows: int = 2
     max_words: int = 2
 
@@ -36,8 +37,8 @@ def with_terms(rows: DataFrame, max_words: int) -> DataFrame:
     return worded.withColumn("terms", F.concat(*by_length)).drop("words")
 
 
-def learn_vocabulary(train: DataFrame, settings: VocabularySettings, row_count: int) -> DataFrame:
-    """The most frequent terms of the ``row_count`` training rows, with ``slot``, counts and ``idf``.
+def learn_vocabulary(train: DataFrame, settings: VocabularySettings) -> DataFrame:
+    """The most frequent terms of the training rows, with ``slot``, counts and ``idf``.
 
     Ties at the cap go to the first term by code point. Spark ML's ``CountVectorizer`` leaves them to
     chance, which would give another model on every run.
@@ -55,6 +56,7 @@ def learn_vocabulary(train: DataFrame, settings: VocabularySettings, row_count:
         .orderBy(F.desc("occurrences"), "term")
         .limit(settings.max_terms)
     )
+    row_count = train.groupBy().count().scalar()
     return kept.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("slot"),
@@ -64,6 +66,22 @@ def learn_vocabulary(train: DataFrame, settings: VocabularySettings, row_count:
     )
 
 
+def with_term_counts(rows: DataFrame, vocabulary: Sequence[str], max_words: int) -> DataFrame:
+    """Add ``terms``, and for those in ``vocabulary`` their ascending ``slots`` there and their ``counts``.
+
+    The last two also come as the Spark ML vector ``tf``. Terms are looked up in place, without a shuffle.
+    """
+    counted = _term_counter(rows.sparkSession, vocabulary).transform(with_terms(rows, max_words))
+    return counted.withColumns({"slots": F.unwrap_udt("tf")["indices"], "counts": F.unwrap_udt("tf")["values"]})
+
+
+def _term_counter(spark: SparkSession, vocabulary: Sequence[str]) -> CountVectorizerModel:
+    # ``from_vocabulary`` hands the JVM one term per call, which takes a second for each 5,000 terms.
+    terms = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(vocabulary))
+    counter = CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+    return counter.setInputCol("terms").setOutputCol("tf")
+
+
 @dataclass(frozen=True)
 class TermWeights:
     """A fitted vocabulary: at most ``max_terms`` terms in slot order, and the idf of each."""
@@ -75,29 +93,21 @@ class TermWeights:
     @classmethod
     def fit(cls, train: DataFrame, settings: VocabularySettings) -> TermWeights:
         """Learn the vocabulary from the descriptions of ``train``."""
-        vocabulary = sorted(learn_vocabulary(train, settings, train.count()).collect())
-        return cls([row.term for row in vocabulary], [row.idf for row in vocabulary], settings.max_words)
+        vocabulary = learn_vocabulary(train, settings).select("term", "idf").toArrow().sort_by("term")
+        return cls(vocabulary["term"].to_pylist(), vocabulary["idf"].to_pylist(), settings.max_words)
 
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the entries ``(1 + ln tf) * idf`` of each description, scaled to length 1. No shuffle."""
         if not self.terms:
             return rows.withColumn(output, F.array().cast(ENTRIES_TYPE))
-        counted = self._counter.transform(with_terms(rows, self.max_words))
-        tf, tf_idf = F.unwrap_udt("tf"), F.unwrap_udt("tf_idf")
-        dampened = F.zip_with(tf["values"], tf_idf["values"], lambda n, product: product / n * (1 + F.log(n)))
-        weighted = counted.select(*rows.columns, tf["indices"].alias("slots"), dampened.alias("weights"))
+        times_idf = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="tf", outputCol="tf_idf")
+        counted = times_idf.transform(with_term_counts(rows, self.terms, self.max_words))
+        products = F.unwrap_udt("tf_idf")["values"]
+        dampened = F.zip_with("counts", products, lambda count, product: product / count * (1 + F.log(count)))
+        weighted = counted.select(*rows.columns, "slots", dampened.alias("weights"))
 
         def unit_entries(squared_length: Column) -> Column:
             return F.zip_with("slots", "weights", lambda slot, w: entry(slot, w / F.sqrt(squared_length)))
 
         entries = F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w, unit_entries)
         return weighted.select(*rows.columns, entries.alias(output))
-
-    @cached_property
-    def _counter(self) -> PipelineModel:
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(self.terms, inputCol="terms", outputCol="tf"),
-                ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="tf", outputCol="tf_idf"),
-            ]
-        )

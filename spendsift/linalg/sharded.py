@@ -54,6 +54,7 @@ class ShardedMatrix:
     """
 
     blocks: DataFrame
+    classes: Sequence[int]
     class_sizes: Sequence[int]
     columns: np.ndarray
     shards: int
@@ -78,7 +79,7 @@ class ShardedMatrix:
             .sortWithinPartitions("key")
             .mapInArrow(pack_blocks, "block_no int, block binary")
         )
-        return cls(checkpoint(blocks).persist(), list(class_sizes.values()), columns, shards, seed)
+        return cls(checkpoint(blocks).persist(), list(class_sizes), list(class_sizes.values()), columns, shards, seed)
 
     @classmethod
     def of(cls, vectors: DataFrame, seed: int = DEFAULT_SEED) -> ShardedMatrix:
@@ -169,23 +170,6 @@ def add_nested(left: Any, right: Any) -> Any:
     return left + right
 
 
-def map_vectors(
-    spark: SparkSession, function: Callable[[SparseRows], np.ndarray], entries: Column, element_type: str
-) -> Column:
-    """A column of the rows of ``function(vectors)``, computed batch by batch wherever the rows are."""
-    shared = Shared(spark, function)
-    arrow_type = {"int": pa.int32(), "double": pa.float64()}[element_type]
-
-    def apply(batches):
-        task_function = shared.get()
-        for batch in batches:
-            values = task_function(SparseRows.from_arrow(batch))
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * values.shape[1]
-            yield pa.ListArray.from_arrays(offsets, pa.array(values.ravel()).cast(arrow_type))
-
-    return F.arrow_udf(apply, f"array<{element_type}>", F.ArrowUDFType.SCALAR_ITER)(entries)
-
-
 def _pack_blocks(
     batches: Iterator[pa.RecordBatch], classes: np.ndarray, columns: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

@@ -62,10 +62,12 @@ class SparseRows:
 
     @classmethod
     def from_arrow(cls, entries: pa.Array | pa.ChunkedArray) -> SparseRows:
-        """Rows from an Arrow column of canonical entries."""
+        """The non-zero entries of an Arrow column whose rows list their slots in ascending order."""
         flat = pc.list_flatten(entries)
         slots, weights = (np.asarray(pc.struct_field(flat, name)) for name in ("slot", "weight"))
-        return cls.of_lengths(np.asarray(pc.list_value_length(entries)), slots, weights)
+        kept = weights != 0
+        lengths = np.bincount(np.asarray(pc.list_parent_indices(entries))[kept], minlength=len(entries))
+        return cls.of_lengths(lengths, slots[kept], weights[kept])
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.features.preprocessor import Preprocessor
-from spendsift.functions.vectors import non_zero
-from spendsift.linalg.sharded import ShardedMatrix, map_vectors
-from spendsift.models.families import FAMILIES, Model, Settings, family_of
+from spendsift.linalg.frames import map_vectors
+from spendsift.linalg.sharded import ShardedMatrix
+from spendsift.models.families import FAMILIES, Family, Model, Settings, family_of
 from spendsift.operators.splitting import with_held_out
 from spendsift.schemas import DEFAULT_SEED
-from spendsift.sources.filesystem import SUCCESS_MARKER, mark_complete, mark_incomplete, require
+from spendsift.sources.filesystem import is_complete, mark_complete, mark_incomplete
 from spendsift.sources.model_store import load_state, save_state
 from spendsift.workspace import concurrently
 
@@ -37,14 +37,30 @@ class Classifier:
         seed: int = DEFAULT_SEED,
     ) -> Classifier:
         """Train on cleaned transactions, fitting the features on them too unless they are given."""
-        family = family_of(candidates[0])
         preprocessor = preprocessor or Preprocessor.fit(train)
-        if not preprocessor.labels.names:
+        marked = with_held_out(train, family_of(candidates[0]).validation_share, seed)
+        vectors = preprocessor.labelled_vectors(marked, "held_out")
+        return cls.fit_vectors(vectors, preprocessor.labels.code_sizes, preprocessor, candidates, seed)
+
+    @classmethod
+    def fit_vectors(
+        cls,
+        vectors: DataFrame,
+        class_sizes: Mapping[int, int],
+        preprocessor: Preprocessor,
+        candidates: Sequence[Settings],
+        seed: int = DEFAULT_SEED,
+    ) -> Classifier:
+        """Train on labelled vectors that ``preprocessor`` made, which may since have been oversampled."""
+        if not class_sizes:
             raise ValueError("Cannot train a model without training rows.")
-        vectors = preprocessor.labelled_vectors(with_held_out(train, family.validation_share, seed), "held_out")
-        sizes = dict(enumerate(preprocessor.labels.sizes))
-        with ShardedMatrix.pack(vectors, sizes, np.arange(preprocessor.width), seed) as matrix:
-            return cls(preprocessor, candidates, family.fit(matrix, candidates))
+        with ShardedMatrix.pack(vectors, class_sizes, np.arange(preprocessor.width), seed) as matrix:
+            return cls(preprocessor, candidates, family_of(candidates[0]).fit(matrix, candidates))
+
+    @property
+    def family(self) -> Family:
+        """The kind of model."""
+        return family_of(self.candidates[0])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, the first candidate's class. Rows are scored in place, on streams too."""
@@ -57,14 +73,14 @@ class Classifier:
         return each.withColumn("predicted", self.preprocessor.labels.decode(F.col("code"))).drop("code")
 
     def _with_codes(self, rows: DataFrame) -> DataFrame:
-        codes = map_vectors(rows.sparkSession, self.model.predict, non_zero(F.col("entries")), "int")
+        codes = map_vectors(rows.sparkSession, self.model.predict, F.col("entries"), "int")
         return self.preprocessor.transform(rows).withColumn("codes", codes)
 
     def save(self, path: str) -> None:
         """Write the model with its settings, features and class names."""
         spark = self.preprocessor.levels.sparkSession
         state = {
-            "family": family_of(self.candidates[0]).name,
+            "family": self.family.name,
             "candidates": [asdict(settings) for settings in self.candidates],
             "model": asdict(self.model),
         }
@@ -79,7 +95,8 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Read what :meth:`save` wrote."""
-        require(spark, f"{path}/{SUCCESS_MARKER}", "a completely saved model")
+        if not is_complete(spark, path):
+            raise FileNotFoundError(f"Cannot find a completely saved model at {path}")
         state = load_state(spark, f"{path}/state")
         family = FAMILIES[state["family"]]
         return cls(

@@ -30,6 +30,7 @@ class Family:
     model_type: type
     fit: Callable[[ShardedMatrix, Sequence[Settings]], Model]
     grids: dict[str, list[Settings]]
+    recommended: Settings
     validation_share: float = 0.0
 
     def candidates(self, grid_name: str) -> list[Settings]:
@@ -54,8 +55,12 @@ RANDOM_FOREST = Family(
             features_per_split=["sqrt", "log2"],
         ),
     },
+    ForestSettings(trees=200, max_depth=40, features_per_split="log2"),
 )
 
+# Quick to train and to apply, so it is the model behind routine scoring and experiments.
+LINEAR_SVM = SvmSettings(kernel="linear", c=0.1, gamma="none")
+
 SVM = Family(
     "svm",
     SvmSettings,
@@ -71,6 +76,7 @@ SVM = Family(
             *grid(SvmSettings, kernel=["rbf"], c=[1.0, 10.0, 100.0], gamma=["scale", "0.1", "0.01"]),
         ],
     },
+    LINEAR_SVM,
 )
 
 MLP = Family(
@@ -89,14 +95,12 @@ MLP = Family(
             learning_rate=[5e-4, 1e-3, 2e-3],
         ),
     },
+    MlpSettings(components=200, alpha=1e-3),
     VALIDATION_SHARE,
 )
 
 FAMILIES = {family.name: family for family in (RANDOM_FOREST, SVM, MLP)}
 
-# Quick to train and to apply, so it is the model behind routine scoring and experiments.
-LINEAR_SVM = SvmSettings(kernel="linear", c=0.1, gamma="none")
-
 
 def family_of(settings: Settings) -> Family:
     """The family that ``settings`` belong to."""

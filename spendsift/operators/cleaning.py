@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from spendsift.functions import cells
 from spendsift.functions.text import normalize_text
+from spendsift.operators.filtering import where_computed
 from spendsift.schemas import BANK, FINANCE, TRANSACTION_COLUMNS
 
 FALLBACK_CATEGORY = "Other"
 
+_RAW_FIELDS = ("user_id", "txn_date", "description", "amount", "txn_type", "category", "account_name")
+
 
 def map_labels(rows: DataFrame, category_map: DataFrame) -> DataFrame:
     """Replace ``category`` by its class: 'Other' for an unlisted label and null for a blank one.
@@ -32,6 +35,14 @@ def map_labels(rows: DataFrame, category_map: DataFrame) -> DataFrame:
     )
 
 
+def with_raw_cells(feed: DataFrame) -> DataFrame:
+    """Add ``raw_cells``: the row's fields as they were delivered, null where this feed has none."""
+    fields = (
+        (F.col(name) if name in feed.columns else F.lit(None)).cast("string").alias(name) for name in _RAW_FIELDS
+    )
+    return feed.withColumn("raw_cells", F.struct(*fields))
+
+
 def _shared_fields() -> dict[str, Column]:
     return {
         "description": normalize_text("description"),
@@ -92,6 +103,4 @@ def is_valid(labelled: bool = True) -> Column:
 
 def drop_invalid(rows: DataFrame) -> DataFrame:
     """Keep the rows that have a date, a description, a class, a type and a positive amount."""
-    # A filter would be pushed below the cleaning expressions and run all of them a second time.
-    # Exploding an array of one or no element selects the same rows and stays where it is.
-    return rows.withColumn("kept", F.explode(F.when(is_valid(), F.array(F.lit(True))))).drop("kept")
+    return where_computed(rows, is_valid())

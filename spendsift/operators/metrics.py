@@ -18,17 +18,28 @@ COMPOSITE_WEIGHTS = {"f1_macro": 0.4, "precision_macro": 0.25, "recall_macro": 0
 
 CLASS_METRICS = ("precision", "recall", "f1")
 HEADLINE_METRICS = ("accuracy", "precision_macro", "recall_macro", "f1_macro", "f1_weighted", "composite")
+OVERALL_METRICS = (
+    "accuracy",
+    *(f"{metric}_{kind}" for kind in ("macro", "weighted") for metric in CLASS_METRICS),
+    "composite",
+)
 
+_CLASS_PAIR = ["true_category", "predicted_category"]
 
-def confusion_counts(
-    predictions: DataFrame,
-    keys: Sequence[str] = (),
-    truth: str = "category",
-    predicted: str = "predicted",
-) -> DataFrame:
+
+def usable_log_rows(log: DataFrame) -> DataFrame:
+    """The rows of a prediction log that have both classes, each once however often its write was retried."""
+    return log.dropna(subset=_CLASS_PAIR).distinct()
+
+
+def logged_confusion_counts(log: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each pair of ``true_category`` and ``predicted_category`` that occurs."""
-    pair = F.col(truth).alias("true_category"), F.col(predicted).alias("predicted_category")
-    return predictions.groupBy(*keys, *pair).agg(F.count("*").alias("row_count"))
+    return log.groupBy(*keys, *_CLASS_PAIR).agg(F.count("*").alias("row_count"))
+
+
+def confusion_counts(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The same counts for transactions with their own ``category`` and a ``predicted`` one."""
+    return logged_confusion_counts(predictions.select(*keys, "category", "predicted").toDF(*keys, *_CLASS_PAIR), keys)
 
 
 def class_scores(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -111,14 +122,13 @@ def report_lines(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def confusion_square(counts: DataFrame, classes: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The counts for every ordered pair of ``classes``, zeros included; other names are left out."""
     listed = F.lit(list(classes)).cast("array<string>")
-    pair = ["true_category", "predicted_category"]
     square = (
         counts.groupBy(*keys)
         .count()
         .select(*keys, F.explode(listed).alias("true_category"))
         .withColumn("predicted_category", F.explode(listed))
     )
-    return square.join(counts, [*keys, *pair], "left").fillna(0, "row_count")
+    return square.join(counts, [*keys, *_CLASS_PAIR], "left").fillna(0, "row_count")
 
 
 def metric_gains(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Places and row numbers that never gather a large group in one task."""
+"""Places, row numbers and running totals that never gather a large group in one task."""
 
 from __future__ import annotations
 
@@ -29,18 +29,7 @@ def most_frequent(value: str, count: str) -> Column:
 def part_file() -> Column:
     """The file that a row was read from, as a value that sorts like the partitions that were written."""
     name = F.col("_metadata.file_name")
-    return F.struct(F.regexp_extract(name, r"part-(\d+)", 1).cast("int").alias("task"), name.alias("name"))
-
-
-def with_rows_before(rows: DataFrame, chunk: str) -> DataFrame:
-    """Add ``rows_before``: the rows in all earlier chunks. The running sum sees one row per chunk."""
-    earlier = Window.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(chunk)
-        .count()
-        .select(chunk, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("rows_before"))
-    )
-    return rows.join(offsets, chunk)
+    return F.struct(F.length(name).alias("length"), name.alias("name"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -49,7 +38,32 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     The rows are range-partitioned into sorted files. A row's number is its index in its file plus
     the sizes of the files before, and so stays the same when a task runs again.
     """
-    stored = materialize(rows.orderBy(*order), "sorted")
-    located = stored.select("*", part_file().alias("file"), F.col("_metadata.row_index").alias(name))
-    numbered = with_rows_before(located, "file").withColumn(name, F.col("rows_before") + F.col(name))
-    return numbered.select(*rows.columns, name)
+    return number_stored_rows(materialize(rows.orderBy(*order), "sorted"), name)
+
+
+def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0, in the order in which they are stored."""
+    located = stored.select("*", part_file().alias("chunk"), F.col("_metadata.row_index").alias("index"))
+    return _number_across_chunks(located).select(*stored.columns, F.col("number").alias(name))
+
+
+def number_records(records: DataFrame, file_order: Column, name: str) -> DataFrame:
+    """Number the records of a CSV scan from 0, file by file and line by line.
+
+    A split of a file is always read front to back by one task, so its records get successive ids,
+    and the same ones when the task runs again.
+    """
+    split = F.struct(file_order.alias("file"), F.col("_metadata.file_block_start"))
+    located = records.select("*", split.alias("chunk"), F.monotonically_increasing_id().alias("index"))
+    return _number_across_chunks(located).select(*records.columns, F.col("number").alias(name))
+
+
+def _number_across_chunks(rows: DataFrame) -> DataFrame:
+    """Add ``number`` from an ``index`` that counts up within each ``chunk``. The window sees a row per chunk."""
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        rows.groupBy("chunk")
+        .agg(F.count("*").alias("size"), F.min("index").alias("first"))
+        .select("chunk", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    )
+    return rows.join(shifts, "chunk").withColumn("number", F.col("index") + F.col("shift"))

@@ -47,6 +47,10 @@ class Rulebook:
         """Add ``rule``: the matching rule with the lowest number, or null."""
         return self.with_matches(rows).withColumn("rule", F.array_min("rules")).drop("rules")
 
+    def unmatched(self, rows: DataFrame) -> DataFrame:
+        """The rows that no rule matches."""
+        return self.with_matches(rows).where(F.size("rules") == 0).drop("rules")
+
     def relabel(self, rows: DataFrame, source: str = BANK) -> DataFrame:
         """Give the rows of ``source`` their rule's ``category``; add ``old_category`` and ``rule_no``."""
         applicable = F.when(F.col("source_name") == source, F.col("rule"))

@@ -5,6 +5,7 @@ BANK = "personal_transactions"
 
 # In order of precedence: of two copies of a transaction, the one from the earlier source is kept.
 SOURCES = (FINANCE, BANK)
+FEED_TABLES = {FINANCE: "finance_feed", BANK: "bank_feed"}
 
 DEFAULT_SEED = 42
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+_STATUS_FILE = "_STATUS"
+_COMPLETE = b"complete\n"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -34,19 +33,25 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the writer of ``folder`` got to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+    """Whether ``folder`` is marked as completely written."""
+    system, status = _resolve(spark, f"{folder}/{_STATUS_FILE}")
+    return system.exists(status) and system.getFileStatus(status).getLen() == len(_COMPLETE)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
-    system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    system.create(marker, True).close()
+    _write_status(spark, folder, _COMPLETE)
 
 
 def mark_incomplete(spark: SparkSession, folder: str) -> None:
     """Withdraw that record in a single step, before the folder's content is replaced."""
-    system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    withdrawn = _resolve(spark, f"{folder}/_SUPERSEDED-{uuid.uuid4().hex}")[1]
-    if system.exists(marker) and not system.rename(marker, withdrawn):
-        raise OSError(f"Cannot rename the marker in {folder}")
+    _write_status(spark, folder, b"")
+
+
+def _write_status(spark: SparkSession, folder: str, content: bytes) -> None:
+    system, status = _resolve(spark, f"{folder}/{_STATUS_FILE}")
+    stream = system.create(status, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

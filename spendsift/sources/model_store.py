@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import SparkSession
 
-from spendsift.sources.filesystem import SUCCESS_MARKER, require
+from spendsift.sources.filesystem import require
 from spendsift.workspace import local_frame
 
 _SCHEMA = "item int, start bigint, content binary"
@@ -39,7 +39,7 @@ def save_state(spark: SparkSession, path: str, state: dict) -> None:
 
 def load_state(spark: SparkSession, path: str) -> dict:
     """Read what :func:`save_state` wrote. Tuples come back as lists."""
-    require(spark, f"{path}/{SUCCESS_MARKER}", "a completely saved model")
+    require(spark, f"{path}/_SUCCESS", "a completely saved model")
     items: dict[int, bytearray] = defaultdict(bytearray)
     for item, _, content in sorted(spark.read.schema(_SCHEMA).parquet(path).collect()):
         items[item] += content

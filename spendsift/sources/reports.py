@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from spendsift.workspace import task_count
+
 # Standard CSV: inner quotes are doubled, spaces are data, null is an empty cell and '' is "".
 _DIALECT = {
     "escape": '"',
@@ -16,24 +18,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
-    """Replace ``path`` with CSV files whose names and lines follow ``order``."""
-    ordered = rows.orderBy(*order) if order else rows
-    ordered.write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
-
-
-def write_csv_per_group(
-    rows: DataFrame,
-    path: str,
-    groups: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[Column | str],
-    header: bool = True,
-) -> None:
-    """Write one small, ordered CSV file of ``columns`` for each group, or just one without groups."""
-    together = rows.repartition(*groups) if groups else rows.repartition(1)
-    lines = together.sortWithinPartitions(*groups, *order).select(*groups, *columns)
-    lines.write.mode("overwrite").partitionBy(*groups).options(**_DIALECT).csv(path, header=header)
+def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+    """Replace ``path`` with CSV files, any number and size, whose names and lines follow ``order``."""
+    rows.orderBy(*order).write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -44,7 +31,30 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path, header=True, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
 
 
+def write_report(
+    summary: DataFrame,
+    path: str,
+    order: Sequence[Column | str] = (),
+    groups: Sequence[str] = (),
+    columns: Sequence[Column | str] = (),
+    header: bool = True,
+) -> None:
+    """Replace ``path`` with one ordered CSV file, or one per group, of an aggregate with few lines.
+
+    ``columns`` chooses what to show after sorting.
+    """
+    lines = _together(summary, groups)
+    if order:
+        lines = lines.sortWithinPartitions(*groups, *order)
+    if columns:
+        lines = lines.select(*groups, *columns)
+    lines.write.mode("overwrite").partitionBy(*groups).options(**_DIALECT).csv(path, header=header)
+
+
 def write_json(documents: DataFrame, path: str, groups: Sequence[str] = ()) -> None:
-    """Replace ``path`` with one JSON line per row, in one folder per group."""
-    writer = documents.write.mode("overwrite").partitionBy(*groups)
-    writer.json(path, ignoreNullFields=False)
+    """Replace ``path`` with one JSON document, or one per group."""
+    _together(documents, groups).write.mode("overwrite").partitionBy(*groups).json(path, ignoreNullFields=False)
+
+
+def _together(summary: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return summary.repartition(task_count(summary.sparkSession), *groups) if groups else summary.repartition(1)

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.sources.filesystem import exists, is_complete, mark_incomplete
-from spendsift.sources.tables import read_if_present
+from spendsift.sources.filesystem import exists, is_complete, mark_complete, mark_incomplete
+from spendsift.sources.tables import read_if_present, table_path
 from spendsift.workspace import collect_bounded
 
 _PART = "part"
+
+# Four-digit years have 120,000 months between them.
 _MAX_PARTS = 200_000
 
 
@@ -28,18 +30,23 @@ class StoredTable:
     opening the table does that.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, partition: Column):
         self._spark = spark
-        self._path = path
-        self._staging = f"{path}.staging"
+        self._path = table_path(folder, name)
+        self._staging = f"{self._path}.staging"
         self._schema = f"{schema}, {_PART} int"
         self._partition = partition.cast("int")
         self._publish_staged()
 
+    def exists(self) -> bool:
+        """Whether anything has been written to the table yet."""
+        return exists(self._spark, self._path)
+
     def load_once(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless an earlier run finished doing so."""
         if not is_complete(self._spark, self._path):
             self._arranged(rows).write.mode("overwrite").partitionBy(_PART).parquet(self._path)
+            mark_complete(self._spark, self._path)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -48,7 +55,7 @@ class StoredTable:
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that ``rows`` belong in."""
         stored = read_if_present(self._spark, self._path, self._schema)
-        if exists(self._spark, self._path):
+        if self.exists():
             parts = collect_bounded(rows.select(self._partition).distinct(), _MAX_PARTS, "partitions")
             stored = stored.where(F.col(_PART).isin([part for (part,) in parts]))
         return stored.drop(_PART)
@@ -57,14 +64,19 @@ class StoredTable:
         """Add rows without touching stored ones. To repeat it safely, pass only rows not yet stored."""
         self._arranged(rows).write.mode("append").partitionBy(_PART).parquet(self._path)
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they belong in."""
+        self._arranged(rows).write.mode("overwrite").parquet(self._staging)
+        mark_complete(self._spark, self._staging)
+        self._publish_staged()
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same keys, which must be in the same partition."""
-        if not exists(self._spark, self._path):
-            self.append(rows)
-        elif not rows.isEmpty():
+        if self.exists():
             untouched = self.read_around(rows).join(rows.select(*keys), list(keys), "left_anti")
-            self._arranged(rows.unionByName(untouched)).write.mode("overwrite").parquet(self._staging)
-            self._publish_staged()
+            self.replace_partitions(rows.unionByName(untouched))
+        else:
+            self.append(rows)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small partition in one file and spreads a huge one over many tasks.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendsift.schemas import TABLE_SCHEMAS
@@ -19,9 +21,9 @@ def _existing_path(spark: SparkSession, folder: str, name: str) -> str:
     return require(spark, table_path(folder, name), f"table {name}{hint}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the known tables, or stop if it is missing."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_existing_path(spark, folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read a table, or stop if it is missing. The known tables need no ``schema``."""
+    return spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(_existing_path(spark, folder, name))
 
 
 def stream_table(
@@ -43,8 +45,8 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partitions: Sequence[str] = ()) -> DataFrame:
     """Replace table ``name`` with ``rows`` and return the stored copy."""
     path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SHARED_BYTES = 2**30
+MAX_LOCAL_ROWS = 20_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,6 +48,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def settle(summary: DataFrame, max_local: int = MAX_LOCAL_ROWS) -> DataFrame:
+    """Compute an aggregate once for several readers: into local rows if it is small, else into a table."""
+    head = summary.limit(max_local + 1).toArrow()
+    if len(head) > max_local:
+        return materialize(summary, "summary")
+    return summary.sparkSession.createDataFrame(head, summary.schema)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
     spark = rows.sparkSession
