@@ -5,9 +5,9 @@ With either, a kernel machine becomes a linear one and no two training rows ever
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 
@@ -17,6 +17,9 @@ from spendsift.linalg.sparse import SparseRows
 from spendsift.schemas import DEFAULT_SEED
 
 _MIN_EIGENVALUE = 1e-4
+_MIN_EXPONENT = -40
+
+_KeyedRows = tuple[np.ndarray, SparseRows]
 
 
 @dataclass(frozen=True)
@@ -44,30 +47,37 @@ class FourierMap:
         return np.sqrt(-4 * self.gamma * np.log1p(-uniform[:, 0])) * np.cos(2 * np.pi * uniform[:, 1])
 
 
-def draw_landmarks(matrix: ShardedMatrix, count: int) -> SparseRows:
-    """``count`` pseudo-random rows, against which the kernel of every row will be measured."""
+def gaussian_kernel(squared_distances: np.ndarray, gamma: float) -> np.ndarray:
+    """The kernel values. Tiny ones are raised a little, since subnormal numbers slow all arithmetic on them."""
+    exponents = squared_distances * -gamma
+    return np.exp(exponents.clip(_MIN_EXPONENT, 0, out=exponents), out=exponents)
 
-    def lowest_keys(blocks: Iterator[Block]) -> list[tuple]:
-        drawn: list[tuple] = []
-        for block in blocks:
-            head = block.vectors.take(np.arange(min(count - len(drawn), len(block.keys))))
-            bounds = head.offsets[1:-1]
-            drawn += zip(block.keys[: len(head)], np.split(head.slots, bounds), np.split(head.weights, bounds))
-        return drawn
 
-    def keep_lowest(left: list, right: list) -> list:
-        return heapq.nsmallest(count, left + right, key=lambda row: row[0])
-
-    _, slots, weights = zip(*matrix.aggregate(lowest_keys, keep_lowest))
-    return SparseRows.of_lengths(list(map(len, slots)), np.concatenate(slots), np.concatenate(weights))
+def draw_landmarks(matrix: ShardedMatrix, count: int) -> SparseRows:
+    """``count`` pseudo-random rows, against which the kernel of every row will be measured."""
+    _, landmarks = matrix.aggregate(partial(_lowest_in_shard, count), partial(_keep_lowest, count))
+    return landmarks
 
 
-def landmark_basis(landmarks: SparseRows, gamma: float) -> tuple[np.ndarray, np.ndarray]:
-    """The Nystroem map (Williams and Seeger, 2001), and the mean square of each of its features.
+def landmark_basis(landmarks: SparseRows, gamma: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Nystroem map (Williams and Seeger, 2001), with the mean and the mean square of each feature.
 
     A row's kernel values against the landmarks, times the map, give its features. They follow the
     data, and so classify better than the same number of Fourier features.
     """
-    values, vectors = np.linalg.eigh(np.exp(-gamma * DistanceIndex(landmarks).squared_distances(landmarks)))
+    values, vectors = np.linalg.eigh(gaussian_kernel(DistanceIndex(landmarks).squared_distances(landmarks), gamma))
     kept = values > _MIN_EIGENVALUE
-    return vectors[:, kept] / np.sqrt(values[kept]), values[kept] / len(landmarks)
+    features = (vectors[:, kept] * np.sqrt(values[kept])).T
+    basis = vectors[:, kept] / np.sqrt(values[kept])
+    return basis, features.mean(axis=1, keepdims=True), (features**2).mean(axis=1, keepdims=True)
+
+
+def _lowest_in_shard(count: int, blocks: Iterator[Block]) -> _KeyedRows:
+    nothing = np.empty(0, np.uint64), SparseRows.of_lengths([], np.empty(0, np.int32), np.empty(0))
+    return reduce(partial(_keep_lowest, count), ((block.keys, block.vectors) for block in blocks), nothing)
+
+
+def _keep_lowest(count: int, left: _KeyedRows, right: _KeyedRows) -> _KeyedRows:
+    keys = np.concatenate([left[0], right[0]])
+    lowest = np.argsort(keys, kind="stable")[:count]
+    return keys[lowest], left[1].followed_by(right[1]).take(lowest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from spendsift.features.scaling import Scaler
 from spendsift.features.text import TermWeights, VocabularySettings
 from spendsift.functions.vectors import entry
 from spendsift.sources.model_store import load_state, save_state
-from spendsift.sources.tables import table_path, write_table
+from spendsift.sources.tables import read_table, write_table
 from spendsift.workspace import concurrently, local_frame
 
 
@@ -85,10 +85,10 @@ class Preprocessor:
     def save(self, path: str) -> None:
         """Write the fitted state, and the feature names for whoever reads the matrices."""
         spark = self.levels.sparkSession
-        parts = {name: asdict(getattr(self, name)) for name in ("text", "scaler", "labels")}
+        state = _SavedParts(self.text, self.level_count, self.scaler, self.labels)
         concurrently(
             spark,
-            lambda: save_state(spark, f"{path}/state", {**parts, "level_count": self.level_count}),
+            lambda: save_state(spark, f"{path}/state", state),
             lambda: write_table(self.levels.hint("rebalance"), path, "levels"),
             lambda: write_table(self.feature_names().hint("rebalance"), path, "feature_names"),
         )
@@ -96,11 +96,14 @@ class Preprocessor:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
         """Read what :meth:`save` wrote."""
-        state = load_state(spark, f"{path}/state")
-        return cls(
-            TermWeights(**state["text"]),
-            spark.read.schema(LEVELS_SCHEMA).parquet(table_path(path, "levels")),
-            state["level_count"],
-            Scaler(**state["scaler"]),
-            LabelCodes(**state["labels"]),
-        )
+        state = load_state(spark, f"{path}/state", _SavedParts)
+        levels = read_table(spark, path, "levels", LEVELS_SCHEMA)
+        return cls(state.text, levels, state.level_count, state.scaler, state.labels)
+
+
+@dataclass(frozen=True)
+class _SavedParts:
+    text: TermWeights
+    level_count: int
+    scaler: Scaler
+    labels: LabelCodes

@@ -7,14 +7,14 @@ size does not depend on the number of rows. A wider matrix takes one pass per it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from spendsift.linalg.sharded import Block, ShardedMatrix
-from spendsift.linalg.sparse import SparseRows, merge_sums
-from spendsift.workspace import Shared
+from spendsift.linalg.sparse import Sums, SparseRows, deal_sums, merge_sums
 
 MAX_GRAM_WIDTH = 8_192
 
@@ -38,42 +38,49 @@ class Projection:
 def fit_projection(matrix: ShardedMatrix, components: int, max_gram_width: int = MAX_GRAM_WIDTH) -> Projection:
     """The leading ``min(components, rows, columns)`` right singular vectors of ``matrix``."""
     rank = min(components, matrix.rows, matrix.width)
-    multiply = _gram_matrix(matrix).dot if matrix.width <= max_gram_width else _gram_by_passes(matrix)
+    gram = _gram_matrix(matrix) if matrix.width <= max_gram_width else None
+
+    def times_gram(basis: np.ndarray) -> np.ndarray:
+        return matrix.aggregate(partial(_shard_product, basis), np.add) if gram is None else gram @ basis
 
     # Spare directions speed up the convergence of the last wanted ones.
     tracked = min(rank + rank // 3 + 10, matrix.width)
     basis = np.random.default_rng(matrix.seed).standard_normal((matrix.width, tracked))
     for _ in range(_ITERATIONS):
-        basis = np.linalg.qr(multiply(basis)).Q
-    energies, rotation = np.linalg.eigh(basis.T @ multiply(basis))
+        basis = _orthonormal(times_gram(basis))
+    energies, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
     leading = np.argsort(-energies, kind="stable")[:rank]
     return Projection(matrix.columns, basis @ rotation[:, leading], np.sqrt(energies[leading].clip(0)))
 
 
-def _gram_matrix(matrix: ShardedMatrix) -> np.ndarray:
-    width = matrix.width
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.linalg.qr(columns).Q)
+
+
+def _gram_matrix(matrix: ShardedMatrix) -> SparseRows:
+    parts = matrix.aggregate_in_parts(partial(_shard_gram, matrix.width, matrix.shards), merge_sums, matrix.shards)
+    cells, sums = merge_sums(parts)
+    rows, columns = np.divmod(cells, max(matrix.width, 1))
+    mirrored = (columns * matrix.width + rows)[rows != columns], sums[rows != columns]
+    cells, sums = merge_sums([(cells, sums), mirrored])
+    rows, columns = np.divmod(cells, max(matrix.width, 1))
+    return SparseRows.of_lengths(np.bincount(rows, minlength=matrix.width), columns, sums)
+
 
-    def products(blocks: Iterator[Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _shard_gram(width: int, parts: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:
+    """The upper triangle of one shard's X'X, as sums by cell number."""
+
+    def products() -> Iterator[Sums]:
         for _, slots, weights in (group for block in blocks for group in block.vectors.by_length()):
             first, second = np.triu_indices(slots.shape[1])
             pieces = len(slots) * len(first) // _PRODUCTS_AT_A_TIME + 1
             for at, values in zip(np.array_split(slots, pieces), np.array_split(weights, pieces)):
                 yield (at[:, first] * width + at[:, second]).ravel(), (values[:, first] * values[:, second]).ravel()
 
-    cells, sums = matrix.aggregate(lambda blocks: merge_sums(products(blocks)), lambda *parts: merge_sums(parts))
-    rows, columns = np.divmod(cells, max(width, 1))
-    gram = np.zeros((width, width))
-    gram[rows, columns] = gram[columns, rows] = sums
-    return gram
-
-
-def _gram_by_passes(matrix: ShardedMatrix) -> Callable[[np.ndarray], np.ndarray]:
-    def multiply(basis: np.ndarray) -> np.ndarray:
-        def partial_product(blocks: Iterator[Block]) -> np.ndarray:
-            dense = shared.get()
-            return sum(block.vectors.transposed(len(dense)) @ (block.vectors @ dense) for block in blocks)
+    cells, sums = merge_sums(products())
+    return deal_sums(cells, sums, cells % parts)
 
-        with Shared(matrix.spark, basis) as shared:
-            return matrix.aggregate(partial_product, np.add)
 
-    return multiply
+def _shard_product(basis: np.ndarray, blocks: Iterator[Block]) -> np.ndarray:
+    products = (block.vectors.transposed(len(basis)) @ (block.vectors @ basis) for block in blocks)
+    return sum(products, np.zeros_like(basis))

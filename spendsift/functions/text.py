@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java tests a spelled-out character class with one table lookup, several times faster than "a-z0-9".
+_ALPHANUMERIC = ascii_lowercase + digits
+
 
 def _lowered(text: Column | str) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
@@ -15,12 +20,12 @@ def normalize_text(text: Column | str) -> Column:
 
     Null gives the empty string. The ampersand stays because labels such as "food & drink" use it.
     """
-    return F.trim(F.regexp_replace(_lowered(text), "[^a-z0-9&]+", " "))
+    return F.trim(F.regexp_replace(_lowered(text), f"[^{_ALPHANUMERIC}&]+", " "))
 
 
 def tokens(text: Column | str) -> Column:
     """The lower-cased runs of two or more letters and digits; null has none."""
-    return F.regexp_extract_all(_lowered(text), F.lit("[a-z0-9]{2,}"), 0)
+    return F.regexp_extract_all(_lowered(text), F.lit(f"[{_ALPHANUMERIC}]{{2,}}"), 0)
 
 
 def phrases(words: Column, length: int) -> Column:
@@ -30,8 +35,3 @@ def phrases(words: Column, length: int) -> Column:
     for start in range(2, length + 1):
         joined = F.zip_with(joined, F.slice(words, start, count), lambda a, b: F.concat(a, F.lit(" "), b))
     return joined
-
-
-def regex_literal(text: str) -> str:
-    """A Java regular expression that matches exactly ``text``."""
-    return "".join(char if char.isascii() and char.isalnum() else f"\\x{{{ord(char):x}}}" for char in text)

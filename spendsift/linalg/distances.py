@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from spendsift.linalg.sparse import SparseRows, sum_by_key
+from spendsift.linalg.sparse import SparseRows
 
 # A column that is filled in this share of the rows is cheaper to multiply as a dense one.
 _DENSE_SHARE = 1 / 12
@@ -50,13 +50,6 @@ class DistanceIndex:
         return squared
 
 
-def paired_distances(left: SparseRows, right: SparseRows) -> np.ndarray:
-    """The distance of each left row to the right row beside it, from their differences."""
-    keys = [(side.owners << 32) + side.slots.astype(np.uint32) for side in (left, right)]
-    cells, differences = sum_by_key(np.concatenate(keys), np.concatenate([left.weights, -right.weights]))
-    return np.sqrt(np.bincount(cells >> 32, differences**2, len(left)))
-
-
 class NearestSoFar:
     """The ``count`` nearest other rows of each row in a block, as blocks of targets go by."""
 
@@ -66,12 +59,21 @@ class NearestSoFar:
         self._count = count
         self._found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
 
-    def offer(self, ids: np.ndarray, targets: SparseRows, rows: np.ndarray | None = None) -> None:
-        """Let all rows, or only ``rows``, take the targets that are nearer than what they have."""
-        rows, picks = self._candidates(np.arange(len(self.ids)) if rows is None else rows, targets)
+    @classmethod
+    def among(cls, ids: np.ndarray, vectors: SparseRows, count: int) -> NearestSoFar:
+        """Start each row off with its nearest in its own block."""
+        nearest = cls(ids, vectors, count)
+        nearest.offer(ids, vectors, np.arange(len(ids)))
+        return nearest
+
+    def offer(self, ids: np.ndarray, targets: SparseRows, rows: np.ndarray) -> None:
+        """Let ``rows`` take the targets that are nearer than what they have."""
+        if not len(rows):
+            return
+        rows, picks = self._candidates(rows, targets)
         is_other = self.ids[rows] != ids[picks]
         rows, picks = rows[is_other], picks[is_other]
-        offered = rows, ids[picks], paired_distances(self.vectors.take(rows), targets.take(picks))
+        offered = rows, ids[picks], self.vectors.take(rows).distances_to(targets.take(picks))
 
         rows, neighbors, distances = map(np.concatenate, zip(self._found, offered))
         order = np.lexsort((neighbors, distances, rows))

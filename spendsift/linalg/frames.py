@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,32 +10,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.linalg.sparse import SparseRows
-from spendsift.workspace import Shared
+from spendsift.tasks import broadcast, map_column
+
+_PACKED_ENTRY = np.dtype([("slot", "<i4"), ("weight", "<f8")])
 
 
 def map_vectors(
     spark: SparkSession, function: Callable[[SparseRows], np.ndarray], entries: Column, element_type: str
 ) -> Column:
     """A column of the rows of ``function(vectors)``, computed batch by batch wherever the rows are."""
-    shared = Shared(spark, function)
+    sent = broadcast(spark, function)
     arrow_type = {"int": pa.int32(), "double": pa.float64()}[element_type]
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        task_function = shared.get()
-        for batch in batches:
-            values = task_function(SparseRows.from_arrow(batch))
-            yield _rows_of(pa.array(values.ravel()).cast(arrow_type), *values.shape)
+    def apply(batch: pa.Array) -> pa.Array:
+        values = sent.value(SparseRows.from_arrow(batch))
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel()).cast(arrow_type))
 
-    return F.arrow_udf(apply, f"array<{element_type}>")(entries)
+    return map_column(spark, entries, apply, f"array<{element_type}>")
 
 
 def vector_frame(
     spark: SparkSession, facts: Mapping[str, np.ndarray], name: str, slots: np.ndarray, weights: np.ndarray
 ) -> DataFrame:
     """Part of a model as a DataFrame: the columns in ``facts``, and each row of ``weights`` as entries."""
-    entries = pa.StructArray.from_arrays([np.tile(slots.astype(np.int32), len(weights)), weights.ravel()], ["slot", "weight"])
-    return spark.createDataFrame(pa.table({**facts, name: _rows_of(entries, *weights.shape)}))
+    rows = SparseRows.of_lengths(np.full(len(weights), len(slots)), np.tile(slots, len(weights)), weights.ravel())
+    return spark.createDataFrame(pa.table({**facts, name: rows.to_arrow()}))
+
+
+def with_packed_vector(vectors: DataFrame) -> DataFrame:
+    """Replace ``entries`` by ``vector``, the same as plain bytes, which cost far less to sort and shuffle."""
+
+    def pack_entries(entries: pa.Array) -> pa.Array:
+        return pack(SparseRows.from_arrow(entries))
+
+    packed = map_column(vectors.sparkSession, F.col("entries"), pack_entries, "binary")
+    return vectors.withColumn("vector", packed).drop("entries")
+
+
+def pack(rows: SparseRows) -> pa.Array:
+    """Each row as one binary value."""
+    entries = np.rec.fromarrays([rows.slots, rows.weights], dtype=_PACKED_ENTRY)
+    offsets = (rows.offsets * _PACKED_ENTRY.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())])
 
 
-def _rows_of(values: pa.Array, rows: int, length: int) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * length, values)
+def unpack(packed: pa.Array) -> SparseRows:
+    """The rows that :func:`pack` made binary values of."""
+    values = packed.to_numpy(zero_copy_only=False)
+    entries = np.frombuffer(b"".join(values), _PACKED_ENTRY)
+    lengths = np.fromiter(map(len, values), np.int64) // _PACKED_ENTRY.itemsize
+    return SparseRows.of_lengths(lengths, entries["slot"].copy(), entries["weight"].copy())

@@ -12,20 +12,25 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.functions.numbers import quotient, seeded_hash
+from spendsift.functions.numbers import seeded_hash
 from spendsift.linalg.sparse import SparseRows
 from spendsift.operators.classes import count_classes
 from spendsift.schemas import DEFAULT_SEED
-from spendsift.workspace import Shared, checkpoint, collect_bounded, concurrently
+from spendsift.tasks import broadcasting, map_batches, serialized_size
+from spendsift.workspace import checkpoint, collect_bounded, concurrently
 
 BLOCK_ROWS = 8_192
 MAX_COLUMNS = 1_000_000
 
-# The most partial results that are combined in one place.
-FAN_IN = 32
+# The most partial results, and the most bytes of them, that are combined in one place.
+MAX_FAN_IN = 32
+_MAX_COMBINED_BYTES = 2**28
+
+# Blocks and partial results travel as rows: the partition that made one, the one it is for, and its bytes.
+_PARCEL_SCHEMA = "origin int, destination int, content binary"
 
 
 @dataclass(frozen=True)
@@ -39,8 +44,15 @@ class Block:
 
 
 def shard_count(rows: int) -> int:
-    """The number of shards and their size both grow with the square root of the row count."""
-    return max(min(8 * math.ceil(math.sqrt(rows) / 512), rows // 256), 1)
+    """A power of two. The number of shards and their size both grow with the square root of the rows."""
+    return 2 ** max(math.ceil(math.log(max(rows, 1) / 1_024, 4)), 0)
+
+
+def add_nested(left: Any, right: Any) -> Any:
+    """Add two results made of numbers, arrays and lists of them."""
+    if isinstance(left, (list, tuple)):
+        return [add_nested(a, b) for a, b in zip(left, right, strict=True)]
+    return left + right
 
 
 @dataclass(frozen=True)
@@ -69,17 +81,17 @@ class ShardedMatrix:
         Inside the blocks, classes and slots are numbered from 0 by their places in ``class_sizes``
         and ``columns``, which are both in ascending order.
         """
-        shards = shard_count(sum(class_sizes.values()))
-        pack_blocks = partial(_pack_blocks, classes=np.array(list(class_sizes)), columns=columns)
+        classes, sizes = list(class_sizes), list(class_sizes.values())
+        shards = shard_count(sum(sizes))
         held_out = F.col("held_out") if "held_out" in vectors.columns else F.lit(False)
-        key = seeded_hash(seed, "shard", "row_id")
-        blocks = (
-            vectors.select(key.alias("key"), "class_code", held_out.alias("held_out"), "entries")
+        dealt = (
+            vectors.withColumns({"key": seeded_hash(seed, "shard", "row_id"), "held_out": held_out})
+            .select("key", "class_code", "held_out", "entries")
             .repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int"))
             .sortWithinPartitions("key")
-            .mapInArrow(pack_blocks, "block_no int, block binary")
         )
-        return cls(checkpoint(blocks).persist(), list(class_sizes), list(class_sizes.values()), columns, shards, seed)
+        blocks = map_batches(dealt, partial(_pack_blocks, np.array(classes), columns), "block_no int, content binary")
+        return cls(checkpoint(blocks).persist(), classes, sizes, columns, shards, seed)
 
     @classmethod
     def of(cls, vectors: DataFrame, seed: int = DEFAULT_SEED) -> ShardedMatrix:
@@ -117,73 +129,79 @@ class ShardedMatrix:
         """``count`` views that together make one pass, each over an even part of every shard."""
         if count == 1:
             return [self]
-        parts = (self.blocks.where(F.col("block_no") % count == part) for part in range(count))
-        return [replace(self, blocks=blocks) for blocks in parts]
-
-    def emit(self, compute: Callable[[Iterator[Block]], Iterable[tuple[int, Any]]]) -> DataFrame:
-        """Run ``compute`` over each shard's blocks; its ``(key, value)`` pairs become rows."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            arrays = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
-            blocks = (Block(*fields[:3], SparseRows(*fields[3:])) for fields in arrays)
-            return (_message(key, value) for key, value in compute(blocks))
-
-        return self.blocks.mapInArrow(run, _MESSAGE_SCHEMA)
+        step = self.rows // (self.shards * BLOCK_ROWS * count)
+        bounds = [*range(0, step * count, step), math.inf]
+        parts = (F.col("block_no").between(first, end - 1) for first, end in zip(bounds, bounds[1:]))
+        return [replace(self, blocks=self.blocks.where(part)) for part in parts]
 
     def aggregate(self, compute: Callable[[Iterator[Block]], Any], combine: Callable[[Any, Any], Any]) -> Any:
         """One pass: ``compute`` a model-sized result per shard, and ``combine`` them in a fixed tree."""
-        partials = self.emit(lambda blocks: [(TaskContext.get().partitionId(), compute(blocks))])
-        count = self.shards
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            grouped = partials.repartitionById(count, quotient(F.col("key"), FAN_IN).cast("int"))
-            partials = gather(grouped.sortWithinPartitions("key"), lambda values: reduce(combine, values))
-        return reduce(combine, collect_values(partials))
+        fan_in = min(max(_MAX_COMBINED_BYTES // serialized_size(compute), 2), MAX_FAN_IN)
+        with broadcasting(self.spark, compute) as task:
+            parcels = _process(self.blocks, lambda blocks: [(_partition() // fan_in, task.value(blocks))])
+            count = self.shards
+            while count > fan_in:
+                count = math.ceil(count / fan_in)
+                parcels = _process(
+                    _deliver(parcels, count), lambda results: [(_partition() // fan_in, reduce(combine, results))]
+                )
+            return reduce(combine, _collect(parcels))
+
+    def aggregate_in_parts(
+        self,
+        compute: Callable[[Iterator[Block]], Iterable[tuple[int, Any]]],
+        summarize: Callable[[Iterator[Any]], Any],
+        parts: int,
+    ) -> list[Any]:
+        """One pass whose results are too large to meet in one place.
+
+        ``compute`` yields a shard's pieces, each with a part number below ``parts``. The pieces are
+        shuffled, and only what ``summarize`` makes of each part is returned.
+        """
+        with broadcasting(self.spark, compute) as first, broadcasting(self.spark, summarize) as second:
+            pieces = _process(self.blocks, lambda blocks: first.value(blocks))
+            return _collect(_process(_deliver(pieces, parts), lambda values: [(0, second.value(values))]))
 
 
-_MESSAGE_SCHEMA = "key int, value binary"
+def _partition() -> int:
+    return TaskContext.get().partitionId()
 
 
-def _message(key: int, value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"key": pa.array([key], pa.int32()), "value": [pickle.dumps(value, protocol=5)]})
+def _process(parcels: DataFrame, function: Callable[[Iterator[Any]], Iterable[tuple[int, Any]]]) -> DataFrame:
+    """Run ``function`` over each partition's values. It yields new ones, each with its destination."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["content"])
+        for destination, value in function(values):
+            yield _parcel(value, origin=_partition(), destination=destination)
 
-def gather(messages: DataFrame, summarize: Callable[[Iterator[Any]], Any]) -> DataFrame:
-    """Reduce the values that :meth:`ShardedMatrix.emit` sent to each partition to a single one."""
+    return map_batches(parcels, run, _PARCEL_SCHEMA)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["value"])
-        yield _message(TaskContext.get().partitionId(), summarize(values))
 
-    return messages.mapInArrow(run, _MESSAGE_SCHEMA)
+def _deliver(parcels: DataFrame, partitions: int) -> DataFrame:
+    return parcels.repartitionById(partitions, "destination").sortWithinPartitions("origin")
 
 
-def collect_values(messages: DataFrame) -> list[Any]:
-    """The values of a few model-sized messages, in the order of their keys."""
-    return [pickle.loads(row.value) for row in sorted(messages.collect(), key=lambda row: row.key)]
+def _collect(parcels: DataFrame) -> list[Any]:
+    return [pickle.loads(cell.as_buffer()) for cell in parcels.toArrow().sort_by("origin")["content"]]
 
 
-def add_nested(left: Any, right: Any) -> Any:
-    """Add two results made of numbers, arrays and lists of them."""
-    if isinstance(left, (list, tuple)):
-        return [add_nested(a, b) for a, b in zip(left, right, strict=True)]
-    return left + right
+def _parcel(value: Any, **numbers: int) -> pa.RecordBatch:
+    labels = {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
+    return pa.record_batch({**labels, "content": [pickle.dumps(value, protocol=5)]})
 
 
 def _pack_blocks(
-    batches: Iterator[pa.RecordBatch], classes: np.ndarray, columns: np.ndarray
+    classes: np.ndarray, columns: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block_no, rows in enumerate(_in_chunks(batches, BLOCK_ROWS)):
-        vectors = SparseRows.from_arrow(rows["entries"]).on_columns(columns)
-        arrays = (
+        block = Block(
             np.asarray(rows["key"]).view(np.uint64),
             np.searchsorted(classes, rows["class_code"]).astype(np.int32),
             np.asarray(rows["held_out"]),
-            vectors.offsets,
-            vectors.slots.astype(np.int32),
-            vectors.weights,
+            SparseRows.from_arrow(rows["entries"]).on_columns(columns),
         )
-        yield _message(block_no, arrays).rename_columns(["block_no", "block"])
+        yield _parcel(block, block_no=block_no)
 
 
 def _in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -14,6 +14,14 @@ import pyarrow.compute as pc
 _GATHER_SIZE = 2**17
 _MERGE_SIZE = 2**22
 
+# Ascending distinct keys, and a total for each.
+Sums = tuple[np.ndarray, np.ndarray]
+
+
+def gather(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """``values[indices]`` for indices known to be in range, at a third of the cost."""
+    return values.take(indices, axis=0, mode="wrap")
+
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices ``start, ..., start + length - 1`` of all spans, one span after another."""
@@ -25,17 +33,17 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sum_by_key(keys: np.ndarray, values: np.ndarray) -> Sums:
     """The distinct keys in ascending order, and the sum of the values of each."""
     order = np.argsort(keys, kind="stable")
     starts = run_starts(keys[order])
     return keys[order[starts]], np.add.reduceat(values[order], starts)
 
 
-def merge_sums(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def merge_sums(parts: Iterable[Sums]) -> Sums:
     """:func:`sum_by_key` over a stream of parts, in memory proportional to the distinct keys."""
 
-    def merged(pending: list) -> tuple[np.ndarray, np.ndarray]:
+    def merged(pending: list[Sums]) -> Sums:
         return sum_by_key(*map(np.concatenate, zip(*pending)))
 
     pending, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
@@ -47,6 +55,13 @@ def merge_sums(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarr
     return merged(pending)
 
 
+def deal_sums(keys: np.ndarray, totals: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, Sums]]:
+    """The sums that belong to each part, given the part of each key."""
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
+    for picked in np.split(order, run_starts(parts[order]))[1:]:
+        yield int(parts[picked[0]]), (keys[picked], totals[picked])
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """Compressed sparse rows: row ``i`` owns the entries from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -69,6 +84,11 @@ class SparseRows:
         lengths = np.bincount(np.asarray(pc.list_parent_indices(entries))[kept], minlength=len(entries))
         return cls.of_lengths(lengths, slots[kept], weights[kept])
 
+    def to_arrow(self) -> pa.ListArray:
+        """The rows as an Arrow column of entries."""
+        entries = pa.StructArray.from_arrays([self.slots.astype(np.int32), self.weights], ["slot", "weight"])
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), entries)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -85,19 +105,26 @@ class SparseRows:
     def take(self, rows: np.ndarray) -> SparseRows:
         """The given rows, in the given order."""
         picked = spans(self.offsets[rows], self.lengths[rows])
-        return self.of_lengths(self.lengths[rows], self.slots[picked], self.weights[picked])
+        return self.of_lengths(self.lengths[rows], gather(self.slots, picked), gather(self.weights, picked))
 
-    def chunks(self, size: int) -> Iterator[tuple[np.ndarray, SparseRows]]:
-        """Successive parts of at most ``size`` rows, each with the indices of its rows."""
+    def followed_by(self, other: SparseRows) -> SparseRows:
+        """These rows and then those of ``other``."""
+        parts = (self.lengths, other.lengths), (self.slots, other.slots), (self.weights, other.weights)
+        return self.of_lengths(*map(np.concatenate, parts))
+
+    def chunks(self, size: int) -> Iterator[tuple[slice, SparseRows]]:
+        """Successive parts of at most ``size`` rows, each with the slice of its rows."""
         for start in range(0, len(self), size):
-            rows = np.arange(start, min(start + size, len(self)))
-            yield rows, self.take(rows)
+            offsets = self.offsets[start : start + size + 1]
+            rows, entries = slice(start, start + size), slice(offsets[0], offsets[-1])
+            yield rows, SparseRows(offsets - offsets[0], self.slots[entries], self.weights[entries])
 
     def on_columns(self, columns: np.ndarray) -> SparseRows:
         """Only the entries in the ascending slots ``columns``, renumbered by their place there."""
-        kept = np.isin(self.slots, columns)
+        places = np.searchsorted(columns, self.slots)
+        kept = np.append(columns, np.iinfo(np.int64).max)[places] == self.slots
         lengths = np.bincount(self.owners[kept], minlength=len(self))
-        return self.of_lengths(lengths, np.searchsorted(columns, self.slots[kept]), self.weights[kept])
+        return self.of_lengths(lengths, places[kept].astype(np.int32), self.weights[kept])
 
     def transposed(self, width: int) -> SparseRows:
         """The ``width`` columns as rows."""
@@ -111,9 +138,28 @@ class SparseRows:
         dense[self.owners, self.slots] = self.weights
         return dense
 
-    def squared_norms(self) -> np.ndarray:
-        """The squared Euclidean length of each row."""
-        return np.bincount(self.owners, self.weights**2, len(self))
+    def toward(self, other: SparseRows, shares: np.ndarray) -> SparseRows:
+        """Each row moved by its share of the way to the row beside it in ``other``."""
+        owners, slots, starts, ends = self._aligned_with(other)
+        weights = starts + shares[owners] * (ends - starts)
+        kept = weights != 0
+        return self.of_lengths(np.bincount(owners[kept], minlength=len(self)), slots[kept], weights[kept])
+
+    def distances_to(self, other: SparseRows) -> np.ndarray:
+        """The Euclidean distance of each row to the row beside it in ``other``, exactly 0 if they are equal."""
+        owners, _, starts, ends = self._aligned_with(other)
+        return np.sqrt(np.bincount(owners, (ends - starts) ** 2, len(self)))
+
+    def _aligned_with(self, other: SparseRows) -> tuple[np.ndarray, ...]:
+        """Wherever either has an entry: the row, the slot, and the weight in each of the two."""
+        cells = np.concatenate([(side.owners << 32) + 2**31 + side.slots for side in (self, other)])
+        order = np.argsort(cells, kind="stable")
+        is_first = np.diff(cells[order], prepend=-1) > 0
+        distinct, places = cells[order[is_first]], np.empty_like(order)
+        places[order] = np.cumsum(is_first) - 1
+        mine, theirs = np.zeros((2, len(distinct)))
+        mine[places[: len(self.slots)]], theirs[places[len(self.slots) :]] = self.weights, other.weights
+        return distinct >> 32, (distinct & 2**32 - 1) - 2**31, mine, theirs
 
     def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each number of entries: the rows that have it, and their slots and weights as rectangles."""
@@ -129,5 +175,5 @@ class SparseRows:
             step = max(_GATHER_SIZE // max(slots.shape[1] * dense.shape[1], 1), 1)
             for start in range(0, len(rows), step):
                 chunk = slice(start, start + step)
-                product[rows[chunk]] = (factors[chunk] @ dense.take(slots[chunk], axis=0))[:, 0]
+                product[rows[chunk]] = (factors[chunk] @ gather(dense, slots[chunk]))[:, 0]
         return product

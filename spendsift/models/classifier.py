@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendsift.features.preprocessor import Preprocessor
 from spendsift.linalg.frames import map_vectors
 from spendsift.linalg.sharded import ShardedMatrix
-from spendsift.models.families import FAMILIES, Family, Model, Settings, family_of
+from spendsift.models.families import Family, Model, Settings, family_of
 from spendsift.operators.splitting import with_held_out
 from spendsift.schemas import DEFAULT_SEED
 from spendsift.sources.filesystem import is_complete, mark_complete, mark_incomplete
@@ -79,11 +79,7 @@ class Classifier:
     def save(self, path: str) -> None:
         """Write the model with its settings, features and class names."""
         spark = self.preprocessor.levels.sparkSession
-        state = {
-            "family": self.family.name,
-            "candidates": [asdict(settings) for settings in self.candidates],
-            "model": asdict(self.model),
-        }
+        state = _SavedModel(list(self.candidates), self.model)
         mark_incomplete(spark, path)
         concurrently(
             spark,
@@ -97,10 +93,11 @@ class Classifier:
         """Read what :meth:`save` wrote."""
         if not is_complete(spark, path):
             raise FileNotFoundError(f"Cannot find a completely saved model at {path}")
-        state = load_state(spark, f"{path}/state")
-        family = FAMILIES[state["family"]]
-        return cls(
-            Preprocessor.load(spark, f"{path}/preprocessor"),
-            [family.settings_type(**settings) for settings in state["candidates"]],
-            family.model_type(**state["model"]),
-        )
+        state = load_state(spark, f"{path}/state", _SavedModel)
+        return cls(Preprocessor.load(spark, f"{path}/preprocessor"), state.candidates, state.model)
+
+
+@dataclass(frozen=True)
+class _SavedModel:
+    candidates: list[Settings]
+    model: Model

@@ -1,0 +1,82 @@
+"""The questions that a tree may ask about a sparse row.
+
+Every feature has a positive and a negative *side*. A *cut* asks whether a value lies on one side and
+farther from zero than a threshold, so a zero passes none.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+
+import numpy as np
+
+from spendsift.linalg.sharded import Block, ShardedMatrix
+from spendsift.linalg.sparse import SparseRows
+
+# Thresholds other than zero, shared among the features in proportion to their non-zero values.
+THRESHOLDS = 1_024
+
+_SKETCH_POINTS = 8 * THRESHOLDS
+_SIDE_SHIFT = 32
+
+# Points that stand for many entries, and the number that each stands for.
+Sketch = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """All cuts as ascending ``points``: by slot, then side, then threshold. A cut's number is its index."""
+
+    points: np.ndarray
+
+    @classmethod
+    def choose(cls, matrix: ShardedMatrix) -> Cuts:
+        """A cut at zero on both sides of every feature, and more at quantiles of the well-filled ones."""
+        quantiles, _ = _thin(matrix.aggregate(_sketch_shard, _merge), THRESHOLDS)
+        return cls(np.union1d(np.arange(2 * matrix.width) << _SIDE_SHIFT, quantiles))
+
+    def __len__(self) -> int:
+        return len(self.points)
+
+    @cached_property
+    def side_ends(self) -> np.ndarray:
+        """For each cut, the number after that of the last cut on the same side of its feature."""
+        sides = self.points >> _SIDE_SHIFT
+        return np.searchsorted(sides, sides, side="right").astype(np.int32)
+
+    def binned(self, vectors: SparseRows) -> SparseRows:
+        """The rows with each weight replaced by the last cut that it passes, as it does all before on its side."""
+        points = _as_points(vectors)
+        order, passed = np.argsort(points), np.empty_like(points)
+        passed[order] = np.searchsorted(self.points, points[order]) - 1
+        return replace(vectors, weights=passed)
+
+
+def _as_points(vectors: SparseRows) -> np.ndarray:
+    """Entries as integers in the order of the cuts. The bits of a positive float sort like its value."""
+    limits = np.finfo(np.float32)
+    magnitudes = np.abs(vectors.weights).clip(limits.tiny, limits.max).astype(np.float32)
+    sides = 2 * vectors.slots.astype(np.int64) + (vectors.weights < 0)
+    return sides << _SIDE_SHIFT | magnitudes.view(np.int32)
+
+
+def _sketch_shard(blocks: Iterator[Block]) -> Sketch:
+    entries = (_as_points(block.vectors) for block in blocks)
+    return reduce(_merge, ((points, np.ones(len(points))) for points in entries), (np.empty(0, np.int64), np.empty(0)))
+
+
+def _merge(left: Sketch, right: Sketch) -> Sketch:
+    points, weights = map(np.concatenate, zip(left, right))
+    return _thin((points, weights), _SKETCH_POINTS)
+
+
+def _thin(sketch: Sketch, size: int) -> Sketch:
+    """At most ``size`` points, evenly spaced by weight."""
+    points, weights = sketch
+    if len(points) <= size:
+        return sketch
+    order, step = np.argsort(points), weights.sum() / size
+    picks = np.searchsorted(np.cumsum(weights[order]), (np.arange(size) + 0.5) * step)
+    return points[order[picks]], np.full(size, step)

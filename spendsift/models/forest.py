@@ -2,8 +2,8 @@
 
 At each depth, every shard counts its rows per node, cut and class. The counts are shuffled by node
 and summed, the best split of each node is chosen where its counts land, and only the chosen splits
-come back. Spark ML's forest works alike but expands each row to all of its thousands of features;
-here the work follows the dozen that are not zero.
+come back. Spark ML's forest expands each row to all of its thousands of features; here the work
+follows the dozen that are not zero, and a whole grid of candidates shares the same passes.
 
 Depth is capped at ``MAX_DEPTH``. The nodes at one depth of a tree share one draw of features, which
 leaves the draws along every path independent. A node that finds no split tries again at the next depth.
@@ -12,17 +12,18 @@ leaves the draws along every path independent. A node that finds no split tries
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
-from spendsift.linalg.sharded import Block, ShardedMatrix, collect_values, gather
-from spendsift.linalg.sparse import merge_sums, run_starts
-from spendsift.models.trees import ForestModel, Level, Router, as_points, node_counts, ray_ends
-from spendsift.workspace import Shared
+from spendsift.linalg.sharded import Block, ShardedMatrix
+from spendsift.linalg.sparse import Sums, deal_sums, gather, merge_sums, run_starts
+from spendsift.models.cuts import Cuts
+from spendsift.models.trees import PAIRS_AT_A_TIME, ForestModel, Router, Splits, Trees
 
 MAX_DEPTH = 30
 UNLIMITED = 0
@@ -32,10 +33,14 @@ UNLIMITED = 0
 MIN_GAIN = 2e-5
 
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
-_THRESHOLDS = 1_024
-_SKETCH_POINTS = 8 * _THRESHOLDS
-_NODES_PER_TASK = 1_000
+_NODES_PER_TASK = 10_000
+
+# How often a bootstrap sample holds a row follows a Poisson law. This table maps a uniform draw to it.
 _DRAW_BITS = 12
+_COPIES = np.searchsorted(
+    np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(8)]),
+    (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
+)
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ class ForestSettings:
     features_per_split: str = "sqrt"
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.min_leaf) < 1 or self.features_per_split not in _FEATURES_PER_SPLIT:
+        if min(self.trees, self.min_leaf, self.depth) < 1 or self.features_per_split not in _FEATURES_PER_SPLIT:
             raise ValueError(f"Expected positive sizes and 'sqrt' or 'log2' features per split: {self}")
 
     @property
@@ -57,86 +62,48 @@ class ForestSettings:
         return min(self.max_depth or MAX_DEPTH, MAX_DEPTH)
 
 
+class _Grove(NamedTuple):
+    """What makes trees grow differently. Candidates that agree on it take their trees from one grove."""
+
+    min_leaf: int
+    features: int
+
+
 def fit_forests(matrix: ShardedMatrix, candidates: Sequence[ForestSettings]) -> ForestModel:
     """Grow all candidates in the same passes. Those that differ only in size or depth share trees."""
 
-    def grove_of(settings: ForestSettings) -> tuple[int, int]:
-        return settings.min_leaf, max(int(_FEATURES_PER_SPLIT[settings.features_per_split](matrix.width)), 1)
+    def grove_of(settings: ForestSettings) -> _Grove:
+        return _Grove(settings.min_leaf, max(int(_FEATURES_PER_SPLIT[settings.features_per_split](matrix.width)), 1))
 
-    groves = {grove_of(settings): settings.trees for settings in sorted(candidates, key=lambda s: s.trees)}
-    first_tree = dict(zip(groves, np.cumsum([0, *groves.values()]).tolist()))
+    groves = {grove_of(settings): settings.trees for settings in sorted(candidates, key=lambda each: each.trees)}
     sizes = np.array(matrix.class_sizes)
     class_weights = sizes.sum() / (len(sizes) * sizes)
-    plan = _Plan(_choose_cuts(matrix), class_weights, groves, matrix.rows, matrix.width, matrix.seed)
-
-    roots = matrix.aggregate(plan.count_roots, np.add)
-    roots = roots.astype(np.min_scalar_type(roots.max()))
-    levels = _grow(matrix, plan, roots, max(settings.depth for settings in candidates))
-    members = [[first_tree[grove_of(settings)], settings.trees, settings.depth] for settings in candidates]
-    return ForestModel(plan.cuts, plan.class_weights, roots, levels, members)
-
-
-def _grow(matrix: ShardedMatrix, plan: _Plan, roots: np.ndarray, depth: int) -> list[Level]:
-    levels: list[Level] = []
-    with ExitStack() as broadcasts:
-        # Each level is broadcast once, and stays with the workers for the levels after it.
-        shared: list[Shared] = []
-        for _ in range(depth):
-            nodes = len(roots) + sum(len(level.node) for level in levels)
-            tasks = min(matrix.shards, math.ceil(nodes / _NODES_PER_TASK))
-            levels.append(_next_level(matrix, plan, roots, shared, tasks))
-            shared.append(broadcasts.enter_context(Shared(matrix.spark, tuple(levels[-1]))))
-    return levels
-
-
-def _next_level(matrix: ShardedMatrix, plan: _Plan, roots: np.ndarray, shared: list[Shared], tasks: int) -> Level:
-    def levels() -> list[Level]:
-        return [Level(*level.get()) for level in shared]
-
-    def counts_by_node(blocks: Iterator[Block]) -> Iterator[tuple[int, tuple]]:
-        keys, counts = merge_sums(plan.count_cuts(blocks, levels()))
-        task_of = keys // (len(plan.cuts) * plan.classes) % tasks
-        order = np.argsort(task_of.astype(np.min_scalar_type(tasks)), kind="stable")
-        for part in np.split(order, run_starts(task_of[order]))[1:]:
-            yield task_of[part[0]], (keys[part], counts[part])
-
-    shuffled = matrix.emit(counts_by_node).repartitionById(tasks, "key")
-    chosen = collect_values(gather(shuffled, lambda parts: plan.best_splits(*merge_sums(parts), roots, levels())))
-    splits = Level(*map(np.concatenate, zip(*chosen)))
-    order = np.lexsort((splits.node, splits.cut, splits.tree))
-    return Level(*(column[order] for column in splits))
+    grower = _Grower(Cuts.choose(matrix), class_weights, groves, matrix.rows, matrix.width, matrix.seed)
 
+    trees = Trees.roots(sum(groves.values()))
+    counts = matrix.aggregate(grower.count_roots, np.add)
+    counts = counts.astype(np.min_scalar_type(counts.max()))
+    min_leaf = np.repeat([grove.min_leaf for grove in groves], list(groves.values())).astype(np.int32)
+    while trees.depth < max(settings.depth for settings in candidates):
+        parts = min(matrix.shards, math.ceil(len(counts) / _NODES_PER_TASK))
+        count, choose = partial(grower.count_cuts, trees, parts), partial(grower.best_splits, counts, min_leaf)
+        splits = Splits(*map(np.concatenate, zip(*matrix.aggregate_in_parts(count, choose, parts))))
+        children = np.hstack([counts[splits.node] - splits.passing, splits.passing]).reshape(-1, len(sizes))
+        trees, counts = trees.split(splits), np.vstack([counts, children])
+        min_leaf = np.append(min_leaf, min_leaf[splits.node].repeat(2))
 
-def _choose_cuts(matrix: ShardedMatrix) -> np.ndarray:
-    """A cut on either side of zero for every feature, and more at quantiles of the well-filled ones."""
-
-    def thin(sketches: Iterable[tuple], size: int) -> tuple[np.ndarray, np.ndarray]:
-        points, weights = map(np.concatenate, zip(*sketches))
-        if len(points) <= size:
-            return points, weights
-        order = np.argsort(points)
-        step = weights.sum() / size
-        picks = np.searchsorted(np.cumsum(weights[order]), (np.arange(size) + 0.5) * step)
-        return points[order[picks]], np.full(size, step)
-
-    def merge(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
-        return thin([left, right], _SKETCH_POINTS)
-
-    def sketch(blocks: Iterator[Block]) -> tuple[np.ndarray, np.ndarray]:
-        entries = (as_points(block.vectors) for block in blocks)
-        return reduce(merge, ((points, np.ones(len(points))) for points in entries), ([], []))
-
-    quantiles, _ = thin([matrix.aggregate(sketch, merge)], _THRESHOLDS)
-    return np.union1d(np.arange(2 * matrix.width, dtype=complex), quantiles)
+    first_tree = dict(zip(groves, accumulate(groves.values(), initial=0)))
+    members = [(first_tree[grove_of(settings)], settings.trees, settings.depth) for settings in candidates]
+    return ForestModel(grower.cuts, trees, counts, class_weights, members)
 
 
 @dataclass(frozen=True)
-class _Plan:
-    """What stays the same at every depth. ``groves`` maps (least leaf, features drawn) to a tree count."""
+class _Grower:
+    """The work inside the tasks. ``groves`` gives the number of trees of each kind, in the order of the trees."""
 
-    cuts: np.ndarray
+    cuts: Cuts
     class_weights: np.ndarray
-    groves: dict[tuple[int, int], int]
+    groves: dict[_Grove, int]
     rows: int
     width: int
     seed: int
@@ -145,75 +112,77 @@ class _Plan:
     def classes(self) -> int:
         return len(self.class_weights)
 
-    def _bootstrap(self):
-        """A function from trees and row keys to how often each tree's sample holds each row.
-
-        The counts follow the Poisson law of a bootstrap and come from a hash, so none is stored.
-        """
-        streams = (np.random.PCG64(self.seed).random_raw(trees) for trees in self.groves.values())
-        multipliers = np.concatenate(list(streams)) | np.uint64(1)
-        cumulative = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(8)])
-        times = np.searchsorted(cumulative, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS)
-        return lambda trees, keys: times[(multipliers[trees] * keys >> 64 - _DRAW_BITS).view(np.int64)]
-
-    def _draw_features(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a tree and a slot that are tried at ``depth``, in the order of the trees."""
-        pairs, first = [], 0
-        for (_, features), trees in self.groves.items():
-            slots = np.random.default_rng([self.seed, depth]).integers(self.width, size=(trees, features))
-            pairs.append((np.arange(first, first + trees)[:, None] * self.width + np.sort(slots)).ravel())
-            first += trees
-        drawn = np.concatenate(pairs)
-        return np.divmod(drawn[run_starts(drawn)], self.width)
-
     def count_roots(self, blocks: Iterator[Block]) -> np.ndarray:
         """The rows of each class in each tree's sample."""
-        copies, counts = self._bootstrap(), np.zeros((sum(self.groves.values()), self.classes))
+        salts = self._tree_salts()
+        counts = np.zeros((len(salts), self.classes))
         for block in blocks:
-            for tree in range(len(counts)):
-                counts[tree] += np.bincount(block.labels, copies(tree, block.keys), self.classes)
+            counts += [np.bincount(block.labels, _copies(salt, block.keys), self.classes) for salt in salts]
         return counts.astype(np.int64)
 
-    def count_cuts(self, blocks: Iterator[Block], levels: list[Level]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Sampled rows by a key of node, farthest passed cut and class, for the next depth's features."""
-        copies, forest = self._bootstrap(), range(sum(self.groves.values()))
-        drawn_trees, slots = self._draw_features(len(levels))
-        first_cuts = np.searchsorted(self.cuts.real, 2 * np.arange(self.width + 1))
-        for block in blocks:
-            router = Router(block.vectors, self.cuts, len(forest), levels)
-            for part in router.tree_ranges(forest):
-                drawn = slice(*np.searchsorted(drawn_trees, [part.start, part.stop]))
-                spans = first_cuts[slots[drawn]], first_cuts[slots[drawn] + 1]
-                trees, rows, passed = router.entries(drawn_trees[drawn], *spans)
-                nodes = router.positions(part)[trees - part.start, rows].astype(np.int64)
-                keys = (nodes * len(self.cuts) + passed) * self.classes + block.labels[rows]
-                yield np.unique(np.repeat(keys, copies(trees, block.keys[rows])), return_counts=True)
-
-    def best_splits(self, keys: np.ndarray, counts: np.ndarray, roots: np.ndarray, levels: list[Level]) -> tuple:
-        """For each node among the keys, the cut that lowers its weighted Gini impurity most, if any."""
+    def count_cuts(self, trees: Trees, parts: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:
+        """Sampled rows by a key of leaf, farthest passed cut and class, for the next depth's features."""
+        salts, (drawn_trees, drawn_slots) = self._tree_salts(), self._draw_features(trees.depth)
+
+        def count(block: Block) -> Iterator[Sums]:
+            binned = self.cuts.binned(block.vectors)
+            router, features = Router(binned, self.cuts, trees), binned.transposed(self.width)
+            pieces = features.lengths[drawn_slots].sum() // (2 * PAIRS_AT_A_TIME) + 1
+            for some_trees, slots in zip(np.array_split(drawn_trees, pieces), np.array_split(drawn_slots, pieces)):
+                tried = features.take(slots)
+                roots = some_trees.repeat(tried.lengths)
+                copies = _copies(gather(salts, roots), gather(block.keys, tried.slots))
+                sampled = np.flatnonzero(copies > 0)
+                roots, rows, cuts, copies = (gather(x, sampled) for x in (roots, tried.slots, tried.weights, copies))
+                keys = (router.leaves(roots, rows) * len(self.cuts) + cuts) * self.classes + gather(block.labels, rows)
+                yield np.unique(keys.repeat(copies), return_counts=True)
+
+        keys, counts = merge_sums(sums for block in blocks for sums in count(block))
+        return deal_sums(keys, counts, keys // (len(self.cuts) * self.classes) % parts)
+
+    def best_splits(self, counts: np.ndarray, min_leaf: np.ndarray, pieces: Iterator[Sums]) -> Splits:
+        """For each leaf in ``pieces``, the cut that lowers its weighted Gini impurity most, if any."""
+        node, cut, passing = self._rows_passing(*merge_sums(pieces))
+        before = counts[node].astype(float)
+        failing = before - passing
+        gain = self._purity(passing) + self._purity(failing) - self._purity(before)
+        smaller_side = np.minimum(passing @ np.ones(self.classes), failing @ np.ones(self.classes))
+        allowed = np.flatnonzero((gain > MIN_GAIN * self.rows) & (smaller_side >= min_leaf[node]))
+
+        # Gains are compared in single precision, so that rounding cannot decide between equal splits.
+        ranked = allowed[np.lexsort((-gain[allowed].astype(np.float32), node[allowed]))]
+        best = ranked[run_starts(node[ranked])]
+        return Splits(node[best], cut[best], passing[best].astype(counts.dtype))
+
+    def _rows_passing(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per leaf and cut, the rows of each class counted at that cut or at a farther one on its side."""
         cells, labels = np.divmod(keys, self.classes)
         is_first = np.diff(cells, prepend=-1) > 0
         node, cut = np.divmod(cells[is_first], len(self.cuts))
-
-        # A cut moves the rows counted at it and at all farther cuts in the same direction.
-        running = np.zeros((len(node) + 1, self.classes), np.int64)
+        running = np.zeros((len(node) + 1, self.classes))
         running[np.cumsum(is_first), labels] = counts
         np.cumsum(running, axis=0, out=running)
-        ends = np.searchsorted(cells[is_first], node * len(self.cuts) + ray_ends(self.cuts)[cut])
-        moved = (running[ends] - running[:-1]).astype(float)
-        before = node_counts(roots, levels)[node].astype(float)
-        stayed = before - moved
-
-        tree = np.concatenate([np.arange(len(roots)), *(level.tree for level in levels)])[node]
-        least_leaf = np.repeat([leaf for leaf, _ in self.groves], list(self.groves.values()))[tree]
-        gain = self._purity(moved) + self._purity(stayed) - self._purity(before)
-        smaller_side = np.minimum(moved @ np.ones(self.classes), stayed @ np.ones(self.classes))
-        allowed = np.flatnonzero((gain > MIN_GAIN * self.rows) & (smaller_side >= least_leaf))
-
-        ranked = allowed[np.lexsort((-gain[allowed].astype(np.float32), node[allowed]))]
-        best = ranked[run_starts(node[ranked])]
-        return *(column[best].astype(np.int32) for column in (tree, node, cut)), moved[best].astype(roots.dtype)
+        ends = np.searchsorted(cells[is_first], node * len(self.cuts) + self.cuts.side_ends[cut])
+        return node, cut, running[ends] - running[:-1]
 
     def _purity(self, counts: np.ndarray) -> np.ndarray:
         """A node's weight minus its weighted Gini impurity."""
-        return counts**2 @ self.class_weights**2 / np.maximum(counts @ self.class_weights, 1e-30)
+        return counts**2 @ self.class_weights**2 / np.maximum(counts @ self.class_weights, np.finfo(float).tiny)
+
+    def _tree_salts(self) -> np.ndarray:
+        """An odd random number per tree. A grove's first trees get the same ones whatever its size."""
+        return np.concatenate([np.random.PCG64(self.seed).random_raw(trees) for trees in self.groves.values()]) | 1
+
+    def _draw_features(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a tree and a slot that are tried at ``depth``, in the order of the trees."""
+        pairs = []
+        for (grove, trees), first in zip(self.groves.items(), accumulate(self.groves.values(), initial=0)):
+            slots = np.random.default_rng([self.seed, depth]).integers(self.width, size=(trees, grove.features))
+            pairs.append((np.arange(first, first + trees)[:, None] * self.width + np.sort(slots)).ravel())
+        drawn = np.concatenate(pairs)
+        return np.divmod(drawn[run_starts(drawn)], self.width)
+
+
+def _copies(salts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How often a tree's bootstrap sample holds a row. It is a hash of both, so no sample is stored."""
+    return gather(_COPIES, (salts * keys >> 64 - _DRAW_BITS).view(np.int64))

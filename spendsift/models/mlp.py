@@ -10,15 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 
 from spendsift.features.svd import fit_projection
 from spendsift.linalg.sharded import BLOCK_ROWS, Block, ShardedMatrix, add_nested
 from spendsift.linalg.sparse import SparseRows
 from spendsift.models.network import Adam, Network, classify, loss_and_gradients, new_network
-from spendsift.workspace import Shared
+from spendsift.tasks import broadcasting
 
 VALIDATION_SHARE = 0.1
 MAX_EPOCHS = 300
@@ -29,6 +31,7 @@ MIN_IMPROVEMENT = 1e-4
 
 _MIN_BATCH_ROWS, _MAX_BATCH_ROWS = 32, 512
 _MIN_STEPS_PER_EPOCH = 16
+_MAX_MOMENTUM = 0.9
 
 # Shards that train apart for too long no longer average well, so a large matrix is averaged
 # several times per epoch.
@@ -88,14 +91,19 @@ class EarlyStopping:
         return self._stale >= PATIENCE or len(self.curve) >= MAX_EPOCHS
 
 
-@dataclass
 class _Run:
     """One candidate in training: its weights after the last epoch, and that epoch's loss."""
 
-    settings: MlpSettings
-    network: Network
-    stopping: EarlyStopping
-    loss: float | None = None
+    def __init__(self, settings: MlpSettings, network: Network):
+        self.settings, self.network = settings, network
+        self.stopping = EarlyStopping()
+        self.loss: float | None = None
+        self._last_average = network
+
+    def advance(self, average: Network, momentum: float) -> None:
+        """Go on from the shards' average, and some way farther in the direction in which it moved."""
+        self.network = [new + momentum * (new - old) for new, old in zip(average, self._last_average)]
+        self._last_average = average
 
 
 def fit_mlps(matrix: ShardedMatrix, candidates: Sequence[MlpSettings]) -> MlpModel:
@@ -105,10 +113,10 @@ def fit_mlps(matrix: ShardedMatrix, candidates: Sequence[MlpSettings]) -> MlpMod
 
     def start(settings: MlpSettings) -> _Run:
         sizes = min(settings.components, directions.shape[1]), *settings.layers, len(matrix.class_sizes)
-        return _Run(settings, new_network(sizes, matrix.seed), EarlyStopping())
+        return _Run(settings, new_network(sizes, matrix.seed))
 
     runs = [start(settings) for settings in candidates]
-    with Shared(matrix.spark, directions) as shared_directions:
+    with broadcasting(matrix.spark, directions) as shared_directions:
         epoch_no = 0
         while active := [run for run in runs if not run.stopping.finished]:
             epoch_no += 1
@@ -116,44 +124,43 @@ def fit_mlps(matrix: ShardedMatrix, candidates: Sequence[MlpSettings]) -> MlpMod
     return MlpModel(directions, [run.stopping.best for run in runs], [run.stopping.curve for run in runs])
 
 
-def _run_epoch(matrix: ShardedMatrix, directions: Shared, runs: list[_Run], seed: list[int]) -> None:
+def _run_epoch(matrix: ShardedMatrix, directions: Broadcast, runs: list[_Run], seed: list[int]) -> None:
     """Train one more epoch. The same pass validates the epoch before, which saves a scan."""
     shard_rows = matrix.rows // matrix.shards
     batch_rows = min(max(shard_rows // _MIN_STEPS_PER_EPOCH, _MIN_BATCH_ROWS), _MAX_BATCH_ROWS)
     settings = [run.settings for run in runs]
-    finished = current = [run.network for run in runs]
+    momentum = min(1 - 1 / matrix.shards, _MAX_MOMENTUM)
+    finished = [run.network for run in runs]
     tally = [0, 0, 0, 0]
 
-    def train_shard(blocks: Iterator[Block]) -> list:
-        return _train_shard(blocks, directions.get(), settings, *networks.get(), batch_rows, seed)
-
     for part in matrix.slices(max(shard_rows // (_BLOCKS_BETWEEN_AVERAGES * BLOCK_ROWS), 1)):
-        with Shared(matrix.spark, (current, finished)) as networks:
-            sums, counts = part.aggregate(train_shard, add_nested)
-        current = [[layer / matrix.shards for layer in network] for network in sums]
+        task = partial(_train_shard, directions, settings, [run.network for run in runs], finished, batch_rows, seed)
+        sums, counts = part.aggregate(task, add_nested)
+        for run, total in zip(runs, sums):
+            run.advance([layer / matrix.shards for layer in total], momentum)
         tally = add_nested(tally, counts)
 
     trained_rows, losses, held_rows, hits = tally
-    for run, network, loss, correct in zip(runs, current, losses.tolist(), hits.tolist()):
+    for run, network, loss, correct in zip(runs, finished, losses.tolist(), hits.tolist()):
         if run.loss is not None:
-            run.stopping.record(Epoch(run.loss, correct / max(held_rows, 1)), run.network)
-        run.network, run.loss = network, loss / max(trained_rows, 1)
+            run.stopping.record(Epoch(run.loss, correct / max(held_rows, 1)), network)
+        run.loss = loss / max(trained_rows, 1)
 
 
 def _train_shard(
-    blocks: Iterator[Block],
-    directions: np.ndarray,
+    directions: Broadcast,
     candidates: list[MlpSettings],
     to_train: list[Network],
     to_validate: list[Network],
     batch_rows: int,
     seed: list[int],
+    blocks: Iterator[Block],
 ) -> list:
     optimizers = [Adam(network, settings.learning_rate) for network, settings in zip(to_train, candidates)]
     random = np.random.default_rng(seed)
     trained_rows, losses, held_rows, hits = 0, np.zeros(len(candidates)), 0, np.zeros(len(candidates))
     for block in blocks:
-        coordinates = block.vectors @ directions
+        coordinates = block.vectors @ directions.value
         held, kept = np.flatnonzero(block.held_out), random.permutation(np.flatnonzero(~block.held_out))
         trained_rows, held_rows = trained_rows + len(kept), held_rows + len(held)
         hits += [np.sum(classify(network, coordinates[held]) == block.labels[held]) for network in to_validate]
@@ -161,7 +168,8 @@ def _train_shard(
         batches = np.array_split(kept, math.ceil(len(kept) / batch_rows)) if len(kept) else []
         for index, (adam, settings) in enumerate(zip(optimizers, candidates)):
             for rows in batches:
-                loss, gradients = loss_and_gradients(adam.network, coordinates[rows], block.labels[rows], settings.alpha)
+                inputs, labels = coordinates[rows], block.labels[rows]
+                loss, gradients = loss_and_gradients(adam.network, inputs, labels, settings.alpha)
                 adam.step(gradients)
                 losses[index] += loss
     return [[adam.network for adam in optimizers], [trained_rows, losses, held_rows, hits]]

@@ -1,28 +1,31 @@
 """Support vector machines, one per class against the rest.
 
 Each machine minimises ``|w|^2 / 2 + C * sum(cost * hinge loss)``. One pass over the matrix sums the
-gradients of all classes and all candidates, where Spark ML's ``OneVsRest`` would scan it for each.
-The Gaussian kernel is approximated through ``LANDMARKS`` landmark rows; all rows are trained on.
+gradients of all classes and all candidates, where Spark ML's ``OneVsRest`` would scan it for each and
+could not give every machine its own row costs. The Gaussian kernel is approximated through
+``LANDMARKS`` landmark rows; all rows are trained on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 
-from spendsift.features.kernels import draw_landmarks, landmark_basis
+from spendsift.features.kernels import draw_landmarks, gaussian_kernel, landmark_basis
 from spendsift.linalg.distances import DistanceIndex
 from spendsift.linalg.sharded import BLOCK_ROWS, Block, ShardedMatrix, add_nested
 from spendsift.linalg.sparse import SparseRows
 from spendsift.models.lbfgs import Lbfgs
-from spendsift.workspace import Shared
 
 LANDMARKS = 1_024
 
-_KERNEL_CHUNK_ROWS = 512
+_KERNEL_CHUNK_ROWS = 256
+
+# Roughly the share of rows near the margin, which alone bend the objective. It affects only the speed.
+_MARGIN_SHARE = 0.15
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,8 @@ class Precision:
 
 
 # Predictions settle long before the objective does.
-FOR_PREDICTION = Precision(smoothing=0.2, tolerance=5e-3, max_passes=50)
-FOR_WEIGHTS = Precision(smoothing=0.04, tolerance=1e-3, max_passes=400)
+FOR_PREDICTION = Precision(smoothing=0.4, tolerance=2e-2, max_passes=40)
+FOR_WEIGHTS = Precision(smoothing=0.1, tolerance=3e-3, max_passes=400)
 
 
 @dataclass(frozen=True)
@@ -66,17 +69,17 @@ class SvmModel:
 
     gammas: list[float | None]
     coefficients: list[np.ndarray]
-    landmarks: list[np.ndarray]
+    landmarks: SparseRows | None
 
-    def scores(self, vectors: SparseRows) -> Iterator[tuple[np.ndarray, list, list[np.ndarray]]]:
-        """Chunk by chunk: the row indices, and each candidate's inputs and class scores."""
+    def scores(self, vectors: SparseRows) -> Iterator[tuple[slice, list, list[np.ndarray]]]:
+        """Chunk by chunk: which rows, and each candidate's inputs and class scores for them."""
         kernel_gammas = set(self.gammas) - {None}
-        index = DistanceIndex(SparseRows(*self.landmarks)) if kernel_gammas else None
+        index = DistanceIndex(self.landmarks) if kernel_gammas else None
         for rows, chunk in vectors.chunks(_KERNEL_CHUNK_ROWS if index else BLOCK_ROWS):
             by_gamma = {None: chunk}
             if index:
-                squared = np.maximum(index.squared_distances(chunk), 0, dtype=np.float32)
-                by_gamma |= {gamma: np.exp2(squared * np.float32(-gamma / np.log(2))) for gamma in kernel_gammas}
+                squared = index.squared_distances(chunk).astype(np.float32)
+                by_gamma |= {gamma: gaussian_kernel(squared, gamma) for gamma in kernel_gammas}
             inputs = [by_gamma[gamma] for gamma in self.gammas]
             yield rows, inputs, [x @ w[:-1] + w[-1] for x, w in zip(inputs, self.coefficients)]
 
@@ -88,63 +91,6 @@ class SvmModel:
         return winners
 
 
-class _Candidate:
-    """One candidate's machines while they are being solved."""
-
-    def __init__(self, settings: SvmSettings, sums: _ColumnSums, landmarks: SparseRows | None, tolerance: float):
-        self.costs = side_costs(settings, sums.class_sizes)
-        inside, outside = self.costs
-        total_cost = inside * sums.class_sizes + outside * (sums.class_sizes.sum() - sums.class_sizes)
-        if settings.kernel == "linear":
-            self.gamma = self._basis = None
-            squares = inside * sums.squares + outside * (sums.squares.sum(1, keepdims=True) - sums.squares)
-        else:
-            self.gamma = sums.scale_gamma() if settings.gamma == "scale" else float(settings.gamma)
-            self._basis, mean_squares = landmark_basis(landmarks, self.gamma)
-            squares = np.outer(mean_squares, total_cost)
-        self.solver = Lbfgs(np.vstack([1 + squares, total_cost]), tolerance)
-
-    def coefficients(self, weights: np.ndarray) -> np.ndarray:
-        """Solver weights as the tasks apply them, with the landmark basis folded in."""
-        if self._basis is None:
-            return weights
-        return np.vstack([self._basis @ weights[:-1], weights[-1]]).astype(np.float32)
-
-    def step(self, loss: np.ndarray, gradient: np.ndarray) -> None:
-        """Add the penalty to a pass's loss and gradient, and move on."""
-        weights = self.solver.trial[:-1]
-        slopes = gradient[:-1] if self._basis is None else self._basis.T @ gradient[:-1]
-        self.solver.step(loss + (weights**2).sum(0) / 2, np.vstack([slopes + weights, gradient[-1]]))
-
-
-@dataclass(frozen=True)
-class _ColumnSums:
-    """The sum of all feature values, and each column's sum of squares within each class."""
-
-    class_sizes: np.ndarray
-    total: float
-    squares: np.ndarray
-
-    @classmethod
-    def of(cls, matrix: ShardedMatrix) -> _ColumnSums:
-        shape = matrix.width, len(matrix.class_sizes)
-
-        def partial_sums(blocks: Iterator[Block]) -> list:
-            total, squares = 0.0, np.zeros(shape)
-            for block in blocks:
-                vectors = block.vectors
-                total += vectors.weights.sum()
-                np.add.at(squares, (vectors.slots, block.labels[vectors.owners]), vectors.weights**2)
-            return [total, squares]
-
-        return cls(np.array(matrix.class_sizes, float), *matrix.aggregate(partial_sums, add_nested))
-
-    def scale_gamma(self) -> float:
-        cells = self.class_sizes.sum() * len(self.squares)
-        variance = self.squares.sum() / cells - (self.total / cells) ** 2
-        return float(1 / (len(self.squares) * variance)) if variance > 0 else 1.0
-
-
 def side_costs(settings: SvmSettings, class_sizes: Sequence[float]) -> np.ndarray:
     """For each class's machine, the cost of a row of that class and the cost of any other row."""
     inside = np.asarray(class_sizes, float)
@@ -157,49 +103,116 @@ def fit_svms(
     matrix: ShardedMatrix, candidates: Sequence[SvmSettings], precision: Precision = FOR_PREDICTION
 ) -> SvmModel:
     """Train all candidates together. Each leaves the passes once it has converged."""
-    needs_landmarks = any(settings.kernel == "rbf" for settings in candidates)
-    landmarks = draw_landmarks(matrix, LANDMARKS) if needs_landmarks else None
-    landmark_arrays = [landmarks.offsets, landmarks.slots, landmarks.weights] if needs_landmarks else []
-    sums = _ColumnSums.of(matrix)
-    machines = [_Candidate(settings, sums, landmarks, precision.tolerance) for settings in candidates]
+    sums, squares = matrix.aggregate(partial(_sum_columns, matrix.width, len(matrix.classes)), add_nested)
+    gammas = [_gamma(settings, sums, squares, matrix.rows) for settings in candidates]
+    landmarks = draw_landmarks(matrix, LANDMARKS) if any(gammas) else None
+    bases = {gamma: landmark_basis(landmarks, gamma) for gamma in set(gammas) - {None}}
+
+    machines = []
+    for settings, gamma in zip(candidates, gammas):
+        costs = side_costs(settings, matrix.class_sizes)
+        total = _weighted(costs, np.array(matrix.class_sizes))
+        basis, means, mean_squares = bases.get(gamma) or (None, *(_weighted(costs, x) / total for x in (sums, squares)))
+        curvature = np.vstack([1 / _MARGIN_SHARE + total * (mean_squares - means**2).clip(0), total])
+        machines.append(_Machines(gamma, costs, basis, means, Lbfgs(curvature, precision.tolerance)))
 
     for _ in range(precision.max_passes):
         active = [machine for machine in machines if not machine.solver.converged]
         if not active:
             break
         trials = [machine.coefficients(machine.solver.trial) for machine in active]
-        model = SvmModel([machine.gamma for machine in active], trials, landmark_arrays)
+        model = SvmModel([machine.gamma for machine in active], trials, landmarks)
         results = hinge_losses(matrix, model, [machine.costs for machine in active], precision.smoothing)
         for machine, (loss, gradient) in zip(active, results):
             machine.step(loss, gradient)
-
-    solved = [machine.coefficients(machine.solver.best) for machine in machines]
-    return SvmModel([machine.gamma for machine in machines], solved, landmark_arrays)
+    return SvmModel(gammas, [machine.coefficients(machine.solver.best) for machine in machines], landmarks)
 
 
 def hinge_losses(matrix: ShardedMatrix, model: SvmModel, costs: Sequence[np.ndarray], smoothing: float) -> list:
     """One pass: per candidate, each machine's total hinge loss and its gradient."""
+    return matrix.aggregate(partial(_shard_losses, model, costs, smoothing), add_nested)
+
 
-    def partial_sums(blocks: Iterator[Block]) -> list:
-        current = shared.get()
-        parts = (part for block in blocks for part in _chunk_losses(block, current, costs, smoothing))
-        return reduce(add_nested, parts, [[0.0, np.zeros(w.shape)] for w in current.coefficients])
-
-    with Shared(matrix.spark, model) as shared:
-        return matrix.aggregate(partial_sums, add_nested)
-
-
-def _chunk_losses(block: Block, model: SvmModel, costs: Sequence[np.ndarray], smoothing: float) -> Iterator[list]:
-    for rows, inputs, scores in model.scores(block.vectors):
-        is_own = block.labels[rows, None] == np.arange(scores[0].shape[1])
-        sign = np.where(is_own, 1.0, -1.0)
-        results = []
-        for x, score, (inside, outside), weights in zip(inputs, scores, costs, model.coefficients):
-            shortfall = 1 - sign * score
-            pull = np.clip(shortfall / smoothing + 0.5, 0, 1) if smoothing else shortfall > 0
-            force = np.where(is_own, inside, outside) * pull
-            slope = (-sign * force).astype(weights.dtype)
-            columns = x.transposed(len(weights) - 1) if isinstance(x, SparseRows) else x.T
-            loss = (force * (shortfall + smoothing / 2 * (1 - pull))).sum(0)
-            results.append([loss, np.vstack([columns @ slope, slope.sum(0)])])
-        yield results
+@dataclass(frozen=True)
+class _Machines:
+    """One candidate's machines while they are being solved.
+
+    The solver sees features with their ``means`` taken off, which keeps the intercept from dragging on
+    the weights. For a kernel, ``basis`` leads from kernel values to those features.
+    """
+
+    gamma: float | None
+    costs: np.ndarray
+    basis: np.ndarray | None
+    means: np.ndarray
+    solver: Lbfgs
+
+    def coefficients(self, solution: np.ndarray) -> np.ndarray:
+        """A solver's point as the tasks apply it."""
+        weights = solution[:-1]
+        intercepts = solution[-1] - (self.means * weights).sum(axis=0)
+        if self.basis is None:
+            return np.vstack([weights, intercepts])
+        return np.vstack([self.basis @ weights, intercepts], dtype=np.float32)
+
+    def step(self, loss: np.ndarray, gradient: np.ndarray) -> None:
+        """Add the penalty to a pass's loss and gradient, and move on."""
+        weights = self.solver.trial[:-1]
+        slopes = gradient[:-1] if self.basis is None else self.basis.T @ gradient[:-1]
+        slopes = slopes - self.means * gradient[-1] + weights
+        self.solver.step(loss + (weights**2).sum(axis=0) / 2, np.vstack([slopes, gradient[-1]]))
+
+
+def _weighted(costs: np.ndarray, class_totals: np.ndarray) -> np.ndarray:
+    """From totals per class to each machine's total over all rows, weighted by their costs."""
+    inside, outside = costs
+    return inside * class_totals + outside * (class_totals.sum(axis=-1, keepdims=True) - class_totals)
+
+
+def _gamma(settings: SvmSettings, sums: np.ndarray, squares: np.ndarray, rows: int) -> float | None:
+    if settings.kernel == "linear":
+        return None
+    if settings.gamma != "scale":
+        return float(settings.gamma)
+    cells = rows * len(sums)
+    variance = squares.sum() / cells - (sums.sum() / cells) ** 2
+    return float(1 / (len(sums) * variance)) if variance > 0 else 1.0
+
+
+def _sum_columns(width: int, classes: int, blocks: Iterator[Block]) -> list[np.ndarray]:
+    """Each column's sum and its sum of squares within each class."""
+    sums, squares = np.zeros((2, width, classes))
+    for block in blocks:
+        cells = block.vectors.slots, block.labels[block.vectors.owners]
+        np.add.at(sums, cells, block.vectors.weights)
+        np.add.at(squares, cells, block.vectors.weights**2)
+    return [sums, squares]
+
+
+def _shard_losses(model: SvmModel, costs: Sequence[np.ndarray], smoothing: float, blocks: Iterator[Block]) -> list:
+    parts = (
+        [_hinge(*candidate, block.labels[rows], smoothing) for candidate in zip(inputs, scores, costs, model.coefficients)]
+        for block in blocks
+        for rows, inputs, scores in model.scores(block.vectors)
+    )
+    return reduce(add_nested, parts, [[np.zeros(w.shape[1]), np.zeros(w.shape)] for w in model.coefficients])
+
+
+def _hinge(
+    inputs: SparseRows | np.ndarray,
+    scores: np.ndarray,
+    costs: np.ndarray,
+    coefficients: np.ndarray,
+    labels: np.ndarray,
+    smoothing: float,
+) -> list[np.ndarray]:
+    """The summed hinge losses of one candidate's machines on some rows, and their gradients."""
+    is_own = labels[:, None] == np.arange(scores.shape[1])
+    sign = np.where(is_own, 1.0, -1.0)
+    shortfall = 1 - sign * scores
+    pull = np.clip(shortfall / smoothing + 0.5, 0, 1) if smoothing else shortfall > 0
+    force = np.where(is_own, *costs) * pull
+    slope = (-sign * force).astype(coefficients.dtype)
+    columns = inputs.transposed(len(coefficients) - 1) if isinstance(inputs, SparseRows) else inputs.T
+    losses = (force * (shortfall + smoothing / 2 * (1 - pull))).sum(axis=0)
+    return [losses, np.vstack([columns @ slope, slope.sum(axis=0)])]

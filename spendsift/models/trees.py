@@ -1,122 +1,145 @@
-"""How a forest over sparse rows is held, and how a block of rows finds its way through it.
-
-A *cut* asks whether one feature lies beyond a threshold, away from zero. When a node splits, the rows
-that pass the cut move to a new node and all others stay where they are. A row with a zero in that
-feature never moves, so routing reads only the non-zero entries of the features that were cut.
-
-Nodes are numbered across the whole forest: first the roots, then the new nodes of each level.
-"""
+"""How a forest is held, and how a block of sparse rows finds its way through it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from spendsift.linalg.sparse import SparseRows, run_starts, spans
+from spendsift.linalg.sparse import SparseRows, gather
+from spendsift.models.cuts import Cuts
 
-# Pairs of a tree and a row whose positions are held at a time.
-_POSITIONS_AT_A_TIME = 2**20
+# Pairs of a tree and a row that descend together, few enough to stay in the processor's cache.
+PAIRS_AT_A_TIME = 2**14
 
+_NO_CUT = -1
 
-class Level(NamedTuple):
-    """The splits made at one depth, by tree and cut, with the rows of each class that they move."""
 
-    tree: np.ndarray
+class Splits(NamedTuple):
+    """Leaves to split, the cut for each, and the rows of each class that pass it."""
+
     node: np.ndarray
     cut: np.ndarray
-    moved: np.ndarray
+    passing: np.ndarray
 
 
-def as_points(vectors: SparseRows) -> np.ndarray:
-    """Entries as complex numbers, which sort by slot and sign and then by magnitude, as cuts do."""
-    return 2 * vectors.slots + (vectors.weights < 0) + 1j * np.abs(vectors.weights)
+@dataclass(frozen=True)
+class Trees:
+    """The nodes of all trees: first the roots, then the children made at each level.
 
+    A row goes from a node to its ``child`` if it fails the node's ``cut``, and to the node after that
+    if it passes. A leaf is its own child. ``sizes`` has the number of nodes after each level.
+    """
 
-def ray_ends(cuts: np.ndarray) -> np.ndarray:
-    """For each cut, the index after the last cut on the same feature and sign."""
-    return np.searchsorted(cuts.real, cuts.real, side="right")
+    cut: np.ndarray
+    child: np.ndarray
+    sizes: list[int]
+
+    @classmethod
+    def roots(cls, count: int) -> Trees:
+        """``count`` trees of a single leaf."""
+        return cls(np.full(count, _NO_CUT, np.int32), np.arange(count, dtype=np.int32), [count])
+
+    @property
+    def depth(self) -> int:
+        """The number of levels grown."""
+        return len(self.sizes) - 1
+
+    def split(self, splits: Splits) -> Trees:
+        """The trees with one more level."""
+        leaves = self.sizes[-1] + np.arange(2 * len(splits.node), dtype=np.int32)
+        cut, child = np.append(self.cut, np.full_like(leaves, _NO_CUT)), np.append(self.child, leaves)
+        cut[splits.node], child[splits.node] = splits.cut, leaves[::2]
+        return Trees(cut, child, [*self.sizes, len(cut)])
+
+    def cut_off(self, depth: int) -> Trees:
+        """The trees as they were after ``depth`` levels."""
+        nodes = np.arange(self.sizes[depth], dtype=np.int32)
+        is_leaf = self.child[nodes] >= len(nodes)
+        cut, child = np.where(is_leaf, _NO_CUT, self.cut[nodes]), np.where(is_leaf, nodes, self.child[nodes])
+        return Trees(cut, child, self.sizes[: depth + 1])
 
 
-def node_counts(roots: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """The training rows of each class that are in each node after ``levels``."""
-    counts = np.concatenate([roots, *(level.moved for level in levels)])
-    for level in levels:
-        counts[level.node] -= level.moved
-    return counts
+class Router:
+    """One block of rows, as a table with a line of bits for each cut that the trees use.
 
+    The rows come from :meth:`Cuts.binned`.
+    """
 
-class Router:
-    """One block of rows, indexed by the farthest cut that each entry passes."""
-
-    def __init__(self, vectors: SparseRows, cuts: np.ndarray, trees: int, levels: Sequence[Level]):
-        passed = np.searchsorted(cuts, as_points(vectors)) - 1
-        order = np.argsort(passed, kind="stable")
-        self._passed, self._rows = passed[order], vectors.owners[order]
-        self._starts = np.searchsorted(self._passed, np.arange(len(cuts) + 1))
-        self._ray_ends = ray_ends(cuts)
-        self._size, self._levels = len(vectors), levels
-        self._first_nodes = trees + np.cumsum([0, *(len(level.node) for level in levels)])
-        self._split_of = np.full(self._first_nodes[-1], -1, np.int32)
-
-    def tree_ranges(self, trees: range) -> Iterator[range]:
-        """``trees`` in parts that are small enough for :meth:`positions`."""
-        step = max(_POSITIONS_AT_A_TIME // max(self._size, 1), 1)
-        return (trees[start : start + step] for start in range(0, len(trees), step))
-
-    def entries(self, trees: np.ndarray, first_cuts: np.ndarray, end_cuts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For spans of cuts asked about by ``trees``: the tree, row and farthest cut of each entry."""
-        lengths = self._starts[end_cuts] - self._starts[first_cuts]
-        picked = spans(self._starts[first_cuts], lengths)
-        return np.repeat(trees, lengths), self._rows[picked], self._passed[picked]
-
-    def positions(self, trees: range) -> np.ndarray:
-        """The node in which each of ``trees`` puts each row."""
-        at = np.repeat(np.arange(trees.start, trees.stop, dtype=np.int32), self._size)
-        for level, first_node in zip(self._levels, self._first_nodes):
-            start, stop = np.searchsorted(level.tree, [trees.start, trees.stop])
-            tree = level.tree[start:stop].astype(np.int64) - trees.start
-            node, cut = level.node[start:stop], level.cut[start:stop]
-            end = self._ray_ends[cut]
-            nearest = run_starts(tree * len(self._starts) + end)
-            entry_trees, rows, passed = self.entries(tree[nearest], cut[nearest], end[nearest])
-
-            cells = entry_trees * self._size + rows
-            self._split_of[node] = np.arange(len(node))
-            split = self._split_of[at[cells]]
-            self._split_of[node] = -1
-            moves = np.flatnonzero((split >= 0) & (cut[split] <= passed) & (passed < end[split]))
-            at[cells[moves]] = first_node + start + split[moves]
-        return at.reshape(len(trees), self._size)
+    def __init__(self, binned: SparseRows, cuts: Cuts, trees: Trees):
+        # Line 0 is for the leaves, and no row passes it.
+        used = np.flatnonzero(np.bincount(trees.cut + 1)) - 1
+        line_of_cut = np.searchsorted(used, np.arange(_NO_CUT, len(cuts)), side="right") - 1
+        side_of_line = np.append(-1, cuts.side_ends[used[1:]])
+
+        lines = gather(line_of_cut, binned.weights + 1)
+        marked = np.flatnonzero(gather(side_of_line, lines) == gather(cuts.side_ends, binned.weights))
+        rows = binned.owners[marked]
+        table = np.zeros((len(used), len(binned) // 8 + 1), np.uint8)
+        np.add.at(table.ravel(), lines[marked] * table.shape[1] + (rows >> 3), _bit_of(rows))
+        for line in np.flatnonzero(np.diff(side_of_line) == 0)[::-1].tolist():
+            table[line] |= table[line + 1]
+
+        self._bits, self._first_byte = table.ravel(), line_of_cut[trees.cut + 1] * table.shape[1]
+        self._child, self._depth = trees.child.astype(np.intp), trees.depth
+
+    def leaves(self, nodes: np.ndarray, rows: np.ndarray, from_depth: int = 0) -> np.ndarray:
+        """The leaf that each of ``rows`` reaches from the node beside it."""
+        byte, bit = rows >> 3, _bit_of(rows)
+        for _ in range(from_depth, self._depth):
+            passed = gather(self._bits, gather(self._first_byte, nodes) + byte) & bit
+            nodes = gather(self._child, nodes) + (passed != 0)
+        return nodes
+
+
+def _bit_of(rows: np.ndarray) -> np.ndarray:
+    return (1 << (rows & 7)).astype(np.uint8)
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Grown trees. Each candidate is a run of them, cut off at a depth: ``[first tree, trees, depth]``."""
+    """Grown trees and the training rows of each class in each node.
+
+    Each candidate is a run of the trees, cut off at a depth: ``(first tree, trees, depth)``.
+    """
 
-    cuts: np.ndarray
+    cuts: Cuts
+    trees: Trees
+    counts: np.ndarray
     class_weights: np.ndarray
-    roots: np.ndarray
-    levels: list[Level]
-    members: list[list[int]]
+    members: list[tuple[int, int, int]]
+
+    @cached_property
+    def _class_shares(self) -> np.ndarray:
+        weights = np.multiply(self.counts, self.class_weights, dtype=np.float32)
+        return weights / np.maximum(weights.sum(axis=1, keepdims=True), np.finfo(np.float32).tiny)
 
     def predict(self, vectors: SparseRows) -> np.ndarray:
         """The class with the highest mean leaf share, for each row and candidate."""
+        shape = len(vectors), len(self.class_weights)
+        votes = {(first, depth): np.zeros(shape, np.float32) for first, _, depth in self.members}
         winners = {}
-        for depth in {depth for _, _, depth in self.members}:
-            levels = [Level(*level) for level in self.levels[:depth]]
-            router = Router(vectors, self.cuts, len(self.roots), levels)
-            shares = np.multiply(node_counts(self.roots, levels), self.class_weights, dtype=np.float32)
-            shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1e-30)
-
-            # A larger forest starts from the votes of the smaller one that it contains.
-            tallies: dict[int, tuple[int, np.ndarray]] = {}
-            for first, trees, _ in sorted(member for member in self.members if member[2] == depth):
-                counted, votes = tallies.get(first, (0, np.zeros((len(vectors), shares.shape[1]))))
-                for part in router.tree_ranges(range(first + counted, first + trees)):
-                    votes += sum(shares.take(nodes, axis=0) for nodes in router.positions(part))
-                tallies[first] = trees, votes
-                winners[first, trees, depth] = votes.argmax(axis=1)
-        return np.column_stack([winners[tuple(member)] for member in self.members])
+        for tree, depth, leaves in self._leaves(vectors):
+            first = max(first for first, _ in votes if first <= tree)
+            if (first, depth) in votes:
+                votes[first, depth] += gather(self._class_shares, leaves)
+            # A smaller forest is read off on the way to the larger one that contains it.
+            if (member := (first, tree - first + 1, depth)) in self.members:
+                winners[member] = votes[first, depth].argmax(axis=1)
+        return np.column_stack([winners[member] for member in self.members])
+
+    def _leaves(self, vectors: SparseRows) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each tree and each depth in use, the leaf of every row."""
+        depths = sorted({depth for _, _, depth in self.members})
+        binned = self.cuts.binned(vectors)
+        routers = [Router(binned, self.cuts, self.trees.cut_off(depth)) for depth in depths]
+        trees = np.arange(self.trees.sizes[0])
+        for some in np.array_split(trees, min(len(trees) * len(vectors) // PAIRS_AT_A_TIME + 1, len(trees))):
+            nodes, rows = np.repeat(some, len(vectors)), np.tile(np.arange(len(vectors)), len(some))
+            for router, reached, depth in zip(routers, [0, *depths], depths):
+                nodes = router.leaves(nodes, rows, reached)
+                for tree, leaves in zip(some.tolist(), nodes.reshape(len(some), len(vectors))):
+                    yield tree, depth, leaves

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.features.exact_search import search_exactly
-from spendsift.features.neighbors import DEFAULT_NEIGHBORS, nearest_classmates
 from spendsift.features.smote import SmotePlan, synthesize, with_synthetic
-from spendsift.features.window_search import search_in_windows
+from spendsift.neighbors.classmates import DEFAULT_NEIGHBORS, nearest_classmates
 from spendsift.operators.classes import class_distribution, count_classes
 from spendsift.plans.matrices import read_matrix
 from spendsift.schemas import DEFAULT_SEED
@@ -27,17 +25,20 @@ def smote_plan(spark: SparkSession, data_dir: str, neighbors: int = DEFAULT_NEIG
     rows = [
         (code, plan.sizes[code], added, plan.sizes[code] + added, plan.neighbors) for code, added in plan.to_add.items()
     ]
-    return local_frame(spark, rows, "class_code int, row_count bigint, to_add bigint, final_count bigint, neighbors int")
+    schema = "class_code int, row_count bigint, to_add bigint, final_count bigint, neighbors int"
+    return local_frame(spark, rows, schema)
 
 
 def class_neighbors(spark: SparkSession, data_dir: str, count: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """Find each feature row's nearest rows of the same class, exactly."""
-    return nearest_classmates(read_matrix(spark, data_dir), count, search_exactly)
+    vectors = read_matrix(spark, data_dir)
+    return nearest_classmates(vectors, count_classes(vectors, "class_code").values(), count, exact=True)
 
 
 def class_neighbors_approx(spark: SparkSession, data_dir: str, count: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """Find nearly nearest rows of the same class at their true distances, in time linear in the rows."""
-    return nearest_classmates(read_matrix(spark, data_dir), count, search_in_windows)
+    vectors = read_matrix(spark, data_dir)
+    return nearest_classmates(vectors, count_classes(vectors, "class_code").values(), count, exact=False)
 
 
 def smote_oversample(

@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from spendsift.features.indicators import field_values, learn_levels
 from spendsift.features.labels import LabelCodes
-from spendsift.features.neighbors import DEFAULT_NEIGHBORS
 from spendsift.features.preprocessor import Preprocessor
 from spendsift.features.scaling import Scaler
 from spendsift.features.smote import SmotePlan, synthesize, with_synthetic
-from spendsift.features.text import DEFAULT_MAX_TERMS, TermWeights, VocabularySettings, learn_vocabulary, with_term_counts
+from spendsift.features.text import (
+    DEFAULT_MAX_TERMS,
+    TermWeights,
+    VocabularySettings,
+    learn_vocabulary,
+    with_term_counts,
+)
 from spendsift.functions.calendar import calendar_columns
 from spendsift.functions.cells import parse_us_date
 from spendsift.functions.numbers import ratio
+from spendsift.neighbors.classmates import DEFAULT_NEIGHBORS
 from spendsift.operators.classes import count_classes
 from spendsift.plans.splitting import read_splits, unite_splits
 from spendsift.schemas import DEFAULT_SEED
@@ -132,7 +138,8 @@ def term_vocabulary(
     spark: SparkSession, data_dir: str, max_terms: int = DEFAULT_MAX_TERMS, min_rows: int = 2, max_words: int = 2
 ) -> DataFrame:
     """Learn the most frequent words and phrases of the training descriptions, with counts and idf."""
-    return learn_vocabulary(read_table(spark, data_dir, "train_set"), VocabularySettings(max_terms, min_rows, max_words))
+    settings = VocabularySettings(max_terms, min_rows, max_words)
+    return learn_vocabulary(read_table(spark, data_dir, "train_set"), settings)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str, max_terms: int = LARGE_VOCABULARY) -> DataFrame:

@@ -50,7 +50,7 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = (
         read_rulebook(spark, data_dir)
         .with_matches(rows)
-        .select("category", F.posexplode(F.sort_array("rules")).alias("place", "rule"))
+        .select("category", F.posexplode("rules").alias("place", "rule"))
         .groupBy("rule.rule_no")
         .agg(
             F.count("*").alias("matches"),
@@ -72,7 +72,7 @@ def rule_priority_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_rulebook(spark, data_dir)
         .with_matches(descriptions)
-        .withColumns({"first": F.array_min("rules"), "strongest": F.array_min(F.transform("rules", by_priority))})
+        .withColumns({"first": F.get("rules", 0), "strongest": F.array_min(F.transform("rules", by_priority))})
         .transform(where_computed, F.col("first.category") != F.col("strongest.category"))
         .select(
             "description",

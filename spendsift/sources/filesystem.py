@@ -32,6 +32,16 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` is marked as completely written."""
     system, status = _resolve(spark, f"{folder}/{_STATUS_FILE}")
@@ -40,18 +50,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
-    _write_status(spark, folder, _COMPLETE)
+    write_bytes(spark, f"{folder}/{_STATUS_FILE}", _COMPLETE)
 
 
 def mark_incomplete(spark: SparkSession, folder: str) -> None:
     """Withdraw that record in a single step, before the folder's content is replaced."""
-    _write_status(spark, folder, b"")
-
-
-def _write_status(spark: SparkSession, folder: str, content: bytes) -> None:
-    system, status = _resolve(spark, f"{folder}/{_STATUS_FILE}")
-    stream = system.create(status, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    write_bytes(spark, f"{folder}/{_STATUS_FILE}", b"")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import io
 import json
 from collections import defaultdict
+from dataclasses import fields, is_dataclass
+from types import NoneType, UnionType
+from typing import Any, TypeVar, get_args, get_origin, get_type_hints
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -12,22 +15,26 @@ from pyspark.sql import SparkSession
 from spendsift.sources.filesystem import require
 from spendsift.workspace import local_frame
 
+State = TypeVar("State")
+
 _SCHEMA = "item int, start bigint, content binary"
 _CHUNK_BYTES = 2**24
 _DOCUMENT = -1
 
 
-def save_state(spark: SparkSession, path: str, state: dict) -> None:
-    """Write nested plain values and arrays: a JSON document, and each array in NumPy's own format."""
+def save_state(spark: SparkSession, path: str, state: Any) -> None:
+    """Write nested dataclasses, plain values and arrays: a JSON document, and each array in NumPy's format."""
     items: dict[int, bytes] = {}
 
-    def set_aside(array: np.ndarray) -> dict:
+    def encode(value: Any) -> dict | int:
+        if is_dataclass(value):
+            return {field.name: getattr(value, field.name) for field in fields(value)}
         buffer = io.BytesIO()
-        np.save(buffer, array, allow_pickle=False)
+        np.save(buffer, value, allow_pickle=False)
         items[len(items)] = buffer.getvalue()
-        return {"$array": len(items) - 1}
+        return len(items) - 1
 
-    document = json.dumps(state, default=set_aside).encode()
+    document = json.dumps(state, default=encode).encode()
     chunks = [
         (item, start, content[start : start + _CHUNK_BYTES])
         for item, content in {**items, _DOCUMENT: document}.items()
@@ -37,16 +44,28 @@ def save_state(spark: SparkSession, path: str, state: dict) -> None:
     local_frame(spark, chunks, _SCHEMA).coalesce(files).write.mode("overwrite").parquet(path)
 
 
-def load_state(spark: SparkSession, path: str) -> dict:
-    """Read what :func:`save_state` wrote. Tuples come back as lists."""
-    require(spark, f"{path}/_SUCCESS", "a completely saved model")
+def load_state(spark: SparkSession, path: str, kind: type[State]) -> State:
+    """Read what :func:`save_state` wrote, rebuilding it by the type annotations of ``kind``."""
     items: dict[int, bytearray] = defaultdict(bytearray)
-    for item, _, content in sorted(spark.read.schema(_SCHEMA).parquet(path).collect()):
+    for item, _, content in sorted(spark.read.schema(_SCHEMA).parquet(require(spark, path, "saved state")).collect()):
         items[item] += content
 
-    def restore(value: dict):
-        if "$array" not in value:
-            return value
-        return np.load(io.BytesIO(items[value["$array"]]), allow_pickle=False)
+    def decode(value: Any, kind: Any) -> Any:
+        if value is None:
+            return None
+        if isinstance(kind, UnionType):
+            return decode(value, next(option for option in get_args(kind) if _describes(option, value)))
+        if kind is np.ndarray:
+            return np.load(io.BytesIO(items[value]), allow_pickle=False)
+        if is_dataclass(kind):
+            return kind(**{name: decode(value[name], hint) for name, hint in get_type_hints(kind).items()})
+        if get_origin(kind) in (list, tuple):
+            return get_origin(kind)(decode(element, get_args(kind)[0]) for element in value)
+        return value
+
+    return decode(json.loads(items[_DOCUMENT]), kind)
+
 
-    return json.loads(items[_DOCUMENT], object_hook=restore)
+def _describes(kind: Any, value: Any) -> bool:
+    """Whether ``kind`` is the alternative of a union that a saved value belongs to."""
+    return {field.name for field in fields(kind)} == value.keys() if is_dataclass(kind) else kind is not NoneType

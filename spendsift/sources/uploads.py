@@ -49,11 +49,6 @@ _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
-def upload_name(file_id: int) -> str:
-    """The file name under which an inbox knows an upload by its id."""
-    return f"upload-{file_id}.csv"
-
-
 def read_inbox(spark: SparkSession, inbox: str, sources: tuple[str, ...] = SOURCES) -> DataFrame:
     """One row per uploaded file of ``sources``: ``file_id, source_name, file_name, csv_text``."""
     return _load_inbox(spark, spark.read, inbox, sources)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,13 +10,12 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_SHARED_BYTES = 2**30
 MAX_LOCAL_ROWS = 20_000
 
 
@@ -103,26 +101,3 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(in_this_job_group(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-class Shared:
-    """A value that does not grow with the data, broadcast to the tasks after a check of its size."""
-
-    def __init__(self, spark: SparkSession, value: Any):
-        payload = cloudpickle.dumps(value)
-        if len(payload) > MAX_SHARED_BYTES:
-            raise ValueError(
-                f"The model takes {len(payload):,} bytes, more than the {MAX_SHARED_BYTES:,} that a task "
-                "may hold; use fewer features, trees or candidates."
-            )
-        self._broadcast = spark.sparkContext.broadcast(payload)
-
-    def get(self) -> Any:
-        """A private copy of the value, which the caller may change."""
-        return pickle.loads(self._broadcast.value)
-
-    def __enter__(self) -> Shared:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._broadcast.destroy()
