@@ -90,7 +90,8 @@ class ShardedMatrix:
             .repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int"))
             .sortWithinPartitions("key")
         )
-        blocks = map_batches(dealt, partial(_pack_blocks, np.array(classes), columns), "block_no int, content binary")
+        pack_blocks = partial(_pack_blocks, np.array(classes), columns, BLOCK_ROWS)
+        blocks = map_batches(dealt, pack_blocks, "block_no int, content binary")
         return cls(checkpoint(blocks).persist(), classes, sizes, columns, shards, seed)
 
     @classmethod
@@ -192,9 +193,9 @@ def _parcel(value: Any, **numbers: int) -> pa.RecordBatch:
 
 
 def _pack_blocks(
-    classes: np.ndarray, columns: np.ndarray, batches: Iterator[pa.RecordBatch]
+    classes: np.ndarray, columns: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block_no, rows in enumerate(_in_chunks(batches, BLOCK_ROWS)):
+    for block_no, rows in enumerate(_in_chunks(batches, size)):
         block = Block(
             np.asarray(rows["key"]).view(np.uint64),
             np.searchsorted(classes, rows["class_code"]).astype(np.int32),

@@ -1,7 +1,8 @@
 """Neural networks on the leading singular directions, trained in parallel with early stopping.
 
 Every shard runs Adam over its own rows from the same weights, and Spark averages the results (local
-SGD; Stich, 2019). Adam's moments start afresh after each average. Spark ML's perceptron is no
+SGD; Stich, 2019). Adam's moments start afresh after each average, and momentum between the averages
+makes up for the steps that averaging cancels (Chen and Huo, 2016). Spark ML's perceptron is no
 substitute: it has neither ReLU units, nor a penalty, nor a validation score to stop on.
 """
 
@@ -11,7 +12,6 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -32,6 +32,7 @@ MIN_IMPROVEMENT = 1e-4
 _MIN_BATCH_ROWS, _MAX_BATCH_ROWS = 32, 512
 _MIN_STEPS_PER_EPOCH = 16
 _MAX_MOMENTUM = 0.9
+_CANDIDATES_PER_PASS = 16
 
 # Shards that train apart for too long no longer average well, so a large matrix is averaged
 # several times per epoch.
@@ -48,7 +49,8 @@ class MlpSettings:
     learning_rate: float = 1e-3
 
 
-class Epoch(NamedTuple):
+@dataclass(frozen=True)
+class Epoch:
     """The mean cross-entropy during a pass, and the accuracy on the held-out rows after it."""
 
     train_loss: float
@@ -57,16 +59,18 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class MlpModel:
-    """The shared projection and, per candidate, the network of its best epoch and its learning curve."""
+    """Shared ``directions`` over the slots in ``columns`` and, per candidate, its best network and its curve."""
 
+    columns: np.ndarray
     directions: np.ndarray
+    class_codes: np.ndarray
     networks: list[Network]
     curves: list[list[Epoch]]
 
     def predict(self, vectors: SparseRows) -> np.ndarray:
         """The class with the highest score, for each row and candidate."""
-        coordinates = vectors @ self.directions
-        return np.column_stack([classify(network, coordinates) for network in self.networks])
+        coordinates = vectors.on_columns(self.columns) @ self.directions
+        return self.class_codes[np.column_stack([classify(network, coordinates) for network in self.networks])]
 
 
 class EarlyStopping:
@@ -92,12 +96,12 @@ class EarlyStopping:
 
 
 class _Run:
-    """One candidate in training: its weights after the last epoch, and that epoch's loss."""
+    """One candidate in training: its weights after the last epoch, and the loss of each epoch so far."""
 
     def __init__(self, settings: MlpSettings, network: Network):
         self.settings, self.network = settings, network
         self.stopping = EarlyStopping()
-        self.loss: float | None = None
+        self.losses: list[float] = []
         self._last_average = network
 
     def advance(self, average: Network, momentum: float) -> None:
@@ -106,70 +110,69 @@ class _Run:
         self._last_average = average
 
 
+@dataclass(frozen=True)
+class _Lesson:
+    """What a shard is to do for one candidate: train from ``start``, and validate ``last_epoch``."""
+
+    settings: MlpSettings
+    start: Network
+    last_epoch: Network
+    seed: list[int]
+
+
 def fit_mlps(matrix: ShardedMatrix, candidates: Sequence[MlpSettings]) -> MlpModel:
-    """Train all candidates in the same passes, validating on the matrix's held-out rows."""
+    """Train the candidates in shared passes, validating on the matrix's held-out rows."""
     projection = fit_projection(matrix, max(settings.components for settings in candidates))
     directions = projection.directions.astype(np.float32)
 
     def start(settings: MlpSettings) -> _Run:
-        sizes = min(settings.components, directions.shape[1]), *settings.layers, len(matrix.class_sizes)
+        sizes = min(settings.components, directions.shape[1]), *settings.layers, len(matrix.classes)
         return _Run(settings, new_network(sizes, matrix.seed))
 
     runs = [start(settings) for settings in candidates]
-    with broadcasting(matrix.spark, directions) as shared_directions:
-        epoch_no = 0
+    with broadcasting(matrix.spark, directions) as sent:
         while active := [run for run in runs if not run.stopping.finished]:
-            epoch_no += 1
-            _run_epoch(matrix, shared_directions, active, [matrix.seed, epoch_no])
-    return MlpModel(directions, [run.stopping.best for run in runs], [run.stopping.curve for run in runs])
+            _run_epoch(matrix, sent, active[:_CANDIDATES_PER_PASS])
+    networks, curves = [run.stopping.best for run in runs], [run.stopping.curve for run in runs]
+    return MlpModel(matrix.columns, directions, np.array(matrix.classes), networks, curves)
 
 
-def _run_epoch(matrix: ShardedMatrix, directions: Broadcast, runs: list[_Run], seed: list[int]) -> None:
+def _run_epoch(matrix: ShardedMatrix, directions: Broadcast, runs: list[_Run]) -> None:
     """Train one more epoch. The same pass validates the epoch before, which saves a scan."""
     shard_rows = matrix.rows // matrix.shards
     batch_rows = min(max(shard_rows // _MIN_STEPS_PER_EPOCH, _MIN_BATCH_ROWS), _MAX_BATCH_ROWS)
-    settings = [run.settings for run in runs]
     momentum = min(1 - 1 / matrix.shards, _MAX_MOMENTUM)
-    finished = [run.network for run in runs]
-    tally = [0, 0, 0, 0]
+    last_epochs, tallies = [run.network for run in runs], 0
 
     for part in matrix.slices(max(shard_rows // (_BLOCKS_BETWEEN_AVERAGES * BLOCK_ROWS), 1)):
-        task = partial(_train_shard, directions, settings, [run.network for run in runs], finished, batch_rows, seed)
-        sums, counts = part.aggregate(task, add_nested)
+        lessons = [
+            _Lesson(run.settings, run.network, last_epoch, [matrix.seed, len(run.losses)])
+            for run, last_epoch in zip(runs, last_epochs)
+        ]
+        sums, counted = part.aggregate(partial(_train_shard, directions, lessons, batch_rows), add_nested)
+        tallies += counted
         for run, total in zip(runs, sums):
             run.advance([layer / matrix.shards for layer in total], momentum)
-        tally = add_nested(tally, counts)
-
-    trained_rows, losses, held_rows, hits = tally
-    for run, network, loss, correct in zip(runs, finished, losses.tolist(), hits.tolist()):
-        if run.loss is not None:
-            run.stopping.record(Epoch(run.loss, correct / max(held_rows, 1)), network)
-        run.loss = loss / max(trained_rows, 1)
-
-
-def _train_shard(
-    directions: Broadcast,
-    candidates: list[MlpSettings],
-    to_train: list[Network],
-    to_validate: list[Network],
-    batch_rows: int,
-    seed: list[int],
-    blocks: Iterator[Block],
-) -> list:
-    optimizers = [Adam(network, settings.learning_rate) for network, settings in zip(to_train, candidates)]
-    random = np.random.default_rng(seed)
-    trained_rows, losses, held_rows, hits = 0, np.zeros(len(candidates)), 0, np.zeros(len(candidates))
+
+    for run, last_epoch, (loss, trained_rows, hits, held_rows) in zip(runs, last_epochs, tallies.tolist()):
+        if run.losses:
+            run.stopping.record(Epoch(run.losses[-1], hits / max(held_rows, 1)), last_epoch)
+        run.losses.append(loss / max(trained_rows, 1))
+
+
+def _train_shard(directions: Broadcast, lessons: list[_Lesson], batch_rows: int, blocks: Iterator[Block]) -> list:
+    """Each lesson's trained network, and its total loss, trained rows, validation hits and validated rows."""
+    optimizers = [Adam(lesson.start, lesson.settings.learning_rate) for lesson in lessons]
+    tallies = np.zeros((len(lessons), 4))
     for block in blocks:
-        coordinates = block.vectors @ directions.value
-        held, kept = np.flatnonzero(block.held_out), random.permutation(np.flatnonzero(~block.held_out))
-        trained_rows, held_rows = trained_rows + len(kept), held_rows + len(held)
-        hits += [np.sum(classify(network, coordinates[held]) == block.labels[held]) for network in to_validate]
-
-        batches = np.array_split(kept, math.ceil(len(kept) / batch_rows)) if len(kept) else []
-        for index, (adam, settings) in enumerate(zip(optimizers, candidates)):
-            for rows in batches:
-                inputs, labels = coordinates[rows], block.labels[rows]
-                loss, gradients = loss_and_gradients(adam.network, inputs, labels, settings.alpha)
+        inputs, labels = block.vectors @ directions.value, block.labels
+        held, kept = np.flatnonzero(block.held_out), np.flatnonzero(~block.held_out)
+        for lesson, adam, tally in zip(lessons, optimizers, tallies):
+            shuffled, total_loss = np.random.default_rng(lesson.seed).permutation(kept), 0.0
+            for rows in filter(len, np.array_split(shuffled, len(kept) // batch_rows + 1)):
+                loss, gradients = loss_and_gradients(adam.network, inputs[rows], labels[rows], lesson.settings.alpha)
                 adam.step(gradients)
-                losses[index] += loss
-    return [[adam.network for adam in optimizers], [trained_rows, losses, held_rows, hits]]
+                total_loss += loss
+            hits = np.sum(classify(lesson.last_epoch, inputs[held]) == labels[held])
+            tally += [total_loss, len(kept), hits, len(held)]
+    return [[adam.network for adam in optimizers], tallies]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 
@@ -190,12 +190,12 @@ def _sum_columns(width: int, classes: int, blocks: Iterator[Block]) -> list[np.n
 
 
 def _shard_losses(model: SvmModel, costs: Sequence[np.ndarray], smoothing: float, blocks: Iterator[Block]) -> list:
-    parts = (
-        [_hinge(*candidate, block.labels[rows], smoothing) for candidate in zip(inputs, scores, costs, model.coefficients)]
-        for block in blocks
-        for rows, inputs, scores in model.scores(block.vectors)
-    )
-    return reduce(add_nested, parts, [[np.zeros(w.shape[1]), np.zeros(w.shape)] for w in model.coefficients])
+    totals = [[np.zeros(weights.shape[1]), np.zeros(weights.shape)] for weights in model.coefficients]
+    for block in blocks:
+        for rows, inputs, scores in model.scores(block.vectors):
+            candidates = zip(inputs, scores, costs, model.coefficients)
+            totals = add_nested(totals, [_hinge(*each, block.labels[rows], smoothing) for each in candidates])
+    return totals
 
 
 def _hinge(

@@ -5,6 +5,7 @@ into records and cells by column expressions. That needs no shuffle and works on
 
 An inbox has one folder per source, such as ``<inbox>/personal_finance/upload-17.csv``. The number is
 the file's id and gives the upload order; a file named otherwise is identified by a hash of its name.
+Spark passes over files of zero bytes, so these are neither loaded nor set aside.
 """
 
 from __future__ import annotations

@@ -37,7 +37,7 @@ def map_batches(
         _freeze_imports()
         return function(batches)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(_named_after(function, run), schema)
 
 
 def map_column(
@@ -50,7 +50,7 @@ def map_column(
         _freeze_imports()
         return map(function, batches)
 
-    return F.arrow_udf(run, result_type)(column)
+    return F.arrow_udf(_named_after(function, run), result_type)(column)
 
 
 def serialized_size(value: Any) -> int:
@@ -96,6 +96,12 @@ def _supply_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def _named_after(function: Callable, wrapper: Callable) -> Callable:
+    """Make query plans show the name of ``function``, which may be a partial."""
+    wrapper.__name__ = getattr(function, "func", function).__name__
+    return wrapper
+
+
 def _freeze_imports() -> None:
     # A reused worker collects garbage after every task. Walking the imported modules each time
     # takes longer than a short training pass itself.

@@ -23,9 +23,10 @@ def _number(cell):
 
 
 def _header_and_records(file):
-    lines = csv.reader(io.StringIO(file["csv_text"].removeprefix("﻿"), newline=""))
+    lines = csv.reader(io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline=""))
     header, *records = [line for line in lines if line] or [[]]
-    return header, [{name: cell for name, cell in zip(header, line) if cell not in MISSING_SPELLINGS} for line in records]
+    present = [{name: cell for name, cell in zip(header, line) if cell not in MISSING_SPELLINGS} for line in records]
+    return header, present
 
 
 def uploaded_records(files, source=None):

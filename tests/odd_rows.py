@@ -58,14 +58,29 @@ def _odd_transactions(first_id, *categories):
     )
 
 
+_BANK_DATES = [None, "", "2/30/2021", "13/1/2021", "03/04/2021", "3/4/21", " 3/4/2021", "3/4/2021\n", "1/1/0000"]
+_RAW_TEXTS = [None, "", "***", "İstanbul Café", "\N{KELVIN SIGN}iosk", "日本", "x" * 5_000 + " Gym", "CORNER\tshop!"]
+
+_UPLOADS = [
+    (FINANCE, ""),
+    (FINANCE, "\ufeff\r\n\n"),
+    (FINANCE, FINANCE_HEADER),
+    (FINANCE, "Date,Amount\n2021-03-04,$5\n"),
+    (FINANCE, f'\ufeff\n{FINANCE_HEADER}\r\n\r\n2021-03-04," a,""b""\r\nc\\",NA, -1.5e2 ,Expense\r\n,,,,\r\n x'),
+    (FINANCE, f'{FINANCE_HEADER}\n"","null",N/A ,inf,"x"\n""\na,b,c,0x1p3,d\na,b,c,12d,d,spare\na,b,c,.5,d\n'),
+    (BANK, 'Extra,"Account Name",Category,Transaction Type,Amount,Description,Date,User ID\n1,é,,x,5.,y,z,7\n'),
+    (BANK, f'{BANK_HEADER}\nabc,3/4/2021,"{"long, " * 3_000}","1,000",debit,None,<NA>\n'),
+    (BANK, BANK_HEADER.lower() + "\n1,2,3,4,5,6,7\n"),
+]
+
 ODD_ROWS = {
     "bank_feed": [
         *_variants(
             bank_row,
             900_000,
             user_id=[None, nan, inf, 1.5, -3.0, -0.0, 1e15, 2.0**63, -(2.0**63), 1e300],
-            txn_date=[None, "", "2/30/2021", "13/1/2021", "03/04/2021", "3/4/21", " 3/4/2021", "3/4/2021\n", "1/1/0000"],
-            description=[None, "", "***", "İstanbul Café", "Kiosk", "日本", "x" * 5_000 + " Gym", "CORNER\tshop!"],
+            txn_date=_BANK_DATES,
+            description=_RAW_TEXTS,
             amount=[None, nan, 0.0, -0.0, -10.0, inf, -inf],
             txn_type=[None, " CREDIT.", "refund", "Income"],
             category=[None, " ", "Not A Label", "FOOD  &  DRINK"],
@@ -111,20 +126,5 @@ ODD_ROWS = {
         (1, 9_004, BANK, "Other", "Other"),
         (1, 9_999, BANK, "unlisted", "travel"),
     ],
-    "feed_files": [
-        (900 + index, source, "odd.csv", text)
-        for index, (source, text) in enumerate(
-            [
-                (FINANCE, ""),
-                (FINANCE, "﻿\r\n\n"),
-                (FINANCE, FINANCE_HEADER),
-                (FINANCE, "Date,Amount\n2021-03-04,$5\n"),
-                (FINANCE, f'﻿\n{FINANCE_HEADER}\r\n\r\n2021-03-04," a,""b""\r\nc\\",NA, -1.5e2 ,Expense\r\n,,,,\r\n x'),
-                (FINANCE, f'{FINANCE_HEADER}\n"","null",N/A ,inf,"x"\n""\na,b,c,0x1p3,d\na,b,c,12d,d,spare\na,b,c,.5,d\n'),
-                (BANK, 'Extra,"Account Name",Category,Transaction Type,Amount,Description,Date,User ID\n1,é,,x,5.,y,z,7\n'),
-                (BANK, f'{BANK_HEADER}\nabc,3/4/2021,"{"long, " * 3_000}","1,000",debit,None,<NA>\n'),
-                (BANK, BANK_HEADER.lower() + "\n1,2,3,4,5,6,7\n"),
-            ]
-        )
-    ],
+    "feed_files": [(file_id, source, "odd.csv", text) for file_id, (source, text) in enumerate(_UPLOADS, 900)],
 }

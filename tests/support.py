@@ -1,10 +1,13 @@
 """Writing test tables and reading results, without the code under test."""
 
 import csv
+import itertools
 import json
 import math
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,37 @@ from pyspark.sql.types import StructType
 from spendsift.schemas import BANK, TABLE_SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job half way."""
+
+
+@contextmanager
+def stop_after(owner, name, calls=1):
+    """Let a function or method do its work ``calls`` times, and then stop the job."""
+    original, counter = getattr(owner, name), itertools.count(1)
+
+    def work_and_stop(*arguments, **keywords):
+        result = original(*arguments, **keywords)
+        if next(counter) == calls:
+            raise Stopped
+        return result
+
+    with mock.patch.object(owner, name, work_and_stop):
+        yield
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change SQL settings that the shared session leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def transaction(txn_id, description="corner shop", category="Shopping", amount=10.0, **others):
     """A cleaned transaction with plain values in the fields that a test does not care about."""
     fields = {
