@@ -65,7 +65,8 @@ def landmark_basis(landmarks: SparseRows, gamma: float) -> tuple[np.ndarray, np.
     A row's kernel values against the landmarks, times the map, give its features. They follow the
     data, and so classify better than the same number of Fourier features.
     """
-    values, vectors = np.linalg.eigh(gaussian_kernel(DistanceIndex(landmarks).squared_distances(landmarks), gamma))
+    squared = np.vstack([chunk for _, chunk, _ in DistanceIndex(landmarks).squared_distances(landmarks)])
+    values, vectors = np.linalg.eigh(gaussian_kernel(squared, gamma))
     kept = values > _MIN_EIGENVALUE
     features = (vectors[:, kept] * np.sqrt(values[kept])).T
     basis = vectors[:, kept] / np.sqrt(values[kept])

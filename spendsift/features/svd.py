@@ -8,13 +8,15 @@ size does not depend on the number of rows. A wider matrix takes one pass per it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 
 from spendsift.linalg.sharded import Block, ShardedMatrix
-from spendsift.linalg.sparse import Sums, SparseRows, deal_sums, merge_sums
+from spendsift.linalg.sparse import SparseRows, Sums, deal_sums, merge_sums
+from spendsift.linalg.threads import one_blas_thread
 
 MAX_GRAM_WIDTH = 8_192
 
@@ -35,6 +37,7 @@ class Projection:
         return vectors.on_columns(self.columns) @ self.directions
 
 
+@one_blas_thread()
 def fit_projection(matrix: ShardedMatrix, components: int, max_gram_width: int = MAX_GRAM_WIDTH) -> Projection:
     """The leading ``min(components, rows, columns)`` right singular vectors of ``matrix``."""
     rank = min(components, matrix.rows, matrix.width)
@@ -54,17 +57,21 @@ def fit_projection(matrix: ShardedMatrix, components: int, max_gram_width: int =
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """A basis of the columns' span: by Cholesky where they are far from dependent, else by the slower QR."""
+    with suppress(np.linalg.LinAlgError):
+        basis = columns @ np.linalg.inv(np.linalg.cholesky(columns.T @ columns, upper=True))
+        if np.allclose(basis.T @ basis, np.eye(basis.shape[1]), rtol=0, atol=1e-9):
+            return basis
     return np.ascontiguousarray(np.linalg.qr(columns).Q)
 
 
 def _gram_matrix(matrix: ShardedMatrix) -> SparseRows:
-    parts = matrix.aggregate_in_parts(partial(_shard_gram, matrix.width, matrix.shards), merge_sums, matrix.shards)
-    cells, sums = merge_sums(parts)
-    rows, columns = np.divmod(cells, max(matrix.width, 1))
-    mirrored = (columns * matrix.width + rows)[rows != columns], sums[rows != columns]
-    cells, sums = merge_sums([(cells, sums), mirrored])
-    rows, columns = np.divmod(cells, max(matrix.width, 1))
-    return SparseRows.of_lengths(np.bincount(rows, minlength=matrix.width), columns, sums)
+    width = max(matrix.width, 1)
+    parts = matrix.aggregate_in_parts(partial(_shard_gram, width, matrix.shards), merge_sums, matrix.shards)
+    cells, sums = upper = merge_sums(parts)
+    mirrored = cells % width * width + cells // width
+    cells, sums = merge_sums([upper, (mirrored[mirrored != cells], sums[mirrored != cells])])
+    return SparseRows.of_lengths(np.bincount(cells // width, minlength=matrix.width), cells % width, sums)
 
 
 def _shard_gram(width: int, parts: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:

@@ -75,7 +75,8 @@ def magnitude(amount: Column) -> Column:
 def transaction_type(cell: Column) -> Column:
     """'expense' or 'income', or null for a word that means neither."""
     directions = F.create_map(*(F.lit(word) for pair in TRANSACTION_TYPES.items() for word in pair))
-    return F.try_element_at(directions, normalize_text(cell))
+    # Most cells are one of the words as they stand, and are spared the regular expression.
+    return F.coalesce(*(F.try_element_at(directions, word) for word in (F.lower(cell), normalize_text(cell))))
 
 
 def user_name(number: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from spendsift.linalg.sparse import SparseRows
@@ -9,11 +11,12 @@ from spendsift.linalg.sparse import SparseRows
 # A column that is filled in this share of the rows is cheaper to multiply as a dense one.
 _DENSE_SHARE = 1 / 12
 
-_CELLS_AT_A_TIME = 2**19
+_CELLS_AT_A_TIME = 300_000
 
-# The fast formula rounds, so a few more candidates than needed are measured again exactly.
-_SPARE_CANDIDATES = 2
-_ROUNDING_SLACK = 1e-9
+# The fast formula is off by up to this share of a row's squared length. Results that are less than
+# _TRUSTED_MULTIPLE times that error are measured again from the differences.
+_ROUNDING = 1e-14
+_TRUSTED_MULTIPLE = 1e9
 
 
 class DistanceIndex:
@@ -23,31 +26,39 @@ class DistanceIndex:
     that share a slot meet, by way of that slot's list of rows.
     """
 
-    def __init__(self, targets: SparseRows):
+    def __init__(self, targets: SparseRows, precision: type = np.float64):
         columns, filled = np.unique(targets.slots, return_counts=True)
-        is_dense = filled >= _DENSE_SHARE * len(targets)
-        self._dense_columns, self._sparse_columns = columns[is_dense], columns[~is_dense]
-        self._postings = targets.on_columns(self._sparse_columns).transposed(len(self._sparse_columns))
-        self._centre = np.median(self._dense_part(targets), axis=0)
-        dense, squared_norms = self._centred(targets)
-        self._factors = np.vstack([-2 * dense.T, np.ones(len(targets)), squared_norms])
-
-    def _dense_part(self, rows: SparseRows) -> np.ndarray:
-        return rows.on_columns(self._dense_columns).to_dense(len(self._dense_columns))
-
-    def _centred(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        dense = self._dense_part(rows) - self._centre
-        elsewhere = np.where(np.isin(rows.slots, self._dense_columns), 0, rows.weights)
-        return dense, (dense**2).sum(axis=1) + np.bincount(rows.owners, elsewhere**2, len(rows))
-
-    def squared_distances(self, rows: SparseRows) -> np.ndarray:
-        """``|row|^2 + |target|^2 - 2 row.target`` for each row and target, up to rounding."""
-        squared = np.column_stack([*self._centred(rows), np.ones(len(rows))]) @ self._factors
-        probes = rows.on_columns(self._sparse_columns)
-        met = self._postings.take(probes.slots)
-        cells = probes.owners[met.owners] * squared.shape[1] + met.slots
-        np.subtract.at(squared.reshape(-1), cells, 2 * probes.weights[met.owners] * met.weights)
-        return squared
+        self._columns, self._is_dense = columns, filled >= _DENSE_SHARE * len(targets)
+        dense, sparse, sparse_norms = self._separate(targets)
+        self._centre = np.median(dense, axis=0)
+        self._postings = sparse.transposed(len(columns))
+        dense -= self._centre
+        norms = (dense**2).sum(axis=1) + sparse_norms
+        self._factors = np.vstack([-2 * dense.T, np.ones(len(targets)), norms], dtype=precision)
+
+    def squared_distances(self, rows: SparseRows) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Chunk by chunk: which rows, ``|row|^2 + |target|^2 - 2 row.target``, and each centred ``|row|^2``."""
+        dense, sparse, sparse_norms = self._separate(rows)
+        dense -= self._centre
+        norms = (dense**2).sum(axis=1) + sparse_norms
+        factors = np.column_stack([dense, norms, np.ones(len(rows))]).astype(self._factors.dtype)
+        targets = self._factors.shape[1]
+        step = max(_CELLS_AT_A_TIME // targets, 1)
+        for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+            probes = sparse.within(part)
+            squared, met = factors[part] @ self._factors, self._postings.take(probes.slots)
+            cells = (probes.owners * targets).repeat(met.lengths) + met.slots
+            products = (2 * probes.weights).repeat(met.lengths) * met.weights
+            np.subtract.at(squared.reshape(-1), cells, products.astype(squared.dtype, copy=False))
+            yield part, squared, norms[part]
+
+    def _separate(self, rows: SparseRows) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+        """The rows on the dense columns, on the sparse ones, and their squared length outside the dense ones."""
+        dense_columns = self._columns[self._is_dense]
+        in_dense = np.isin(rows.slots, dense_columns)
+        dense, rest = rows.keeping(in_dense).on_columns(dense_columns), rows.keeping(~in_dense)
+        norms = np.bincount(rest.owners, rest.weights**2, len(rest))
+        return dense.to_dense(len(dense_columns)), rest.on_columns(self._columns), norms
 
 
 class NearestSoFar:
@@ -56,8 +67,7 @@ class NearestSoFar:
     def __init__(self, ids: np.ndarray, vectors: SparseRows, count: int):
         self.ids, self.vectors = ids, vectors
         self.radii = np.full(len(ids), np.inf)
-        self._count = count
-        self._found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        self._distances, self._neighbors = np.full((len(ids), count), np.inf), np.zeros((len(ids), count), np.int64)
 
     @classmethod
     def among(cls, ids: np.ndarray, vectors: SparseRows, count: int) -> NearestSoFar:
@@ -70,32 +80,38 @@ class NearestSoFar:
         """Let ``rows`` take the targets that are nearer than what they have."""
         if not len(rows):
             return
-        rows, picks = self._candidates(rows, targets)
-        is_other = self.ids[rows] != ids[picks]
-        rows, picks = rows[is_other], picks[is_other]
-        offered = rows, ids[picks], self.vectors.take(rows).distances_to(targets.take(picks))
-
-        rows, neighbors, distances = map(np.concatenate, zip(self._found, offered))
-        order = np.lexsort((neighbors, distances, rows))
-        place = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        kept, last = order[place < self._count], order[place == self._count - 1]
-        self._found = rows[kept], neighbors[kept], distances[kept]
-        self.radii[rows[last]] = distances[last]
+        for part, squared, norms in DistanceIndex(targets).squared_distances(self.vectors.take(rows)):
+            askers = rows[part]
+            squared[np.intersect1d(self.ids[askers], ids, assume_unique=True, return_indices=True)[1:]] = np.inf
+            self._take_nearest(askers, squared, norms * _ROUNDING, ids, targets)
 
     def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Offsets per row into the neighbours' ids and distances, which are nearest first."""
-        rows, neighbors, distances = self._found
-        return np.searchsorted(rows, np.arange(len(self.ids) + 1)), neighbors, distances
-
-    def _candidates(self, rows: np.ndarray, targets: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-        index, cells = DistanceIndex(targets), [np.empty(0, np.int64)]
-        for part, chunk in self.vectors.take(rows).chunks(max(_CELLS_AT_A_TIME // len(targets), 1)):
-            askers, squared = rows[part], index.squared_distances(chunk)
-            for _ in range(min(self._count + 1 + _SPARE_CANDIDATES, len(targets))):
-                nearest = np.arange(len(askers)), squared.argmin(axis=1)
-                hopeful = ~(squared[nearest] > self.radii[askers] ** 2 + _ROUNDING_SLACK)
-                cells.append(askers[hopeful] * len(targets) + nearest[1][hopeful])
-                squared[nearest] = np.inf
-                if 2 * hopeful.sum() < len(askers):
-                    askers, squared = askers[hopeful], squared[hopeful]
-        return np.divmod(np.unique(np.concatenate(cells)), len(targets))
+        order = np.lexsort((self._neighbors, self._distances))
+        neighbors, distances = (np.take_along_axis(values, order, 1) for values in (self._neighbors, self._distances))
+        filled = distances < np.inf
+        return np.append(0, filled.sum(axis=1).cumsum()), neighbors[filled], distances[filled]
+
+    def _take_nearest(
+        self, askers: np.ndarray, squared: np.ndarray, errors: np.ndarray, ids: np.ndarray, targets: SparseRows
+    ) -> None:
+        """Give each asker its nearest remaining target, again and again, for as long as that may be a gain."""
+        lines = np.arange(len(askers))
+        while len(lines):
+            picks = squared[lines].argmin(axis=1) if 3 * len(lines) < len(askers) else squared.argmin(axis=1)[lines]
+            values = squared[lines, picks]
+            squared[lines, picks] = np.inf
+            doubtful = values < errors[lines] * _TRUSTED_MULTIPLE
+            distances = np.sqrt((values - doubtful * errors[lines]).clip(0))
+            hopeful = np.flatnonzero(distances < self.radii[askers[lines]])
+            lines, picks, distances, doubtful = (each[hopeful] for each in (lines, picks, distances, doubtful))
+            if doubtful.any():
+                rows = self.vectors.take(askers[lines[doubtful]])
+                distances[doubtful] = rows.distances_to(targets.take(picks[doubtful]))
+            self._replace_farthest(askers[lines], ids[picks], distances)
+
+    def _replace_farthest(self, rows: np.ndarray, neighbors: np.ndarray, distances: np.ndarray) -> None:
+        closer = distances < self.radii[rows]
+        farthest = rows[closer], self._distances[rows[closer]].argmax(axis=1)
+        self._neighbors[farthest], self._distances[farthest] = neighbors[closer], distances[closer]
+        self.radii[rows] = self._distances[rows].max(axis=1)

@@ -80,9 +80,7 @@ class SparseRows:
         """The non-zero entries of an Arrow column whose rows list their slots in ascending order."""
         flat = pc.list_flatten(entries)
         slots, weights = (np.asarray(pc.struct_field(flat, name)) for name in ("slot", "weight"))
-        kept = weights != 0
-        lengths = np.bincount(np.asarray(pc.list_parent_indices(entries))[kept], minlength=len(entries))
-        return cls.of_lengths(lengths, slots[kept], weights[kept])
+        return cls.of_lengths(np.asarray(pc.list_value_length(entries)), slots, weights).keeping(weights != 0)
 
     def to_arrow(self) -> pa.ListArray:
         """The rows as an Arrow column of entries."""
@@ -112,19 +110,22 @@ class SparseRows:
         parts = (self.lengths, other.lengths), (self.slots, other.slots), (self.weights, other.weights)
         return self.of_lengths(*map(np.concatenate, parts))
 
-    def chunks(self, size: int) -> Iterator[tuple[slice, SparseRows]]:
-        """Successive parts of at most ``size`` rows, each with the slice of its rows."""
-        for start in range(0, len(self), size):
-            offsets = self.offsets[start : start + size + 1]
-            rows, entries = slice(start, start + size), slice(offsets[0], offsets[-1])
-            yield rows, SparseRows(offsets - offsets[0], self.slots[entries], self.weights[entries])
+    def within(self, rows: slice) -> SparseRows:
+        """A run of successive rows."""
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        entries = slice(offsets[0], offsets[-1])
+        return SparseRows(offsets - offsets[0], self.slots[entries], self.weights[entries])
+
+    def keeping(self, is_kept: np.ndarray) -> SparseRows:
+        """The rows with only the marked entries."""
+        kept = np.flatnonzero(is_kept)
+        return SparseRows(np.searchsorted(kept, self.offsets), gather(self.slots, kept), gather(self.weights, kept))
 
     def on_columns(self, columns: np.ndarray) -> SparseRows:
         """Only the entries in the ascending slots ``columns``, renumbered by their place there."""
         places = np.searchsorted(columns, self.slots)
-        kept = np.append(columns, np.iinfo(np.int64).max)[places] == self.slots
-        lengths = np.bincount(self.owners[kept], minlength=len(self))
-        return self.of_lengths(lengths, places[kept].astype(np.int32), self.weights[kept])
+        is_listed = gather(np.append(columns, np.iinfo(np.int64).max), places) == self.slots
+        return SparseRows(self.offsets, places.astype(np.int32), self.weights).keeping(is_listed)
 
     def transposed(self, width: int) -> SparseRows:
         """The ``width`` columns as rows."""
@@ -142,8 +143,7 @@ class SparseRows:
         """Each row moved by its share of the way to the row beside it in ``other``."""
         owners, slots, starts, ends = self._aligned_with(other)
         weights = starts + shares[owners] * (ends - starts)
-        kept = weights != 0
-        return self.of_lengths(np.bincount(owners[kept], minlength=len(self)), slots[kept], weights[kept])
+        return self.of_lengths(np.bincount(owners, minlength=len(self)), slots, weights).keeping(weights != 0)
 
     def distances_to(self, other: SparseRows) -> np.ndarray:
         """The Euclidean distance of each row to the row beside it in ``other``, exactly 0 if they are equal."""

@@ -1,0 +1,34 @@
+"""Keeping NumPy to one thread per fit.
+
+Folds train side by side, and each does a little dense algebra between its passes. If every one of them
+starts OpenBLAS on all cores, its threads spin waiting for each other and the search takes twice as long.
+"""
+
+from __future__ import annotations
+
+import ctypes
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from numpy.linalg import lapack_lite
+
+_lock = threading.Lock()
+_earlier_counts: list[int] = []
+
+
+@contextmanager
+def one_blas_thread() -> Iterator[None]:
+    """Limit the OpenBLAS in NumPy's wheels until the last such block ends. Other builds are left alone."""
+    library = ctypes.CDLL(lapack_lite.__file__)
+    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
+        yield
+        return
+    with _lock:
+        _earlier_counts.append(library.scipy_openblas_get_num_threads64_())
+        library.scipy_openblas_set_num_threads64_(1)
+    try:
+        yield
+    finally:
+        with _lock:
+            library.scipy_openblas_set_num_threads64_(_earlier_counts.pop())

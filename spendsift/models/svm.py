@@ -16,14 +16,13 @@ import numpy as np
 
 from spendsift.features.kernels import draw_landmarks, gaussian_kernel, landmark_basis
 from spendsift.linalg.distances import DistanceIndex
-from spendsift.linalg.sharded import BLOCK_ROWS, Block, ShardedMatrix, add_nested
+from spendsift.linalg.sharded import Block, ShardedMatrix, add_nested
 from spendsift.linalg.sparse import SparseRows
+from spendsift.linalg.threads import one_blas_thread
 from spendsift.models.lbfgs import Lbfgs
 
 LANDMARKS = 1_024
 
-_KERNEL_CHUNK_ROWS = 256
-
 # Roughly the share of rows near the margin, which alone bend the objective. It affects only the speed.
 _MARGIN_SHARE = 0.15
 
@@ -73,16 +72,18 @@ class SvmModel:
 
     def scores(self, vectors: SparseRows) -> Iterator[tuple[slice, list, list[np.ndarray]]]:
         """Chunk by chunk: which rows, and each candidate's inputs and class scores for them."""
-        kernel_gammas = set(self.gammas) - {None}
-        index = DistanceIndex(self.landmarks) if kernel_gammas else None
-        for rows, chunk in vectors.chunks(_KERNEL_CHUNK_ROWS if index else BLOCK_ROWS):
-            by_gamma = {None: chunk}
-            if index:
-                squared = index.squared_distances(chunk).astype(np.float32)
-                by_gamma |= {gamma: gaussian_kernel(squared, gamma) for gamma in kernel_gammas}
-            inputs = [by_gamma[gamma] for gamma in self.gammas]
+        for rows, kernels in self._kernel_values(vectors):
+            inputs = [vectors.within(rows) if gamma is None else kernels[gamma] for gamma in self.gammas]
             yield rows, inputs, [x @ w[:-1] + w[-1] for x, w in zip(inputs, self.coefficients)]
 
+    def _kernel_values(self, vectors: SparseRows) -> Iterator[tuple[slice, dict[float, np.ndarray]]]:
+        gammas = set(self.gammas) - {None}
+        if not gammas:
+            yield slice(0, len(vectors)), {}
+            return
+        for rows, squared, _ in DistanceIndex(self.landmarks, np.float32).squared_distances(vectors):
+            yield rows, {gamma: gaussian_kernel(squared, gamma) for gamma in gammas}
+
     def predict(self, vectors: SparseRows) -> np.ndarray:
         """The class with the highest score, for each row and candidate."""
         winners = np.zeros((len(vectors), len(self.gammas)), np.int32)
@@ -99,6 +100,7 @@ def side_costs(settings: SvmSettings, class_sizes: Sequence[float]) -> np.ndarra
     return settings.c * inside.sum() / (2 * np.maximum([inside, inside.sum() - inside], 1))
 
 
+@one_blas_thread()
 def fit_svms(
     matrix: ShardedMatrix, candidates: Sequence[SvmSettings], precision: Precision = FOR_PREDICTION
 ) -> SvmModel:

@@ -1,97 +1,50 @@
-"""Exact quartiles and box-plot figures, without sorting a group or holding it in memory."""
+"""Exact quartiles and box-plot figures from one scan, without gathering a group in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.numbers import is_finite
-from spendsift.workspace import materialize
+from spendsift.operators.ranking import with_running_total
+from spendsift.workspace import settle
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A quantile sketch of this accuracy misses the rank by at most 1 / SKETCH_ACCURACY of the rows.
-SKETCH_ACCURACY = 10_000
-
 _WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
 
 
-def exact_quartiles(rows: DataFrame, group: str, value: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Per group, the ``row_count`` and the linearly interpolated quartiles of the finite values.
-
-    A sketch first brackets each quartile. A second scan counts the values below, inside and above
-    each bracket, and only the sliver inside is sorted.
-    """
-    values = rows.where(is_finite(F.col(value))).select(group, F.col(value).alias("value"))
-    counts = _count_around_quartiles(values, group, accuracy)
-
-    running = F.sum("count").over(Window.partitionBy(group, "share").orderBy("value"))
-    position = F.col("share") * (F.col("row_count") - 1)
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("running") > rank, F.col("value")))
-
-    neighbors = (
-        counts.withColumn("running", running)
-        .groupBy(group, "row_count", "share")
-        .agg(value_at(F.floor(position)).alias("below"), value_at(F.ceil(position)).alias("above"))
-    )
-    below, above = F.col("below"), F.col("above")
-    quartile = F.when(
-        is_finite(below) & is_finite(above), below + (above - below) * (position - F.floor(position))
-    ).otherwise(F.raise_error("A quartile lies outside the bounds that the sketch guarantees"))
-    return neighbors.groupBy(group, "row_count").agg(
-        *(F.max(F.when(F.col("share") == share, quartile)).alias(name) for name, share in QUARTILES.items())
-    )
-
-
-def _count_around_quartiles(values: DataFrame, group: str, accuracy: int) -> DataFrame:
-    """Per group and quartile, the count of each value near it; the rest count as minus or plus infinity."""
-    margin = 4 / accuracy
-    edges = [min(max(share + side, 0.0), 1.0) for share in QUARTILES.values() for side in (-margin, margin)]
-    sketches = values.groupBy(group).agg(
-        F.count("*").alias("row_count"), F.percentile_approx("value", edges, accuracy).alias("edges")
-    )
-
-    def clamped(index: int, share: float) -> Column:
-        value = F.col("value")
-        # In a small group the margin is less than a few rows, so there every value is kept.
-        near = (
-            F.when(F.col("row_count") <= accuracy, value)
-            .when(value < F.col("edges")[2 * index], float("-inf"))
-            .when(value > F.col("edges")[2 * index + 1], float("inf"))
-            .otherwise(value)
-        )
-        return F.struct(F.lit(share).alias("share"), near.alias("value"))
-
-    per_quartile = F.array(*(clamped(index, share) for index, share in enumerate(QUARTILES.values())))
-    return (
-        values.join(materialize(sketches, "quartile-brackets"), group)
-        .select(group, "row_count", F.inline(per_quartile))
-        .groupBy(group, "row_count", "share", "value")
-        .count()
-    )
-
-
 def box_stats(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group, the quartiles, the whiskers and the number of outliers beyond them.
+    """Per group, the quartiles of the finite values, the whiskers and the number of outliers beyond them.
 
     A whisker ends at the farthest value within 1.5 box lengths of the box, and never inside the box.
+    The rows are reduced to a count per distinct value first, and all figures come from those counts.
     """
-    quartiles = materialize(exact_quartiles(rows, group, value), "quartiles")
-    amount, q1, q3 = F.col(value), F.col("q1"), F.col("q3")
+    number, q1, q3 = F.col(value), F.col("q1"), F.col("q3")
+    counts = with_running_total(rows.where(is_finite(number)).groupBy(group, value).count(), group, value, "count")
+    quartiles = counts.groupBy(group).agg(
+        F.max("group_total").alias("row_count"),
+        *(_quantile(number, share).alias(name) for name, share in QUARTILES.items()),
+    )
     reach = _WHISKER_REACH * (q3 - q1)
-    inside = amount.between(q1 - reach - _FENCE_TOLERANCE, q3 + reach + _FENCE_TOLERANCE)
+    inside = number.between(q1 - reach - _FENCE_TOLERANCE, q3 + reach + _FENCE_TOLERANCE)
     return (
-        rows.where(is_finite(amount))
-        .select(group, value)
-        .join(quartiles, group)
+        counts.join(settle(quartiles), group)
         .groupBy(*quartiles.columns)
         .agg(
-            F.least(F.min(F.when(inside, amount)), q1).alias("whisker_low"),
-            F.greatest(F.max(F.when(inside, amount)), q3).alias("whisker_high"),
-            F.count_if(~inside).alias("outliers"),
+            F.least(F.min(F.when(inside, number)), q1).alias("whisker_low"),
+            F.greatest(F.max(F.when(inside, number)), q3).alias("whisker_high"),
+            F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("outliers"),
         )
         .select(group, "row_count", "whisker_low", *QUARTILES, "whisker_high", "outliers")
     )
+
+
+def _quantile(number: Column, share: float) -> Column:
+    """Aggregate: the value at position ``share * (rows - 1)``, interpolated between its two neighbours."""
+    position = share * (F.col("group_total") - 1)
+    below, above = (
+        F.min(F.when(F.col("running_total") > rank, number)) for rank in (F.floor(position), F.ceil(position))
+    )
+    return below + (above - below) * F.max(position % 1)

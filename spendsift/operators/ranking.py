@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendsift.workspace import materialize
+from spendsift.workspace import materialize, settle
 
 
 def top_per_group(
@@ -50,20 +50,37 @@ def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
 def number_records(records: DataFrame, file_order: Column, name: str) -> DataFrame:
     """Number the records of a CSV scan from 0, file by file and line by line.
 
-    A split of a file is always read front to back by one task, so its records get successive ids,
-    and the same ones when the task runs again.
+    A split of a file is read front to back by one task, so its records get successive ids. They are
+    stored at once, since another scan might split the files differently.
     """
     split = F.struct(file_order.alias("file"), F.col("_metadata.file_block_start"))
     located = records.select("*", split.alias("chunk"), F.monotonically_increasing_id().alias("index"))
-    return _number_across_chunks(located).select(*records.columns, F.col("number").alias(name))
+    return _number_across_chunks(materialize(located, "records")).select(*records.columns, F.col("number").alias(name))
 
 
-def _number_across_chunks(rows: DataFrame) -> DataFrame:
-    """Add ``number`` from an ``index`` that counts up within each ``chunk``. The window sees a row per chunk."""
-    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        rows.groupBy("chunk")
-        .agg(F.count("*").alias("size"), F.min("index").alias("first"))
-        .select("chunk", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+def with_running_total(rows: DataFrame, group: str, order: str, weight: str) -> DataFrame:
+    """Add the ``running_total`` of ``weight`` along ``order`` within each group, and the ``group_total``.
+
+    A large group is spread over many sorted files. Each file is summed by itself, starting from the
+    totals of the group's earlier files.
+    """
+    stored = materialize(rows.orderBy(group, order), "sorted").withColumn("chunk", part_file())
+    chunks, whole = stored.groupBy(group, "chunk").agg(F.sum(weight).alias("size")), Window.partitionBy(group)
+    starts = chunks.select(
+        group, "chunk", _size_before(whole).alias("start"), F.sum("size").over(whole).alias("group_total")
     )
-    return rows.join(shifts, "chunk").withColumn("number", F.col("index") + F.col("shift"))
+    running = F.col("start") + F.sum(weight).over(Window.partitionBy(group, "chunk").orderBy(order))
+    started = stored.join(settle(starts), [group, "chunk"])
+    return started.select(*rows.columns, running.alias("running_total"), "group_total")
+
+
+def _number_across_chunks(rows: DataFrame) -> DataFrame:
+    """Add ``number`` from an ``index`` that counts up within each ``chunk``."""
+    chunks = rows.groupBy("chunk").agg(F.count("*").alias("size"), F.min("index").alias("first"))
+    shifts = chunks.select("chunk", (_size_before(Window.partitionBy()) - F.col("first")).alias("shift"))
+    return rows.join(settle(shifts), "chunk").withColumn("number", F.col("index") + F.col("shift"))
+
+
+def _size_before(chunks: WindowSpec) -> Column:
+    """The total ``size`` of the earlier chunks, in a table with one row per chunk."""
+    return F.sum("size").over(chunks.orderBy("chunk")) - F.col("size")

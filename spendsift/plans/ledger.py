@@ -78,8 +78,7 @@ def denoise_labels(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     table = open_ledger(spark, data_dir, out_dir)
     relabelled = write_table(read_rulebook(spark, data_dir).relabel(table.read(), source), out_dir, "relabelled")
 
-    by_month = relabelled.withColumn("month", month_of("txn_date"))
-    changed_months = by_month.join(by_month.where(is_changed()).select("month").distinct(), "month")
+    changed_months = relabelled.where(table.shares_partition_with(relabelled.where(is_changed())))
     _, counts = concurrently(
         spark,
         lambda: table.replace_partitions(changed_months.select(*LEDGER_COLUMNS)),

@@ -92,6 +92,7 @@ def label_noise_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     labelled = map_labels(rows, read_table(spark, data_dir, "category_map"))
     usable = where_computed(labelled, (F.col("description") != "") & F.col("category").isNotNull())
+    # Once counted, a description has one row per label, so a single further shuffle serves both groupings.
     return (
         count_rows(usable, "description", "category", "raw_label")
         .repartition("description")

@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, so that it means the same everywhere."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,13 +57,19 @@ class StoredTable:
         """Only the partitions that ``rows`` belong in."""
         stored = read_if_present(self._spark, self._path, self._schema)
         if self.exists():
-            parts = collect_bounded(rows.select(self._partition).distinct(), _MAX_PARTS, "partitions")
-            stored = stored.where(F.col(_PART).isin([part for (part,) in parts]))
+            stored = stored.where(F.col(_PART).isin(self._partitions_of(rows)))
         return stored.drop(_PART)
 
+    def shares_partition_with(self, rows: DataFrame) -> Column:
+        """Whether a row belongs in the same partition as any of ``rows``."""
+        return self._partition.isin(self._partitions_of(rows))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored ones. To repeat it safely, pass only rows not yet stored."""
-        self._arranged(rows).write.mode("append").partitionBy(_PART).parquet(self._path)
+        # A killed write leaves finished task files behind, which a later write under the same
+        # attempt number would commit along with its own.
+        writer = self._arranged(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(_PART).parquet(self._path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they belong in."""
@@ -78,6 +85,9 @@ class StoredTable:
         else:
             self.append(rows)
 
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return [part for (part,) in collect_bounded(rows.select(self._partition).distinct(), _MAX_PARTS, "partitions")]
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small partition in one file and spreads a huge one over many tasks.
         return rows.withColumn(_PART, self._partition).hint("rebalance", _PART)

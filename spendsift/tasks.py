@@ -18,7 +18,7 @@ from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.sources.filesystem import write_bytes
+from spendsift.sources.filesystem import full_address, write_bytes
 from spendsift.workspace import fresh_folder
 
 MAX_BROADCAST_BYTES = 2**30
@@ -92,7 +92,7 @@ def _supply_library(spark: SparkSession) -> None:
                 modules.write(module, module.relative_to(package.parent))
         path = f"{fresh_folder(spark, package.name)}.zip"
         write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(full_address(spark, path))
         _supplied_contexts.add(spark.sparkContext)
 
 

@@ -1,12 +1,13 @@
 """Changing the stored ledger, also when a job is stopped half way."""
 
 import os
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from spendsift.plans.ledger import denoise_labels, export_sorted_ledger, merge_into_ledger
+from spendsift.plans.ledger import denoise_labels, export_sorted_ledger, merge_into_ledger, open_ledger
 from spendsift.plans.ledger_sql import SORTED_LEDGER
 from spendsift.schemas import FINANCE
 from spendsift.sources import stored_table
@@ -60,6 +61,15 @@ def test_a_stopped_merge_neither_loses_nor_doubles_rows(spark, small_dir, out_di
     assert stored_labels(out_dir) == MERGED
 
 
+def test_files_left_by_a_killed_merge_are_not_committed(spark, small_dir, out_dir):
+    open_ledger(spark, small_dir, out_dir)
+    leftovers = Path(out_dir, "stored_ledger.parquet/_temporary/0/task_1_0001_m_000000/part=202103")
+    leftovers.mkdir(parents=True)
+    shutil.copy(files_of_month(out_dir, 202103).pop(), leftovers / "part-00000-stale.parquet")
+    merge_into_ledger(spark, small_dir, out_dir)
+    assert stored_labels(out_dir) == MERGED
+
+
 def test_relabelling_rewrites_only_months_that_change(spark, small_dir, out_dir):
     denoise_labels(spark, small_dir, out_dir)
     assert stored_labels(out_dir) == RELABELLED
