@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 
@@ -18,6 +18,7 @@ from spendsift.schemas import DEFAULT_SEED
 
 _MIN_EIGENVALUE = 1e-4
 _MIN_EXPONENT = -40
+_MAX_ANGLE = float(np.finfo(np.float32).max)
 
 _KeyedRows = tuple[np.ndarray, SparseRows]
 
@@ -37,14 +38,17 @@ class FourierMap:
     def apply(self, vectors: SparseRows) -> np.ndarray:
         """The ``size`` features of each row."""
         slots, waves = np.unique(vectors.slots), self.size // 2
-        angles = vectors.on_columns(slots) @ self._frequencies(slots, waves)
-        return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(waves)
-
-    def _frequencies(self, slots: np.ndarray, waves: int) -> np.ndarray:
-        # Box-Muller on raw generator output, which NumPy keeps the same across its versions.
-        bits = [np.random.PCG64([self.seed, int(slot) % 2**32]).random_raw(2 * waves) for slot in slots]
-        uniform = (np.array(bits, np.uint64).reshape(len(slots), 2, waves) >> 11) / 2**53
-        return np.sqrt(-4 * self.gamma * np.log1p(-uniform[:, 0])) * np.cos(2 * np.pi * uniform[:, 1])
+        frequencies = np.array([_frequencies(self, slot) for slot in slots.tolist()]).reshape(len(slots), waves)
+        angles = (vectors.on_columns(slots) @ frequencies).clip(-_MAX_ANGLE, _MAX_ANGLE).astype(np.float32)
+        return np.hstack([np.cos(angles), np.sin(angles)], dtype=float) / np.sqrt(waves)
+
+
+@lru_cache(maxsize=16_384)
+def _frequencies(fourier: FourierMap, slot: int) -> np.ndarray:
+    # Box-Muller on raw generator output, which NumPy keeps the same across its versions.
+    bits = np.random.PCG64([fourier.seed, slot % 2**32]).random_raw((2, fourier.size // 2))
+    radius, turn = (bits >> 11) / 2**53
+    return np.sqrt(-4 * fourier.gamma * np.log1p(-radius)) * np.cos(2 * np.pi * turn)
 
 
 def gaussian_kernel(squared_distances: np.ndarray, gamma: float) -> np.ndarray:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spendsift.functions.text import phrases, tokens
 from spendsift.functions.vectors import entry
 from spendsift.schemas import ENTRIES_TYPE
+from spendsift.workspace import spread
 
 DEFAULT_MAX_TERMS = 5_000
 
@@ -47,7 +48,7 @@ def learn_vocabulary(train: DataFrame, settings: VocabularySettings) -> DataFram
     # Each row lists its terms twice: as they occur, and then once each.
     listed = F.concat("terms", F.array_distinct("terms"))
     kept = (
-        with_terms(train.select("description"), settings.max_words)
+        with_terms(spread(train).select("description"), settings.max_words)
         .withColumn("term_count", F.size("terms"))
         .select("term_count", F.posexplode(listed).alias("position", "term"))
         .groupBy("term")
@@ -71,7 +72,7 @@ def with_term_counts(rows: DataFrame, vocabulary: Sequence[str], max_words: int)
 
     The last two also come as the Spark ML vector ``tf``. Terms are looked up in place, without a shuffle.
     """
-    counted = _term_counter(rows.sparkSession, vocabulary).transform(with_terms(rows, max_words))
+    counted = _term_counter(rows.sparkSession, vocabulary).transform(with_terms(spread(rows), max_words))
     return counted.withColumns({"slots": F.unwrap_udt("tf")["indices"], "counts": F.unwrap_udt("tf")["values"]})
 
 

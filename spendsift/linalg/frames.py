@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.linalg.sparse import SparseRows
-from spendsift.tasks import broadcast, map_column
+from spendsift.tasks import broadcast, map_batches, map_column
+from spendsift.workspace import spread
+
+# Dense rows are a hundred times larger than sparse ones, so they leave a task in smaller batches.
+_DENSE_ROWS = 1_000
 
 _PACKED_ENTRY = np.dtype([("slot", "<i4"), ("weight", "<f8")])
 
 
-def map_vectors(
-    spark: SparkSession, function: Callable[[SparseRows], np.ndarray], entries: Column, element_type: str
-) -> Column:
-    """A column of the rows of ``function(vectors)``, computed batch by batch wherever the rows are."""
-    sent = broadcast(spark, function)
-    arrow_type = {"int": pa.int32(), "double": pa.float64()}[element_type]
+def with_class_codes(rows: DataFrame, predict: Callable[[SparseRows], np.ndarray], name: str) -> DataFrame:
+    """Add the codes that ``predict`` gives each row's ``entries``. Other columns stay in the JVM."""
+    model = broadcast(rows.sparkSession, predict)
+
+    def predict_classes(entries: pa.Array) -> pa.Array:
+        return _as_lists(model.value(SparseRows.from_arrow(entries)).astype(np.int32))
+
+    return rows.withColumn(name, map_column(rows.sparkSession, F.col("entries"), predict_classes, "array<int>"))
+
+
+def densify(vectors: DataFrame, mapping: Callable[[SparseRows], np.ndarray], name: str) -> DataFrame:
+    """``row_id, class_code`` and the dense row that ``mapping`` makes of each row's ``entries``."""
+    sent = broadcast(vectors.sparkSession, mapping)
+
+    def map_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch.slice(start, _DENSE_ROWS) for start in range(0, len(batch), _DENSE_ROWS)):
+                dense = sent.value(SparseRows.from_arrow(rows["entries"]))
+                yield rows.drop_columns("entries").append_column(name, _as_lists(dense))
+
+    sparse = spread(vectors).select("row_id", "class_code", "entries")
+    return map_batches(sparse, map_rows, f"row_id bigint, class_code int, {name} array<double>")
 
-    def apply(batch: pa.Array) -> pa.Array:
-        values = sent.value(SparseRows.from_arrow(batch))
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel()).cast(arrow_type))
 
-    return map_column(spark, entries, apply, f"array<{element_type}>")
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 def vector_frame(

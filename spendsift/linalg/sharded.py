@@ -146,7 +146,7 @@ class ShardedMatrix:
                 parcels = _process(
                     _deliver(parcels, count), lambda results: [(_partition() // fan_in, reduce(combine, results))]
                 )
-            return reduce(combine, _collect(parcels))
+            return reduce(combine, _collect(parcels) or [compute(iter([]))])
 
     def aggregate_in_parts(
         self,
@@ -161,7 +161,8 @@ class ShardedMatrix:
         """
         with broadcasting(self.spark, compute) as first, broadcasting(self.spark, summarize) as second:
             pieces = _process(self.blocks, lambda blocks: first.value(blocks))
-            return _collect(_process(_deliver(pieces, parts), lambda values: [(0, second.value(values))]))
+            summaries = _process(_deliver(pieces, parts), lambda values: [(0, second.value(values))])
+            return _collect(summaries) or [summarize(iter([]))]
 
 
 def _partition() -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.features.preprocessor import Preprocessor
-from spendsift.linalg.frames import map_vectors
+from spendsift.linalg.frames import with_class_codes
 from spendsift.linalg.sharded import ShardedMatrix
 from spendsift.models.families import Family, Model, Settings, family_of
 from spendsift.operators.splitting import with_held_out
@@ -73,8 +73,7 @@ class Classifier:
         return each.withColumn("predicted", self.preprocessor.labels.decode(F.col("code"))).drop("code")
 
     def _with_codes(self, rows: DataFrame) -> DataFrame:
-        codes = map_vectors(rows.sparkSession, self.model.predict, F.col("entries"), "int")
-        return self.preprocessor.transform(rows).withColumn("codes", codes)
+        return with_class_codes(self.preprocessor.transform(rows), self.model.predict, "codes")
 
     def save(self, path: str) -> None:
         """Write the model with its settings, features and class names."""

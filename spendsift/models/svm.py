@@ -92,52 +92,57 @@ class SvmModel:
         return winners
 
 
-def side_costs(settings: SvmSettings, class_sizes: Sequence[float]) -> np.ndarray:
-    """For each class's machine, the cost of a row of that class and the cost of any other row."""
+def row_costs(settings: SvmSettings, class_sizes: Sequence[int]) -> np.ndarray:
+    """What a row of each class (down) costs each machine (across); negative where it is among the rest."""
     inside = np.asarray(class_sizes, float)
-    if not settings.balanced:
-        return np.full((2, len(inside)), settings.c)
-    return settings.c * inside.sum() / (2 * np.maximum([inside, inside.sum() - inside], 1))
+    sides = np.maximum([inside, inside.sum() - inside], 1)
+    own, other = inside.sum() / (2 * sides) if settings.balanced else (1, 1)
+    return settings.c * np.where(np.eye(len(inside), dtype=bool), own, -other)
 
 
 @one_blas_thread()
 def fit_svms(
     matrix: ShardedMatrix, candidates: Sequence[SvmSettings], precision: Precision = FOR_PREDICTION
 ) -> SvmModel:
-    """Train all candidates together. Each leaves the passes once it has converged."""
+    """Train all candidates together. The machines of a kernel leave the passes once they have converged."""
     sums, squares = matrix.aggregate(partial(_sum_columns, matrix.width, len(matrix.classes)), add_nested)
     gammas = [_gamma(settings, sums, squares, matrix.rows) for settings in candidates]
     landmarks = draw_landmarks(matrix, LANDMARKS) if any(gammas) else None
-    bases = {gamma: landmark_basis(landmarks, gamma) for gamma in set(gammas) - {None}}
 
-    machines = []
-    for settings, gamma in zip(candidates, gammas):
-        costs = side_costs(settings, matrix.class_sizes)
-        total = _weighted(costs, np.array(matrix.class_sizes))
-        basis, means, mean_squares = bases.get(gamma) or (None, *(_weighted(costs, x) / total for x in (sums, squares)))
+    kernels = []
+    for gamma in dict.fromkeys(gammas):
+        sharing = [settings for settings, its_gamma in zip(candidates, gammas) if its_gamma == gamma]
+        costs = np.hstack([row_costs(settings, matrix.class_sizes) for settings in sharing])
+        total = matrix.class_sizes @ abs(costs)
+        if gamma is None:
+            basis, means, mean_squares = None, sums @ abs(costs) / total, squares @ abs(costs) / total
+        else:
+            basis, means, mean_squares = landmark_basis(landmarks, gamma)
         curvature = np.vstack([1 / _MARGIN_SHARE + total * (mean_squares - means**2).clip(0), total])
-        machines.append(_Machines(gamma, costs, basis, means, Lbfgs(curvature, precision.tolerance)))
+        kernels.append(_Machines(gamma, costs, basis, means, Lbfgs(curvature, precision.tolerance)))
 
     for _ in range(precision.max_passes):
-        active = [machine for machine in machines if not machine.solver.converged]
+        active = [machines for machines in kernels if not machines.solver.converged]
         if not active:
             break
-        trials = [machine.coefficients(machine.solver.trial) for machine in active]
-        model = SvmModel([machine.gamma for machine in active], trials, landmarks)
-        results = hinge_losses(matrix, model, [machine.costs for machine in active], precision.smoothing)
-        for machine, (loss, gradient) in zip(active, results):
-            machine.step(loss, gradient)
-    return SvmModel(gammas, [machine.coefficients(machine.solver.best) for machine in machines], landmarks)
+        trials = [machines.coefficients(machines.solver.trial) for machines in active]
+        model = SvmModel([machines.gamma for machines in active], trials, landmarks)
+        results = hinge_losses(matrix, model, [machines.costs for machines in active], precision.smoothing)
+        for machines, (loss, gradient) in zip(active, results):
+            machines.step(loss, gradient)
+
+    solved = {each.gamma: np.hsplit(each.coefficients(each.solver.best), gammas.count(each.gamma)) for each in kernels}
+    return SvmModel(gammas, [solved[gamma].pop(0).copy() for gamma in gammas], landmarks)
 
 
 def hinge_losses(matrix: ShardedMatrix, model: SvmModel, costs: Sequence[np.ndarray], smoothing: float) -> list:
-    """One pass: per candidate, each machine's total hinge loss and its gradient."""
+    """One pass: each machine's total hinge loss and its gradient, given each part's :func:`row_costs`."""
     return matrix.aggregate(partial(_shard_losses, model, costs, smoothing), add_nested)
 
 
 @dataclass(frozen=True)
 class _Machines:
-    """One candidate's machines while they are being solved.
+    """The machines of all candidates with the same kernel, one per column, while they are being solved.
 
     The solver sees features with their ``means`` taken off, which keeps the intercept from dragging on
     the weights. For a kernel, ``basis`` leads from kernel values to those features.
@@ -165,12 +170,6 @@ class _Machines:
         self.solver.step(loss + (weights**2).sum(axis=0) / 2, np.vstack([slopes, gradient[-1]]))
 
 
-def _weighted(costs: np.ndarray, class_totals: np.ndarray) -> np.ndarray:
-    """From totals per class to each machine's total over all rows, weighted by their costs."""
-    inside, outside = costs
-    return inside * class_totals + outside * (class_totals.sum(axis=-1, keepdims=True) - class_totals)
-
-
 def _gamma(settings: SvmSettings, sums: np.ndarray, squares: np.ndarray, rows: int) -> float | None:
     if settings.kernel == "linear":
         return None
@@ -194,27 +193,20 @@ def _sum_columns(width: int, classes: int, blocks: Iterator[Block]) -> list[np.n
 def _shard_losses(model: SvmModel, costs: Sequence[np.ndarray], smoothing: float, blocks: Iterator[Block]) -> list:
     totals = [[np.zeros(weights.shape[1]), np.zeros(weights.shape)] for weights in model.coefficients]
     for block in blocks:
-        for rows, inputs, scores in model.scores(block.vectors):
-            candidates = zip(inputs, scores, costs, model.coefficients)
-            totals = add_nested(totals, [_hinge(*each, block.labels[rows], smoothing) for each in candidates])
+        for rows, *parts in model.scores(block.vectors):
+            for (loss, gradient), class_costs, inputs, scores in zip(totals, costs, *parts):
+                losses, slopes = _hinge(scores, class_costs[block.labels[rows]], smoothing)
+                loss += losses.sum(axis=0)
+                gradient[-1] += slopes.sum(axis=0)
+                if isinstance(inputs, SparseRows):
+                    gradient[:-1] += inputs.transposed(len(gradient) - 1) @ slopes
+                else:
+                    gradient[:-1] += (slopes.T.astype(inputs.dtype) @ inputs).T
     return totals
 
 
-def _hinge(
-    inputs: SparseRows | np.ndarray,
-    scores: np.ndarray,
-    costs: np.ndarray,
-    coefficients: np.ndarray,
-    labels: np.ndarray,
-    smoothing: float,
-) -> list[np.ndarray]:
-    """The summed hinge losses of one candidate's machines on some rows, and their gradients."""
-    is_own = labels[:, None] == np.arange(scores.shape[1])
-    sign = np.where(is_own, 1.0, -1.0)
-    shortfall = 1 - sign * scores
+def _hinge(scores: np.ndarray, costs: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted hinge loss of each score, and its derivative."""
+    shortfall = 1 - np.sign(costs) * scores
     pull = np.clip(shortfall / smoothing + 0.5, 0, 1) if smoothing else shortfall > 0
-    force = np.where(is_own, *costs) * pull
-    slope = (-sign * force).astype(coefficients.dtype)
-    columns = inputs.transposed(len(coefficients) - 1) if isinstance(inputs, SparseRows) else inputs.T
-    losses = (force * (shortfall + smoothing / 2 * (1 - pull))).sum(axis=0)
-    return [losses, np.vstack([columns @ slope, slope.sum(axis=0)])]
+    return abs(costs) * pull * (shortfall + smoothing / 2 * (1 - pull)), -costs * pull

@@ -13,6 +13,7 @@ from spendsift.functions import cells
 from spendsift.functions.text import normalize_text
 from spendsift.operators.filtering import where_computed
 from spendsift.schemas import BANK, FINANCE, TRANSACTION_COLUMNS
+from spendsift.workspace import spread
 
 FALLBACK_CATEGORY = "Other"
 
@@ -80,7 +81,7 @@ def parse_bank_cells(feed: DataFrame) -> DataFrame:
 def standardize(feed: DataFrame, source: str, category_map: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A raw feed in the canonical schema, row for row, with the columns in ``keep`` carried along."""
     parse_cells = {FINANCE: parse_finance_cells, BANK: parse_bank_cells}[source]
-    parsed = parse_cells(map_labels(feed, category_map))
+    parsed = parse_cells(map_labels(spread(feed), category_map))
     return parsed.select("row_no", *TRANSACTION_COLUMNS, "source_name", *keep)
 
 

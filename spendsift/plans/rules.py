@@ -15,7 +15,7 @@ from spendsift.plans.cleaning import clean_bank_feed, read_rulebook
 from spendsift.schemas import BANK
 from spendsift.sources.reports import write_csv
 from spendsift.sources.tables import read_table
-from spendsift.workspace import fresh_folder, materialize
+from spendsift.workspace import cached, fresh_folder, materialize, settle
 
 
 def _stored_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,18 +124,15 @@ def label_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_descriptions(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Rank the commonest stored bank descriptions that no rule matches: where new rules would help most."""
     described = _stored_bank_rows(spark, data_dir).where(F.col("description") != "")
-    uncovered = read_rulebook(spark, data_dir).unmatched(described)
-    order = [F.desc("row_count"), "description"]
-    so_far = Window.orderBy(*order)
-    return (
-        count_rows(uncovered, "description", "category")
+    uncovered = (
+        count_rows(read_rulebook(spark, data_dir).unmatched(described), "description", "category")
         .groupBy("description")
         .agg(F.sum("row_count").alias("row_count"), most_frequent("category", "row_count").alias("top_category"))
-        .orderBy(*order)
-        .limit(count)
-        .select(
-            F.row_number().over(so_far).alias("place"),
-            "*",
-            (F.sum("row_count").over(so_far) / count_rows(uncovered).scalar()).alias("cumulative_share"),
-        )
     )
+    order = [F.desc("row_count"), "description"]
+    with cached(uncovered):
+        [total] = uncovered.agg(F.sum("row_count")).first()
+        commonest = settle(uncovered.orderBy(*order).limit(count))
+    so_far = Window.orderBy(*order)
+    share = F.sum("row_count").over(so_far) / total
+    return commonest.select(F.row_number().over(so_far).alias("place"), "*", share.alias("cumulative_share"))

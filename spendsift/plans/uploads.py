@@ -59,20 +59,14 @@ def validate_feed_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def import_exports(
-    spark: SparkSession,
-    data_dir: str,
-    finance_csv: str,
-    bank_csv: str,
-    strict: bool = False,
-    line_breaks: bool = True,
+    spark: SparkSession, data_dir: str, finance_csv: str, bank_csv: str, strict: bool = False
 ) -> DataFrame:
     """Set up a data folder from one CSV export per feed, and count the rows imported.
 
-    Writes ``finance_feed`` and ``bank_feed``, and the starter taxonomy and rules unless the folder
-    has its own. Turn ``line_breaks`` off if no cell spans lines, so that files can be split.
+    Writes ``finance_feed`` and ``bank_feed``, and the starter taxonomy and rules unless the folder has its own.
     """
-    finance = read_export(spark, finance_csv, FINANCE, strict, line_breaks)
-    bank = read_export(spark, bank_csv, BANK, strict, line_breaks).withColumn("received_at", F.localtimestamp())
+    finance = read_export(spark, finance_csv, FINANCE, strict)
+    bank = read_export(spark, bank_csv, BANK, strict).withColumn("received_at", F.localtimestamp())
     counts = [
         (FINANCE, write_table(finance, data_dir, "finance_feed").count()),
         (BANK, write_table(bank, data_dir, "bank_feed").count()),

@@ -13,6 +13,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # One merchant or one repeated row can dominate a join; split it even at the cost of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Training repeats short jobs, so their fixed costs matter: compiling code and noting call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendsift.functions.csv_text import ends_inside_quotes
 from spendsift.operators.ranking import number_records
 from spendsift.sources.filesystem import require
 from spendsift.sources.uploads import HEADERS, typed_fields
 
 
-def read_export(
-    spark: SparkSession, path: str, source: str, strict: bool = False, line_breaks: bool = True
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, source: str, strict: bool = False) -> DataFrame:
     """The records of a CSV file or folder as raw feed rows, with ``row_no`` from 1 in file order.
 
-    Pass ``line_breaks=False`` if no quoted cell spans lines: Spark can then split each file among
-    many tasks. With ``strict``, an amount that is no number fails the job instead of becoming null.
+    Each file is split among many tasks unless some quoted cell spans lines, in which case Spark has to
+    stream it through one. With ``strict``, an amount that is no number fails the job.
     """
-    options = {"header": True, "escape": '"', "multiLine": line_breaks, "enforceSchema": False}
-    cells = spark.read.options(**options).csv(require(spark, path, f"the {source} export"))
+    lines = spark.read.text(require(spark, path, f"the {source} export"))
+    spans_lines = not lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
+    cells = spark.read.csv(path, header=True, escape='"', multiLine=spans_lines, enforceSchema=False)
     missing = [header for header in HEADERS[source].values() if header not in cells.columns]
     if missing:
         raise ValueError(f"The {source} export at {path} lacks the columns {missing}")

@@ -52,7 +52,7 @@ def write_report(
 
 
 def write_json(documents: DataFrame, path: str, groups: Sequence[str] = ()) -> None:
-    """Replace ``path`` with one JSON document, or one per group."""
+    """Replace ``path`` with one file of JSON documents, or one per group."""
     _together(documents, groups).write.mode("overwrite").partitionBy(*groups).json(path, ignoreNullFields=False)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.cells import null_if_missing, parse_decimal
+from spendsift.functions.csv_text import first_record, split_cells, split_records, unquote
 from spendsift.schemas import BANK, FINANCE, SOURCES
 from spendsift.sources.filesystem import require
 
@@ -44,11 +45,6 @@ RECORD_SCHEMA = (
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# All repetition is possessive, so that matching takes linear time and constant stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
-
 
 def read_inbox(spark: SparkSession, inbox: str, sources: tuple[str, ...] = SOURCES) -> DataFrame:
     """One row per uploaded file of ``sources``: ``file_id, source_name, file_name, csv_text``."""
@@ -77,30 +73,13 @@ def _load_inbox(spark: SparkSession, reader, inbox: str, sources: tuple[str, ...
     )
 
 
-def _text() -> Column:
-    return F.regexp_replace("csv_text", r"\A\uFEFF", "")
-
-
-def _records() -> Column:
-    return F.regexp_extract_all(_text(), F.lit(_RECORD), 0)
-
-
-def _quoted_cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
 def _by_layout(finance: Column, bank: Column) -> Column:
     return F.when(F.col("source_name") == FINANCE, finance).otherwise(bank)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the column names (none in an empty file), and the ``missing_columns``."""
-    names = F.transform(_quoted_cells(F.regexp_substr(_text(), F.lit(_RECORD))), _unquote)
+    names = F.transform(split_cells(first_record(F.col("csv_text"))), unquote)
     required = _by_layout(*(F.lit(list(HEADERS[source].values())) for source in SOURCES))
     return files.withColumn("header", F.coalesce(names, F.array())).withColumn(
         "missing_columns", F.array_except(required, "header")
@@ -140,23 +119,19 @@ def parse_uploads(files: DataFrame, strict: bool = False) -> DataFrame:
         field: _position(_by_layout(*(F.lit(HEADERS[source].get(field)) for source in SOURCES)))
         for field in fields
     }
+    readable_records = F.when(F.size("missing_columns") == 0, split_records(F.col("csv_text")))
     records = (
         _with_header(files)
         .withColumns(positions)
-        .select(
-            "file_id",
-            "source_name",
-            *fields,
-            F.posexplode(F.when(F.size("missing_columns") == 0, _records())).alias("record_no", "record"),
-        )
+        .select("file_id", "source_name", *fields, F.posexplode(readable_records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("cells", _quoted_cells(F.col("record")))
+        .withColumn("cells", split_cells(F.col("record")))
     )
     cells = records.select(
         "file_id",
         "record_no",
         "source_name",
-        *(_unquote(F.get("cells", F.col(field))).alias(field) for field in fields),
+        *(unquote(F.get("cells", F.col(field))).alias(field) for field in fields),
     )
     return typed_fields(cells, F.format_string("file %d, record %d", "file_id", "record_no"), strict)
 
@@ -165,14 +140,14 @@ def check_uploads(files: DataFrame) -> DataFrame:
     """Per file, its ``record_count``, its ``bad_amounts`` and the ``status`` a strict load gives it."""
 
     def amount_cell(record: Column, position: Column) -> Column:
-        return F.get(_quoted_cells(record), position)
+        return F.get(split_cells(record), position)
 
     def is_bad(cell: Column) -> Column:
         return parse_decimal(cell).isNull() & null_if_missing(cell).isNotNull()
 
     record_count = F.greatest(F.size("records") - 1, F.lit(0))
     positions = F.array_repeat(_position(F.lit("Amount")), record_count)
-    amounts = F.transform(F.zip_with(F.slice("records", 2, record_count), positions, amount_cell), _unquote)
+    amounts = F.transform(F.zip_with(F.slice("records", 2, record_count), positions, amount_cell), unquote)
     status = (
         F.when(F.size("header") == 0, "empty")
         .when(F.size("missing_columns") > 0, "missing_column")
@@ -181,7 +156,7 @@ def check_uploads(files: DataFrame) -> DataFrame:
     )
     return (
         _with_header(files)
-        .withColumn("records", _records())
+        .withColumn("records", split_records(F.col("csv_text")))
         .withColumn("record_count", record_count.cast("bigint"))
         .withColumn("bad_amounts", F.size(F.filter(amounts, is_bad)).cast("bigint"))
         .withColumn("status", status)

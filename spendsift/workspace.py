@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_LOCAL_ROWS = 20_000
 
+_MIN_SPREAD_BYTES = 750_000
+_MIN_BYTES_PER_CORE = 2_000_000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -92,6 +95,19 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a mid-sized table out to the cores before costly work on each row.
+
+    Spark splits files by bytes, so a few well-compressed megabytes would keep just one core busy.
+    Tiny tables, streams, and tables that have enough splits of their own are not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _MIN_SPREAD_BYTES < size < cores * _MIN_BYTES_PER_CORE else rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
 

@@ -43,10 +43,10 @@ def test_validation_gives_each_file_its_status(spark, data_dir, out_dir):
 
 
 def test_an_export_keeps_its_order_when_many_tasks_read_it(spark, tmp_path):
-    lines = [FINANCE_HEADER, *(f"2021-03-04,shop,Rent,{no},Expense" for no in range(1, 1_001))]
+    lines = [FINANCE_HEADER, *(f'2021-03-04,"nails, 5""",Rent,{no},Expense' for no in range(1, 1_001))]
     (tmp_path / "finance.csv").write_text("\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        rows = read_export(spark, str(tmp_path / "finance.csv"), FINANCE, line_breaks=False).collect()
+        rows = read_export(spark, str(tmp_path / "finance.csv"), FINANCE).collect()
     assert sorted((row.row_no, row.amount) for row in rows) == [(no, no) for no in range(1, 1_001)]
 
 
