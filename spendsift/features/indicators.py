@@ -1,11 +1,13 @@
 """One-hot indicators for a transaction's type, account and source.
 
-Nothing bounds the number of accounts, so the levels stay a table, and Spark chooses by that table's
-size whether to broadcast it.
+Nothing bounds the number of accounts, so the levels stay a table. A field with few of them is looked up
+in place, and one with many is joined.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ FIELDS = {"type": "txn_type", "account": "account", "source": "source_name"}
 
 LEVELS_SCHEMA = "field string, value string, slot int"
 MAX_LOCAL_LEVELS = 10_000
+MAX_INLINE_LEVELS = 128
 
 
 def field_values(rows: DataFrame, *keep: str) -> DataFrame:
@@ -37,12 +40,19 @@ def learn_levels(train: DataFrame, max_local: int = MAX_LOCAL_LEVELS) -> DataFra
     return local_frame(train.sparkSession, numbered, LEVELS_SCHEMA)
 
 
-def with_indicators(rows: DataFrame, levels: DataFrame, first_slot: int, output: str) -> DataFrame:
+def with_indicators(
+    rows: DataFrame, levels: DataFrame, first_slot: int, output: str, max_inline: int = MAX_INLINE_LEVELS
+) -> DataFrame:
     """Add an entry of 1 for each known value. Null and unseen values set no indicator."""
     looked_up = rows
     for field, column in FIELDS.items():
         slots = levels.where(F.col("field") == field).select("value", "slot").toDF(column, f"{field}_slot")
-        looked_up = looked_up.join(slots, column, "left")
+        head = slots.take(max_inline + 1)
+        if len(head) > max_inline:
+            looked_up = looked_up.join(slots, column, "left")
+        else:
+            slot_of = F.from_json(F.lit(json.dumps(dict(head))), "map<string,int>")
+            looked_up = looked_up.withColumn(f"{field}_slot", F.try_element_at(slot_of, column))
     known = F.array_compact(F.array(*(f"{field}_slot" for field in FIELDS)))
     entries = F.transform(known, lambda slot: entry(slot + first_slot, F.lit(1.0)))
     return looked_up.select(*rows.columns, entries.alias(output))

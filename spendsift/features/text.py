@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.text import phrases, tokens
-from spendsift.functions.vectors import entry
 from spendsift.schemas import ENTRIES_TYPE
 from spendsift.workspace import spread
 
@@ -106,9 +105,6 @@ class TermWeights:
         products = F.unwrap_udt("tf_idf")["values"]
         dampened = F.zip_with("counts", products, lambda count, product: product / count * (1 + F.log(count)))
         weighted = counted.select(*rows.columns, "slots", dampened.alias("weights"))
-
-        def unit_entries(squared_length: Column) -> Column:
-            return F.zip_with("slots", "weights", lambda slot, w: entry(slot, w / F.sqrt(squared_length)))
-
-        entries = F.aggregate("weights", F.lit(0.0), lambda total, w: total + w * w, unit_entries)
-        return weighted.select(*rows.columns, entries.alias(output))
+        length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight))
+        unit = F.zip_with("weights", F.array_repeat(length, F.size("weights")), lambda weight, by: weight / by)
+        return weighted.select(*rows.columns, F.arrays_zip("slots", unit).cast(ENTRIES_TYPE).alias(output))

@@ -97,13 +97,14 @@ class ShardedMatrix:
     @classmethod
     def of(cls, vectors: DataFrame, seed: int = DEFAULT_SEED) -> ShardedMatrix:
         """Like :meth:`pack`, for vectors whose classes and slots are not known beforehand."""
-        slots = vectors.select(F.explode("entries.slot")).distinct()
+        slots = vectors.select(F.explode_outer("entries.slot")).distinct()
         sizes, used = concurrently(
             vectors.sparkSession,
             lambda: count_classes(vectors, "class_code"),
             lambda: collect_bounded(slots, MAX_COLUMNS, "feature columns"),
         )
-        return cls.pack(vectors, sizes, np.array(sorted(slot for (slot,) in used), np.int64), seed)
+        columns = sorted(slot for (slot,) in used if slot is not None)
+        return cls.pack(vectors, sizes, np.array(columns, np.int64), seed)
 
     def __enter__(self) -> ShardedMatrix:
         return self

@@ -69,7 +69,8 @@ class Classifier:
 
     def predict_each(self, rows: DataFrame) -> DataFrame:
         """Each row once per candidate, with the zero-based ``candidate`` and its ``predicted`` class."""
-        each = self._with_codes(rows).select(*rows.columns, F.posexplode("codes").alias("candidate", "code"))
+        # Before an inner explode, Spark would add a filter that runs the model a second time.
+        each = self._with_codes(rows).select(*rows.columns, F.posexplode_outer("codes").alias("candidate", "code"))
         return each.withColumn("predicted", self.preprocessor.labels.decode(F.col("code"))).drop("code")
 
     def _with_codes(self, rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class Rulebook:
     """A rule table, ready to be matched against the ``description`` column of any DataFrame.
 
     Up to ``max_broadcast`` rules are sent to the tasks, which find all of them in one pass over each
-    text, without a shuffle. For a few hundred rules that is already ten times faster than a chain of
+    text, without a shuffle. At under 200 rules that is already about ten times faster than a chain of
     ``contains`` or a regular expression. A larger table is joined instead, with the same result.
     """
 
@@ -148,6 +148,4 @@ def relabel_counts() -> list[Column]:
 
 def with_relabel_rates(counts: DataFrame) -> DataFrame:
     """Add ``coverage`` and ``change_rate`` to :func:`relabel_counts`."""
-    return counts.withColumns(
-        {"coverage": ratio("matched", "evaluated"), "change_rate": ratio("changed", "matched")}
-    )
+    return counts.withColumns({"coverage": ratio("matched", "evaluated"), "change_rate": ratio("changed", "matched")})

@@ -65,7 +65,8 @@ def with_split(
     rare = [name for name, size in sizes.items() if size < MIN_ROWS_TO_STRATIFY]
     if rare:
         logger.warning("Splitting without regard to classes, since these have a single row: %s", rare)
-        stratum, sizes = F.lit("all"), {"all": total}
+        # A literal stratum would turn the joins below into nested loops.
+        stratum, sizes = F.substring(label, 1, 0), {"": total}
 
     quotas = proportional_quotas(sizes, math.ceil(Fraction(str(test_size)) * total))
     cuts = {name: [quota] for name, quota in quotas.items()}

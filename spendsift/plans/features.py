@@ -147,7 +147,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str, max_terms: int = LARGE_VOC
     train, test = read_splits(spark, data_dir)
     weights = TermWeights.fit(train, VocabularySettings(max_terms))
     terms = local_frame(spark, enumerate(weights.terms), "slot int, term string")
-    entries = weights.transform(test, "entries").select("txn_id", F.inline("entries"))
+    entries = weights.transform(test, "entries").select("txn_id", F.inline_outer("entries"))
     return entries.join(terms, "slot").select("txn_id", "term", "weight")
 
 

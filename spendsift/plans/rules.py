@@ -50,7 +50,7 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     usage = (
         read_rulebook(spark, data_dir)
         .with_matches(rows)
-        .select("category", F.posexplode("rules").alias("place", "rule"))
+        .select("category", F.posexplode_outer("rules").alias("place", "rule"))
         .groupBy("rule.rule_no")
         .agg(
             F.count("*").alias("matches"),

@@ -18,6 +18,7 @@ from spendsift.sources.tables import read_table, stream_table
 from spendsift.streaming.running import run_stream
 from spendsift.workspace import cached, fresh_folder
 
+# These aggregates have few keys however many rows arrive, and each partition costs a state store.
 _STATE_PARTITIONS = 4
 
 _COVERAGE_SCHEMA = (
@@ -26,16 +27,6 @@ _COVERAGE_SCHEMA = (
 )
 
 
-def _summary_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for an aggregate with few keys. Each shuffle partition costs a state store."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
-    return session
-
-
 def _maintain(figures: DataFrame, keys: Sequence[str], out_dir: str, name: str, interval: str | None) -> DataFrame:
     """Upsert a streaming aggregate, whose first key is a date, into a table. State holds a row per key."""
     table = StoredTable(figures.sparkSession, out_dir, name, figures.schema.toDDL(), F.year(keys[0]))
@@ -44,7 +35,7 @@ def _maintain(figures: DataFrame, keys: Sequence[str], out_dir: str, name: str,
         with cached(changed):
             table.upsert(changed, keys)
 
-    run_stream(figures, store_batch, out_dir, interval, output_mode="update")
+    run_stream(figures, store_batch, out_dir, interval, "update", _STATE_PARTITIONS)
     return table.read()
 
 
@@ -57,7 +48,7 @@ def stream_category_summary(
 ) -> DataFrame:
     """Keep the ledger's rows per month, source and class in ``monthly_counts``. Late rows update their own month."""
     keys = ["month_start", "source_name", "category"]
-    ledger = stream_table(_summary_session(spark), data_dir, "ledger", files_per_batch)
+    ledger = stream_table(spark, data_dir, "ledger", files_per_batch)
     counts = count_rows(ledger.withColumn("month_start", F.trunc("txn_date", "month")), *keys)
     return _maintain(counts, keys, out_dir or fresh_folder(spark, "summary-stream"), "monthly_counts", interval)
 
@@ -72,7 +63,7 @@ def stream_feed_quality(
     """Keep each week's counts of unusable bank fields, and its longest delay, in ``weekly_quality``."""
     received_on = F.to_date("received_at")
     figures = (
-        parse_bank_cells(stream_table(_summary_session(spark), data_dir, "bank_feed", files_per_batch))
+        parse_bank_cells(stream_table(spark, data_dir, "bank_feed", files_per_batch))
         .groupBy(week_start(received_on).alias("week_start"))
         .agg(
             F.count("*").alias("row_count"),

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from spendsift.sources.tables import read_if_present, table_path
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def run_stream(
     rows: DataFrame,
@@ -16,6 +18,7 @@ def run_stream(
     out_dir: str,
     interval: str | None = None,
     output_mode: str = "append",
+    partitions: int | None = None,
 ) -> None:
     """Process what has arrived and return or, given an ``interval`` such as '1 minute', run until stopped.
 
@@ -24,7 +27,14 @@ def run_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out_dir}/checkpoint")
-    query = writer.foreachBatch(store_batch).trigger(**trigger).start()
+    # A query takes a copy of the session's settings when it starts.
+    settings = rows.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, partitions or usual)
+    try:
+        query = writer.foreachBatch(store_batch).trigger(**trigger).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:

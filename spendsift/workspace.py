@@ -1,4 +1,4 @@
-"""Where intermediate results live, and the size checks on anything that leaves the executors."""
+"""Where intermediate results live, how work is spread, and the size checks on anything collected."""
 
 from __future__ import annotations
 

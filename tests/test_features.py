@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from spendsift.features.indicators import learn_levels
+from spendsift.features.indicators import learn_levels, with_indicators
 from spendsift.features.preprocessor import Preprocessor
 from spendsift.plans import features
 from spendsift.plans.splitting import read_splits
@@ -38,7 +38,8 @@ def test_a_constant_feature_is_only_centred(spark, make_tables, out_dir):
 
 def test_too_many_levels_to_collect_get_the_same_slots(spark, data_dir):
     train = read_table(spark, data_dir, "train_set")
-    assert_same_rows(rows_of(learn_levels(train, max_local=3)), rows_of(learn_levels(train)))
+    joined = with_indicators(train, learn_levels(train, max_local=3), 0, "entries", max_inline=3)
+    assert_same_rows(rows_of(joined), rows_of(with_indicators(train, learn_levels(train), 0, "entries")))
 
 
 def test_classes_are_saved_and_unseen_ones_reported(spark, data_dir, out_dir):
