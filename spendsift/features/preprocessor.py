@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ class Preprocessor:
         )
         return cls(text, levels, level_count, scaler, labels)
 
+    @classmethod
+    def fit_for_training(cls, train: DataFrame) -> Preprocessor:
+        """:meth:`fit`, with the same result to the last bit on every run. Training magnifies any difference."""
+        fitted = cls.fit(train)
+        return replace(fitted, scaler=fitted.scaler.rounded())
+
     @property
     def width(self) -> int:
         """The number of features."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendsift.functions.calendar import calendar_columns
 from spendsift.functions.numbers import is_finite
 
-_SIGNIFICANT_DIGITS = 12
+_SIGNIFICANT_DIGITS = 7
 
 
 def _raw_features() -> dict[str, Column]:
@@ -20,12 +20,8 @@ def _raw_features() -> dict[str, Column]:
 
 
 def _mean_and_scale(low: float | None, high: float | None, mean: float, deviation: float) -> list[float]:
-    if low == high or not 0 < deviation < math.inf:
-        return [low or 0.0, 1.0]
-    # The last bits of a distributed sum depend on the order of its terms. Dropping them gives the
-    # same features, and so the same models, on every run.
-    decimals = _SIGNIFICANT_DIGITS - 1 - math.floor(math.log10(deviation))
-    return [round(mean, decimals), round(deviation, decimals)]
+    is_constant = low == high or not 0 < deviation < math.inf
+    return [low or 0.0, 1.0] if is_constant else [mean, deviation]
 
 
 @dataclass(frozen=True)
@@ -42,6 +38,15 @@ class Scaler:
         measured = train.agg(*summaries).first()
         return cls({name: _mean_and_scale(*summary) for name, summary in zip(features, measured)})
 
+    def rounded(self) -> Scaler:
+        """The same scaler without the last digits, which depend on the order of a distributed sum."""
+
+        def shorten(mean: float, scale: float) -> list[float]:
+            decimals = _SIGNIFICANT_DIGITS - 1 - math.floor(math.log10(scale))
+            return [round(mean, decimals), round(scale, decimals)]
+
+        return Scaler({name: shorten(*pair) for name, pair in self.moments.items()})
+
     def columns(self) -> dict[str, Column]:
         """The standardised features. A missing or non-finite value counts as the mean and gives 0."""
         features = _raw_features()

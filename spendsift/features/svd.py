@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 
 from spendsift.linalg.sharded import Block, ShardedMatrix
-from spendsift.linalg.sparse import SparseRows, Sums, deal_sums, merge_sums
+from spendsift.linalg.sparse import SparseRows, Sums, deal_sums, merge_sums, partial_sums
 from spendsift.linalg.threads import one_blas_thread
 
 MAX_GRAM_WIDTH = 8_192
@@ -84,8 +84,8 @@ def _shard_gram(width: int, parts: int, blocks: Iterator[Block]) -> Iterator[tup
             for at, values in zip(np.array_split(slots, pieces), np.array_split(weights, pieces)):
                 yield (at[:, first] * width + at[:, second]).ravel(), (values[:, first] * values[:, second]).ravel()
 
-    cells, sums = merge_sums(products())
-    return deal_sums(cells, sums, cells % parts)
+    for cells, sums in partial_sums(products()):
+        yield from deal_sums(cells, sums, cells % parts)
 
 
 def _shard_product(basis: np.ndarray, blocks: Iterator[Block]) -> np.ndarray:

@@ -40,19 +40,28 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> Sums:
     return keys[order[starts]], np.add.reduceat(values[order], starts)
 
 
-def merge_sums(parts: Iterable[Sums]) -> Sums:
-    """:func:`sum_by_key` over a stream of parts, in memory proportional to the distinct keys."""
+def partial_sums(parts: Iterable[Sums], max_keys: float = _MERGE_SIZE) -> Iterator[Sums]:
+    """:func:`sum_by_key` over a stream of parts. It hands on what it has whenever that exceeds ``max_keys``."""
 
     def merged(pending: list[Sums]) -> Sums:
         return sum_by_key(*map(np.concatenate, zip(*pending)))
 
-    pending, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64)
+    pending, waiting = [nothing], 0
     for part in parts:
         pending.append(part)
         waiting += len(part[0])
-        if waiting > max(len(pending[0][0]), _MERGE_SIZE):
+        if waiting > max(len(pending[0][0]), min(max_keys, _MERGE_SIZE)):
             pending, waiting = [merged(pending)], 0
-    return merged(pending)
+            if len(pending[0][0]) > max_keys:
+                yield pending[0]
+                pending = [nothing]
+    yield merged(pending)
+
+
+def merge_sums(parts: Iterable[Sums]) -> Sums:
+    """The complete sums of a stream of parts, in memory proportional to the distinct keys."""
+    return next(partial_sums(parts, np.inf))
 
 
 def deal_sums(keys: np.ndarray, totals: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, Sums]]:

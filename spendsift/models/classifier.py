@@ -37,7 +37,7 @@ class Classifier:
         seed: int = DEFAULT_SEED,
     ) -> Classifier:
         """Train on cleaned transactions, fitting the features on them too unless they are given."""
-        preprocessor = preprocessor or Preprocessor.fit(train)
+        preprocessor = preprocessor or Preprocessor.fit_for_training(train)
         marked = with_held_out(train, family_of(candidates[0]).validation_share, seed)
         vectors = preprocessor.labelled_vectors(marked, "held_out")
         return cls.fit_vectors(vectors, preprocessor.labels.code_sizes, preprocessor, candidates, seed)

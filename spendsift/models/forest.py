@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 
 from spendsift.linalg.sharded import Block, ShardedMatrix
-from spendsift.linalg.sparse import Sums, deal_sums, gather, merge_sums, run_starts
+from spendsift.linalg.sparse import Sums, deal_sums, gather, merge_sums, partial_sums, run_starts
 from spendsift.models.cuts import Cuts
 from spendsift.models.trees import PAIRS_AT_A_TIME, ForestModel, Router, Splits, Trees
 
@@ -137,8 +137,8 @@ class _Grower:
                 keys = (router.leaves(roots, rows) * len(self.cuts) + cuts) * self.classes + gather(block.labels, rows)
                 yield np.unique(keys.repeat(copies), return_counts=True)
 
-        keys, counts = merge_sums(sums for block in blocks for sums in count(block))
-        return deal_sums(keys, counts, keys // (len(self.cuts) * self.classes) % parts)
+        for keys, counts in partial_sums(sums for block in blocks for sums in count(block)):
+            yield from deal_sums(keys, counts, keys // (len(self.cuts) * self.classes) % parts)
 
     def best_splits(self, counts: np.ndarray, min_leaf: np.ndarray, pieces: Iterator[Sums]) -> Splits:
         """For each leaf in ``pieces``, the cut that lowers its weighted Gini impurity most, if any."""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from spendsift.features.preprocessor import Preprocessor
 from spendsift.models.classifier import Classifier
 from spendsift.models.forest import ForestSettings
-from spendsift.operators.ranking import number_rows
 from spendsift.plans.cleaning import read_rulebook
 from spendsift.plans.dataset import write_dataset
 from spendsift.plans.features import prepare_features
@@ -28,9 +27,10 @@ logger = logging.getLogger(__name__)
 
 STAGES = ("records", "dataset", "features", "training")
 
-_ORIGIN = ["file_id", "record_no"]
-_SPLIT_SCHEMA = f"{LEDGER_SCHEMA}, file_id bigint, record_no int"
-_PREDICTION_SCHEMA = "file_id bigint, record_no int, category string, predicted string"
+# An uploaded record's position in its feed is its file and its number there.
+_POSITION = "row_no struct<file_id:bigint,record_no:int>"
+_SPLIT_SCHEMA = f"{LEDGER_SCHEMA}, {_POSITION}"
+_PREDICTION_SCHEMA = f"{_POSITION}, category string, predicted string"
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, inbox: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, inbox: str, out_dir: str
 
     trained = read_table(spark, dataset, "train_set", _SPLIT_SCHEMA)
     tested = read_table(spark, training, "predictions", _PREDICTION_SCHEMA)
-    return unite_splits(trained, tested).select(*_ORIGIN, "category", "split", "predicted")
+    return unite_splits(trained, tested).select("row_no.*", "category", "split", "predicted")
 
 
 def _load_records(spark: SparkSession, inbox: str, out_dir: str) -> None:
@@ -67,10 +67,11 @@ def _load_records(spark: SparkSession, inbox: str, out_dir: str) -> None:
 
 
 def _build_dataset(spark: SparkSession, data_dir: str, records_dir: str, out_dir: str) -> None:
-    records = number_rows(read_table(spark, records_dir, "records", RECORD_SCHEMA), _ORIGIN, "row_no")
-    feeds = {source: records.where(F.col("source_name") == source) for source in SOURCES}
-    taxonomy = read_table(spark, data_dir, "category_map")
-    write_dataset(feeds, taxonomy, read_rulebook(spark, data_dir), out_dir, keep=_ORIGIN)
+    records = read_table(spark, records_dir, "records", RECORD_SCHEMA)
+    placed = records.withColumn("row_no", F.struct("file_id", "record_no"))
+    feeds = {source: placed.where(F.col("source_name") == source) for source in SOURCES}
+    taxonomy, rulebook = read_table(spark, data_dir, "category_map"), read_rulebook(spark, data_dir)
+    write_dataset(feeds, taxonomy, rulebook, out_dir, make_id=lambda: F.xxhash64("source_name", "row_no"))
 
 
 def _train_forest(spark: SparkSession, dataset_dir: str, features_dir: str, out_dir: str) -> None:
@@ -79,4 +80,4 @@ def _train_forest(spark: SparkSession, dataset_dir: str, features_dir: str, out_
     started = time.perf_counter()
     classifier = Classifier.fit_vectors(vectors, preprocessor.labels.code_sizes, preprocessor, [ForestSettings()])
     test = read_table(spark, dataset_dir, "test_set", _SPLIT_SCHEMA)
-    publish_model(Training(classifier, time.perf_counter() - started), test, out_dir, keep=_ORIGIN)
+    publish_model(Training(classifier, time.perf_counter() - started), test, out_dir, keep=["row_no"])

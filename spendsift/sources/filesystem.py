@@ -14,9 +14,9 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def full_address(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system's scheme, so that it means the same everywhere."""
+    """``path`` as a URI with its file system's scheme, so that it means the same everywhere."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -15,7 +15,7 @@ from spendsift.plans.cleaning import read_rulebook
 from spendsift.schemas import BANK
 from spendsift.sources.stored_table import StoredTable
 from spendsift.sources.tables import read_table, stream_table
-from spendsift.streaming.running import run_stream
+from spendsift.streaming.running import add_batch_counts, run_stream
 from spendsift.workspace import cached, fresh_folder
 
 # These aggregates have few keys however many rows arrive, and each partition costs a state store.
@@ -85,7 +85,7 @@ def stream_rule_coverage(
     """Keep each day's share of bank rows that the rules match and overturn in ``daily_coverage``.
 
     A large rule table is matched by a join and a grouping that a streaming aggregate cannot follow, so
-    each batch adds its counts to the stored ones. ``last_batch`` keeps a replay from adding them twice.
+    each batch adds its counts to the stored ones.
     """
     out_dir = out_dir or fresh_folder(spark, "coverage-stream")
     taxonomy, rulebook = read_table(spark, data_dir, "category_map"), read_rulebook(spark, data_dir)
@@ -94,13 +94,8 @@ def stream_rule_coverage(
     def store_batch(feed: DataFrame, batch_id: int) -> None:
         relabelled = rulebook.relabel(standardize(feed, BANK, taxonomy, keep=["received_at"]))
         per_day = relabelled.groupBy(F.to_date("received_at").alias("received_on"))
-        with cached(per_day.agg(*relabel_counts(), F.lit(batch_id).cast("bigint").alias("last_batch"))) as counts:
-            stored = table.read_around(counts).select(*counts.columns)
-            if stored.where(F.col("last_batch") == batch_id).isEmpty():
-                sums = (F.sum(name).alias(name) for name in ("evaluated", "matched", "changed"))
-                days = stored.unionByName(counts).groupBy("received_on")
-                totals = days.agg(*sums, F.max("last_batch").alias("last_batch"))
-                table.replace_partitions(with_relabel_rates(totals))
+        with cached(per_day.agg(*relabel_counts())) as counts:
+            add_batch_counts(table, counts, ["received_on"], batch_id, with_relabel_rates)
 
     run_stream(stream_table(spark, data_dir, "bank_feed", files_per_batch), store_batch, out_dir, interval)
     return table.read().drop("last_batch")

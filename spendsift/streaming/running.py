@@ -1,12 +1,14 @@
-"""Running a stream through a function that stores each micro-batch."""
+"""Running a stream, and ways to store a micro-batch that are safe to repeat."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendsift.sources.stored_table import StoredTable
 from spendsift.sources.tables import read_if_present, table_path
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -49,3 +51,22 @@ def append_batch(rows: DataFrame, out_dir: str, name: str, batch_id: int) -> Non
 def read_appended(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """All rows that :func:`append_batch` has added to a table."""
     return read_if_present(spark, table_path(out_dir, name), schema).select(*StructType.fromDDL(schema).names)
+
+
+def add_batch_counts(
+    table: StoredTable,
+    counts: DataFrame,
+    keys: Sequence[str],
+    batch_id: int,
+    derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> None:
+    """Add a batch's counts to the stored totals of their keys, and ``derive`` the table's other columns.
+
+    The table's column ``last_batch`` keeps a replay of the batch from adding them twice.
+    """
+    stored = table.read_around(counts).select(*counts.columns, "last_batch")
+    if table.exists() and not stored.where(F.col("last_batch") == batch_id).isEmpty():
+        return
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    both = stored.unionByName(counts.withColumn("last_batch", F.lit(batch_id)))
+    table.replace_partitions(derive(both.groupBy(*keys).agg(*sums, F.max("last_batch").alias("last_batch"))))

@@ -11,16 +11,18 @@ from spendsift.plans.scoring import saved_classifier
 from spendsift.schemas import TABLE_SCHEMAS
 from spendsift.sources.stored_table import StoredTable
 from spendsift.sources.tables import stream_table
-from spendsift.streaming.running import append_batch, read_appended, run_stream
-from spendsift.workspace import cached, fresh_folder
+from spendsift.streaming.running import add_batch_counts, append_batch, read_appended, run_stream
+from spendsift.workspace import cached, fresh_folder, settle
 
 _PREDICTION_SCHEMA = "txn_id bigint, category string, predicted string"
+_SEEN_SCHEMA = f"{TABLE_SCHEMAS['prediction_log']}, batch_id bigint"
+_COUNTS_SCHEMA = "run_id bigint, true_category string, predicted_category string, row_count bigint, last_batch bigint"
 _RUN_METRICS = ("accuracy", "precision_macro", "recall_macro", "f1_macro", "composite")
 _METRICS_SCHEMA = "run_id bigint, row_count bigint, " + ", ".join(f"{name} double" for name in _RUN_METRICS)
 
 # Runs that are logged at the same time have nearby ids, and so share a partition.
 _RUNS_PER_LOG_PARTITION = 8
-_RUNS_PER_METRICS_PARTITION = 4_096
+_RUNS_PER_SUMMARY_PARTITION = 4_096
 
 
 def stream_score_transactions(
@@ -58,22 +60,32 @@ def stream_model_metrics(
     """Keep each run's accuracy, macro scores and composite score current in ``run_metrics``.
 
     A retried write can repeat a row at any later time, so the rows seen are kept in the table
-    ``distinct_predictions`` and not in stream state. A batch reads only the partitions of its own runs.
+    ``distinct_predictions`` and not in stream state. A batch looks there only within its own runs and id
+    range, and adds what is new to ``confusion_counts``, from which the scores follow.
     """
     out_dir = out_dir or fresh_folder(spark, "metrics-stream")
 
     def by_run(name: str, schema: str, runs_per_partition: int) -> StoredTable:
         return StoredTable(spark, out_dir, name, schema, quotient(F.col("run_id"), runs_per_partition) % 2**16)
 
-    seen = by_run("distinct_predictions", TABLE_SCHEMAS["prediction_log"], _RUNS_PER_LOG_PARTITION)
-    scores = by_run("run_metrics", _METRICS_SCHEMA, _RUNS_PER_METRICS_PARTITION)
+    seen = by_run("distinct_predictions", _SEEN_SCHEMA, _RUNS_PER_LOG_PARTITION)
+    totals = by_run("confusion_counts", _COUNTS_SCHEMA, _RUNS_PER_SUMMARY_PARTITION)
+    scores = by_run("run_metrics", _METRICS_SCHEMA, _RUNS_PER_SUMMARY_PARTITION)
 
-    def store_batch(log: DataFrame, _: int) -> None:
-        with cached(usable_log_rows(log)) as logged:
-            seen.append(logged.join(seen.read_around(logged), logged.columns, "left_anti"))
-            counts = logged_confusion_counts(seen.read_around(logged), ["run_id"])
-        with cached(overall_scores(counts, ["run_id"]).select("run_id", "row_count", *_RUN_METRICS)) as current:
-            scores.upsert(current, ["run_id"])
+    def store_batch(log: DataFrame, batch_id: int) -> None:
+        added = settle(logged_confusion_counts(_first_sightings(seen, log, batch_id), ["run_id"]))
+        add_batch_counts(totals, added, ["run_id", "true_category", "predicted_category"], batch_id)
+        current = overall_scores(totals.read_around(added), ["run_id"])
+        scores.upsert(current.select("run_id", "row_count", *_RUN_METRICS), ["run_id"])
 
     run_stream(stream_table(spark, data_dir, "prediction_log", files_per_batch), store_batch, out_dir, interval)
     return scores.read()
+
+
+def _first_sightings(seen: StoredTable, log: DataFrame, batch_id: int) -> DataFrame:
+    """Note the batch's new rows in ``seen`` and return them, including any that an earlier attempt noted."""
+    with cached(usable_log_rows(log)) as logged:
+        in_range = F.col("txn_id").between(*logged.agg(F.min("txn_id"), F.max("txn_id")).first())
+        unseen = logged.join(seen.read_around(logged).where(in_range), logged.columns, "left_anti")
+        seen.append(unseen.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        return seen.read_around(logged).where(F.col("batch_id") == batch_id)
