@@ -15,7 +15,8 @@ from functools import partial
 import numpy as np
 
 from spendsift.linalg.sharded import Block, ShardedMatrix
-from spendsift.linalg.sparse import SparseRows, Sums, deal_sums, merge_sums, partial_sums
+from spendsift.linalg.sparse import SparseRows
+from spendsift.linalg.sums import Sums, deal_sums, merge_sums, partial_sums
 from spendsift.linalg.threads import one_blas_thread
 
 MAX_GRAM_WIDTH = 8_192

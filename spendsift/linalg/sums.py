@@ -1,0 +1,52 @@
+"""Totals by integer key, with which a task pre-aggregates before the shuffle and merges after it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+
+from spendsift.linalg.sparse import run_starts
+
+_MERGE_SIZE = 2**22
+
+# Keys, and a total for each.
+Sums = tuple[np.ndarray, np.ndarray]
+
+
+def sum_by_key(keys: np.ndarray, values: np.ndarray) -> Sums:
+    """The distinct keys in ascending order, and the sum of the values of each."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
+def partial_sums(parts: Iterable[Sums], max_keys: float = _MERGE_SIZE) -> Iterator[Sums]:
+    """:func:`sum_by_key` over a stream of parts. It hands on what it has whenever that exceeds ``max_keys``."""
+
+    def merged(pending: list[Sums]) -> Sums:
+        return sum_by_key(*map(np.concatenate, zip(*pending)))
+
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64)
+    pending, waiting = [nothing], 0
+    for part in parts:
+        pending.append(part)
+        waiting += len(part[0])
+        if waiting > max(len(pending[0][0]), min(max_keys, _MERGE_SIZE)):
+            pending, waiting = [merged(pending)], 0
+            if len(pending[0][0]) > max_keys:
+                yield pending[0]
+                pending = [nothing]
+    yield merged(pending)
+
+
+def merge_sums(parts: Iterable[Sums]) -> Sums:
+    """The complete sums of a stream of parts, in memory proportional to the distinct keys."""
+    return next(partial_sums(parts, np.inf))
+
+
+def deal_sums(keys: np.ndarray, totals: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, Sums]]:
+    """The sums that belong to each part, given the part of each key."""
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
+    for picked in np.split(order, run_starts(parts[order]))[1:]:
+        yield int(parts[picked[0]]), (keys[picked], totals[picked])

@@ -38,8 +38,7 @@ class Classifier:
     ) -> Classifier:
         """Train on cleaned transactions, fitting the features on them too unless they are given."""
         preprocessor = preprocessor or Preprocessor.fit_for_training(train)
-        marked = with_held_out(train, family_of(candidates[0]).validation_share, seed)
-        vectors = preprocessor.labelled_vectors(marked, "held_out")
+        vectors = preprocessor.labelled_vectors(train)
         return cls.fit_vectors(vectors, preprocessor.labels.code_sizes, preprocessor, candidates, seed)
 
     @classmethod
@@ -54,8 +53,10 @@ class Classifier:
         """Train on labelled vectors that ``preprocessor`` made, which may since have been oversampled."""
         if not class_sizes:
             raise ValueError("Cannot train a model without training rows.")
-        with ShardedMatrix.pack(vectors, class_sizes, np.arange(preprocessor.width), seed) as matrix:
-            return cls(preprocessor, candidates, family_of(candidates[0]).fit(matrix, candidates))
+        family = family_of(candidates[0])
+        marked = with_held_out(vectors, family.validation_share, seed)
+        with ShardedMatrix.pack(marked, class_sizes, np.arange(preprocessor.width), seed) as matrix:
+            return cls(preprocessor, candidates, family.fit(matrix, candidates))
 
     @property
     def family(self) -> Family:

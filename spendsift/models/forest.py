@@ -21,7 +21,8 @@ from typing import NamedTuple
 import numpy as np
 
 from spendsift.linalg.sharded import Block, ShardedMatrix
-from spendsift.linalg.sparse import Sums, deal_sums, gather, merge_sums, partial_sums, run_starts
+from spendsift.linalg.sparse import gather, run_starts
+from spendsift.linalg.sums import Sums, deal_sums, merge_sums, partial_sums
 from spendsift.models.cuts import Cuts
 from spendsift.models.trees import PAIRS_AT_A_TIME, ForestModel, Router, Splits, Trees
 
@@ -80,21 +81,29 @@ def fit_forests(matrix: ShardedMatrix, candidates: Sequence[ForestSettings]) ->
     class_weights = sizes.sum() / (len(sizes) * sizes)
     grower = _Grower(Cuts.choose(matrix), class_weights, groves, matrix.rows, matrix.width, matrix.seed)
 
-    trees = Trees.roots(sum(groves.values()))
+    trees, counts = _grow(matrix, grower, max(settings.depth for settings in candidates))
+    first_tree = dict(zip(groves, accumulate(groves.values(), initial=0)))
+    members = [(first_tree[grove_of(settings)], settings.trees, settings.depth) for settings in candidates]
+    return ForestModel(grower.cuts, trees, counts, class_weights, members)
+
+
+def _grow(matrix: ShardedMatrix, grower: _Grower, depth: int) -> tuple[Trees, np.ndarray]:
+    """The trees after ``depth`` levels, and the sampled rows of each class in each of their nodes."""
+    trees = Trees.roots(sum(grower.groves.values()))
     counts = matrix.aggregate(grower.count_roots, np.add)
     counts = counts.astype(np.min_scalar_type(counts.max()))
-    min_leaf = np.repeat([grove.min_leaf for grove in groves], list(groves.values())).astype(np.int32)
-    while trees.depth < max(settings.depth for settings in candidates):
+    min_leaf = np.repeat([grove.min_leaf for grove in grower.groves], list(grower.groves.values())).astype(np.int32)
+    while trees.depth < depth:
         parts = min(matrix.shards, math.ceil(len(counts) / _NODES_PER_TASK))
-        count, choose = partial(grower.count_cuts, trees, parts), partial(grower.best_splits, counts, min_leaf)
-        splits = Splits(*map(np.concatenate, zip(*matrix.aggregate_in_parts(count, choose, parts))))
-        children = np.hstack([counts[splits.node] - splits.passing, splits.passing]).reshape(-1, len(sizes))
-        trees, counts = trees.split(splits), np.vstack([counts, children])
+        chosen = matrix.aggregate_in_parts(
+            partial(grower.count_cuts, trees, parts), partial(grower.best_splits, counts, min_leaf), parts
+        )
+        splits = Splits(*map(np.concatenate, zip(*chosen)))
+        failing = counts[splits.node] - splits.passing
+        trees = trees.split(splits)
+        counts = np.vstack([counts, np.hstack([failing, splits.passing]).reshape(-1, grower.classes)])
         min_leaf = np.append(min_leaf, min_leaf[splits.node].repeat(2))
-
-    first_tree = dict(zip(groves, accumulate(groves.values(), initial=0)))
-    members = [(first_tree[grove_of(settings)], settings.trees, settings.depth) for settings in candidates]
-    return ForestModel(grower.cuts, trees, counts, class_weights, members)
+    return trees, counts
 
 
 @dataclass(frozen=True)
@@ -121,25 +130,29 @@ class _Grower:
         return counts.astype(np.int64)
 
     def count_cuts(self, trees: Trees, parts: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:
-        """Sampled rows by a key of leaf, farthest passed cut and class, for the next depth's features."""
-        salts, (drawn_trees, drawn_slots) = self._tree_salts(), self._draw_features(trees.depth)
-
-        def count(block: Block) -> Iterator[Sums]:
-            binned = self.cuts.binned(block.vectors)
-            router, features = Router(binned, self.cuts, trees), binned.transposed(self.width)
-            pieces = features.lengths[drawn_slots].sum() // (2 * PAIRS_AT_A_TIME) + 1
-            for some_trees, slots in zip(np.array_split(drawn_trees, pieces), np.array_split(drawn_slots, pieces)):
-                tried = features.take(slots)
-                roots = some_trees.repeat(tried.lengths)
-                copies = _copies(gather(salts, roots), gather(block.keys, tried.slots))
-                sampled = np.flatnonzero(copies > 0)
-                roots, rows, cuts, copies = (gather(x, sampled) for x in (roots, tried.slots, tried.weights, copies))
-                keys = (router.leaves(roots, rows) * len(self.cuts) + cuts) * self.classes + gather(block.labels, rows)
-                yield np.unique(keys.repeat(copies), return_counts=True)
-
-        for keys, counts in partial_sums(sums for block in blocks for sums in count(block)):
+        """A shard's counts for the next level, dealt to ``parts`` by leaf."""
+        drawn = self._draw_features(trees.depth)
+        counted = (sums for block in blocks for sums in self._count_block(block, trees, *drawn))
+        for keys, counts in partial_sums(counted):
             yield from deal_sums(keys, counts, keys // (len(self.cuts) * self.classes) % parts)
 
+    def _count_block(
+        self, block: Block, trees: Trees, drawn_trees: np.ndarray, drawn_slots: np.ndarray
+    ) -> Iterator[Sums]:
+        """Sampled rows by a key of leaf, farthest passed cut and class. A row is routed only where it is tried."""
+        salts, binned = self._tree_salts(), self.cuts.binned(block.vectors)
+        router, by_feature = Router(binned, self.cuts, trees), binned.transposed(self.width)
+        pieces = by_feature.lengths[drawn_slots].sum() // (2 * PAIRS_AT_A_TIME) + 1
+        for some_trees, slots in zip(np.array_split(drawn_trees, pieces), np.array_split(drawn_slots, pieces)):
+            # In the transposed block, an entry's slot is a row and its weight is that row's cut.
+            tried = by_feature.take(slots)
+            roots, rows, cuts = some_trees.repeat(tried.lengths), tried.slots, tried.weights
+            copies = _copies(gather(salts, roots), gather(block.keys, rows))
+            sampled = np.flatnonzero(copies > 0)
+            roots, rows, cuts, copies = (gather(column, sampled) for column in (roots, rows, cuts, copies))
+            keys = (router.leaves(roots, rows) * len(self.cuts) + cuts) * self.classes + gather(block.labels, rows)
+            yield np.unique(keys.repeat(copies), return_counts=True)
+
     def best_splits(self, counts: np.ndarray, min_leaf: np.ndarray, pieces: Iterator[Sums]) -> Splits:
         """For each leaf in ``pieces``, the cut that lowers its weighted Gini impurity most, if any."""
         node, cut, passing = self._rows_passing(*merge_sums(pieces))

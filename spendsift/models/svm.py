@@ -8,6 +8,7 @@ could not give every machine its own row costs. The Gaussian kernel is approxima
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -105,21 +106,13 @@ def fit_svms(
     matrix: ShardedMatrix, candidates: Sequence[SvmSettings], precision: Precision = FOR_PREDICTION
 ) -> SvmModel:
     """Train all candidates together. The machines of a kernel leave the passes once they have converged."""
-    sums, squares = matrix.aggregate(partial(_sum_columns, matrix.width, len(matrix.classes)), add_nested)
-    gammas = [_gamma(settings, sums, squares, matrix.rows) for settings in candidates]
+    totals = _ColumnTotals.of(matrix)
+    gammas = [totals.gamma_for(settings) for settings in candidates]
     landmarks = draw_landmarks(matrix, LANDMARKS) if any(gammas) else None
-
-    kernels = []
-    for gamma in dict.fromkeys(gammas):
-        sharing = [settings for settings, its_gamma in zip(candidates, gammas) if its_gamma == gamma]
-        costs = np.hstack([row_costs(settings, matrix.class_sizes) for settings in sharing])
-        total = matrix.class_sizes @ abs(costs)
-        if gamma is None:
-            basis, means, mean_squares = None, sums @ abs(costs) / total, squares @ abs(costs) / total
-        else:
-            basis, means, mean_squares = landmark_basis(landmarks, gamma)
-        curvature = np.vstack([1 / _MARGIN_SHARE + total * (mean_squares - means**2).clip(0), total])
-        kernels.append(_Machines(gamma, costs, basis, means, Lbfgs(curvature, precision.tolerance)))
+    by_gamma = defaultdict(list)
+    for settings, gamma in zip(candidates, gammas):
+        by_gamma[gamma].append(settings)
+    kernels = [_Machines.start(gamma, sharing, totals, landmarks, precision) for gamma, sharing in by_gamma.items()]
 
     for _ in range(precision.max_passes):
         active = [machines for machines in kernels if not machines.solver.converged]
@@ -154,6 +147,26 @@ class _Machines:
     means: np.ndarray
     solver: Lbfgs
 
+    @classmethod
+    def start(
+        cls,
+        gamma: float | None,
+        candidates: Sequence[SvmSettings],
+        totals: _ColumnTotals,
+        landmarks: SparseRows | None,
+        precision: Precision,
+    ) -> _Machines:
+        """Machines with all weights at zero."""
+        costs = np.hstack([row_costs(settings, totals.class_sizes) for settings in candidates])
+        total_cost = totals.class_sizes @ abs(costs)
+        if gamma is None:
+            shares = abs(costs) / total_cost
+            basis, means, mean_squares = None, totals.sums @ shares, totals.squares @ shares
+        else:
+            basis, means, mean_squares = landmark_basis(landmarks, gamma)
+        curvature = np.vstack([1 / _MARGIN_SHARE + total_cost * (mean_squares - means**2).clip(0), total_cost])
+        return cls(gamma, costs, basis, means, Lbfgs(curvature, precision.tolerance))
+
     def coefficients(self, solution: np.ndarray) -> np.ndarray:
         """A solver's point as the tasks apply it."""
         weights = solution[:-1]
@@ -170,18 +183,33 @@ class _Machines:
         self.solver.step(loss + (weights**2).sum(axis=0) / 2, np.vstack([slopes, gradient[-1]]))
 
 
-def _gamma(settings: SvmSettings, sums: np.ndarray, squares: np.ndarray, rows: int) -> float | None:
-    if settings.kernel == "linear":
-        return None
-    if settings.gamma != "scale":
-        return float(settings.gamma)
-    cells = rows * len(sums)
-    variance = squares.sum() / cells - (sums.sum() / cells) ** 2
-    return float(1 / (len(sums) * variance)) if variance > 0 else 1.0
+@dataclass(frozen=True)
+class _ColumnTotals:
+    """Within each class (across), each feature's sum and its sum of squares."""
+
+    class_sizes: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: ShardedMatrix) -> _ColumnTotals:
+        """Measure ``matrix`` in one pass."""
+        sums, squares = matrix.aggregate(partial(_sum_columns, matrix.width, len(matrix.classes)), add_nested)
+        return cls(np.array(matrix.class_sizes), sums, squares)
+
+    def gamma_for(self, settings: SvmSettings) -> float | None:
+        """A candidate's gamma as a number, or ``None`` if it is linear."""
+        if settings.kernel == "linear":
+            return None
+        if settings.gamma != "scale":
+            return float(settings.gamma)
+        width = len(self.sums)
+        cells = width * self.class_sizes.sum()
+        variance = self.squares.sum() / cells - (self.sums.sum() / cells) ** 2
+        return float(1 / (width * variance)) if variance > 0 else 1.0
 
 
 def _sum_columns(width: int, classes: int, blocks: Iterator[Block]) -> list[np.ndarray]:
-    """Each column's sum and its sum of squares within each class."""
     sums, squares = np.zeros((2, width, classes))
     for block in blocks:
         cells = block.vectors.slots, block.labels[block.vectors.owners]

@@ -70,16 +70,19 @@ class Router:
     """
 
     def __init__(self, binned: SparseRows, cuts: Cuts, trees: Trees):
-        # Line 0 is for the leaves, and no row passes it.
+        # Line 0 is for the leaves. Any other cut gets the line of the last used cut up to it.
         used = np.flatnonzero(np.bincount(trees.cut + 1)) - 1
         line_of_cut = np.searchsorted(used, np.arange(_NO_CUT, len(cuts)), side="right") - 1
         side_of_line = np.append(-1, cuts.side_ends[used[1:]])
 
+        # Each entry sets its row's bit on the line of the farthest used cut that it passes, if any.
         lines = gather(line_of_cut, binned.weights + 1)
         marked = np.flatnonzero(gather(side_of_line, lines) == gather(cuts.side_ends, binned.weights))
         rows = binned.owners[marked]
         table = np.zeros((len(used), len(binned) // 8 + 1), np.uint8)
         np.add.at(table.ravel(), lines[marked] * table.shape[1] + (rows >> 3), _bit_of(rows))
+
+        # A row that passes a cut also passes the nearer ones on the same side.
         for line in np.flatnonzero(np.diff(side_of_line) == 0)[::-1].tolist():
             table[line] |= table[line + 1]
 

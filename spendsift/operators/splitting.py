@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendsift.functions.numbers import seeded_hash
 from spendsift.operators.classes import MIN_ROWS_TO_STRATIFY, count_classes
 from spendsift.schemas import DEFAULT_SEED
-from spendsift.workspace import local_frame
+from spendsift.workspace import local_frame, settle
 
 logger = logging.getLogger(__name__)
 
@@ -74,29 +74,21 @@ def with_split(
     return parted.withColumn("split", F.when(F.col("part") == 0, "test").otherwise("train")).drop("part")
 
 
-def with_held_out(
-    rows: DataFrame, share: float, seed: int = DEFAULT_SEED, row_id: str = "txn_id", label: str = "category"
-) -> DataFrame:
-    """Add ``held_out``, true for a stratified ``share`` of the rows, which may be none."""
+def with_held_out(vectors: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``held_out`` to labelled vectors: true for a stratified ``share`` of them, which may be none."""
     if not share:
-        return rows.withColumn("held_out", F.lit(False))
-    parted = with_split(rows, share, seed, row_id, label)
+        return vectors.withColumn("held_out", F.lit(False))
+    parted = with_split(vectors, share, seed, "row_id", "class_code")
     return parted.withColumn("held_out", F.col("split") == "test").drop("split")
 
 
-def with_folds(
-    rows: DataFrame,
-    folds: int = DEFAULT_FOLDS,
-    seed: int = DEFAULT_SEED,
-    row_id: str = "txn_id",
-    label: str = "category",
-) -> DataFrame:
+def with_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold_no`` from 1. Fold sizes differ by at most one, overall and within each class."""
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
-    sizes = count_classes(rows, label)
+    sizes = count_classes(rows, "category")
     cuts = {name: list(accumulate(quota[:-1])) for name, quota in fold_quotas(sizes, folds).items()}
-    parted = _with_part(rows, F.col(label), seeded_hash(seed, "fold", row_id), cuts, sum(sizes.values()))
+    parted = _with_part(rows, F.col("category"), seeded_hash(seed, "fold", "txn_id"), cuts, sum(sizes.values()))
     return parted.withColumn("fold_no", F.col("part") + 1).drop("part")
 
 
@@ -105,35 +97,38 @@ def _with_part(rows: DataFrame, stratum: Column, draw: Column, cuts: Mapping, to
 
     The hash of a single 64-bit id is one-to-one, so the draws of distinct rows never tie.
     """
-    spark = rows.sparkSession
+    drawn = rows.withColumns({"stratum": stratum.cast("string"), "draw": draw})
     # About sqrt(n) buckets of about sqrt(n) rows keep both the histogram and each sort small.
     bucket_bits = max(total.bit_length() // 2 - 2, 1)
-    drawn = rows.withColumns({"stratum": stratum.cast("string"), "draw": draw})
     draws = drawn.select("stratum", "draw", F.shiftright("draw", 64 - bucket_bits).alias("bucket"))
-    wanted = [(str(name), rank) for name, ranks in cuts.items() for rank in ranks]
+    ranks = [(str(name), rank) for name, its_cuts in cuts.items() for rank in its_cuts]
+    places = _locate_ranks(draws, local_frame(rows.sparkSession, ranks, "stratum string, rank bigint"))
 
+    passed = F.filter(F.coalesce("thresholds", F.array()), lambda threshold: threshold <= F.col("draw"))
+    return drawn.join(_draws_at(draws, places), "stratum", "left").select(*rows.columns, F.size(passed).alias("part"))
+
+
+def _locate_ranks(draws: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``bucket`` in which each stratum's ``rank`` falls, and its ``place`` there."""
     running = F.sum("count").over(Window.partitionBy("stratum").orderBy("bucket"))
-    cut_buckets = (
+    return settle(
         draws.groupBy("stratum", "bucket")
         .count()
         .withColumn("rows_before", running - F.col("count"))
-        .join(local_frame(spark, wanted, "stratum string, rank bigint"), "stratum")
+        .join(ranks, "stratum")
         .withColumn("place", F.col("rank") - F.col("rows_before") + 1)
         .where(F.col("place").between(1, F.col("count")))
         .select("stratum", "bucket", "place")
-        .take(len(wanted))
     )
-    places = local_frame(spark, cut_buckets, "stratum string, bucket bigint, place bigint")
+
+
+def _draws_at(draws: DataFrame, places: DataFrame) -> DataFrame:
+    """Each stratum's ``thresholds``: the draws at its ``places``."""
     in_bucket = Window.partitionBy("stratum", "bucket", "place").orderBy("draw")
-    cut_draws = (
+    return settle(
         draws.join(places, ["stratum", "bucket"])
         .withColumn("found", F.dense_rank().over(in_bucket))
         .where(F.col("found") == F.col("place"))
         .groupBy("stratum")
-        .agg(F.collect_list("draw"))
-        .take(len(cuts))
+        .agg(F.collect_list("draw").alias("thresholds"))
     )
-
-    thresholds = local_frame(spark, cut_draws, "stratum string, thresholds array<bigint>")
-    passed = F.filter(F.coalesce("thresholds", F.array()), lambda threshold: threshold <= F.col("draw"))
-    return drawn.join(thresholds, "stratum", "left").select(*rows.columns, F.size(passed).alias("part"))

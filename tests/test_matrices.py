@@ -63,7 +63,7 @@ def test_training_stops_early_and_keeps_the_best_epoch(spark, larger_dir, out_di
     curve = rows_of(matrices.mlp_early_stopping(spark, larger_dir, out_dir))
     brute_force.check_learning_curve(curve)
 
-    marked = with_held_out(matrices.read_matrix(spark, larger_dir), VALIDATION_SHARE, 42, "row_id", "class_code")
+    marked = with_held_out(matrices.read_matrix(spark, larger_dir), VALIDATION_SHARE)
     held_out = marked.where("held_out").orderBy("row_id")
     guesses = load_state(spark, f"{out_dir}/network", MlpModel).predict(sparse_rows(held_out))[:, 0]
     accuracy = np.mean(guesses == [row.class_code for row in held_out.collect()])
