@@ -66,13 +66,12 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.qr(columns).Q)
 
 
-def _gram_matrix(matrix: ShardedMatrix) -> SparseRows:
-    width = max(matrix.width, 1)
-    parts = matrix.aggregate_in_parts(partial(_shard_gram, width, matrix.shards), merge_sums, matrix.shards)
-    cells, sums = upper = merge_sums(parts)
-    mirrored = cells % width * width + cells // width
-    cells, sums = merge_sums([upper, (mirrored[mirrored != cells], sums[mirrored != cells])])
-    return SparseRows.of_lengths(np.bincount(cells // width, minlength=matrix.width), cells % width, sums)
+def _gram_matrix(matrix: ShardedMatrix) -> np.ndarray:
+    gram, parts = np.zeros((matrix.width, matrix.width)), matrix.shards
+    for cells, sums in matrix.aggregate_in_parts(partial(_shard_gram, matrix.width, parts), merge_sums, parts):
+        rows, columns = np.divmod(cells, matrix.width)
+        gram[rows, columns] = gram[columns, rows] = sums
+    return gram
 
 
 def _shard_gram(width: int, parts: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:
