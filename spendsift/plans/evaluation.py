@@ -14,7 +14,7 @@ from spendsift.operators.classes import count_classes
 from spendsift.plans.scorecards import write_classification_report, write_confusion_matrix
 from spendsift.sources.reports import write_json
 from spendsift.sources.tables import read_table
-from spendsift.workspace import concurrently, fresh_folder, settle
+from spendsift.workspace import concurrently, fresh_folder, materialize, settle
 
 RUN = ["run_id"]
 
@@ -66,7 +66,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = N
     classes, counts = concurrently(
         spark,
         lambda: list(count_classes(read_table(spark, data_dir, "category_map"), "category")),
-        lambda: settle(_logged_counts(spark, data_dir)),
+        lambda: materialize(_logged_counts(spark, data_dir), "confusion-counts"),
     )
     square = metrics.confusion_square(counts, classes, RUN)
     write_confusion_matrix(square, classes, out_dir or fresh_folder(spark, "evaluation"), RUN)

@@ -50,7 +50,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def settle(summary: DataFrame, max_local: int = MAX_LOCAL_ROWS) -> DataFrame:
-    """Compute an aggregate once for several readers: into local rows if it is small, else into a table."""
+    """Compute an aggregate that should be small into local rows, which are cheap to reuse and to join.
+
+    One that turns out larger is computed again into a table.
+    """
     head = summary.limit(max_local + 1).toArrow()
     if len(head) > max_local:
         return materialize(summary, "summary")

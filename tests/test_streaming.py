@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendsift.models.classifier import Classifier
+from spendsift.operators.rules import Rulebook
 from spendsift.plans.cleaning_sql import MERGED_ROWS
 from spendsift.schemas import BANK, FINANCE
 from spendsift.sources.tables import read_table
@@ -51,6 +52,12 @@ def test_replayed_batches_leave_the_batch_result(spark, data_dir, out_dir, job):
     assert_matches_sql(job(spark, data_dir, out_dir, files_per_batch=1), FINAL_TABLES[job], data_dir)
 
 
+def test_rules_too_many_to_broadcast_work_on_a_stream(spark, data_dir, out_dir, monkeypatch):
+    joined = Rulebook(read_table(spark, data_dir, "merchant_rules"), max_broadcast=0)
+    monkeypatch.setattr(monitoring, "read_rulebook", lambda *_: joined)
+    assert_matches_sql(monitoring.stream_rule_coverage(spark, data_dir, out_dir), results_sql.DAILY_COVERAGE, data_dir)
+
+
 def test_rejected_rows_go_to_the_quarantine(spark, make_tables, out_dir):
     data_dir = make_tables(bank_feed=[bank_row(1), bank_row(2, txn_date="soon")], category_map=[], merchant_rules=[])
     assert [row.row_no for row in ingestion.stream_clean_bank_feed(spark, data_dir, out_dir).collect()] == [1]
