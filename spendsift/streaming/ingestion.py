@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.operators.cleaning import defects, is_valid, standardize, with_raw_cells
-from spendsift.operators.merging import feed_order, first_valid_rows, unite_feeds
+from spendsift.operators.merging import feed_order, first_valid_rows
 from spendsift.plans.cleaning import read_rulebook
-from spendsift.schemas import BANK, BUSINESS_KEY, FEED_TABLES, MERGED_COLUMNS, MERGED_SCHEMA, SOURCES
+from spendsift.schemas import BANK, BUSINESS_KEY, FEED_TABLES, MERGED_COLUMNS, MERGED_SCHEMA
 from spendsift.sources.stored_table import StoredTable, month_of
 from spendsift.sources.tables import read_table, stream_table
 from spendsift.sources.uploads import RECORD_SCHEMA, parse_uploads, stream_inbox, unreadable_files
@@ -80,15 +80,14 @@ def stream_merge_feeds(
     taxonomy, rulebook = read_table(spark, data_dir, "category_map"), read_rulebook(spark, data_dir)
     table = StoredTable(spark, out_dir, "merged", MERGED_SCHEMA, month_of("txn_date"))
 
-    def store_batch(raw: DataFrame, _: int) -> None:
-        feeds = {source: raw.where(F.col("source_name") == source) for source in SOURCES}
-        _keep_earliest(table, first_valid_rows(unite_feeds(feeds, taxonomy, rulebook)).select(*MERGED_COLUMNS))
+    def store_batch(rows: DataFrame, _: int) -> None:
+        _keep_earliest(table, first_valid_rows(rulebook.relabel(rows).select(*MERGED_COLUMNS)).drop("copies"))
 
     finance, bank = (
-        stream_table(spark, data_dir, name, files_per_batch).withColumn("source_name", F.lit(source))
+        standardize(stream_table(spark, data_dir, name, files_per_batch), source, taxonomy)
         for source, name in FEED_TABLES.items()
     )
-    run_stream(finance.unionByName(bank, allowMissingColumns=True), store_batch, out_dir, interval)
+    run_stream(finance.unionByName(bank), store_batch, out_dir, interval)
     return table.read()
 
 
