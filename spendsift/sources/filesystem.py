@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _STATUS_FILE = "_STATUS"
@@ -48,6 +52,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder inside ``parent``, and remove that folder alone at the end of the ``with`` block."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` is marked as completely written."""
     system, status = _resolve(spark, f"{folder}/{_STATUS_FILE}")

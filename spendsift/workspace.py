@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,26 +14,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from spendsift.session import shared_root
+from spendsift.sources.filesystem import temporary_folder
+
 MAX_LOCAL_ROWS = 20_000
 
 _MIN_SPREAD_BYTES = 750_000
 _MIN_BYTES_PER_CORE = 2_000_000
 
-
-def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendsift-"))
-    return context.getCheckpointDir()
+Store = Callable[[DataFrame], DataFrame]
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,7 +32,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which outlives any executor."""
-    path = fresh_folder(rows.sparkSession, purpose)
+    return _stored(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A :func:`materialize` whose tables are removed at the end of the ``with`` block."""
+    with temporary_folder(spark, shared_root(spark), purpose) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
