@@ -31,7 +31,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Turn each partition's Arrow batches into batches of ``schema``."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _freeze_imports()
@@ -44,7 +44,7 @@ def map_column(
     spark: SparkSession, column: Column, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """A column computed from another, one Arrow batch at a time."""
-    _supply_library(spark)
+    supply_library(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _freeze_imports()
@@ -81,7 +81,7 @@ def broadcasting(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
         sent.destroy()
 
 
-def _supply_library(spark: SparkSession) -> None:
+def supply_library(spark: SparkSession) -> None:
     """Give the executors this package once, so that it need only be installed where the job is started."""
     with _supply_lock:
         if spark.sparkContext in _supplied_contexts:
