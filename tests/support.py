@@ -4,6 +4,7 @@ import csv
 import itertools
 import json
 import math
+import zlib
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
@@ -108,10 +109,11 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=TABLE_SCHEMAS):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
@@ -119,8 +121,8 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result, sql, data_dir):
-    expected = run_sql(sql, data_dir)
+def assert_matches_sql(result, sql, data_dir, tables=TABLE_SCHEMAS):
+    expected = run_sql(sql, data_dir, tables)
     assert result.columns == expected.column_names, (result.columns, expected.column_names)
     assert_same_rows(rows_of(result), expected.to_pylist())
 

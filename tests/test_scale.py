@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spendsift import tasks
 from spendsift.operators.ranking import number_rows
 from spendsift.plans import cleaning, features, ledger, profiling, rules
-from spendsift.workspace import CHECKPOINT_SETTING, collect_bounded, materialize, settle, shared_root
+from spendsift.session import CHECKPOINT_SETTING, shared_root
+from spendsift.workspace import collect_bounded, materialize, settle
 from tests.support import session_settings
 
 
