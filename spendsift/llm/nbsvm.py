@@ -43,7 +43,7 @@ class NbsvmSettings:
     """
 
     cost: float = 1.0
-    min_deviations: float = 5.0
+    min_deviations: float = 4.0
     sample_size: SampleSize = SampleSize()
 
 

@@ -15,7 +15,7 @@ from spendsift.llm.ragged import Ragged
 from spendsift.llm.words import Words, byte_class, hash_spans, indicator_columns
 from spendsift.tasks import broadcast
 
-_STEM_BYTES = (3, 4, 5, 6, 7)
+_STEM_BYTES = range(3, 9)
 _WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 
 
