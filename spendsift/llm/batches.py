@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendsift.tasks import map_batches, map_column
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
