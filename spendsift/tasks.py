@@ -34,7 +34,7 @@ def map_batches(
     supply_library(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports()
+        freeze_imports()
         return function(batches)
 
     return rows.mapInArrow(_named_after(function, run), schema)
@@ -47,7 +47,7 @@ def map_column(
     supply_library(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _freeze_imports()
+        freeze_imports()
         return map(function, batches)
 
     return F.arrow_udf(_named_after(function, run), result_type)(column)
@@ -102,8 +102,10 @@ def _named_after(function: Callable, wrapper: Callable) -> Callable:
     return wrapper
 
 
-def _freeze_imports() -> None:
-    # A reused worker collects garbage after every task. Walking the imported modules each time
-    # takes longer than a short training pass itself.
+def freeze_imports() -> None:
+    """Hide the imported modules from a worker's garbage collector.
+
+    A reused worker collects after every task, and walking them each time takes longer than a short training pass.
+    """
     if not gc.get_freeze_count():
         gc.freeze()

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ _MIN_BYTES_PER_CORE = 2_000_000
 
 Store = Callable[[DataFrame], DataFrame]
 
+_scratch: ContextVar[Store | None] = ContextVar("scratch", default=None)
+
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -32,7 +35,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, which outlives any executor."""
-    return _stored(rows, fresh_folder(rows.sparkSession, purpose))
+    store = _scratch.get()
+    return store(rows) if store else _stored(rows, fresh_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -42,6 +46,20 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Make every table that is materialised within the ``with`` block, however deep, a scratch table.
+
+    For work whose outcome is written or collected before the block ends.
+    """
+    with scratch_tables(spark, "scratch") as store:
+        outer = _scratch.set(store)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -50,23 +68,15 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 def settle(summary: DataFrame, max_local: int = MAX_LOCAL_ROWS) -> DataFrame:
     """Compute an aggregate that should be small into local rows, which are cheap to reuse and to join.
 
-    One that turns out larger is computed again into a table.
+    One that turns out larger becomes a table, without being computed again.
     """
-    head = summary.limit(max_local + 1).toArrow()
-    if len(head) > max_local:
-        return materialize(summary, "summary")
+    with cached(summary):
+        head = summary.limit(max_local + 1).toArrow()
+        if len(head) > max_local:
+            return materialize(summary, "summary")
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows whose partitions and order must stay as they are."""
-    spark = rows.sparkSession
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""
@@ -109,12 +119,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _MIN_SPREAD_BYTES < size < cores * _MIN_BYTES_PER_CORE else rows
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], limit: int | None = None) -> list[Any]:
+    """Run independent Spark actions side by side, at most ``limit`` at a time, and return their results in order."""
 
     def in_this_job_group(action: Callable[[], Any]) -> Callable[[], Any]:
         return inheritable_thread_target(spark)(action)
 
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(in_this_job_group(action)) for action in actions]
+    with ThreadPoolExecutor(limit or max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
         return [future.result() for future in futures]
