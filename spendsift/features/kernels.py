@@ -5,14 +5,14 @@ With either, a kernel machine becomes a linear one and no two training rows ever
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial, reduce
+from functools import lru_cache
 
 import numpy as np
 
+from spendsift.functions.numbers import seeded_hash
 from spendsift.linalg.distances import DistanceIndex
-from spendsift.linalg.sharded import Block, ShardedMatrix
+from spendsift.linalg.sharded import LabelledVectors
 from spendsift.linalg.sparse import SparseRows
 from spendsift.schemas import DEFAULT_SEED
 
@@ -20,8 +20,6 @@ _MIN_EIGENVALUE = 1e-4
 _MIN_EXPONENT = -40
 _MAX_ANGLE = float(np.finfo(np.float32).max)
 
-_KeyedRows = tuple[np.ndarray, SparseRows]
-
 
 @dataclass(frozen=True)
 class FourierMap:
@@ -57,10 +55,10 @@ def gaussian_kernel(squared_distances: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(exponents.clip(_MIN_EXPONENT, 0, out=exponents), out=exponents)
 
 
-def draw_landmarks(matrix: ShardedMatrix, count: int) -> SparseRows:
+def draw_landmarks(vectors: LabelledVectors, count: int) -> SparseRows:
     """``count`` pseudo-random rows, against which the kernel of every row will be measured."""
-    _, landmarks = matrix.aggregate(partial(_lowest_in_shard, count), partial(_keep_lowest, count))
-    return landmarks
+    drawn = vectors.rows.orderBy(seeded_hash(vectors.seed, "landmark", "row_id")).limit(count).select("entries")
+    return SparseRows.from_arrow(drawn.toArrow()["entries"]).on_columns(vectors.columns)
 
 
 def landmark_basis(landmarks: SparseRows, gamma: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,14 +73,3 @@ def landmark_basis(landmarks: SparseRows, gamma: float) -> tuple[np.ndarray, np.
     features = (vectors[:, kept] * np.sqrt(values[kept])).T
     basis = vectors[:, kept] / np.sqrt(values[kept])
     return basis, features.mean(axis=1, keepdims=True), (features**2).mean(axis=1, keepdims=True)
-
-
-def _lowest_in_shard(count: int, blocks: Iterator[Block]) -> _KeyedRows:
-    nothing = np.empty(0, np.uint64), SparseRows.of_lengths([], np.empty(0, np.int32), np.empty(0))
-    return reduce(partial(_keep_lowest, count), ((block.keys, block.vectors) for block in blocks), nothing)
-
-
-def _keep_lowest(count: int, left: _KeyedRows, right: _KeyedRows) -> _KeyedRows:
-    keys = np.concatenate([left[0], right[0]])
-    lowest = np.argsort(keys, kind="stable")[:count]
-    return keys[lowest], left[1].followed_by(right[1]).take(lowest)

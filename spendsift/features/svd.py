@@ -1,13 +1,11 @@
 """Truncated singular value decomposition of a sparse matrix, without centring.
 
-The directions come from randomised subspace iteration (Halko, Martinsson and Tropp, 2011) on the
-product X'X. For the usual few thousand features that product is summed in a single pass, and its
-size does not depend on the number of rows. A wider matrix takes one pass per iteration instead.
+The directions come from randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each pass multiplies
+X'X with all of them at once, where ``RowMatrix.computeSVD`` takes a pass per vector or gathers X'X in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +14,8 @@ import numpy as np
 
 from spendsift.linalg.sharded import Block, ShardedMatrix
 from spendsift.linalg.sparse import SparseRows
-from spendsift.linalg.sums import Sums, deal_sums, merge_sums, partial_sums
-from spendsift.linalg.threads import one_blas_thread
-
-MAX_GRAM_WIDTH = 8_192
 
 _ITERATIONS = 4
-_PRODUCTS_AT_A_TIME = 2**21
 
 
 @dataclass(frozen=True)
@@ -38,21 +31,17 @@ class Projection:
         return vectors.on_columns(self.columns) @ self.directions
 
 
-@one_blas_thread()
-def fit_projection(matrix: ShardedMatrix, components: int, max_gram_width: int = MAX_GRAM_WIDTH) -> Projection:
+def fit_projection(matrix: ShardedMatrix, components: int) -> Projection:
     """The leading ``min(components, rows, columns)`` right singular vectors of ``matrix``."""
     rank = min(components, matrix.rows, matrix.width)
-    gram = _gram_matrix(matrix) if matrix.width <= max_gram_width else None
-
-    def times_gram(basis: np.ndarray) -> np.ndarray:
-        return matrix.aggregate(partial(_shard_product, basis), np.add) if gram is None else gram @ basis
-
+    if not rank:
+        return Projection(matrix.columns, np.zeros((matrix.width, 0)), np.zeros(0))
     # Spare directions speed up the convergence of the last wanted ones.
     tracked = min(rank + rank // 3 + 10, matrix.width)
     basis = np.random.default_rng(matrix.seed).standard_normal((matrix.width, tracked))
     for _ in range(_ITERATIONS):
-        basis = _orthonormal(times_gram(basis))
-    energies, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
+        basis = _orthonormal(*matrix.total(partial(_times_gram, basis)))
+    energies, rotation = np.linalg.eigh(*matrix.total(partial(_projected_gram, basis)))
     leading = np.argsort(-energies, kind="stable")[:rank]
     return Projection(matrix.columns, basis @ rotation[:, leading], np.sqrt(energies[leading].clip(0)))
 
@@ -66,28 +55,10 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.qr(columns).Q)
 
 
-def _gram_matrix(matrix: ShardedMatrix) -> np.ndarray:
-    gram, parts = np.zeros((matrix.width, matrix.width)), matrix.shards
-    for cells, sums in matrix.aggregate_in_parts(partial(_shard_gram, matrix.width, parts), merge_sums, parts):
-        rows, columns = np.divmod(cells, matrix.width)
-        gram[rows, columns] = gram[columns, rows] = sums
-    return gram
-
-
-def _shard_gram(width: int, parts: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:
-    """The upper triangle of one shard's X'X, as sums by cell number."""
-
-    def products() -> Iterator[Sums]:
-        for _, slots, weights in (group for block in blocks for group in block.vectors.by_length()):
-            first, second = np.triu_indices(slots.shape[1])
-            pieces = len(slots) * len(first) // _PRODUCTS_AT_A_TIME + 1
-            for at, values in zip(np.array_split(slots, pieces), np.array_split(weights, pieces)):
-                yield (at[:, first] * width + at[:, second]).ravel(), (values[:, first] * values[:, second]).ravel()
-
-    for cells, sums in partial_sums(products()):
-        yield from deal_sums(cells, sums, cells % parts)
+def _times_gram(basis: np.ndarray, block: Block) -> list[np.ndarray]:
+    return [block.vectors.transposed(len(basis)) @ (block.vectors @ basis)]
 
 
-def _shard_product(basis: np.ndarray, blocks: Iterator[Block]) -> np.ndarray:
-    products = (block.vectors.transposed(len(basis)) @ (block.vectors @ basis) for block in blocks)
-    return sum(products, np.zeros_like(basis))
+def _projected_gram(basis: np.ndarray, block: Block) -> list[np.ndarray]:
+    coordinates = block.vectors @ basis
+    return [coordinates.T @ coordinates]

@@ -24,7 +24,7 @@ def with_class_codes(rows: DataFrame, predict: Callable[[SparseRows], np.ndarray
     model = broadcast(rows.sparkSession, predict)
 
     def predict_classes(entries: pa.Array) -> pa.Array:
-        return _as_lists(model.value(SparseRows.from_arrow(entries)).astype(np.int32))
+        return as_lists(model.value(SparseRows.from_arrow(entries)).astype(np.int32))
 
     return rows.withColumn(name, map_column(rows.sparkSession, F.col("entries"), predict_classes, "array<int>"))
 
@@ -37,13 +37,14 @@ def densify(vectors: DataFrame, mapping: Callable[[SparseRows], np.ndarray], nam
         for batch in batches:
             for rows in (batch.slice(start, _DENSE_ROWS) for start in range(0, len(batch), _DENSE_ROWS)):
                 dense = sent.value(SparseRows.from_arrow(rows["entries"]))
-                yield rows.drop_columns("entries").append_column(name, _as_lists(dense))
+                yield rows.drop_columns("entries").append_column(name, as_lists(dense))
 
     sparse = spread(vectors).select("row_id", "class_code", "entries")
     return map_batches(sparse, map_rows, f"row_id bigint, class_code int, {name} array<double>")
 
 
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Each row of ``matrix`` as one Arrow list."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 

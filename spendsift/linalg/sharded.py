@@ -1,110 +1,110 @@
-"""A labelled sparse matrix, laid out for algorithms that pass over it many times."""
+"""A labelled sparse matrix, laid out for algorithms that pass over it many times.
+
+As in Spark ML's own linear models, the rows are packed into blocks, the blocks are a cached RDD, and a pass is
+one ``treeAggregate``. Blocks that an executor takes with it are rebuilt from their lineage.
+"""
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from typing import Any
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.numbers import seeded_hash
 from spendsift.linalg.sparse import SparseRows
 from spendsift.operators.classes import count_classes
 from spendsift.schemas import DEFAULT_SEED
-from spendsift.tasks import broadcasting, map_batches, serialized_size
-from spendsift.workspace import checkpoint, collect_bounded, concurrently
+from spendsift.tasks import broadcasting, freeze_imports, supply_library
+from spendsift.workspace import collect_bounded, concurrently
 
-BLOCK_ROWS = 8_192
+BLOCK_ROWS = 4_096
 MAX_COLUMNS = 1_000_000
 
-# The most partial results, and the most bytes of them, that are combined in one place.
-MAX_FAN_IN = 32
-_MAX_COMBINED_BYTES = 2**28
-
-# Blocks and partial results travel as rows: the partition that made one, the one it is for, and its bytes.
-_PARCEL_SCHEMA = "origin int, destination int, content binary"
+_MIN_BLOCKS_PER_TASK, _MAX_BLOCKS_PER_TASK = 3, 64
+_SUMMED_BITS = 30
 
 
 @dataclass(frozen=True)
 class Block:
-    """Up to ``BLOCK_ROWS`` rows: a pseudo-random key, a class code, a hold-out flag and a vector each."""
+    """Rows in pseudo-random order: a class code, a hold-out flag and a vector each."""
 
-    keys: np.ndarray
     labels: np.ndarray
     held_out: np.ndarray
-    vectors: SparseRows
+    vectors: SparseRows | np.ndarray
 
 
-def shard_count(rows: int) -> int:
-    """A power of two. The number of shards and their size both grow with the square root of the rows."""
-    return 2 ** max(math.ceil(math.log(max(rows, 1) / 1_024, 4)), 0)
+@dataclass(frozen=True)
+class LabelledVectors:
+    """Rows of ``row_id, class_code, entries``, with their ascending classes and slots.
+
+    Models number classes and slots from 0, by their places in ``class_sizes`` and ``columns``.
+    """
+
+    rows: DataFrame
+    class_sizes: Mapping[int, int]
+    columns: np.ndarray
+    seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if len(self.columns) > MAX_COLUMNS:
+            raise ValueError(f"A model can have {MAX_COLUMNS:,} feature columns at most, not {len(self.columns):,}.")
 
-def add_nested(left: Any, right: Any) -> Any:
-    """Add two results made of numbers, arrays and lists of them."""
-    if isinstance(left, (list, tuple)):
-        return [add_nested(a, b) for a, b in zip(left, right, strict=True)]
-    return left + right
+    @classmethod
+    def of(cls, rows: DataFrame, seed: int = DEFAULT_SEED) -> LabelledVectors:
+        """For vectors whose classes and slots are not known beforehand."""
+        slots = rows.select(F.explode_outer("entries.slot")).distinct()
+        sizes, used = concurrently(
+            rows.sparkSession,
+            lambda: count_classes(rows, "class_code"),
+            lambda: collect_bounded(slots, MAX_COLUMNS, "feature columns"),
+        )
+        return cls(rows, sizes, np.array(sorted(slot for (slot,) in used if slot is not None), np.int64), seed)
 
 
 @dataclass(frozen=True)
 class ShardedMatrix:
-    """Rows dealt out to shards by a hash of their id, and packed into blocks.
+    """Rows dealt into blocks by a hash of their id. Use it in a ``with`` block, which releases the cache.
 
-    Every shard is a random sample, so no class or repeated row can overload a task. The layout
-    depends only on the rows, and partial results are combined in shard order, so training gives the
-    same model whatever the storage order, the cluster's size or the tasks that ran twice. Blocks are
-    checkpointed and then cached; use the matrix in a ``with`` block to release the cache.
+    Every block is a random sample, so no class or repeated row can overload a task. Blocks depend only on the
+    rows, so training gives the same model whatever the storage order, the cluster's size or the tasks that ran twice.
     """
 
-    blocks: DataFrame
+    spark: SparkSession
+    blocks: RDD
     classes: Sequence[int]
     class_sizes: Sequence[int]
     columns: np.ndarray
-    shards: int
     seed: int
 
     @classmethod
-    def pack(
-        cls, vectors: DataFrame, class_sizes: Mapping[int, int], columns: np.ndarray, seed: int = DEFAULT_SEED
-    ) -> ShardedMatrix:
-        """Lay out rows of ``row_id, class_code, entries`` and, optionally, ``held_out``.
-
-        Inside the blocks, classes and slots are numbered from 0 by their places in ``class_sizes``
-        and ``columns``, which are both in ascending order.
-        """
-        classes, sizes = list(class_sizes), list(class_sizes.values())
-        shards = shard_count(sum(sizes))
-        held_out = F.col("held_out") if "held_out" in vectors.columns else F.lit(False)
-        dealt = (
-            vectors.withColumns({"key": seeded_hash(seed, "shard", "row_id"), "held_out": held_out})
-            .select("key", "class_code", "held_out", "entries")
-            .repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int"))
-            .sortWithinPartitions("key")
+    def pack(cls, vectors: LabelledVectors, block_rows: int = BLOCK_ROWS) -> ShardedMatrix:
+        """Lay out ``vectors``, which may have a ``held_out`` column, in blocks of about ``block_rows`` at most."""
+        rows, spark, classes = vectors.rows, vectors.rows.sparkSession, list(vectors.class_sizes)
+        count = max(math.ceil(sum(vectors.class_sizes.values()) / block_rows), 1)
+        busy_cores = min(math.ceil(count / _MIN_BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
+        tasks = max(busy_cores, math.ceil(count / _MAX_BLOCKS_PER_TASK))
+
+        key = seeded_hash(vectors.seed, "shard", "row_id")
+        held_out = F.col("held_out") if "held_out" in rows.columns else F.lit(False)
+        member = F.struct(key, "class_code", held_out.alias("held_out"), F.size("entries").alias("length"), "entries")
+        entries = F.flatten("members.entries")
+        packed = (
+            rows.select(F.pmod(key, F.lit(count)).cast("int").alias("block"), member.alias("member"))
+            .repartitionById(tasks, "block")
+            .groupBy("block")
+            .agg(F.sort_array(F.collect_list("member")).alias("members"))
+            .select("members.class_code", "members.held_out", "members.length", entries.slot, entries.weight)
         )
-        pack_blocks = partial(_pack_blocks, np.array(classes), columns, BLOCK_ROWS)
-        blocks = map_batches(dealt, pack_blocks, "block_no int, content binary")
-        return cls(checkpoint(blocks).persist(), classes, sizes, columns, shards, seed)
-
-    @classmethod
-    def of(cls, vectors: DataFrame, seed: int = DEFAULT_SEED) -> ShardedMatrix:
-        """Like :meth:`pack`, for vectors whose classes and slots are not known beforehand."""
-        slots = vectors.select(F.explode_outer("entries.slot")).distinct()
-        sizes, used = concurrently(
-            vectors.sparkSession,
-            lambda: count_classes(vectors, "class_code"),
-            lambda: collect_bounded(slots, MAX_COLUMNS, "feature columns"),
-        )
-        columns = sorted(slot for (slot,) in used if slot is not None)
-        return cls.pack(vectors, sizes, np.array(columns, np.int64), seed)
+        supply_library(spark)
+        blocks = packed.rdd.map(partial(_as_block, np.array(classes), vectors.columns))
+        sizes = list(vectors.class_sizes.values())
+        return cls(spark, blocks.persist(StorageLevel.MEMORY_AND_DISK), classes, sizes, vectors.columns, vectors.seed)
 
     def __enter__(self) -> ShardedMatrix:
         return self
@@ -112,11 +112,6 @@ class ShardedMatrix:
     def __exit__(self, *_) -> None:
         self.blocks.unpersist()
 
-    @property
-    def spark(self) -> SparkSession:
-        """The session that holds the matrix."""
-        return self.blocks.sparkSession
-
     @property
     def rows(self) -> int:
         """The number of rows."""
@@ -127,94 +122,38 @@ class ShardedMatrix:
         """The number of columns."""
         return len(self.columns)
 
-    def slices(self, count: int) -> list[ShardedMatrix]:
-        """``count`` views that together make one pass, each over an even part of every shard."""
-        if count == 1:
-            return [self]
-        step = self.rows // (self.shards * BLOCK_ROWS * count)
-        bounds = [*range(0, step * count, step), math.inf]
-        parts = (F.col("block_no").between(first, end - 1) for first, end in zip(bounds, bounds[1:]))
-        return [replace(self, blocks=self.blocks.where(part)) for part in parts]
-
-    def aggregate(self, compute: Callable[[Iterator[Block]], Any], combine: Callable[[Any, Any], Any]) -> Any:
-        """One pass: ``compute`` a model-sized result per shard, and ``combine`` them in a fixed tree."""
-        fan_in = min(max(_MAX_COMBINED_BYTES // serialized_size(compute), 2), MAX_FAN_IN)
-        with broadcasting(self.spark, compute) as task:
-            parcels = _process(self.blocks, lambda blocks: [(_partition() // fan_in, task.value(blocks))])
-            count = self.shards
-            while count > fan_in:
-                count = math.ceil(count / fan_in)
-                parcels = _process(
-                    _deliver(parcels, count), lambda results: [(_partition() // fan_in, reduce(combine, results))]
-                )
-            return reduce(combine, _collect(parcels) or [compute(iter([]))])
-
-    def aggregate_in_parts(
-        self,
-        compute: Callable[[Iterator[Block]], Iterable[tuple[int, Any]]],
-        summarize: Callable[[Iterator[Any]], Any],
-        parts: int,
-    ) -> list[Any]:
-        """One pass whose results are too large to meet in one place.
-
-        ``compute`` yields a shard's pieces, each with a part number below ``parts``. The pieces are
-        shuffled, and only what ``summarize`` makes of each part is returned.
-        """
-        with broadcasting(self.spark, compute) as first, broadcasting(self.spark, summarize) as second:
-            pieces = _process(self.blocks, lambda blocks: first.value(blocks))
-            summaries = _process(_deliver(pieces, parts), lambda values: [(0, second.value(values))])
-            return _collect(summaries) or [summarize(iter([]))]
+    def with_vectors(self, convert: Callable[[SparseRows], np.ndarray]) -> ShardedMatrix:
+        """The same blocks with converted vectors, in a cache of their own."""
+        blocks = self.blocks.map(lambda block: replace(block, vectors=convert(block.vectors)))
+        return replace(self, blocks=blocks.persist(StorageLevel.MEMORY_AND_DISK))
 
+    def total(self, measure: Callable[[Block], Sequence[np.ndarray]]) -> list[np.ndarray]:
+        """One pass: the sums over all blocks of the arrays that ``measure`` gives for one.
 
-def _partition() -> int:
-    return TaskContext.get().partitionId()
-
-
-def _process(parcels: DataFrame, function: Callable[[Iterator[Any]], Iterable[tuple[int, Any]]]) -> DataFrame:
-    """Run ``function`` over each partition's values. It yields new ones, each with its destination."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["content"])
-        for destination, value in function(values):
-            yield _parcel(value, origin=_partition(), destination=destination)
-
-    return map_batches(parcels, run, _PARCEL_SCHEMA)
+        Terms and sums are shortened by some bits. That leaves no trace of the order in which they were added,
+        which training would otherwise magnify into a different model.
+        """
 
+        def add_block(sums: list[np.ndarray], block: Block) -> list[np.ndarray]:
+            freeze_imports()
+            return _add(sums, [_shortened(part) for part in sent.value(block)])
 
-def _deliver(parcels: DataFrame, partitions: int) -> DataFrame:
-    return parcels.repartitionById(partitions, "destination").sortWithinPartitions("origin")
+        with broadcasting(self.spark, measure) as sent:
+            depth = math.ceil(math.log(self.blocks.getNumPartitions() + 1, 16))
+            return [_shortened(part) for part in self.blocks.treeAggregate([], add_block, _add, depth)]
 
 
-def _collect(parcels: DataFrame) -> list[Any]:
-    return [pickle.loads(cell.as_buffer()) for cell in parcels.toArrow().sort_by("origin")["content"]]
+def _as_block(classes: np.ndarray, columns: np.ndarray, packed: Row) -> Block:
+    codes, held_out, lengths, slots, weights = packed
+    vectors = SparseRows.of_lengths(lengths, np.array(slots, np.int64), np.array(weights, float))
+    nonzero = vectors.keeping(vectors.weights != 0).on_columns(columns)
+    return Block(np.searchsorted(classes, codes).astype(np.int32), np.array(held_out), nonzero)
 
 
-def _parcel(value: Any, **numbers: int) -> pa.RecordBatch:
-    labels = {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
-    return pa.record_batch({**labels, "content": [pickle.dumps(value, protocol=5)]})
+def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    return [one + other for one, other in zip(left, right)] or left or right
 
 
-def _pack_blocks(
-    classes: np.ndarray, columns: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block_no, rows in enumerate(_in_chunks(batches, size)):
-        block = Block(
-            np.asarray(rows["key"]).view(np.uint64),
-            np.searchsorted(classes, rows["class_code"]).astype(np.int32),
-            np.asarray(rows["held_out"]),
-            SparseRows.from_arrow(rows["entries"]).on_columns(columns),
-        )
-        yield _parcel(block, block_no=block_no)
-
-
-def _in_chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Regroup batches of any size into tables of ``size`` rows, and a shorter last one."""
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        table = pa.Table.from_batches([*pending, batch])
-        while len(table) >= size:
-            yield table.slice(0, size)
-            table = table.slice(size)
-        pending = table.to_batches()
-    if sum(map(len, pending)):
-        yield pa.Table.from_batches(pending)
+def _shortened(values: np.ndarray) -> np.ndarray:
+    """Doubles cut off after the leading bits of their mantissas."""
+    return (np.asarray(values, float).view(np.int64) & -(1 << 53 - _SUMMED_BITS)).view(float)

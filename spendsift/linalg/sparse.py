@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -72,11 +71,6 @@ class SparseRows:
         picked = spans(self.offsets[rows], self.lengths[rows])
         return self.of_lengths(self.lengths[rows], gather(self.slots, picked), gather(self.weights, picked))
 
-    def followed_by(self, other: SparseRows) -> SparseRows:
-        """These rows and then those of ``other``."""
-        parts = (self.lengths, other.lengths), (self.slots, other.slots), (self.weights, other.weights)
-        return self.of_lengths(*map(np.concatenate, parts))
-
     def within(self, rows: slice) -> SparseRows:
         """A run of successive rows."""
         offsets = self.offsets[rows.start : rows.stop + 1]
@@ -128,16 +122,18 @@ class SparseRows:
         mine[places[: len(self.slots)]], theirs[places[len(self.slots) :]] = self.weights, other.weights
         return distinct >> 32, (distinct & 2**32 - 1) - 2**31, mine, theirs
 
-    def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    @cached_property
+    def _by_length(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each number of entries: the rows that have it, and their slots and weights as rectangles."""
-        order = np.argsort(self.lengths, kind="stable")
+        order, groups = np.argsort(self.lengths, kind="stable"), []
         for rows in np.split(order, run_starts(self.lengths[order]))[1:]:
             picked = self.offsets[rows, None] + np.arange(self.lengths[rows[0]])
-            yield rows, self.slots[picked], self.weights[picked]
+            groups.append((rows, self.slots[picked], self.weights[picked]))
+        return groups
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         product = np.zeros((len(self), dense.shape[1]), dense.dtype)
-        for rows, slots, weights in self.by_length():
+        for rows, slots, weights in self._by_length:
             factors = weights.astype(dense.dtype)[:, None, :]
             step = max(_GATHER_SIZE // max(slots.shape[1] * dense.shape[1], 1), 1)
             for start in range(0, len(rows), step):

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from spendsift.features.preprocessor import Preprocessor
 from spendsift.linalg.frames import with_class_codes
-from spendsift.linalg.sharded import ShardedMatrix
+from spendsift.linalg.sharded import LabelledVectors
 from spendsift.models.families import Family, Model, Settings, family_of
-from spendsift.operators.splitting import with_held_out
 from spendsift.schemas import DEFAULT_SEED
 from spendsift.sources.filesystem import is_complete, mark_complete, mark_incomplete
 from spendsift.sources.model_store import load_state, save_state
@@ -53,10 +52,8 @@ class Classifier:
         """Train on labelled vectors that ``preprocessor`` made, which may since have been oversampled."""
         if not class_sizes:
             raise ValueError("Cannot train a model without training rows.")
-        family = family_of(candidates[0])
-        marked = with_held_out(vectors, family.validation_share, seed)
-        with ShardedMatrix.pack(marked, class_sizes, np.arange(preprocessor.width), seed) as matrix:
-            return cls(preprocessor, candidates, family.fit(matrix, candidates))
+        labelled = LabelledVectors(vectors, class_sizes, np.arange(preprocessor.width), seed)
+        return cls(preprocessor, candidates, family_of(candidates[0]).fit(labelled, candidates))
 
     @property
     def family(self) -> Family:

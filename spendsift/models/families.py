@@ -6,11 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from spendsift.linalg.sharded import ShardedMatrix
-from spendsift.models.forest import UNLIMITED, ForestSettings, fit_forests
-from spendsift.models.mlp import VALIDATION_SHARE, MlpModel, MlpSettings, fit_mlps
+from spendsift.linalg.sharded import LabelledVectors
+from spendsift.models.forest import UNLIMITED, ForestModel, ForestSettings, fit_forests
+from spendsift.models.mlp import MlpModel, MlpSettings, fit_mlps
 from spendsift.models.svm import SvmModel, SvmSettings, fit_svms
-from spendsift.models.trees import ForestModel
 
 Settings = ForestSettings | SvmSettings | MlpSettings
 Model = ForestModel | SvmModel | MlpModel
@@ -28,10 +27,9 @@ class Family:
     name: str
     settings_type: type
     model_type: type
-    fit: Callable[[ShardedMatrix, Sequence[Settings]], Model]
+    fit: Callable[[LabelledVectors, Sequence[Settings]], Model]
     grids: dict[str, list[Settings]]
     recommended: Settings
-    validation_share: float = 0.0
 
     def candidates(self, grid_name: str) -> list[Settings]:
         """The candidates of a named grid."""
@@ -96,7 +94,6 @@ MLP = Family(
         ),
     },
     MlpSettings(components=200, alpha=1e-3),
-    VALIDATION_SHARE,
 )
 
 FAMILIES = {family.name: family for family in (RANDOM_FOREST, SVM, MLP)}

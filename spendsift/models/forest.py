@@ -1,60 +1,61 @@
-"""Class-weighted random forests, grown one depth per Spark job.
+"""Class-weighted random forests, grown in one Spark job.
 
-At each depth, every shard counts its rows per node, cut and class. The counts are shuffled by node
-and summed, the best split of each node is chosen where its counts land, and only the chosen splits
-come back. Spark ML's forest expands each row to all of its thousands of features; here the work
-follows the dozen that are not zero, and a whole grid of candidates shares the same passes.
-
-Depth is capped at ``MAX_DEPTH``. The nodes at one depth of a tree share one draw of features, which
-leaves the draws along every path independent. A node that finds no split tries again at the next depth.
+Trees are independent, so Spark deals the rows to groups of trees, and one task grows each group. A group gets its
+own random sample of about ``sample_rows`` labelled rows at most, and each of its trees a bootstrap sample of those.
+Spark ML's forest expands each row to all of its thousands of features; here the work follows the dozen that are
+not zero, and thresholds are exact. Depth is capped at ``MAX_DEPTH``.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-
-from spendsift.linalg.sharded import Block, ShardedMatrix
-from spendsift.linalg.sparse import gather, run_starts
-from spendsift.linalg.sums import Sums, deal_sums, merge_sums, partial_sums
-from spendsift.models.cuts import Cuts
-from spendsift.models.trees import PAIRS_AT_A_TIME, ForestModel, Router, Splits, Trees
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendsift.functions.numbers import uniform_draw
+from spendsift.linalg.frames import as_lists
+from spendsift.linalg.sharded import LabelledVectors
+from spendsift.linalg.sparse import SparseRows, gather, run_starts
+from spendsift.models.trees import Nodes, TreeGrower, single_precision
+from spendsift.tasks import MAX_BROADCAST_BYTES, supply_library
+from spendsift.workspace import cached
 
 MAX_DEPTH = 30
 UNLIMITED = 0
 
-# A split must remove this share of the largest possible impurity. No tree can therefore have more
-# than 1 / MIN_GAIN splits, and the model's size is bounded however many rows there are.
-MIN_GAIN = 2e-5
-
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2}
-_NODES_PER_TASK = 10_000
+_TREES_PER_GROUP = 25
+_NODE_SCHEMA = "tree long, node long, slot long, threshold double, child long, counts array<int>"
 
-# How often a bootstrap sample holds a row follows a Poisson law. This table maps a uniform draw to it.
-_DRAW_BITS = 12
-_COPIES = np.searchsorted(
-    np.cumsum([1 / (math.e * math.factorial(copies)) for copies in range(8)]),
-    (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS,
-)
+# Pairs of a row and a tree that descend together, and cells of their dense rows: few enough for the processor's cache.
+_PAIRS_AT_A_TIME = 2**14
+_DENSE_CELLS = 2**20
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``features_per_split`` is 'sqrt' or 'log2' of the feature count."""
+    """``features_per_split`` is 'sqrt' or 'log2' of the feature count.
+
+    ``sample_rows`` bounds the labelled rows that a tree is fitted on, and so a task's memory and the model's size.
+    """
 
     trees: int = 300
     max_depth: int = UNLIMITED
     min_leaf: int = 1
     features_per_split: str = "sqrt"
+    sample_rows: int = 250_000
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.min_leaf, self.depth) < 1 or self.features_per_split not in _FEATURES_PER_SPLIT:
+        sizes = self.trees, self.min_leaf, self.depth, self.sample_rows
+        if min(sizes) < 1 or self.features_per_split not in _FEATURES_PER_SPLIT:
             raise ValueError(f"Expected positive sizes and 'sqrt' or 'log2' features per split: {self}")
 
     @property
@@ -63,6 +64,54 @@ class ForestSettings:
         return min(self.max_depth or MAX_DEPTH, MAX_DEPTH)
 
 
+@dataclass(frozen=True)
+class ForestModel:
+    """The nodes of all trees, laid out as in ``Nodes``, and where each tree starts.
+
+    Each candidate is a run of the trees, cut off at a depth: ``(first tree, trees, depth)``.
+    """
+
+    roots: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    counts: np.ndarray
+    class_weights: np.ndarray
+    members: list[tuple[int, int, int]]
+
+    def predict(self, vectors: SparseRows) -> np.ndarray:
+        """The class with the highest mean leaf share, for each row and candidate."""
+        width = int(max(self.slot.max(), vectors.slots.max(initial=0))) + 1
+        winners, step = np.zeros((len(vectors), len(self.members)), np.int32), min(_DENSE_CELLS // width + 1, 256)
+        for rows in (slice(start, start + step) for start in range(0, len(vectors), step)):
+            some = vectors.within(rows)
+            by_slot = np.zeros((width, len(some)), np.float32)
+            by_slot[some.slots, some.owners] = single_precision(some.weights)
+            winners[rows] = self._votes(by_slot).argmax(axis=2).T
+        return winners
+
+    @cached_property
+    def _class_shares(self) -> np.ndarray:
+        weights = np.multiply(self.counts, self.class_weights, dtype=np.float32)
+        return weights / weights.sum(axis=1, keepdims=True)
+
+    def _votes(self, by_slot: np.ndarray) -> np.ndarray:
+        """Summed leaf shares by candidate, row and class. Trees that several candidates hold are descended once."""
+        rows = np.arange(by_slot.shape[1], dtype=np.int32)
+        votes = np.zeros((len(self.members), len(rows), len(self.class_weights)))
+        ends = {end for first, trees, _ in self.members for end in (first, first + trees)}
+        ends = sorted(ends.union(range(0, len(self.roots), _PAIRS_AT_A_TIME // len(rows))))
+        for start, end in zip(ends, ends[1:]):
+            nodes, reached = self.roots[start:end, None].repeat(len(rows), axis=1), 0
+            held = [(depth, no) for no, (first, trees, depth) in enumerate(self.members) if 0 <= start - first < trees]
+            for depth, member in sorted(held):
+                for _ in range(reached, reached := depth):
+                    values = gather(by_slot.ravel(), gather(self.slot, nodes) * len(rows) + rows)
+                    nodes = gather(self.child, nodes) + (values > gather(self.threshold, nodes))
+                votes[member] += gather(self._class_shares, nodes).sum(axis=0, dtype=float)
+        return votes
+
+
 class _Grove(NamedTuple):
     """What makes trees grow differently. Candidates that agree on it take their trees from one grove."""
 
@@ -70,132 +119,68 @@ class _Grove(NamedTuple):
     features: int
 
 
-def fit_forests(matrix: ShardedMatrix, candidates: Sequence[ForestSettings]) -> ForestModel:
-    """Grow all candidates in the same passes. Those that differ only in size or depth share trees."""
+def fit_forests(vectors: LabelledVectors, candidates: Sequence[ForestSettings]) -> ForestModel:
+    """Grow all candidates on the same samples. Those that differ only in size or depth share trees."""
+    if len({settings.sample_rows for settings in candidates}) > 1:
+        raise ValueError("Forests that are grown together must agree on sample_rows.")
 
     def grove_of(settings: ForestSettings) -> _Grove:
-        return _Grove(settings.min_leaf, max(int(_FEATURES_PER_SPLIT[settings.features_per_split](matrix.width)), 1))
+        features = int(_FEATURES_PER_SPLIT[settings.features_per_split](len(vectors.columns)))
+        return _Grove(settings.min_leaf, max(features, 1))
 
     groves = {grove_of(settings): settings.trees for settings in sorted(candidates, key=lambda each: each.trees)}
-    sizes = np.array(matrix.class_sizes)
+    sizes = np.array(list(vectors.class_sizes.values()))
     class_weights = sizes.sum() / (len(sizes) * sizes)
-    grower = _Grower(Cuts.choose(matrix), class_weights, groves, matrix.rows, matrix.width, matrix.seed)
-
-    trees, counts = _grow(matrix, grower, max(settings.depth for settings in candidates))
+    samples = _samples(vectors, math.ceil(max(groves.values()) / _TREES_PER_GROUP), candidates[0].sample_rows)
+    nodes = _collected(_grow(samples, vectors, groves, class_weights, max(each.depth for each in candidates)))
+
+    roots = run_starts(nodes["tree"].to_numpy())
+    if len(roots) < sum(groves.values()):
+        raise ValueError("Some trees drew no rows at all; raise sample_rows.")
+    child = nodes["child"].to_numpy() + roots[nodes["tree"].to_numpy()]
+    counts = nodes["counts"].combine_chunks().flatten().to_numpy().reshape(len(nodes), len(sizes))
     first_tree = dict(zip(groves, accumulate(groves.values(), initial=0)))
     members = [(first_tree[grove_of(settings)], settings.trees, settings.depth) for settings in candidates]
-    return ForestModel(grower.cuts, trees, counts, class_weights, members)
-
-
-def _grow(matrix: ShardedMatrix, grower: _Grower, depth: int) -> tuple[Trees, np.ndarray]:
-    """The trees after ``depth`` levels, and the sampled rows of each class in each of their nodes."""
-    trees = Trees.roots(sum(grower.groves.values()))
-    counts = matrix.aggregate(grower.count_roots, np.add)
-    counts = counts.astype(np.min_scalar_type(counts.max()))
-    min_leaf = np.repeat([grove.min_leaf for grove in grower.groves], list(grower.groves.values())).astype(np.int32)
-    while trees.depth < depth:
-        parts = min(matrix.shards, math.ceil(len(counts) / _NODES_PER_TASK))
-        chosen = matrix.aggregate_in_parts(
-            partial(grower.count_cuts, trees, parts), partial(grower.best_splits, counts, min_leaf), parts
-        )
-        splits = Splits(*map(np.concatenate, zip(*chosen)))
-        failing = counts[splits.node] - splits.passing
-        trees = trees.split(splits)
-        counts = np.vstack([counts, np.hstack([failing, splits.passing]).reshape(-1, grower.classes)])
-        min_leaf = np.append(min_leaf, min_leaf[splits.node].repeat(2))
-    return trees, counts
-
-
-@dataclass(frozen=True)
-class _Grower:
-    """The work inside the tasks. ``groves`` gives the number of trees of each kind, in the order of the trees."""
-
-    cuts: Cuts
-    class_weights: np.ndarray
-    groves: dict[_Grove, int]
-    rows: int
-    width: int
-    seed: int
-
-    @property
-    def classes(self) -> int:
-        return len(self.class_weights)
-
-    def count_roots(self, blocks: Iterator[Block]) -> np.ndarray:
-        """The rows of each class in each tree's sample."""
-        salts = self._tree_salts()
-        counts = np.zeros((len(salts), self.classes))
-        for block in blocks:
-            counts += [np.bincount(block.labels, _copies(salt, block.keys), self.classes) for salt in salts]
-        return counts.astype(np.int64)
-
-    def count_cuts(self, trees: Trees, parts: int, blocks: Iterator[Block]) -> Iterator[tuple[int, Sums]]:
-        """A shard's counts for the next level, dealt to ``parts`` by leaf."""
-        drawn = self._draw_features(trees.depth)
-        counted = (sums for block in blocks for sums in self._count_block(block, trees, *drawn))
-        for keys, counts in partial_sums(counted):
-            yield from deal_sums(keys, counts, keys // (len(self.cuts) * self.classes) % parts)
-
-    def _count_block(
-        self, block: Block, trees: Trees, drawn_trees: np.ndarray, drawn_slots: np.ndarray
-    ) -> Iterator[Sums]:
-        """Sampled rows by a key of leaf, farthest passed cut and class. A row is routed only where it is tried."""
-        salts, binned = self._tree_salts(), self.cuts.binned(block.vectors)
-        router, by_feature = Router(binned, self.cuts, trees), binned.transposed(self.width)
-        pieces = by_feature.lengths[drawn_slots].sum() // (2 * PAIRS_AT_A_TIME) + 1
-        for some_trees, slots in zip(np.array_split(drawn_trees, pieces), np.array_split(drawn_slots, pieces)):
-            # In the transposed block, an entry's slot is a row and its weight is that row's cut.
-            tried = by_feature.take(slots)
-            roots, rows, cuts = some_trees.repeat(tried.lengths), tried.slots, tried.weights
-            copies = _copies(gather(salts, roots), gather(block.keys, rows))
-            sampled = np.flatnonzero(copies > 0)
-            roots, rows, cuts, copies = (gather(column, sampled) for column in (roots, rows, cuts, copies))
-            keys = (router.leaves(roots, rows) * len(self.cuts) + cuts) * self.classes + gather(block.labels, rows)
-            yield np.unique(keys.repeat(copies), return_counts=True)
-
-    def best_splits(self, counts: np.ndarray, min_leaf: np.ndarray, pieces: Iterator[Sums]) -> Splits:
-        """For each leaf in ``pieces``, the cut that lowers its weighted Gini impurity most, if any."""
-        node, cut, passing = self._rows_passing(*merge_sums(pieces))
-        before = counts[node].astype(float)
-        failing = before - passing
-        gain = self._purity(passing) + self._purity(failing) - self._purity(before)
-        smaller_side = np.minimum(passing @ np.ones(self.classes), failing @ np.ones(self.classes))
-        allowed = np.flatnonzero((gain > MIN_GAIN * self.rows) & (smaller_side >= min_leaf[node]))
-
-        # Gains are compared in single precision, so that rounding cannot decide between equal splits.
-        ranked = allowed[np.lexsort((-gain[allowed].astype(np.float32), node[allowed]))]
-        best = ranked[run_starts(node[ranked])]
-        return Splits(node[best], cut[best], passing[best].astype(counts.dtype))
-
-    def _rows_passing(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per leaf and cut, the rows of each class counted at that cut or at a farther one on its side."""
-        cells, labels = np.divmod(keys, self.classes)
-        is_first = np.diff(cells, prepend=-1) > 0
-        node, cut = np.divmod(cells[is_first], len(self.cuts))
-        running = np.zeros((len(node) + 1, self.classes))
-        running[np.cumsum(is_first), labels] = counts
-        np.cumsum(running, axis=0, out=running)
-        ends = np.searchsorted(cells[is_first], node * len(self.cuts) + self.cuts.side_ends[cut])
-        return node, cut, running[ends] - running[:-1]
-
-    def _purity(self, counts: np.ndarray) -> np.ndarray:
-        """A node's weight minus its weighted Gini impurity."""
-        return counts**2 @ self.class_weights**2 / np.maximum(counts @ self.class_weights, np.finfo(float).tiny)
-
-    def _tree_salts(self) -> np.ndarray:
-        """An odd random number per tree. A grove's first trees get the same ones whatever its size."""
-        return np.concatenate([np.random.PCG64(self.seed).random_raw(trees) for trees in self.groves.values()]) | 1
-
-    def _draw_features(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a tree and a slot that are tried at ``depth``, in the order of the trees."""
-        pairs = []
-        for (grove, trees), first in zip(self.groves.items(), accumulate(self.groves.values(), initial=0)):
-            slots = np.random.default_rng([self.seed, depth]).integers(self.width, size=(trees, grove.features))
-            pairs.append((np.arange(first, first + trees)[:, None] * self.width + np.sort(slots)).ravel())
-        drawn = np.concatenate(pairs)
-        return np.divmod(drawn[run_starts(drawn)], self.width)
-
-
-def _copies(salts: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """How often a tree's bootstrap sample holds a row. It is a hash of both, so no sample is stored."""
-    return gather(_COPIES, (salts * keys >> 64 - _DRAW_BITS).view(np.int64))
+    splits = nodes["slot"].to_numpy(), nodes["threshold"].to_numpy()
+    return ForestModel(roots, *splits, child, counts.astype(np.min_scalar_type(counts.max())), class_weights, members)
+
+
+def _samples(vectors: LabelledVectors, groups: int, sample_rows: int) -> DataFrame:
+    """Each row once for every ``group`` whose sample holds it."""
+    offered = vectors.rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    drawn = uniform_draw(vectors.seed, "forest", "group", "row_id") < sample_rows / sum(vectors.class_sizes.values())
+    return offered.where(drawn).select("group", "row_id", "class_code", "entries").repartitionById(groups, "group")
+
+
+def _grow(
+    samples: DataFrame, vectors: LabelledVectors, groves: dict[_Grove, int], class_weights: np.ndarray, depth: int
+) -> DataFrame:
+    """The nodes of all trees. A tree's draws follow from its number in its grove, whatever else is grown."""
+    classes, columns, seed = list(vectors.class_sizes), vectors.columns, vectors.seed
+
+    def grow_trees(sample: pa.Table) -> pa.Table:
+        sample, group, trees = sample.sort_by("row_id"), sample["group"][0].as_py(), []
+        rows, labels = SparseRows.from_arrow(sample["entries"]), np.searchsorted(classes, sample["class_code"])
+        grower = TreeGrower(rows.on_columns(columns), labels, class_weights, len(columns))
+        for (grove, size), first_tree in zip(groves.items(), accumulate(groves.values(), initial=0)):
+            for number in range(group * _TREES_PER_GROUP, min((group + 1) * _TREES_PER_GROUP, size)):
+                random = np.random.default_rng([seed, number])
+                copies = np.bincount(random.integers(len(rows), size=len(rows)), minlength=len(rows)).astype(float)
+                draw_slots = partial(random.choice, len(columns), grove.features, replace=False, shuffle=False)
+                *fields, counts = grower.grow(copies, draw_slots, depth, grove.min_leaf)
+                numbers = np.full(len(counts), first_tree + number), np.arange(len(counts))
+                values = [*numbers, *fields, as_lists(counts.astype(np.int32))]
+                trees.append(pa.table(values, ["tree", "node", *Nodes._fields]))
+        return pa.concat_tables(trees).combine_chunks()
+
+    supply_library(samples.sparkSession)
+    return samples.groupBy("group").applyInArrow(grow_trees, _NODE_SCHEMA)
+
+
+def _collected(nodes: DataFrame) -> pa.Table:
+    """The nodes in order, once it is clear that the model will be small enough to send to the scoring tasks."""
+    with cached(nodes):
+        size = nodes.agg(F.sum(4 * F.size("counts") + 24)).first()[0] or 0
+        if size > MAX_BROADCAST_BYTES:
+            raise ValueError(f"The forest takes {size:,} bytes; use fewer trees, candidates or sample_rows.")
+        return nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])

@@ -1,6 +1,6 @@
 """Neural networks on the leading singular directions, trained in parallel with early stopping.
 
-Every shard runs Adam over its own rows from the same weights, and Spark averages the results (local
+In each epoch every block of rows runs Adam from the same weights, and Spark averages the results (local
 SGD; Stich, 2019). Adam's moments start afresh after each average, and momentum between the averages
 makes up for the steps that averaging cancels (Chen and Huo, 2016). Spark ML's perceptron is no
 substitute: it has neither ReLU units, nor a penalty, nor a validation score to stop on.
@@ -9,17 +9,18 @@ substitute: it has neither ReLU units, nor a penalty, nor a validation score to
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
-from pyspark import Broadcast
 
 from spendsift.features.svd import fit_projection
-from spendsift.linalg.sharded import BLOCK_ROWS, Block, ShardedMatrix, add_nested
+from spendsift.linalg.sharded import BLOCK_ROWS, Block, LabelledVectors, ShardedMatrix
 from spendsift.linalg.sparse import SparseRows
 from spendsift.models.network import Adam, Network, classify, loss_and_gradients, new_network
+from spendsift.operators.splitting import with_held_out
 from spendsift.tasks import broadcasting
 
 VALIDATION_SHARE = 0.1
@@ -29,24 +30,25 @@ MAX_EPOCHS = 300
 PATIENCE = 10
 MIN_IMPROVEMENT = 1e-4
 
-_MIN_BATCH_ROWS, _MAX_BATCH_ROWS = 32, 512
-_MIN_STEPS_PER_EPOCH = 16
-_MAX_MOMENTUM = 0.9
 _CANDIDATES_PER_PASS = 16
 
-# Shards that train apart for too long no longer average well, so a large matrix is averaged
-# several times per epoch.
-_BLOCKS_BETWEEN_AVERAGES = 16
-
 
 @dataclass(frozen=True)
 class MlpSettings:
-    """The most singular directions to read, the hidden layers' sizes, the L2 penalty and Adam's step."""
+    """The most singular directions to read, the hidden layers' sizes, the L2 penalty, and the optimiser.
+
+    Adam takes steps of ``learning_rate`` on batches of ``batch_rows``. Copies of the network are averaged after
+    about ``rows_per_average`` rows each, and then move on by ``momentum`` times their last change. None of these
+    follows the size of the table; on a large one, more rows per average need fewer epochs.
+    """
 
     components: int = 400
     layers: tuple[int, ...] = (256, 128)
     alpha: float = 1e-4
     learning_rate: float = 1e-3
+    batch_rows: int = 256
+    rows_per_average: int = BLOCK_ROWS
+    momentum: float = 0.75
 
 
 @dataclass(frozen=True)
@@ -94,85 +96,97 @@ class EarlyStopping:
         """Whether patience or the epochs have run out."""
         return self._stale >= PATIENCE or len(self.curve) >= MAX_EPOCHS
 
+    @property
+    def may_finish_next(self) -> bool:
+        """Whether one more stale epoch would be the last."""
+        return self._stale + 1 >= PATIENCE or len(self.curve) + 1 >= MAX_EPOCHS
+
 
 class _Run:
-    """One candidate in training: its weights after the last epoch, and the loss of each epoch so far."""
+    """One candidate in training: its weights after the last epoch, and that epoch's loss until it is validated."""
 
     def __init__(self, settings: MlpSettings, network: Network):
         self.settings, self.network = settings, network
         self.stopping = EarlyStopping()
-        self.losses: list[float] = []
+        self.unvalidated_loss: float | None = None
+        self.epochs = 0
         self._last_average = network
 
-    def advance(self, average: Network, momentum: float) -> None:
-        """Go on from the shards' average, and some way farther in the direction in which it moved."""
-        self.network = [new + momentum * (new - old) for new, old in zip(average, self._last_average)]
-        self._last_average = average
+    def advance(self, average: Network, loss: float) -> None:
+        """Go on from the blocks' average, and some way farther in the direction in which it moved."""
+        self.network = [new + self.settings.momentum * (new - old) for new, old in zip(average, self._last_average)]
+        self._last_average, self.unvalidated_loss = average, loss
+        self.epochs += 1
 
 
 @dataclass(frozen=True)
 class _Lesson:
-    """What a shard is to do for one candidate: train from ``start``, and validate ``last_epoch``."""
+    """What a block is to do for one candidate: validate ``network`` and, if it ``trains``, go on from there."""
 
     settings: MlpSettings
-    start: Network
-    last_epoch: Network
+    network: Network
+    trains: bool
     seed: list[int]
 
 
-def fit_mlps(matrix: ShardedMatrix, candidates: Sequence[MlpSettings]) -> MlpModel:
-    """Train the candidates in shared passes, validating on the matrix's held-out rows."""
-    projection = fit_projection(matrix, max(settings.components for settings in candidates))
-    directions = projection.directions.astype(np.float32)
+def fit_mlps(vectors: LabelledVectors, candidates: Sequence[MlpSettings]) -> MlpModel:
+    """Train the candidates in shared passes, validating on a stratified ``VALIDATION_SHARE`` of the rows."""
+    if len({settings.rows_per_average for settings in candidates}) > 1:
+        raise ValueError("Networks that are trained together must agree on rows_per_average.")
+    marked = replace(vectors, rows=with_held_out(vectors.rows, VALIDATION_SHARE, vectors.seed))
+    with ShardedMatrix.pack(marked, candidates[0].rows_per_average) as matrix:
+        projection = fit_projection(matrix, max(settings.components for settings in candidates))
+        directions = projection.directions.astype(np.float32)
 
-    def start(settings: MlpSettings) -> _Run:
-        sizes = min(settings.components, directions.shape[1]), *settings.layers, len(matrix.classes)
-        return _Run(settings, new_network(sizes, matrix.seed))
+        def start(settings: MlpSettings) -> _Run:
+            sizes = min(settings.components, directions.shape[1]), *settings.layers, len(matrix.classes)
+            return _Run(settings, new_network(sizes, matrix.seed))
 
-    runs = [start(settings) for settings in candidates]
-    with broadcasting(matrix.spark, directions) as sent:
-        while active := [run for run in runs if not run.stopping.finished]:
-            _run_epoch(matrix, sent, active[:_CANDIDATES_PER_PASS])
+        runs = [start(settings) for settings in candidates]
+        with broadcasting(matrix.spark, directions) as sent, matrix.with_vectors(lambda x: x @ sent.value) as inputs:
+            while active := [run for run in runs if not run.stopping.finished]:
+                _run_epoch(inputs, active[:_CANDIDATES_PER_PASS])
     networks, curves = [run.stopping.best for run in runs], [run.stopping.curve for run in runs]
     return MlpModel(matrix.columns, directions, np.array(matrix.classes), networks, curves)
 
 
-def _run_epoch(matrix: ShardedMatrix, directions: Broadcast, runs: list[_Run]) -> None:
-    """Train one more epoch. The same pass validates the epoch before, which saves a scan."""
-    shard_rows = matrix.rows // matrix.shards
-    batch_rows = min(max(shard_rows // _MIN_STEPS_PER_EPOCH, _MIN_BATCH_ROWS), _MAX_BATCH_ROWS)
-    momentum = min(1 - 1 / matrix.shards, _MAX_MOMENTUM)
-    last_epochs, tallies = [run.network for run in runs], 0
-
-    for part in matrix.slices(max(shard_rows // (_BLOCKS_BETWEEN_AVERAGES * BLOCK_ROWS), 1)):
-        lessons = [
-            _Lesson(run.settings, run.network, last_epoch, [matrix.seed, len(run.losses)])
-            for run, last_epoch in zip(runs, last_epochs)
-        ]
-        sums, counted = part.aggregate(partial(_train_shard, directions, lessons, batch_rows), add_nested)
-        tallies += counted
-        for run, total in zip(runs, sums):
-            run.advance([layer / matrix.shards for layer in total], momentum)
-
-    for run, last_epoch, (loss, trained_rows, hits, held_rows) in zip(runs, last_epochs, tallies.tolist()):
-        if run.losses:
-            run.stopping.record(Epoch(run.losses[-1], hits / max(held_rows, 1)), last_epoch)
-        run.losses.append(loss / max(trained_rows, 1))
-
-
-def _train_shard(directions: Broadcast, lessons: list[_Lesson], batch_rows: int, blocks: Iterator[Block]) -> list:
-    """Each lesson's trained network, and its total loss, trained rows, validation hits and validated rows."""
-    optimizers = [Adam(lesson.start, lesson.settings.learning_rate) for lesson in lessons]
-    tallies = np.zeros((len(lessons), 4))
-    for block in blocks:
-        inputs, labels = block.vectors @ directions.value, block.labels
-        held, kept = np.flatnonzero(block.held_out), np.flatnonzero(~block.held_out)
-        for lesson, adam, tally in zip(lessons, optimizers, tallies):
-            shuffled, total_loss = np.random.default_rng(lesson.seed).permutation(kept), 0.0
-            for rows in filter(len, np.array_split(shuffled, len(kept) // batch_rows + 1)):
+def _run_epoch(inputs: ShardedMatrix, runs: list[_Run]) -> None:
+    """Validate each run's last epoch. The same pass trains the next one, unless that validation may end the run."""
+    lessons = [
+        _Lesson(
+            run.settings,
+            run.network,
+            trains=run.unvalidated_loss is None or not run.stopping.may_finish_next,
+            seed=[inputs.seed, run.epochs],
+        )
+        for run in runs
+    ]
+    sums = iter(inputs.total(partial(_teach_block, lessons)))
+    blocks, trained_rows, held_rows = next(sums).tolist()
+    for run, lesson in zip(runs, lessons):
+        hits, loss = next(sums).tolist()
+        if run.unvalidated_loss is not None:
+            run.stopping.record(Epoch(run.unvalidated_loss, hits / max(held_rows, 1)), run.network)
+            run.unvalidated_loss = None
+        if lesson.trains:
+            average = [(layer / blocks).astype(np.float32) for layer in islice(sums, len(run.network))]
+            run.advance(average, loss / max(trained_rows, 1))
+
+
+def _teach_block(lessons: list[_Lesson], block: Block) -> list[np.ndarray]:
+    """The block's row counts, and for each lesson its validation hits and total loss, then its trained layers."""
+    inputs, labels = block.vectors, block.labels
+    held, kept = np.flatnonzero(block.held_out), np.flatnonzero(~block.held_out)
+    results = [np.array([1, len(kept), len(held)])]
+    for lesson in lessons:
+        tally = np.array([np.sum(classify(lesson.network, inputs[held]) == labels[held]), 0.0])
+        results.append(tally)
+        if lesson.trains:
+            adam = Adam(lesson.network, lesson.settings.learning_rate)
+            shuffled = np.random.default_rng(lesson.seed).permutation(kept)
+            for rows in filter(len, np.array_split(shuffled, len(kept) // lesson.settings.batch_rows + 1)):
                 loss, gradients = loss_and_gradients(adam.network, inputs[rows], labels[rows], lesson.settings.alpha)
                 adam.step(gradients)
-                total_loss += loss
-            hits = np.sum(classify(lesson.last_epoch, inputs[held]) == labels[held])
-            tally += [total_loss, len(kept), hits, len(held)]
-    return [[adam.network for adam in optimizers], tallies]
+                tally[1] += loss
+            results += adam.network
+    return results

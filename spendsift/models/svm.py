@@ -3,12 +3,12 @@
 Each machine minimises ``|w|^2 / 2 + C * sum(cost * hinge loss)``. One pass over the matrix sums the
 gradients of all classes and all candidates, where Spark ML's ``OneVsRest`` would scan it for each and
 could not give every machine its own row costs. The Gaussian kernel is approximated through
-``LANDMARKS`` landmark rows; all rows are trained on.
+landmark rows; all rows are trained on.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,12 +17,12 @@ import numpy as np
 
 from spendsift.features.kernels import draw_landmarks, gaussian_kernel, landmark_basis
 from spendsift.linalg.distances import DistanceIndex
-from spendsift.linalg.sharded import Block, ShardedMatrix, add_nested
+from spendsift.linalg.sharded import Block, LabelledVectors, ShardedMatrix
 from spendsift.linalg.sparse import SparseRows
-from spendsift.linalg.threads import one_blas_thread
 from spendsift.models.lbfgs import Lbfgs
+from spendsift.workspace import concurrently
 
-LANDMARKS = 1_024
+logger = logging.getLogger(__name__)
 
 # Roughly the share of rows near the margin, which alone bend the objective. It affects only the speed.
 _MARGIN_SHARE = 0.15
@@ -32,31 +32,36 @@ _MARGIN_SHARE = 0.15
 class SvmSettings:
     """``kernel`` is 'linear' or 'rbf'. ``gamma`` is a number, or 'scale' for 1 / (features * variance).
 
-    With ``balanced``, both sides of each machine carry the same total cost.
+    With ``balanced``, both sides of each machine carry the same total cost. ``landmarks`` is the
+    number of rows through which the Gaussian kernel is approximated.
     """
 
     kernel: str = "rbf"
     c: float = 1.0
     gamma: str = "scale"
     balanced: bool = True
+    landmarks: int = 1_024
 
     def __post_init__(self) -> None:
-        if self.kernel not in ("linear", "rbf") or self.c <= 0:
-            raise ValueError(f"Expected a 'linear' or 'rbf' kernel and a positive C: {self}")
+        if self.kernel not in ("linear", "rbf") or self.c <= 0 or self.landmarks < 1:
+            raise ValueError(f"Expected a 'linear' or 'rbf' kernel, a positive C and some landmarks: {self}")
 
 
 @dataclass(frozen=True)
 class Precision:
-    """How closely to solve. The hinge's corner is smoothed over a margin interval of ``smoothing``."""
+    """How closely to solve. The hinge's corner is smoothed over a margin interval of ``smoothing``.
+
+    A candidate has converged once five passes improve none of its machines by the share ``tolerance``.
+    """
 
     smoothing: float
     tolerance: float
-    max_passes: int
+    max_passes: int = 2_000
 
 
 # Predictions settle long before the objective does.
-FOR_PREDICTION = Precision(smoothing=0.4, tolerance=2e-2, max_passes=40)
-FOR_WEIGHTS = Precision(smoothing=0.1, tolerance=3e-3, max_passes=400)
+FOR_PREDICTION = Precision(smoothing=0.4, tolerance=2e-2)
+FOR_WEIGHTS = Precision(smoothing=0.1, tolerance=3e-3)
 
 
 @dataclass(frozen=True)
@@ -71,25 +76,25 @@ class SvmModel:
     coefficients: list[np.ndarray]
     landmarks: SparseRows | None
 
-    def scores(self, vectors: SparseRows) -> Iterator[tuple[slice, list, list[np.ndarray]]]:
-        """Chunk by chunk: which rows, and each candidate's inputs and class scores for them."""
-        for rows, kernels in self._kernel_values(vectors):
-            inputs = [vectors.within(rows) if gamma is None else kernels[gamma] for gamma in self.gammas]
-            yield rows, inputs, [x @ w[:-1] + w[-1] for x, w in zip(inputs, self.coefficients)]
+    def scores(self, vectors: SparseRows) -> Iterator[tuple[int, slice, SparseRows | np.ndarray, np.ndarray]]:
+        """Piece by piece: a candidate, some rows, and its inputs and class scores for them."""
 
-    def _kernel_values(self, vectors: SparseRows) -> Iterator[tuple[slice, dict[float, np.ndarray]]]:
-        gammas = set(self.gammas) - {None}
-        if not gammas:
-            yield slice(0, len(vectors)), {}
-            return
-        for rows, squared, _ in DistanceIndex(self.landmarks, np.float32).squared_distances(vectors):
-            yield rows, {gamma: gaussian_kernel(squared, gamma) for gamma in gammas}
+        def of_kernel(gamma: float | None, rows: slice, inputs: SparseRows | np.ndarray) -> Iterator[tuple]:
+            for candidate, weights in enumerate(self.coefficients):
+                if self.gammas[candidate] == gamma:
+                    yield candidate, rows, inputs, inputs @ weights[:-1] + weights[-1]
+
+        yield from of_kernel(None, slice(0, len(vectors)), vectors)
+        if gammas := set(self.gammas) - {None}:
+            for rows, squared, _ in DistanceIndex(self.landmarks, np.float32).squared_distances(vectors):
+                for gamma in gammas:
+                    yield from of_kernel(gamma, rows, gaussian_kernel(squared, gamma))
 
     def predict(self, vectors: SparseRows) -> np.ndarray:
         """The class with the highest score, for each row and candidate."""
         winners = np.zeros((len(vectors), len(self.gammas)), np.int32)
-        for rows, _, scores in self.scores(vectors):
-            winners[rows] = np.argmax(scores, axis=2).T
+        for candidate, rows, _, scores in self.scores(vectors):
+            winners[rows, candidate] = scores.argmax(axis=1)
         return winners
 
 
@@ -101,41 +106,50 @@ def row_costs(settings: SvmSettings, class_sizes: Sequence[int]) -> np.ndarray:
     return settings.c * np.where(np.eye(len(inside), dtype=bool), own, -other)
 
 
-@one_blas_thread()
 def fit_svms(
-    matrix: ShardedMatrix, candidates: Sequence[SvmSettings], precision: Precision = FOR_PREDICTION
+    vectors: LabelledVectors, candidates: Sequence[SvmSettings], precision: Precision = FOR_PREDICTION
 ) -> SvmModel:
-    """Train all candidates together. The machines of a kernel leave the passes once they have converged."""
-    totals = _ColumnTotals.of(matrix)
-    gammas = [totals.gamma_for(settings) for settings in candidates]
-    landmarks = draw_landmarks(matrix, LANDMARKS) if any(gammas) else None
-    by_gamma = defaultdict(list)
-    for settings, gamma in zip(candidates, gammas):
-        by_gamma[gamma].append(settings)
-    kernels = [_Machines.start(gamma, sharing, totals, landmarks, precision) for gamma, sharing in by_gamma.items()]
-
-    for _ in range(precision.max_passes):
-        active = [machines for machines in kernels if not machines.solver.converged]
-        if not active:
-            break
-        trials = [machines.coefficients(machines.solver.trial) for machines in active]
-        model = SvmModel([machines.gamma for machines in active], trials, landmarks)
-        results = hinge_losses(matrix, model, [machines.costs for machines in active], precision.smoothing)
-        for machines, (loss, gradient) in zip(active, results):
-            machines.step(loss, gradient)
-
-    solved = {each.gamma: np.hsplit(each.coefficients(each.solver.best), gammas.count(each.gamma)) for each in kernels}
-    return SvmModel(gammas, [solved[gamma].pop(0).copy() for gamma in gammas], landmarks)
-
-
-def hinge_losses(matrix: ShardedMatrix, model: SvmModel, costs: Sequence[np.ndarray], smoothing: float) -> list:
-    """One pass: each machine's total hinge loss and its gradient, given each part's :func:`row_costs`."""
-    return matrix.aggregate(partial(_shard_losses, model, costs, smoothing), add_nested)
+    """Train all candidates in shared passes. Each leaves them once it has converged, and is what it would be alone.
+
+    One that has not converged after ``precision.max_passes`` is named in a warning.
+    """
+    counts = {settings.landmarks for settings in candidates if settings.kernel == "rbf"}
+    if len(counts) > 1:
+        raise ValueError("Machines that are trained together must agree on the number of landmarks.")
+    with ShardedMatrix.pack(vectors) as matrix:
+        totals, landmarks = concurrently(
+            matrix.spark, lambda: _ColumnTotals.of(matrix), lambda: draw_landmarks(vectors, *counts) if counts else None
+        )
+        gammas = [totals.gamma_for(settings) for settings in candidates]
+        maps = {gamma: landmark_basis(landmarks, gamma) for gamma in set(gammas) - {None}}
+        solving = [_Machines.start(*each, totals, maps, precision) for each in zip(candidates, gammas)]
+
+        active = solving
+        for _ in range(precision.max_passes):
+            trials = [machines.coefficients(machines.solver.trial) for machines in active]
+            model = SvmModel([machines.gamma for machines in active], trials, landmarks)
+            results = hinge_losses(matrix, model, [machines.costs for machines in active], precision.smoothing)
+            for machines, (loss, gradient) in zip(active, results):
+                machines.step(loss, gradient)
+            if not (active := [machines for machines in active if not machines.solver.converged]):
+                break
+    for settings, machines in zip(candidates, solving):
+        if not machines.solver.converged:
+            logger.warning("%s has not converged after %d passes", settings, precision.max_passes)
+    return SvmModel(gammas, [machines.coefficients(machines.solver.best) for machines in solving], landmarks)
+
+
+def hinge_losses(
+    matrix: ShardedMatrix, model: SvmModel, costs: Sequence[np.ndarray], smoothing: float
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """One pass: per candidate, its machines' total hinge losses and their gradients, given its :func:`row_costs`."""
+    sums = matrix.total(partial(_block_losses, model, costs, smoothing))
+    return list(zip(sums[: len(costs)], sums[len(costs) :]))
 
 
 @dataclass(frozen=True)
 class _Machines:
-    """The machines of all candidates with the same kernel, one per column, while they are being solved.
+    """The machines of one candidate, one per column, while they are being solved.
 
     The solver sees features with their ``means`` taken off, which keeps the intercept from dragging on
     the weights. For a kernel, ``basis`` leads from kernel values to those features.
@@ -149,21 +163,16 @@ class _Machines:
 
     @classmethod
     def start(
-        cls,
-        gamma: float | None,
-        candidates: Sequence[SvmSettings],
-        totals: _ColumnTotals,
-        landmarks: SparseRows | None,
-        precision: Precision,
+        cls, settings: SvmSettings, gamma: float | None, totals: _ColumnTotals, kernel_maps: dict, precision: Precision
     ) -> _Machines:
         """Machines with all weights at zero."""
-        costs = np.hstack([row_costs(settings, totals.class_sizes) for settings in candidates])
+        costs = row_costs(settings, totals.class_sizes)
         total_cost = totals.class_sizes @ abs(costs)
         if gamma is None:
             shares = abs(costs) / total_cost
             basis, means, mean_squares = None, totals.sums @ shares, totals.squares @ shares
         else:
-            basis, means, mean_squares = landmark_basis(landmarks, gamma)
+            basis, means, mean_squares = kernel_maps[gamma]
         curvature = np.vstack([1 / _MARGIN_SHARE + total_cost * (mean_squares - means**2).clip(0), total_cost])
         return cls(gamma, costs, basis, means, Lbfgs(curvature, precision.tolerance))
 
@@ -194,7 +203,7 @@ class _ColumnTotals:
     @classmethod
     def of(cls, matrix: ShardedMatrix) -> _ColumnTotals:
         """Measure ``matrix`` in one pass."""
-        sums, squares = matrix.aggregate(partial(_sum_columns, matrix.width, len(matrix.classes)), add_nested)
+        sums, squares = matrix.total(partial(_sum_columns, matrix.width, len(matrix.classes)))
         return cls(np.array(matrix.class_sizes), sums, squares)
 
     def gamma_for(self, settings: SvmSettings) -> float | None:
@@ -209,28 +218,26 @@ class _ColumnTotals:
         return float(1 / (width * variance)) if variance > 0 else 1.0
 
 
-def _sum_columns(width: int, classes: int, blocks: Iterator[Block]) -> list[np.ndarray]:
-    sums, squares = np.zeros((2, width, classes))
-    for block in blocks:
-        cells = block.vectors.slots, block.labels[block.vectors.owners]
-        np.add.at(sums, cells, block.vectors.weights)
-        np.add.at(squares, cells, block.vectors.weights**2)
-    return [sums, squares]
-
-
-def _shard_losses(model: SvmModel, costs: Sequence[np.ndarray], smoothing: float, blocks: Iterator[Block]) -> list:
-    totals = [[np.zeros(weights.shape[1]), np.zeros(weights.shape)] for weights in model.coefficients]
-    for block in blocks:
-        for rows, *parts in model.scores(block.vectors):
-            for (loss, gradient), class_costs, inputs, scores in zip(totals, costs, *parts):
-                losses, slopes = _hinge(scores, class_costs[block.labels[rows]], smoothing)
-                loss += losses.sum(axis=0)
-                gradient[-1] += slopes.sum(axis=0)
-                if isinstance(inputs, SparseRows):
-                    gradient[:-1] += inputs.transposed(len(gradient) - 1) @ slopes
-                else:
-                    gradient[:-1] += (slopes.T.astype(inputs.dtype) @ inputs).T
-    return totals
+def _sum_columns(width: int, classes: int, block: Block) -> list[np.ndarray]:
+    cells = block.vectors.slots.astype(np.int64) * classes + block.labels[block.vectors.owners]
+    powers = (np.bincount(cells, block.vectors.weights**power, width * classes) for power in (1, 2))
+    return [sums.reshape(width, classes) for sums in powers]
+
+
+def _block_losses(model: SvmModel, costs: Sequence[np.ndarray], smoothing: float, block: Block) -> list[np.ndarray]:
+    losses = [np.zeros(weights.shape[1]) for weights in model.coefficients]
+    gradients, by_column = [np.zeros(weights.shape) for weights in model.coefficients], None
+    for candidate, rows, inputs, scores in model.scores(block.vectors):
+        row_losses, slopes = _hinge(scores, costs[candidate][block.labels[rows]], smoothing)
+        losses[candidate] += row_losses.sum(axis=0)
+        gradient = gradients[candidate]
+        gradient[-1] += slopes.sum(axis=0)
+        if isinstance(inputs, SparseRows):
+            by_column = by_column or inputs.transposed(len(gradient) - 1)
+            gradient[:-1] += by_column @ slopes
+        else:
+            gradient[:-1] += (slopes.T.astype(inputs.dtype) @ inputs).T
+    return losses + gradients
 
 
 def _hinge(scores: np.ndarray, costs: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:

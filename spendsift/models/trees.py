@@ -1,148 +1,146 @@
-"""How a forest is held, and how a block of sparse rows finds its way through it."""
+"""Growing one decision tree on a sample of sparse rows, with work that follows their few non-zero entries."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from spendsift.linalg.sparse import SparseRows, gather
-from spendsift.models.cuts import Cuts
+from spendsift.linalg.sparse import SparseRows, gather, run_starts, spans
 
-# Pairs of a tree and a row that descend together, few enough to stay in the processor's cache.
-PAIRS_AT_A_TIME = 2**14
+_CLOSED = -1
+_ROUNDING = 1e-12
 
-_NO_CUT = -1
 
+class Nodes(NamedTuple):
+    """Nodes, level by level, and the sampled rows of each class in each.
 
-class Splits(NamedTuple):
-    """Leaves to split, the cut for each, and the rows of each class that pass it."""
-
-    node: np.ndarray
-    cut: np.ndarray
-    passing: np.ndarray
-
-
-@dataclass(frozen=True)
-class Trees:
-    """The nodes of all trees: first the roots, then the children made at each level.
-
-    A row goes from a node to its ``child`` if it fails the node's ``cut``, and to the node after that
-    if it passes. A leaf is its own child. ``sizes`` has the number of nodes after each level.
+    A row goes on to ``child`` if its value in ``slot`` is at most ``threshold``, and else to the node after that.
+    A leaf is its own child, with an infinite threshold.
     """
 
-    cut: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
     child: np.ndarray
-    sizes: list[int]
-
-    @classmethod
-    def roots(cls, count: int) -> Trees:
-        """``count`` trees of a single leaf."""
-        return cls(np.full(count, _NO_CUT, np.int32), np.arange(count, dtype=np.int32), [count])
-
-    @property
-    def depth(self) -> int:
-        """The number of levels grown."""
-        return len(self.sizes) - 1
-
-    def split(self, splits: Splits) -> Trees:
-        """The trees with one more level."""
-        leaves = self.sizes[-1] + np.arange(2 * len(splits.node), dtype=np.int32)
-        cut, child = np.append(self.cut, np.full_like(leaves, _NO_CUT)), np.append(self.child, leaves)
-        cut[splits.node], child[splits.node] = splits.cut, leaves[::2]
-        return Trees(cut, child, [*self.sizes, len(cut)])
-
-    def cut_off(self, depth: int) -> Trees:
-        """The trees as they were after ``depth`` levels."""
-        nodes = np.arange(self.sizes[depth], dtype=np.int32)
-        is_leaf = self.child[nodes] >= len(nodes)
-        cut, child = np.where(is_leaf, _NO_CUT, self.cut[nodes]), np.where(is_leaf, nodes, self.child[nodes])
-        return Trees(cut, child, self.sizes[: depth + 1])
-
-
-class Router:
-    """One block of rows, as a table with a line of bits for each cut that the trees use.
-
-    The rows come from :meth:`Cuts.binned`.
-    """
-
-    def __init__(self, binned: SparseRows, cuts: Cuts, trees: Trees):
-        # Line 0 is for the leaves. Any other cut gets the line of the last used cut up to it.
-        used = np.flatnonzero(np.bincount(trees.cut + 1)) - 1
-        line_of_cut = np.searchsorted(used, np.arange(_NO_CUT, len(cuts)), side="right") - 1
-        side_of_line = np.append(-1, cuts.side_ends[used[1:]])
-
-        # Each entry sets its row's bit on the line of the farthest used cut that it passes, if any.
-        lines = gather(line_of_cut, binned.weights + 1)
-        marked = np.flatnonzero(gather(side_of_line, lines) == gather(cuts.side_ends, binned.weights))
-        rows = binned.owners[marked]
-        table = np.zeros((len(used), len(binned) // 8 + 1), np.uint8)
-        np.add.at(table.ravel(), lines[marked] * table.shape[1] + (rows >> 3), _bit_of(rows))
+    counts: np.ndarray
 
-        # A row that passes a cut also passes the nearer ones on the same side.
-        for line in np.flatnonzero(np.diff(side_of_line) == 0)[::-1].tolist():
-            table[line] |= table[line + 1]
 
-        self._bits, self._first_byte = table.ravel(), line_of_cut[trees.cut + 1] * table.shape[1]
-        self._child, self._depth = trees.child.astype(np.intp), trees.depth
+class _Splits(NamedTuple):
+    """The nodes of a level that split, and what leaves each for the child on the far side from zero."""
 
-    def leaves(self, nodes: np.ndarray, rows: np.ndarray, from_depth: int = 0) -> np.ndarray:
-        """The leaf that each of ``rows`` reaches from the node beside it."""
-        byte, bit = rows >> 3, _bit_of(rows)
-        for _ in range(from_depth, self._depth):
-            passed = gather(self._bits, gather(self._first_byte, nodes) + byte) & bit
-            nodes = gather(self._child, nodes) + (passed != 0)
-        return nodes
+    node: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
+    far_counts: np.ndarray
+    far_rows: np.ndarray
 
 
-def _bit_of(rows: np.ndarray) -> np.ndarray:
-    return (1 << (rows & 7)).astype(np.uint8)
+def single_precision(weights: np.ndarray) -> np.ndarray:
+    """Values as trees compare them."""
+    return weights.clip(-np.finfo(np.float32).max, np.finfo(np.float32).max).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class ForestModel:
-    """Grown trees and the training rows of each class in each node.
+class TreeGrower:
+    """A sample whose entries are sorted once for all its trees: by slot, by sign, and from the farthest to zero.
 
-    Each candidate is a run of the trees, cut off at a depth: ``(first tree, trees, depth)``.
+    The entries that a threshold parts from zero are then the head of one *side* of a slot, so running class
+    counts give the gain of every possible threshold.
     """
 
-    cuts: Cuts
-    trees: Trees
-    counts: np.ndarray
-    class_weights: np.ndarray
-    members: list[tuple[int, int, int]]
-
-    @cached_property
-    def _class_shares(self) -> np.ndarray:
-        weights = np.multiply(self.counts, self.class_weights, dtype=np.float32)
-        return weights / np.maximum(weights.sum(axis=1, keepdims=True), np.finfo(np.float32).tiny)
-
-    def predict(self, vectors: SparseRows) -> np.ndarray:
-        """The class with the highest mean leaf share, for each row and candidate."""
-        shape = len(vectors), len(self.class_weights)
-        votes = {(first, depth): np.zeros(shape, np.float32) for first, _, depth in self.members}
-        winners = {}
-        for tree, depth, leaves in self._leaves(vectors):
-            first = max(first for first, _ in votes if first <= tree)
-            if (first, depth) in votes:
-                votes[first, depth] += gather(self._class_shares, leaves)
-            # A smaller forest is read off on the way to the larger one that contains it.
-            if (member := (first, tree - first + 1, depth)) in self.members:
-                winners[member] = votes[first, depth].argmax(axis=1)
-        return np.column_stack([winners[member] for member in self.members])
-
-    def _leaves(self, vectors: SparseRows) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For each tree and each depth in use, the leaf of every row."""
-        depths = sorted({depth for _, _, depth in self.members})
-        binned = self.cuts.binned(vectors)
-        routers = [Router(binned, self.cuts, self.trees.cut_off(depth)) for depth in depths]
-        trees = np.arange(self.trees.sizes[0])
-        for some in np.array_split(trees, min(len(trees) * len(vectors) // PAIRS_AT_A_TIME + 1, len(trees))):
-            nodes, rows = np.repeat(some, len(vectors)), np.tile(np.arange(len(vectors)), len(some))
-            for router, reached, depth in zip(routers, [0, *depths], depths):
-                nodes = router.leaves(nodes, rows, reached)
-                for tree, leaves in zip(some.tolist(), nodes.reshape(len(some), len(vectors))):
-                    yield tree, depth, leaves
+    def __init__(self, vectors: SparseRows, labels: np.ndarray, class_weights: np.ndarray, width: int):
+        self._vectors = vectors = vectors.keeping(single_precision(vectors.weights) != 0)
+        self._labels, self._class_weights, self._width = labels, class_weights, width
+        values = single_precision(vectors.weights)
+        sides = 2 * vectors.slots.astype(np.int64) + (values < 0)
+        # The bits of a positive float sort like its value.
+        order = np.argsort((sides << 32) - abs(values).view(np.int32))
+        self._rows, self._sides, self._values = vectors.owners[order], sides[order], values[order]
+        self._sorted_place = np.empty_like(order)
+        self._sorted_place[order] = np.arange(len(order))
+        self._slot_sizes = np.bincount(vectors.slots, minlength=width)
+        self._slot_starts = np.cumsum(self._slot_sizes) - self._slot_sizes
+
+    def grow(self, copies: np.ndarray, draw_slots: Callable[[], np.ndarray], max_depth: int, min_leaf: int) -> Nodes:
+        """The tree for ``copies`` of each row.
+
+        Every impure node tries the slots of its own draw, and takes the threshold that lowers the class-weighted
+        Gini impurity most while leaving ``min_leaf`` rows on both sides. Without such a threshold it is a leaf.
+        """
+        counts = np.bincount(self._labels, copies, len(self._class_weights))[None]
+        node_of_row, levels, size = np.where(copies > 0, 0, _CLOSED).astype(np.int32), [], 0
+        while len(counts):
+            own = np.arange(size, size := size + len(counts))
+            levels.append(level := Nodes(np.zeros_like(own), np.full(len(own), np.inf), own, counts))
+            is_open = ((counts > 0).sum(axis=1) > 1) & (counts.sum(axis=1) >= 2 * min_leaf)
+            if len(levels) > max_depth or not is_open.any():
+                break
+            nodes = np.flatnonzero(is_open)
+            tried = self._tried_entries(node_of_row, counts, nodes, np.array([draw_slots() for _ in nodes]))
+            splits = self._best_splits(*tried, copies, counts, min_leaf)
+
+            lower = 2 * np.arange(len(splits.node))
+            level.slot[splits.node], level.threshold[splits.node] = splits.slot, splits.threshold
+            level.child[splits.node] = size + lower
+            near = lower + (splits.threshold < 0)
+            near_child = np.full(len(counts) + 1, _CLOSED, np.int32)
+            near_child[splits.node] = near
+            node_of_row = near_child.take(node_of_row)
+            node_of_row[splits.far_rows] ^= 1
+            counts = np.empty((2 * len(near), counts.shape[1]))
+            counts[near], counts[near ^ 1] = level.counts[splits.node] - splits.far_counts, splits.far_counts
+        return Nodes(*map(np.concatenate, zip(*levels)))
+
+    def _tried_entries(
+        self, node_of_row: np.ndarray, counts: np.ndarray, nodes: np.ndarray, drawn: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The node and the sorted place of every entry in a slot that its row's node has drawn, in that order.
+
+        A large node reads its slots and keeps its rows; a small one reads its rows and keeps its slots.
+        """
+        sizes = self._slot_sizes[drawn]
+        large = counts[nodes].sum(axis=1) * len(self._rows) >= sizes.sum(axis=1) * len(self._labels)
+        places = spans(self._slot_starts[drawn[large]].ravel(), sizes[large].ravel())
+        askers = nodes[large].repeat(sizes[large].sum(axis=1))
+        kept = np.flatnonzero(gather(node_of_row, gather(self._rows, places)) == askers)
+        found = [askers[kept] << 32 | places[kept]]
+        if not large.all():
+            wanted = np.zeros((len(counts) + 1, self._width), bool)
+            wanted[nodes[~large, None], drawn[~large]] = True
+            rows = np.flatnonzero(wanted.any(axis=1).take(node_of_row))
+            entries = spans(self._vectors.offsets[rows], self._vectors.lengths[rows])
+            askers = node_of_row[rows].astype(np.int64).repeat(self._vectors.lengths[rows])
+            kept = np.flatnonzero(gather(wanted.ravel(), askers * self._width + gather(self._vectors.slots, entries)))
+            found.append(askers[kept] << 32 | self._sorted_place[entries[kept]])
+        ordered = np.sort(np.concatenate(found))
+        return ordered >> 32, ordered & 2**32 - 1
+
+    def _best_splits(
+        self, nodes: np.ndarray, places: np.ndarray, copies: np.ndarray, counts: np.ndarray, min_leaf: int
+    ) -> _Splits:
+        rows, sides, values = (gather(column, places) for column in (self._rows, self._sides, self._values))
+        new_side = np.diff(nodes * 2 * self._width + sides, prepend=-1) != 0
+        new_value = new_side | (np.diff(values, prepend=np.float32(0)) != 0)
+        firsts, classes = np.flatnonzero(new_value), counts.shape[1]
+
+        # A candidate is a run of equal values. All from the start of its side up to its end goes to the far child.
+        cells = np.cumsum(new_value) * classes + gather(self._labels, rows)
+        running = np.bincount(cells, gather(copies, rows), (len(firsts) + 1) * classes).reshape(-1, classes).cumsum(0)
+        side_first = np.maximum.accumulate(np.arange(len(firsts)) * new_side[firsts])
+        node, far = nodes[firsts], running[1:] - gather(running, side_first)
+        near, before = gather(counts, node) - far, self._purity(counts)[node]
+        gain = self._purity(far) + self._purity(near) - before
+        smaller_side = np.minimum(far @ np.ones(classes), near @ np.ones(classes))
+        allowed = np.flatnonzero((gain > _ROUNDING * before) & (smaller_side >= min_leaf))
+
+        # Gains are compared in single precision, so that rounding cannot decide between equal splits.
+        ranked = allowed[np.lexsort((-gain[allowed].astype(np.float32), node[allowed]))]
+        best = ranked[run_starts(node[ranked])]
+        starts, ends = firsts[side_first[best]], np.append(firsts[1:], len(rows))[best]
+        next_value = np.where(np.append(new_side, True)[ends], 0, values.take(ends, mode="clip"))
+        threshold = (values[ends - 1].astype(float) + next_value) / 2
+        return _Splits(node[best], sides[starts] // 2, threshold, far[best], rows[spans(starts, ends - starts)])
+
+    def _purity(self, counts: np.ndarray) -> np.ndarray:
+        """A node's weight minus its weighted Gini impurity."""
+        return counts**2 @ self._class_weights**2 / np.maximum(counts @ self._class_weights, np.finfo(float).tiny)

@@ -75,9 +75,7 @@ def with_split(
 
 
 def with_held_out(vectors: DataFrame, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``held_out`` to labelled vectors: true for a stratified ``share`` of them, which may be none."""
-    if not share:
-        return vectors.withColumn("held_out", F.lit(False))
+    """Add ``held_out`` to labelled vectors: true for a stratified ``share`` of them."""
     parted = with_split(vectors, share, seed, "row_id", "class_code")
     return parted.withColumn("held_out", F.col("split") == "test").drop("split")
 

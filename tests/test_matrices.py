@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from spendsift.features.kernels import FourierMap
-from spendsift.features.svd import Projection, fit_projection
+from spendsift.features.svd import Projection
 from spendsift.linalg import sharded
-from spendsift.linalg.sharded import ShardedMatrix
+from spendsift.linalg.sharded import LabelledVectors, ShardedMatrix
 from spendsift.linalg.sparse import SparseRows
 from spendsift.models.mlp import VALIDATION_SHARE, MlpModel
 from spendsift.operators.splitting import with_held_out
@@ -29,10 +29,10 @@ def test_a_matrix_of_low_rank_still_gets_orthonormal_directions(spark, make_tabl
     brute_force.check_singular_directions(rows_of(matrices.truncated_svd(spark, data_dir)), data_dir)
 
 
-def test_a_wide_matrix_is_decomposed_by_passes_with_the_same_result(spark, data_dir):
-    with ShardedMatrix.of(matrices.read_matrix(spark, data_dir)) as matrix:
-        at_once, by_passes = fit_projection(matrix, 20), fit_projection(matrix, 20, max_gram_width=0)
-    np.testing.assert_allclose(by_passes.singular_values, at_once.singular_values)
+def test_a_rerun_gives_the_same_directions(spark, data_dir):
+    assert rows_of(matrices.truncated_svd(spark, data_dir, components=20)) == rows_of(
+        matrices.truncated_svd(spark, data_dir, components=20)
+    )
 
 
 def test_the_saved_projection_reproduces_the_written_coordinates(spark, data_dir, out_dir):
@@ -70,11 +70,20 @@ def test_training_stops_early_and_keeps_the_best_epoch(spark, larger_dir, out_di
     assert accuracy == pytest.approx(max(epoch["validation_accuracy"] for epoch in curve))
 
 
-def test_every_row_is_met_once_through_a_deep_tree_and_in_slices(spark, larger_dir, monkeypatch):
-    monkeypatch.setattr(sharded, "shard_count", lambda rows: 5)
-    monkeypatch.setattr(sharded, "MAX_FAN_IN", 2)
-    monkeypatch.setattr(sharded, "BLOCK_ROWS", 50)
-    with ShardedMatrix.of(matrices.read_matrix(spark, larger_dir)) as matrix:
-        parts = [part.aggregate(list, list.__add__) for part in matrix.slices(2)]
-    keys = np.concatenate([block.keys for blocks in parts for block in blocks])
-    assert all(parts) and len(set(keys)) == len(keys) == len(read_rows(larger_dir, "feature_rows"))
+def test_sums_count_every_row_once_and_do_not_depend_on_the_tasks(spark, larger_dir, monkeypatch):
+    vectors, results = LabelledVectors.of(matrices.read_matrix(spark, larger_dir)), []
+    width = len(vectors.columns)
+
+    def measure(block):
+        return [np.array([len(block.labels)]), np.bincount(block.vectors.slots, block.vectors.weights / 3, width)]
+
+    for blocks_per_task in (64, 2):
+        monkeypatch.setattr(sharded, "_MAX_BLOCKS_PER_TASK", blocks_per_task)
+        with ShardedMatrix.pack(vectors, block_rows=50) as matrix:
+            results.append([part.tolist() for part in matrix.total(measure)])
+    assert results[0] == results[1] and results[0][0] == [len(read_rows(larger_dir, "feature_rows"))]
+
+
+def test_too_wide_a_matrix_is_refused_before_any_fitting(spark):
+    with pytest.raises(ValueError, match="feature columns at most"):
+        LabelledVectors(spark.range(0), {}, np.arange(sharded.MAX_COLUMNS + 1))

@@ -1,16 +1,19 @@
 """Training, tuning and comparing models, judged on held-out rows."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from spendsift.linalg.sharded import LabelledVectors
 from spendsift.models.classifier import Classifier
 from spendsift.models.families import FAMILIES, LINEAR_SVM, MLP, RANDOM_FOREST, SVM
 from spendsift.models.forest import ForestSettings
-from spendsift.models.mlp import MlpSettings
-from spendsift.models.svm import SvmSettings
+from spendsift.models.mlp import MlpSettings, fit_mlps
+from spendsift.models.svm import FOR_PREDICTION, SvmSettings, fit_svms
 from spendsift.plans import experiments, training
+from spendsift.plans.matrices import read_matrix
 from spendsift.plans.scoring import score_bank_feed
 from spendsift.plans.splitting import read_splits
 from tests import brute_force
@@ -44,7 +47,32 @@ def test_a_forest_in_a_grid_equals_the_same_forest_grown_alone(spark, data_dir):
     from_grid = grid.predict_each(test).where("candidate = 2").drop("candidate")
     assert_same_rows(rows_of(from_grid), rows_of(alone.predict(test)))
     assert alone.model.counts.sum(axis=1).min() >= small.min_leaf
-    assert alone.model.counts[: small.trees].sum(axis=1).mean() == pytest.approx(train.count(), rel=0.05)
+    assert alone.model.counts[alone.model.roots].sum(axis=1).tolist() == [train.count()] * small.trees
+
+
+def test_sample_rows_bounds_what_a_tree_is_fitted_on(spark, data_dir):
+    model = Classifier.fit(read_splits(spark, data_dir)[0], ForestSettings(trees=50, sample_rows=100)).model
+    sizes = set(model.counts[model.roots].sum(axis=1).tolist())
+    assert len(sizes) == 2 and all(60 < size < 140 for size in sizes)
+
+
+def test_stiff_machines_converge_alike_in_a_grid_and_alone_or_say_that_they_did_not(spark, data_dir, caplog):
+    vectors = LabelledVectors.of(read_matrix(spark, data_dir))
+    grid = [LINEAR_SVM, SvmSettings("linear", 10.0, "none"), SvmSettings(c=100.0, landmarks=100)]
+    together = fit_svms(vectors, grid)
+    alone = fit_svms(replace(vectors, rows=vectors.rows.repartition(3)), grid[:1])
+    np.testing.assert_array_equal(together.coefficients[0], alone.coefficients[0])
+    assert len(together.landmarks) == 100 and "not converged" not in caplog.text
+    fit_svms(vectors, grid, replace(FOR_PREDICTION, max_passes=2))
+    assert caplog.text.count("not converged") == 3
+
+
+def test_a_rerun_gives_the_same_network(spark, data_dir):
+    vectors = LabelledVectors.of(read_matrix(spark, data_dir))
+    settings = [MlpSettings(20, (8,), learning_rate=0.05, batch_rows=16, rows_per_average=100)]
+    first, second = fit_mlps(vectors, settings), fit_mlps(replace(vectors, rows=vectors.rows.repartition(3)), settings)
+    assert first.curves == second.curves
+    np.testing.assert_array_equal(first.networks[0][0], second.networks[0][0])
 
 
 def test_only_the_gaussian_kernel_separates_a_band(spark, make_tables):
