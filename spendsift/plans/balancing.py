@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.features.smote import SmotePlan, synthesize, with_synthetic
-from spendsift.neighbors.classmates import DEFAULT_NEIGHBORS, nearest_classmates
+from spendsift.neighbors.approximate import WINDOW_ROWS
+from spendsift.neighbors.classmates import DEFAULT_NEIGHBORS, EXACT, nearest_classmates
 from spendsift.operators.classes import class_distribution, count_classes
 from spendsift.plans.matrices import read_matrix
 from spendsift.schemas import DEFAULT_SEED
 from spendsift.sources.tables import read_table, write_table
-from spendsift.workspace import fresh_folder, local_frame
+from spendsift.workspace import fresh_folder, local_frame, releasing
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,15 @@ def smote_plan(spark: SparkSession, data_dir: str, neighbors: int = DEFAULT_NEIG
 def class_neighbors(spark: SparkSession, data_dir: str, count: int = DEFAULT_NEIGHBORS) -> DataFrame:
     """Find each feature row's nearest rows of the same class, exactly."""
     vectors = read_matrix(spark, data_dir)
-    return nearest_classmates(vectors, count_classes(vectors, "class_code").values(), count, exact=True)
+    return nearest_classmates(vectors, vectors.count(), count, EXACT)
 
 
-def class_neighbors_approx(spark: SparkSession, data_dir: str, count: int = DEFAULT_NEIGHBORS) -> DataFrame:
+def class_neighbors_approx(
+    spark: SparkSession, data_dir: str, count: int = DEFAULT_NEIGHBORS, window: int = WINDOW_ROWS
+) -> DataFrame:
     """Find nearly nearest rows of the same class at their true distances, in time linear in the rows."""
     vectors = read_matrix(spark, data_dir)
-    return nearest_classmates(vectors, count_classes(vectors, "class_code").values(), count, exact=False)
+    return nearest_classmates(vectors, vectors.count(), count, window)
 
 
 def smote_oversample(
@@ -48,6 +51,7 @@ def smote_oversample(
     oversample: bool = True,
     neighbors: int = DEFAULT_NEIGHBORS,
     seed: int = DEFAULT_SEED,
+    window: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Raise every class of the feature rows to the size of the largest, and return the synthetic rows.
 
@@ -56,7 +60,8 @@ def smote_oversample(
     """
     vectors = read_matrix(spark, data_dir)
     plan = SmotePlan.for_classes(count_classes(vectors, "class_code"), neighbors, oversample)
-    synthetic = synthesize(vectors, plan, seed)
-    balanced = with_synthetic(read_table(spark, data_dir, "feature_rows"), synthetic)
-    stored = write_table(balanced, out_dir or fresh_folder(spark, "oversampled"), "balanced_rows")
+    with releasing(spark):
+        synthetic = synthesize(vectors, plan, seed, window)
+        balanced = with_synthetic(read_table(spark, data_dir, "feature_rows"), synthetic)
+        stored = write_table(balanced, out_dir or fresh_folder(spark, "oversampled"), "balanced_rows")
     return stored.where(F.col("synthetic_no").isNotNull()).select(*synthetic.columns)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from spendsift.features.smote import SmotePlan, synthesize
+from spendsift.neighbors import exact
 from spendsift.neighbors.approximate import search_in_windows
-from spendsift.neighbors.exact import search_exactly
 from spendsift.plans import balancing
 from spendsift.plans.matrices import read_matrix
 from tests.brute_force import check_neighbors, check_synthetic_rows
@@ -40,29 +40,35 @@ def crowded_dir(make_tables):
     return make_tables(feature_rows=scattered(800, 3, 1) + copies + far)
 
 
-@pytest.mark.parametrize("job", [balancing.class_neighbors, balancing.class_neighbors_approx])
-def test_small_classes_are_searched_exactly(spark, data_dir, job):
-    check_neighbors(rows_of(job(spark, data_dir)), data_dir)
+@pytest.mark.parametrize(("job", "recall"), [(balancing.class_neighbors, 1), (balancing.class_neighbors_approx, 0.99)])
+def test_odd_vectors_find_their_neighbours(spark, data_dir, job, recall):
+    check_neighbors(rows_of(job(spark, data_dir)), data_dir, recall)
 
 
-def test_the_exact_search_is_exact_across_many_blocks(spark, crowded_dir):
-    vectors = read_matrix(spark, crowded_dir)
-    check_neighbors(links(search_exactly(vectors, vectors.count(), 5, block_rows=16)), crowded_dir)
+def test_the_exact_search_is_exact_across_many_blocks(spark, crowded_dir, monkeypatch):
+    monkeypatch.setattr(exact, "BLOCK_ROWS", 16)
+    check_neighbors(rows_of(balancing.class_neighbors(spark, crowded_dir)), crowded_dir)
 
 
 def test_windows_find_most_neighbours_whatever_the_storage_order(spark, larger_dir):
     vectors = read_matrix(spark, larger_dir)
     found, again = (
-        links(search_in_windows(rows, vectors.count(), 5, windows=[64], min_recall=0))
+        links(search_in_windows(rows, vectors.count(), 5, window=64))
         for rows in (vectors, vectors.repartition(3))
     )
     check_neighbors(found, larger_dir, min_recall=0.9)
     assert_same_rows(again, found)
 
 
-def test_windows_that_fail_their_audit_give_way_to_the_exact_search(spark, crowded_dir):
-    vectors = read_matrix(spark, crowded_dir)
-    check_neighbors(links(search_in_windows(vectors, vectors.count(), 5, windows=[8], min_recall=1)), crowded_dir)
+def test_a_class_of_many_windows_keeps_its_recall_and_narrow_windows_are_reported(spark, crowded_dir, caplog):
+    check_neighbors(rows_of(balancing.class_neighbors_approx(spark, crowded_dir, window=256)), crowded_dir, 0.9)
+    assert "widen" not in caplog.text
+    balancing.class_neighbors_approx(spark, crowded_dir, window=2)
+    assert "widen" in caplog.text
+
+
+def test_oversampling_classes_of_many_windows_uses_near_neighbours(spark, larger_dir):
+    check_synthetic_rows(rows_of(balancing.smote_oversample(spark, larger_dir, window=64)), larger_dir)
 
 
 def test_oversampling_fills_every_class_and_keeps_the_originals(spark, data_dir, out_dir):
