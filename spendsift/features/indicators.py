@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.vectors import entry
+from spendsift.operators.lookup import look_up
 from spendsift.operators.ranking import number_rows
 from spendsift.workspace import local_frame
 
@@ -49,7 +50,7 @@ def with_indicators(
         slots = levels.where(F.col("field") == field).select("value", "slot").toDF(column, f"{field}_slot")
         head = slots.take(max_inline + 1)
         if len(head) > max_inline:
-            looked_up = looked_up.join(slots, column, "left")
+            looked_up = look_up(looked_up, slots, column)
         else:
             slot_of = F.from_json(F.lit(json.dumps(dict(head))), "map<string,int>")
             looked_up = looked_up.withColumn(f"{field}_slot", F.try_element_at(slot_of, column))

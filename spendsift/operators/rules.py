@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spendsift.functions.numbers import ratio
 from spendsift.operators.filtering import where_computed
+from spendsift.operators.lookup import look_up
 from spendsift.schemas import BANK
 from spendsift.tasks import broadcast, map_column
 
@@ -44,7 +45,7 @@ class Rulebook:
         """Add ``rules``: every matching rule as ``(rule_no, priority, category)``, the winner first."""
         if self._matcher is not None:
             return rows.withColumn("rules", self._search(_Matcher.all_rules, f"array<{_RULE_TYPE}>"))
-        matched = rows.join(_join_by_anchor(rows, self._rules), "description", "left")
+        matched = look_up(rows, _join_by_anchor(rows, self._rules), "description")
         return matched.select(*rows.columns, F.coalesce(F.sort_array("rules"), F.array()).alias("rules"))
 
     def with_winner(self, rows: DataFrame) -> DataFrame:
@@ -59,13 +60,16 @@ class Rulebook:
 
     def relabel(self, rows: DataFrame, source: str = BANK) -> DataFrame:
         """Give the rows of ``source`` their rule's ``category``; add ``old_category`` and ``rule_no``."""
-        applicable = F.when(F.col("source_name") == source, F.col("rule"))
+        # Other sources' descriptions are hidden, so that they are not matched at all.
+        applicable = F.when(F.col("source_name") == source, F.col("description"))
+        masked = rows.withColumns({"shown": F.col("description"), "description": applicable})
         outcome = {
+            "description": F.col("shown"),
             "old_category": F.col("category"),
             "category": F.coalesce("rule.category", "category"),
             "rule_no": F.col("rule.rule_no"),
         }
-        return self.with_winner(rows).withColumn("rule", applicable).withColumns(outcome).drop("rule")
+        return self.with_winner(masked).withColumns(outcome).drop("rule", "shown")
 
     def _search(self, find: Callable[[_Matcher, list[str]], pa.Array], result_type: str) -> Column:
         matcher = self._matcher
@@ -137,13 +141,10 @@ def is_changed() -> Column:
     return ~F.col("category").eqNullSafe(F.col("old_category"))
 
 
-def relabel_counts() -> list[Column]:
-    """Aggregates over relabelled rows: how many were ``evaluated``, ``matched`` and ``changed``."""
-    return [
-        F.count("*").alias("evaluated"),
-        F.count("rule_no").alias("matched"),
-        F.count_if(is_changed()).alias("changed"),
-    ]
+def relabel_counts(rows: Column | int = 1) -> list[Column]:
+    """Aggregates over relabelled rows, each standing for ``rows``: those ``evaluated``, ``matched`` and ``changed``."""
+    counted = {"evaluated": F.lit(True), "matched": F.col("rule_no").isNotNull(), "changed": is_changed()}
+    return [F.coalesce(F.sum(F.when(counts, rows)), F.lit(0)).alias(name) for name, counts in counted.items()]
 
 
 def with_relabel_rates(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.operators.merging import first_valid_rows, keep_first, unite_feeds
@@ -19,7 +19,7 @@ from spendsift.schemas import BANK, BUSINESS_KEY, LEDGER_COLUMNS, LEDGER_SCHEMA,
 from spendsift.sources.reports import read_csv, write_csv, write_report
 from spendsift.sources.stored_table import StoredTable, month_of
 from spendsift.sources.tables import read_table, write_table
-from spendsift.workspace import concurrently, fresh_folder, local_frame, materialize
+from spendsift.workspace import concurrently, fresh_folder, local_frame, materialize, scratch_tables
 
 logger = logging.getLogger(__name__)
 
@@ -49,21 +49,21 @@ def merge_into_ledger(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or fresh_folder(spark, "merge")
     taxonomy = read_table(spark, data_dir, "category_map")
     united = unite_feeds(read_feeds(spark, data_dir), taxonomy, read_rulebook(spark, data_dir))
-    table, delivered = concurrently(
-        spark,
-        lambda: open_ledger(spark, data_dir, out_dir),
-        lambda: materialize(first_valid_rows(united).select(*MERGED_COLUMNS), "delivered"),
-    )
-    known = table.read_around(delivered).select(*BUSINESS_KEY).distinct()
-    new, (last_id,) = concurrently(
-        spark,
-        lambda: materialize(delivered.join(known, list(BUSINESS_KEY), "left_anti"), "new-rows"),
-        lambda: table.read().agg(F.coalesce(F.max("txn_id"), F.lit(0))).first(),
-    )
+    with scratch_tables(spark, "delivered") as store:
+        table, delivered = concurrently(
+            spark,
+            lambda: open_ledger(spark, data_dir, out_dir),
+            lambda: store(first_valid_rows(united).select(*MERGED_COLUMNS)),
+        )
+        known = table.read_around(delivered).select(*BUSINESS_KEY).distinct()
+        new, (last_id,), offered = concurrently(
+            spark,
+            lambda: materialize(delivered.join(known, list(BUSINESS_KEY), "left_anti"), "new-rows"),
+            lambda: table.read().agg(F.coalesce(F.max("txn_id"), F.lit(0))).first(),
+            delivered.count,
+        )
     numbered = number_stored_rows(new, "position").withColumn("txn_id", F.col("position") + last_id + 1)
-    _, inserted, offered = concurrently(
-        spark, lambda: table.append(numbered.select(*LEDGER_COLUMNS)), new.count, delivered.count
-    )
+    _, inserted = concurrently(spark, lambda: table.append(numbered.select(*LEDGER_COLUMNS)), new.count)
     _report_counts(spark, {"inserted": inserted, "already_known": offered - inserted}, f"{out_dir}/merge_counts")
     return new.select(*MERGED_COLUMNS)
 
@@ -75,17 +75,20 @@ def denoise_labels(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``relabelled``, and ``relabel_counts``.
     """
     out_dir = out_dir or fresh_folder(spark, "denoise")
-    table = open_ledger(spark, data_dir, out_dir)
-    relabelled = write_table(read_rulebook(spark, data_dir).relabel(table.read(), source), out_dir, "relabelled")
-
-    changed_months = relabelled.where(table.shares_partition_with(relabelled.where(is_changed())))
-    _, counts = concurrently(
+    table, rulebook, seen = open_ledger(spark, data_dir, out_dir), read_rulebook(spark, data_dir), Observation()
+    months = F.collect_set(F.when(is_changed(), month_of("txn_date"))).alias("months")
+    own_rows = (F.col("source_name") == source).cast("int")
+    relabelled = rulebook.relabel(table.read(), source).observe(seen, months, *relabel_counts(own_rows))
+    listing = write_table(relabelled.select("txn_id", "old_category", "category", "rule_no"), out_dir, "relabelled")
+
+    counts = dict(seen.get)
+    changing = table.read_partitions(list(counts.pop("months")))
+    concurrently(
         spark,
-        lambda: table.replace_partitions(changed_months.select(*LEDGER_COLUMNS)),
-        lambda: relabelled.where(F.col("source_name") == source).agg(*relabel_counts()).first(),
+        lambda: table.replace_partitions(rulebook.relabel(changing, source).select(*LEDGER_COLUMNS)),
+        lambda: _report_counts(spark, counts, f"{out_dir}/relabel_counts"),
     )
-    _report_counts(spark, counts.asDict(), f"{out_dir}/relabel_counts")
-    return relabelled.select("txn_id", "old_category", "category", "rule_no")
+    return listing
 
 
 def export_sorted_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,10 +22,15 @@ def _stored_bank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger").where(F.col("source_name") == BANK)
 
 
+def _labelled_descriptions(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of each description under each label, so that rules are matched once for all its rows."""
+    return count_rows(rows, "description", "category", "source_name")
+
+
 def denoise_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the raw bank feed the rules cover and how many of its labels they overturn."""
-    relabelled = read_rulebook(spark, data_dir).relabel(clean_bank_feed(spark, data_dir))
-    return with_relabel_rates(relabelled.agg(*relabel_counts()))
+    relabelled = read_rulebook(spark, data_dir).relabel(_labelled_descriptions(clean_bank_feed(spark, data_dir)))
+    return with_relabel_rates(relabelled.agg(*relabel_counts(F.col("row_count"))))
 
 
 def rule_coverage_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,17 +50,17 @@ def rule_coverage_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, count the stored bank rows that it matches, wins and relabels, to find dead and hidden rules."""
-    rows = _stored_bank_rows(spark, data_dir).select("description", "category")
-    wins = F.col("place") == 0
+    rows = _labelled_descriptions(_stored_bank_rows(spark, data_dir))
+    wins, row_count = F.col("place") == 0, F.col("row_count")
     usage = (
         read_rulebook(spark, data_dir)
         .with_matches(rows)
-        .select("category", F.posexplode_outer("rules").alias("place", "rule"))
+        .select("category", row_count, F.posexplode_outer("rules").alias("place", "rule"))
         .groupBy("rule.rule_no")
         .agg(
-            F.count("*").alias("matches"),
-            F.count_if(wins).alias("wins"),
-            F.count_if(wins & (F.col("category") != F.col("rule.category"))).alias("changes"),
+            F.sum(row_count).alias("matches"),
+            F.sum(F.when(wins, row_count)).alias("wins"),
+            F.sum(F.when(wins & (F.col("category") != F.col("rule.category")), row_count)).alias("changes"),
         )
     )
     rules = read_table(spark, data_dir, "merchant_rules").select("rule_no", "match_text")
@@ -112,11 +117,12 @@ def label_noise_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview how the rules would move stored bank rows from class to class."""
     class_rows = F.sum("row_count").over(Window.partitionBy("old_category"))
+    ruled_rows = F.when(F.col("rule_no").isNull(), 0).otherwise(F.col("row_count"))
     return (
         read_rulebook(spark, data_dir)
-        .relabel(_stored_bank_rows(spark, data_dir))
+        .relabel(_labelled_descriptions(_stored_bank_rows(spark, data_dir)))
         .groupBy("old_category", F.col("category").alias("new_category"))
-        .agg(F.count("*").alias("row_count"), F.count("rule_no").alias("by_rule"))
+        .agg(F.sum("row_count").alias("row_count"), F.sum(ruled_rows).alias("by_rule"))
         .withColumn("share_of_old", F.col("row_count") / class_rows)
     )
 
@@ -124,8 +130,8 @@ def label_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_descriptions(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """Rank the commonest stored bank descriptions that no rule matches: where new rules would help most."""
     described = _stored_bank_rows(spark, data_dir).where(F.col("description") != "")
-    uncovered = (
-        count_rows(read_rulebook(spark, data_dir).unmatched(described), "description", "category")
+    uncovered = read_rulebook(spark, data_dir).unmatched(
+        count_rows(described, "description", "category")
         .groupBy("description")
         .agg(F.sum("row_count").alias("row_count"), most_frequent("category", "row_count").alias("top_category"))
     )

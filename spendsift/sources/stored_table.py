@@ -55,14 +55,11 @@ class StoredTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that ``rows`` belong in."""
-        stored = read_if_present(self._spark, self._path, self._schema)
-        if self.exists():
-            stored = stored.where(F.col(_PART).isin(self._partitions_of(rows)))
-        return stored.drop(_PART)
+        return self.read_partitions(self._partitions_of(rows) if self.exists() else [])
 
-    def shares_partition_with(self, rows: DataFrame) -> Column:
-        """Whether a row belongs in the same partition as any of ``rows``."""
-        return self._partition.isin(self._partitions_of(rows))
+    def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
+        """Only the given partitions."""
+        return read_if_present(self._spark, self._path, self._schema).where(F.col(_PART).isin(partitions)).drop(_PART)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored ones. To repeat it safely, pass only rows not yet stored."""

@@ -1,6 +1,7 @@
 """What keeps the jobs safe on large data: size checks, shared folders and the shape of the plans."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendsift import tasks
+from spendsift.operators.lookup import look_up
 from spendsift.operators.ranking import number_rows
-from spendsift.plans import cleaning, features, ledger, profiling, rules
+from spendsift.plans import cleaning, dataset, features, ledger, profiling, rules
 from spendsift.session import CHECKPOINT_SETTING, shared_root
 from spendsift.workspace import collect_bounded, materialize, settle
 from tests.support import session_settings
@@ -28,6 +30,26 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3), "ids").inputFiles())
 
 
+def test_a_job_leaves_none_of_its_intermediate_tables_behind(spark, data_dir, out_dir):
+    def tables():
+        return {path for path in Path(shared_root(spark)).iterdir() if path.is_dir()}
+
+    before = tables()
+    assert dataset.build_dataset(spark, data_dir, out_dir).count() > 0
+    assert tables() == before
+
+
+def test_a_key_on_a_third_of_the_rows_is_looked_up_by_several_tasks(spark):
+    rows = spark.range(3_000).selectExpr("id", "string(if(id % 3 = 0, 0, nullif(id, 1))) AS key")
+    table = spark.range(0, 3_000, 2).selectExpr("string(id) AS key", "id + 1 AS found")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        joined = look_up(rows, table, "key").withColumn("task", F.spark_partition_id()).collect()
+    expected = [1 if no % 3 == 0 else None if no % 2 else no + 1 for no in range(3_000)]
+    assert [row.found for row in sorted(joined, key=lambda row: row.id)] == expected
+    assert len({row.task for row in joined if row.key == "0"}) > 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
