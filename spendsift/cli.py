@@ -17,6 +17,8 @@ _OPTION_HELP = {
     "out_dir": "where to write; by default a fresh folder under spark.checkpoint.dir",
     "model_dir": "the 'model' folder that a training job wrote",
     "files_per_batch": "the most files to take into one micro-batch",
+    "window": "rows among which neighbours are sought (default: 1024); 0 asks for the exact, slower search",
+    "received_at": "the load time to record, such as '2024-07-01 08:00'; by default when the export was last changed",
     "interval": "keep running and look for new files this often, such as '1 minute'",
 }
 

@@ -79,10 +79,30 @@ def transaction_type(cell: Column) -> Column:
     return F.coalesce(*(F.try_element_at(directions, word) for word in (F.lower(cell), normalize_text(cell))))
 
 
+def whole_number(number: Column) -> Column:
+    """A double as a 64-bit integer, or null if it is fractional or too large."""
+    return F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
+
+
+def is_bad_user_id(number: Column) -> Column:
+    """Whether a number is given but cannot be a user id. Null and NaN are merely missing."""
+    return number.isNotNull() & ~F.isnan(number) & whole_number(number).isNull()
+
+
+def checked_user_id(number: Column, whereabouts: Column) -> Column:
+    """``number``, failing the job with ``whereabouts`` if it cannot be a user id."""
+    complaint = F.format_string("User id %s is not a whole number (%s)", number, whereabouts)
+    return F.when(is_bad_user_id(number), F.raise_error(complaint)).otherwise(number)
+
+
+def is_bad_amount(cell: Column) -> Column:
+    """Whether a cell is neither missing nor a decimal number."""
+    return parse_decimal(cell).isNull() & null_if_missing(cell).isNotNull()
+
+
 def user_name(number: Column) -> Column:
     """'u17' for 17.0, and 'unknown' for anything but a whole 64-bit number."""
-    whole = F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
-    return F.coalesce(F.concat(F.lit("u"), whole.cast("string")), F.lit(UNKNOWN))
+    return F.coalesce(F.concat(F.lit("u"), whole_number(number).cast("string")), F.lit(UNKNOWN))
 
 
 def account_name(cell: Column) -> Column:

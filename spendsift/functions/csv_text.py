@@ -33,7 +33,22 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves its last cell open, to be continued on the next."""
-    open_cell = rf'"{_BETWEEN_QUOTES}\z'
-    return line.contains('"') & line.rlike(rf"\A(?:(?!{open_cell}){_CELL},)*+{open_cell}")
+def split_lines(text: Column) -> Column:
+    """Like :func:`split_records`, but each record keeps the line breaks that follow it."""
+    return F.regexp_extract_all(text, F.lit(rf"{_RECORD}(?:\r?\n)*+"), 0)
+
+
+def without_line_ends(line: Column) -> Column:
+    """The record in one of :func:`split_lines`."""
+    return F.regexp_replace(line, r"(?<!\n)(?:\r?\n)++\z", "")
+
+
+def end_of_first_line(text: Column, starts_quoted: bool) -> Column:
+    """The characters up to and with the first line feed outside quotes, or 0 if there is none."""
+    closing = '[^"]*+"' if starts_quoted else ""
+    return F.length(F.regexp_extract(text, rf'\A{closing}(?:[^"\n]++|"[^"]*+")*+\n', 0))
+
+
+def count_character(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

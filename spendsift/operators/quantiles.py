@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.functions.numbers import is_finite
-from spendsift.operators.ranking import with_running_total
+from spendsift.operators.ranking import with_running_totals
 from spendsift.workspace import settle
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,9 +22,9 @@ def box_stats(rows: DataFrame, group: str, value: str) -> DataFrame:
     The rows are reduced to a count per distinct value first, and all figures come from those counts.
     """
     number, q1, q3 = F.col(value), F.col("q1"), F.col("q3")
-    counts = with_running_total(rows.where(is_finite(number)).groupBy(group, value).count(), group, value, "count")
+    counts = with_running_totals(rows.where(is_finite(number)).groupBy(group, value).count(), [group], value, "count")
     quartiles = counts.groupBy(group).agg(
-        F.max("group_total").alias("row_count"),
+        F.max("total_count").alias("row_count"),
         *(_quantile(number, share).alias(name) for name, share in QUARTILES.items()),
     )
     reach = _WHISKER_REACH * (q3 - q1)
@@ -43,8 +43,8 @@ def box_stats(rows: DataFrame, group: str, value: str) -> DataFrame:
 
 def _quantile(number: Column, share: float) -> Column:
     """Aggregate: the value at position ``share * (rows - 1)``, interpolated between its two neighbours."""
-    position = share * (F.col("group_total") - 1)
+    position = share * (F.col("total_count") - 1)
     below, above = (
-        F.min(F.when(F.col("running_total") > rank, number)) for rank in (F.floor(position), F.ceil(position))
+        F.min(F.when(F.col("running_count") > rank, number)) for rank in (F.floor(position), F.ceil(position))
     )
     return below + (above - below) * F.max(position % 1)

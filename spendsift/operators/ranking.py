@@ -58,20 +58,26 @@ def number_records(records: DataFrame, file_order: Column, name: str) -> DataFra
     return _number_across_chunks(materialize(located, "records")).select(*records.columns, F.col("number").alias(name))
 
 
-def with_running_total(rows: DataFrame, group: str, order: str, weight: str) -> DataFrame:
-    """Add the ``running_total`` of ``weight`` along ``order`` within each group, and the ``group_total``.
+def with_running_totals(rows: DataFrame, groups: Sequence[str], order: str, *weights: str) -> DataFrame:
+    """For each weight, add ``running_<weight>`` along ``order`` within each group, and ``total_<weight>``.
 
     A large group is spread over many sorted files. Each file is summed by itself, starting from the
     totals of the group's earlier files.
     """
-    stored = materialize(rows.orderBy(group, order), "sorted").withColumn("chunk", part_file())
-    chunks, whole = stored.groupBy(group, "chunk").agg(F.sum(weight).alias("size")), Window.partitionBy(group)
-    starts = chunks.select(
-        group, "chunk", _size_before(whole).alias("start"), F.sum("size").over(whole).alias("group_total")
+    stored = materialize(rows.orderBy(*groups, order), "sorted").withColumn("chunk", part_file())
+    chunk, whole = [*groups, "chunk"], Window.partitionBy(*groups)
+    starts = (
+        stored.groupBy(*chunk)
+        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .select(
+            *chunk,
+            F.struct(*(_size_before(whole, weight).alias(weight) for weight in weights)).alias("start"),
+            *(F.sum(weight).over(whole).alias(f"total_{weight}") for weight in weights),
+        )
     )
-    running = F.col("start") + F.sum(weight).over(Window.partitionBy(group, "chunk").orderBy(order))
-    started = stored.join(settle(starts), [group, "chunk"])
-    return started.select(*rows.columns, running.alias("running_total"), "group_total")
+    so_far = Window.partitionBy(*chunk).orderBy(order)
+    running = {f"running_{weight}": F.col("start")[weight] + F.sum(weight).over(so_far) for weight in weights}
+    return stored.join(settle(starts), chunk).withColumns(running).drop("chunk", "start")
 
 
 def _number_across_chunks(rows: DataFrame) -> DataFrame:
@@ -81,6 +87,6 @@ def _number_across_chunks(rows: DataFrame) -> DataFrame:
     return rows.join(settle(shifts), "chunk").withColumn("number", F.col("index") + F.col("shift"))
 
 
-def _size_before(chunks: WindowSpec) -> Column:
+def _size_before(chunks: WindowSpec, size: str = "size") -> Column:
     """The total ``size`` of the earlier chunks, in a table with one row per chunk."""
-    return F.sum("size").over(chunks.orderBy("chunk")) - F.col("size")
+    return F.sum(size).over(chunks.orderBy("chunk")) - F.col(size)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendsift.functions.cells import checked_user_id
 from spendsift.functions.text import normalize_text
 from spendsift.operators.cleaning import defects, is_valid, map_labels, standardize, with_raw_cells
 from spendsift.operators.merging import count_outcomes, unite_feeds
@@ -38,9 +39,14 @@ def clean_finance_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(feed, FINANCE, read_table(spark, data_dir, "category_map"))
 
 
-def clean_bank_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the bank feed to the canonical schema, before any merchant rule. No row is lost."""
+def clean_bank_feed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Bring the bank feed to the canonical schema, before any merchant rule. No row is lost.
+
+    A fractional user id becomes 'unknown', unless ``strict`` makes it an error.
+    """
     feed = read_table(spark, data_dir, "bank_feed")
+    if strict:
+        feed = feed.withColumn("user_id", checked_user_id(F.col("user_id"), F.format_string("row %d", "row_no")))
     return standardize(feed, BANK, read_table(spark, data_dir, "category_map"))
 
 

@@ -7,13 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendsift.functions.cells import is_bad_amount, is_bad_user_id, parse_decimal
 from spendsift.lookups import starter_lookups
 from spendsift.schemas import BANK, FINANCE, SOURCES
-from spendsift.sources.exports import read_export
+from spendsift.sources.exports import cut_segments, export_records, read_export
 from spendsift.sources.filesystem import exists
+from spendsift.sources.reports import write_csv
 from spendsift.sources.tables import read_table, table_path, write_table
 from spendsift.sources.uploads import HEADERS, check_uploads, parse_uploads, read_inbox, unreadable_files
-from spendsift.workspace import fresh_folder, local_frame, materialize
+from spendsift.workspace import concurrently, fresh_folder, materialize, releasing
 
 logger = logging.getLogger(__name__)
 
@@ -21,7 +23,7 @@ logger = logging.getLogger(__name__)
 def load_uploads(
     spark: SparkSession, inbox: str, out_dir: str, sources: tuple[str, ...] = SOURCES, strict: bool = False
 ) -> DataFrame:
-    """The records of an inbox. Files that lack a column are copied to the table ``set_aside_files``."""
+    """The records of an inbox. Files that are not loaded are listed in the table ``set_aside_files``."""
     files = read_inbox(spark, inbox, sources)
     write_table(unreadable_files(files).hint("rebalance"), out_dir, "set_aside_files")
     return parse_uploads(files, strict)
@@ -41,7 +43,7 @@ def read_bank_csv(spark: SparkSession, inbox: str, out_dir: str | None = None, s
     """Load the bank files of an inbox as typed raw rows, numbered within each file.
 
     Every spelling of a missing value becomes null. So does an amount that is no number, unless
-    ``strict`` makes it an error. Writes ``set_aside_files``.
+    ``strict`` makes it, and a fractional user id, an error. Writes ``set_aside_files``.
     """
     records = load_uploads(spark, inbox, out_dir or fresh_folder(spark, "uploads"), (BANK,), strict)
     return records.select("file_id", "record_no", *HEADERS[BANK])
@@ -59,20 +61,66 @@ def validate_feed_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def import_exports(
-    spark: SparkSession, data_dir: str, finance_csv: str, bank_csv: str, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    finance_csv: str,
+    bank_csv: str,
+    strict: bool = False,
+    received_at: str | None = None,
 ) -> DataFrame:
-    """Set up a data folder from one CSV export per feed, and count the rows imported.
+    """Set up a data folder from one CSV export per feed, and return the rows imported from both.
 
-    Writes ``finance_feed`` and ``bank_feed``, and the starter taxonomy and rules unless the folder has its own.
+    The bank rows are stamped with ``received_at``, or else with the time at which their export was last changed,
+    so a rerun writes the same rows. Writes ``finance_feed`` and ``bank_feed``, and the starter taxonomy and rules
+    unless the folder has its own.
     """
-    finance = read_export(spark, finance_csv, FINANCE, strict)
-    bank = read_export(spark, bank_csv, BANK, strict).withColumn("received_at", F.localtimestamp())
-    counts = [
-        (FINANCE, write_table(finance, data_dir, "finance_feed").count()),
-        (BANK, write_table(bank, data_dir, "bank_feed").count()),
-    ]
+    with releasing(spark):
+        finance, bank = concurrently(
+            spark,
+            lambda: read_export(spark, finance_csv, FINANCE, strict),
+            lambda: read_export(spark, bank_csv, BANK, strict),
+        )
+        changes = spark.read.format("binaryFile").load(bank_csv).agg(F.max("modificationTime").cast("string"))
+        stamp = F.lit(received_at or changes.first()[0]).cast("timestamp_ntz")
+        finance, bank = concurrently(
+            spark,
+            lambda: write_table(finance, data_dir, "finance_feed"),
+            lambda: write_table(bank.withColumn("received_at", stamp), data_dir, "bank_feed"),
+        )
     for name, rows in starter_lookups(spark).items():
         if not exists(spark, table_path(data_dir, name)):
             logger.info("%s has no %s; writing the starter table", data_dir, name)
             write_table(rows.hint("rebalance"), data_dir, name)
-    return local_frame(spark, counts, "source_name string, row_count bigint")
+    bank_rows = bank.select(F.lit(BANK).alias("source_name"), "*")
+    return bank_rows.unionByName(finance.withColumn("source_name", F.lit(FINANCE)), allowMissingColumns=True)
+
+
+def offending_cells(records: DataFrame) -> DataFrame:
+    """The cells of export records that a strict load refuses, each with its ``reason`` and its place."""
+    faults = {
+        "bad_amount": (is_bad_amount(F.col("amount")), "amount"),
+        "bad_user_id": (is_bad_user_id(parse_decimal(F.col("user_id"))), "user_id"),
+    }
+    found = F.array_compact(
+        F.array(
+            *(
+                F.when(applies, F.struct(F.lit(reason).alias("reason"), F.col(field).alias("cell")))
+                for reason, (applies, field) in faults.items()
+            )
+        )
+    )
+    cells = records.where(F.size(found) > 0).select("*", F.inline_outer(found))
+    return cells.select("source_name", "export_id", "record_no", "reason", "line_no", "cell")
+
+
+def strict_load_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the cells of ``export_blocks`` that stop a strict run: amounts that are no numbers, fractional user ids.
+
+    Writes them as the table ``load_errors``, and in file order as the CSV report ``load_errors``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "load-errors")
+    with releasing(spark):
+        records = export_records(cut_segments(read_table(spark, data_dir, "export_blocks")))
+        errors = write_table(offending_cells(records), out_dir, "load_errors")
+    write_csv(errors, f"{out_dir}/load_errors", ["source_name", "export_id", "record_no", "reason"])
+    return errors

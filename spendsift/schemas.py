@@ -35,6 +35,7 @@ TABLE_SCHEMAS = {
         "row_no bigint, txn_date string, description string, category string, amount double, txn_type string"
     ),
     "feed_files": "file_id bigint, source_name string, file_name string, csv_text string",
+    "export_blocks": "block_id bigint, export_id bigint, source_name string, csv_text string",
     "category_map": "raw_label string, category string",
     "merchant_rules": "rule_no bigint, match_text string, category string, priority int",
     "ledger": LEDGER_SCHEMA,

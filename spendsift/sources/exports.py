@@ -1,30 +1,130 @@
-"""Bulk CSV exports of a feed: few large files with one common header, read by Spark's CSV source."""
+"""Bulk CSV exports: few large files, each parsed by many tasks even if quoted cells hold line breaks.
+
+A file comes as blocks of text that may end anywhere. The number of quotes before a block tells whether it starts
+inside a quoted cell, and so where its first whole record begins. Cut anew at those places, the blocks become
+segments of whole records, which are parsed independently. Running totals give the records their numbers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.functions.csv_text import ends_inside_quotes
-from spendsift.operators.ranking import number_records
+from spendsift.functions.csv_text import count_character, end_of_first_line, split_lines, without_line_ends
+from spendsift.functions.numbers import quotient
+from spendsift.operators.ranking import number_records, with_running_totals
+from spendsift.schemas import BANK, SOURCES
 from spendsift.sources.filesystem import require
-from spendsift.sources.uploads import HEADERS, typed_fields
+from spendsift.sources.uploads import HEADERS, typed_fields, with_cells, with_positions
+from spendsift.workspace import materialize, settle
+
+MAX_SEGMENT_CHARACTERS = 2**26
+
+_LINES_PER_BLOCK = 64
 
 
 def read_export(spark: SparkSession, path: str, source: str, strict: bool = False) -> DataFrame:
     """The records of a CSV file or folder as raw feed rows, with ``row_no`` from 1 in file order.
 
-    Each file is split among many tasks unless some quoted cell spans lines, in which case Spark has to
-    stream it through one. With ``strict``, an amount that is no number fails the job.
+    With ``strict``, an amount that is no number or a fractional user id fails the job.
     """
-    lines = spark.read.text(require(spark, path, f"the {source} export"))
-    spans_lines = not lines.where(ends_inside_quotes(F.col("value"))).isEmpty()
-    cells = spark.read.csv(path, header=True, escape='"', multiLine=spans_lines, enforceSchema=False)
-    missing = [header for header in HEADERS[source].values() if header not in cells.columns]
+    segments = cut_segments(_read_blocks(spark, require(spark, path, f"the {source} export"), source))
+    missing = segments.select(F.explode("missing_columns")).distinct().collect()
     if missing:
-        raise ValueError(f"The {source} export at {path} lacks the columns {missing}")
-
-    named = cells.select(*(F.col(header).alias(field) for field, header in HEADERS[source].items()))
-    numbered = number_records(named, F.col("_metadata.file_path"), "position")
-    rows = numbered.select((F.col("position") + 1).alias("row_no"), *HEADERS[source])
+        raise ValueError(f"The {source} export at {path} lacks the columns {sorted(name for (name,) in missing)}")
+    files = segments.groupBy("source_name", "export_id").agg((F.max("running_records") - 1).alias("rows"))
+    earlier = with_running_totals(files, ["source_name"], "export_id", "rows")
+    earlier = settle(earlier.select("export_id", (F.col("running_rows") - F.col("rows")).alias("earlier_rows")))
+    records = export_records(segments).join(earlier, "export_id")
+    rows = records.select((F.col("earlier_rows") + F.col("record_no")).alias("row_no"), *HEADERS[source])
     return typed_fields(rows, F.format_string("record %d", "row_no"), strict)
+
+
+def cut_segments(blocks: DataFrame) -> DataFrame:
+    """Rows of ``export_blocks`` as stored segments, each with its ``lines`` and its file's column positions.
+
+    A line is a record with the line breaks after it. A quote that is never closed would make the rest of a file
+    one segment, so one of more than ``MAX_SEGMENT_CHARACTERS`` stops the job.
+    """
+    file, text = ["source_name", "export_id"], F.col("csv_text")
+    blocks = blocks.where(F.col("source_name").isin(*SOURCES))
+    cuts = _segment_cuts(blocks, file)
+    head, rest = F.left(text, F.col("cut")), F.substr(text, F.col("cut") + 1)
+    joined = blocks.join(cuts, [*file, "block_id"])
+    pieces = joined.select(*file, "block_id", F.inline(_on_both_sides(head, rest)))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("block_id", "piece"))).piece, "")
+    # A line break in front keeps a byte-order mark inside a file from being taken for the one at its start.
+    guarded = F.when(F.col("segment") == 0, text).otherwise(F.concat(F.lit("\n"), text))
+    segments = (
+        pieces.groupBy(*file, "segment")
+        .agg(whole.alias("csv_text"))
+        .select(*file, "segment", count_character(text, "\n").alias("line_feeds"), split_lines(guarded).alias("lines"))
+        .withColumn("records", F.size("lines"))
+    )
+    stored = materialize(segments, "segments")
+    totals = with_running_totals(stored.drop("lines"), file, "segment", "records", "line_feeds")
+    totals = materialize(totals.select(*file, "segment", "running_records", "running_line_feeds"), "segment-totals")
+    numbered = stored.join(totals, [*file, "segment"])
+    firsts = numbered.where((F.col("records") > 0) & (F.col("records") == F.col("running_records")))
+    headers = with_positions(firsts.select(*file, F.concat(F.lit("\n"), F.col("lines")[0]).alias("csv_text")))
+    return numbered.join(settle(headers.drop("csv_text")), file)
+
+
+def export_records(segments: DataFrame) -> DataFrame:
+    """``source_name, export_id, record_no, line_no`` and the text cells of every record after a header.
+
+    Files that lack a column of their layout give no records.
+    """
+    readable = segments.where(F.size("missing_columns") == 0)
+    records = readable.select("*", F.posexplode("lines").alias("place", "line"))
+    from_here = F.array_join(F.slice("lines", F.col("place") + 1, F.col("records")), "")
+    located = records.withColumns(
+        {
+            "record_no": F.col("running_records") - F.col("records") + F.col("place"),
+            "line_no": F.col("running_line_feeds") - count_character(from_here, "\n") + 1,
+        }
+    )
+    cells = with_cells(located.where(F.col("record_no") > 0), without_line_ends(F.col("line")))
+    return cells.select("source_name", "export_id", "record_no", "line_no", *HEADERS[BANK])
+
+
+def _segment_cuts(blocks: DataFrame, file: list[str]) -> DataFrame:
+    """Per block, the ``cut`` after its first line break outside quotes (0 if none), and the segment after it."""
+    text = F.col("csv_text")
+    measured = blocks.select(
+        *file,
+        "block_id",
+        F.length(text).alias("length"),
+        count_character(text, '"').alias("quotes"),
+        F.array(*(end_of_first_line(text, quoted) for quoted in (False, True))).alias("cuts"),
+    )
+    cut = F.col("cuts")[((F.col("running_quotes") - F.col("quotes")) % 2).cast("int")]
+    placed = with_running_totals(measured, file, "block_id", "quotes")
+    placed = placed.select(*file, "block_id", "length", cut.alias("cut"), (cut > 0).cast("int").alias("starts"))
+    cuts = materialize(with_running_totals(placed, file, "block_id", "starts"), "block-cuts")
+
+    lengths = cuts.select(*file, F.inline(_on_both_sides(F.col("cut"), F.col("length") - F.col("cut"))))
+    totals = lengths.groupBy(*file, "segment").agg(F.sum("piece").alias("length"))
+    if endless := totals.where(F.col("length") > MAX_SEGMENT_CHARACTERS).first():
+        raise ValueError(f"A {endless.source_name} record runs on for {endless.length:,} characters; is a quote open?")
+    return cuts.select(*file, "block_id", "cut", "running_starts")
+
+
+def _on_both_sides(head: Column, rest: Column) -> Column:
+    """What lies before a block's cut ends the segment before; what lies after it belongs to the block's own."""
+    sides = (F.col("running_starts") - 1, head), (F.col("running_starts"), rest)
+    return F.array(*(F.struct(segment.alias("segment"), piece.alias("piece")) for segment, piece in sides))
+
+
+def _read_blocks(spark: SparkSession, path: str, source: str) -> DataFrame:
+    """Files as blocks of a few lines. Spark splits them at any line feed, whether or not it is inside quotes."""
+    lines = spark.read.text(path, lineSep="\n").withColumn("path", F.col("_metadata.file_path"))
+    numbered = number_records(lines, F.col("path"), "position")
+    text = F.concat(F.array_join(F.sort_array(F.collect_list(F.struct("position", "value"))).value, "\n"), F.lit("\n"))
+    blocks = numbered.groupBy("path", quotient(F.col("position"), _LINES_PER_BLOCK))
+    files = settle(numbered.groupBy("path").agg(F.min("position").alias("export_id")))
+    return (
+        blocks.agg(F.min("position").alias("block_id"), text.alias("csv_text"))
+        .join(files, "path")
+        .select("block_id", "export_id", F.lit(source).alias("source_name"), "csv_text")
+    )

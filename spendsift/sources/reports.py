@@ -18,9 +18,11 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Replace ``path`` with CSV files, any number and size, whose names and lines follow ``order``."""
-    rows.orderBy(*order).write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
+def write_csv(
+    rows: DataFrame, path: str, order: Sequence[Column | str], columns: Sequence[Column | str] = ("*",)
+) -> None:
+    """Replace ``path`` with CSV files of ``columns``, any number and size, whose names and lines follow ``order``."""
+    rows.orderBy(*order).select(*columns).write.mode("overwrite").options(**_DIALECT).csv(path, header=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

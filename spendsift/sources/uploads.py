@@ -3,9 +3,10 @@
 Spark's CSV source applies one header to all files, so each upload is read as a single value and cut
 into records and cells by column expressions. That needs no shuffle and works on streams as well.
 
-An inbox has one folder per source, such as ``<inbox>/personal_finance/upload-17.csv``. The number is
-the file's id and gives the upload order; a file named otherwise is identified by a hash of its name.
-Spark passes over files of zero bytes, so these are neither loaded nor set aside.
+A file belongs to the source whose folder it lies in, at any depth. ``<inbox>/personal_finance/upload-17.csv``
+has the id 17, which gives the upload order and which both sources draw from one sequence. Any other file is
+identified by a hash of its path in the inbox. Every file is either loaded or set aside with a reason, but for
+those whose names start with a dot or an underscore: Spark takes them for unfinished.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendsift.functions.cells import null_if_missing, parse_decimal
+from spendsift.functions.cells import checked_user_id, is_bad_amount, null_if_missing, parse_decimal
 from spendsift.functions.csv_text import first_record, split_cells, split_records, unquote
 from spendsift.schemas import BANK, FINANCE, SOURCES
-from spendsift.sources.filesystem import require
+from spendsift.sources.filesystem import full_address, require
+from spendsift.workspace import local_frame
+
+# An upload is held as one value. Larger files belong to the bulk import, which splits them.
+MAX_UPLOAD_BYTES = 2**26
 
 # For each layout, the raw fields and the header of the column that holds each.
 HEADERS = {
@@ -47,29 +52,69 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_inbox(spark: SparkSession, inbox: str, sources: tuple[str, ...] = SOURCES) -> DataFrame:
-    """One row per uploaded file of ``sources``: ``file_id, source_name, file_name, csv_text``."""
-    return _load_inbox(spark, spark.read, inbox, sources)
+    """One row per file that is not another source's: ``file_id, source_name, file_name, csv_text, refusal``.
+
+    ``file_name`` is the path in the inbox. A file with a ``refusal`` has no text.
+    """
+    files = _load_inbox(spark, spark.read, inbox).unionByName(zero_byte_files(spark, inbox))
+    return files.where(F.col("source_name").isNull() | F.col("source_name").isin(*sources))
 
 
 def stream_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_inbox` as a stream of the files that arrive."""
+    """:func:`read_inbox` as a stream of the files that arrive, without the :func:`zero_byte_files`."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load_inbox(spark, reader, inbox, SOURCES)
+    return _load_inbox(spark, reader, inbox)
+
 
+def zero_byte_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The rows of :func:`read_inbox` for the files that Spark lists but, as they have no bytes, never scans."""
+    scanned = _scan(spark, spark.read, inbox)
+    listed = local_frame(spark, zip(scanned.inputFiles()), "address string")
+    names = listed.select(_path_in(spark, inbox, F.col("address")))
+    unscanned = names.join(scanned.select(_path_in(spark, inbox, F.col("_metadata.file_path"))), "file_name", "anti")
+    return _described(unscanned.withColumn("csv_text", F.lit("")))
 
-def _load_inbox(spark: SparkSession, reader, inbox: str, sources: tuple[str, ...]) -> DataFrame:
+
+def _scan(spark: SparkSession, reader, inbox: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(require(spark, inbox, "the inbox"), recursiveFileLookup=True, pathGlobFilter="*.csv")
-    source = F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*\z", 1)
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, r"\Aupload-(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
-    return files.where(source.isin(*sources)).select(
-        F.coalesce(number, F.xxhash64(source, name)).alias("file_id"),
+    return reader.load(require(spark, inbox, "the inbox"), recursiveFileLookup=True)
+
+
+def _load_inbox(spark: SparkSession, reader, inbox: str) -> DataFrame:
+    files = _scan(spark, reader, inbox).withColumn("file_name", _path_in(spark, inbox, F.col("_metadata.file_path")))
+    fits = F.col("length") <= MAX_UPLOAD_BYTES
+    opened = files.where(fits).select("file_name", F.col("content").cast("string").alias("csv_text"))
+    return _described(opened.unionByName(files.where(~fits).select("file_name"), allowMissingColumns=True))
+
+
+def _path_in(spark: SparkSession, inbox: str, address: Column) -> Column:
+    """The ``file_name`` of a file in the inbox, from its URI."""
+
+    def decoded(uri: Column) -> Column:
+        path = F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", "")
+        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+    root = decoded(F.lit(full_address(spark, inbox).rstrip("/")))
+    return F.substr(decoded(address), F.length(root) + 2).alias("file_name")
+
+
+def _described(files: DataFrame) -> DataFrame:
+    name, any_source = F.col("file_name"), "|".join(SOURCES)
+    source = F.nullif(F.regexp_extract(name, f"(?:^|/)({any_source})/", 1), F.lit(""))
+    number = F.regexp_extract(name, rf"\A(?:{any_source})/upload-(0|-?[1-9][0-9]*)\.csv\z", 1).try_cast("bigint")
+    refusal = (
+        F.when(source.isNull(), "unknown_source")
+        .when(~F.lower(name).endswith(".csv"), "not_csv")
+        .when(F.col("csv_text").isNull(), "too_large")
+    )
+    return files.select(
+        F.coalesce(number, F.xxhash64(name)).alias("file_id"),
         source.alias("source_name"),
-        name.alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
+        name,
+        F.when(refusal.isNull(), F.col("csv_text")).alias("csv_text"),
+        refusal.alias("refusal"),
     )
 
 
@@ -91,15 +136,33 @@ def _position(header: Column) -> Column:
     return F.coalesce(F.array_position("header", header), F.lit(0)).cast("int") - 1
 
 
+def with_positions(files: DataFrame) -> DataFrame:
+    """Add the ``missing_columns`` and, under the name of each raw field, its place in the file's records."""
+    positions = {
+        field: _position(_by_layout(*(F.lit(HEADERS[source].get(field)) for source in SOURCES)))
+        for field in HEADERS[BANK]
+    }
+    return _with_header(files).withColumns(positions).drop("header")
+
+
+def with_cells(records: DataFrame, record: Column) -> DataFrame:
+    """Replace the places of :func:`with_positions` by the text that ``record`` has there."""
+    cells = {field: unquote(F.get("cells", F.col(field))) for field in HEADERS[BANK]}
+    return records.withColumn("cells", split_cells(record)).withColumns(cells).drop("cells")
+
+
 def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that lack a column of their layout, with the names that they lack."""
-    return _with_header(files).where(F.size("missing_columns") > 0).drop("header")
+    """The files of an inbox that are not loaded, each with its ``reason`` and any ``missing_columns``."""
+    lacking = F.when(F.size("header") == 0, "empty").when(F.size("missing_columns") > 0, "missing_column")
+    judged = _with_header(files).withColumn("reason", F.coalesce("refusal", lacking))
+    return judged.where(F.size("missing_columns") > 0).drop("header", "refusal")
 
 
 def typed_fields(cells: DataFrame, whereabouts: Column, strict: bool) -> DataFrame:
     """Turn the text cells of raw fields into nulls and numbers.
 
-    An amount that is no number becomes null, or with ``strict`` fails the job with ``whereabouts``.
+    An amount that is no number becomes null. With ``strict`` it fails the job with ``whereabouts``, and so does
+    a fractional user id.
     """
     fields = [field for field in HEADERS[BANK] if field in cells.columns]
     present = cells.withColumns({field: null_if_missing(F.col(field)) for field in fields})
@@ -109,30 +172,20 @@ def typed_fields(cells: DataFrame, whereabouts: Column, strict: bool) -> DataFra
         numbers["amount"] = F.when(
             F.col("amount").isNotNull(), F.coalesce(numbers["amount"], F.raise_error(complaint))
         )
+        if "user_id" in numbers:
+            numbers["user_id"] = checked_user_id(numbers["user_id"], whereabouts)
     return present.withColumns(numbers)
 
 
 def parse_uploads(files: DataFrame, strict: bool = False) -> DataFrame:
     """The records of all files that have their layout's columns, as rows of ``RECORD_SCHEMA``."""
-    fields = list(HEADERS[BANK])
-    positions = {
-        field: _position(_by_layout(*(F.lit(HEADERS[source].get(field)) for source in SOURCES)))
-        for field in fields
-    }
     readable_records = F.when(F.size("missing_columns") == 0, split_records(F.col("csv_text")))
     records = (
-        _with_header(files)
-        .withColumns(positions)
-        .select("file_id", "source_name", *fields, F.posexplode(readable_records).alias("record_no", "record"))
+        with_positions(files)
+        .select("file_id", "source_name", *HEADERS[BANK], F.posexplode(readable_records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("cells", split_cells(F.col("record")))
-    )
-    cells = records.select(
-        "file_id",
-        "record_no",
-        "source_name",
-        *(unquote(F.get("cells", F.col(field))).alias(field) for field in fields),
     )
+    cells = with_cells(records, F.col("record")).select("file_id", "record_no", "source_name", *HEADERS[BANK])
     return typed_fields(cells, F.format_string("file %d, record %d", "file_id", "record_no"), strict)
 
 
@@ -142,9 +195,6 @@ def check_uploads(files: DataFrame) -> DataFrame:
     def amount_cell(record: Column, position: Column) -> Column:
         return F.get(split_cells(record), position)
 
-    def is_bad(cell: Column) -> Column:
-        return parse_decimal(cell).isNull() & null_if_missing(cell).isNotNull()
-
     record_count = F.greatest(F.size("records") - 1, F.lit(0))
     positions = F.array_repeat(_position(F.lit("Amount")), record_count)
     amounts = F.transform(F.zip_with(F.slice("records", 2, record_count), positions, amount_cell), unquote)
@@ -158,7 +208,7 @@ def check_uploads(files: DataFrame) -> DataFrame:
         _with_header(files)
         .withColumn("records", split_records(F.col("csv_text")))
         .withColumn("record_count", record_count.cast("bigint"))
-        .withColumn("bad_amounts", F.size(F.filter(amounts, is_bad)).cast("bigint"))
+        .withColumn("bad_amounts", F.size(F.filter(amounts, is_bad_amount)).cast("bigint"))
         .withColumn("status", status)
         .drop("csv_text", "header", "records")
     )

@@ -11,7 +11,7 @@ from spendsift.plans.cleaning import read_rulebook
 from spendsift.schemas import BANK, BUSINESS_KEY, FEED_TABLES, MERGED_COLUMNS, MERGED_SCHEMA
 from spendsift.sources.stored_table import StoredTable, month_of
 from spendsift.sources.tables import read_table, stream_table
-from spendsift.sources.uploads import RECORD_SCHEMA, parse_uploads, stream_inbox, unreadable_files
+from spendsift.sources.uploads import RECORD_SCHEMA, parse_uploads, stream_inbox, unreadable_files, zero_byte_files
 from spendsift.streaming.running import append_batch, read_appended, run_stream
 from spendsift.workspace import cached, fresh_folder, materialize
 
@@ -25,7 +25,8 @@ def stream_feed_files(
 ) -> DataFrame:
     """Watch an inbox and load each CSV file of either layout once.
 
-    Appends to ``raw_records``, and files that lack a column to ``set_aside_files``.
+    Appends to ``raw_records``, and files that are not loaded to ``set_aside_files``. Files without a byte
+    belong to no batch; they are listed afresh there, as batch -1.
     """
     out_dir = out_dir or fresh_folder(spark, "inbox-stream")
 
@@ -33,6 +34,7 @@ def stream_feed_files(
         with cached(files):
             append_batch(parse_uploads(files), out_dir, "raw_records", batch_id)
             append_batch(unreadable_files(files).hint("rebalance"), out_dir, "set_aside_files", batch_id)
+        append_batch(unreadable_files(zero_byte_files(spark, inbox)).hint("rebalance"), out_dir, "set_aside_files", -1)
 
     run_stream(stream_inbox(spark, inbox, files_per_batch), store_batch, out_dir, interval)
     return read_appended(spark, out_dir, "raw_records", RECORD_SCHEMA)

@@ -7,15 +7,16 @@ import csv
 import io
 import math
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
 
 from spendsift.functions.cells import MISSING_SPELLINGS
-from spendsift.plans.cleaning_sql import BANK_ROWS, with_rule
-from spendsift.schemas import BANK
+from spendsift.plans.cleaning_sql import BANK_ROWS, MERGED_ROWS, with_rule
+from spendsift.schemas import BANK, FEED_TABLES, LEDGER_COLUMNS
 from spendsift.sources.uploads import HEADERS
-from tests.support import read_rows, run_sql
+from tests.support import assert_same_rows, read_rows, run_sql, write_rows
 
 
 def _number(cell):
@@ -57,6 +58,51 @@ def upload_status(file):
     return {"file_id": file["file_id"], "record_count": len(records), "bad_amounts": bad, "status": status}
 
 
+def export_files(data_dir):
+    """The exports of the known sources as whole files, in their order."""
+    blocks = sorted(read_rows(data_dir, "export_blocks"), key=lambda block: block["block_id"])
+    return [
+        {"file_id": export_id, "source_name": source, "csv_text": "".join(block["csv_text"] for block in own)}
+        for (source, export_id), own in sorted(grouped(blocks, "source_name", "export_id").items())
+        if source in HEADERS
+    ]
+
+
+def _first_lines(file):
+    reader, line_no = csv.reader(io.StringIO(file["csv_text"].removeprefix("﻿"), newline="\n")), 1
+    for record in reader:
+        yield from [line_no] if record else []
+        line_no = reader.line_num + 1
+
+
+def check_load_errors(rows, data_dir):
+    expected = []
+    for file in export_files(data_dir):
+        header, records = _header_and_records(file)
+        if set(HEADERS[file["source_name"]].values()) <= set(header):
+            for record_no, (record, line_no) in enumerate(zip(records, list(_first_lines(file))[1:]), 1):
+                place, user = (file["source_name"], file["file_id"], record_no), _number(record.get("User ID"))
+                if "Amount" in record and _number(record["Amount"]) is None:
+                    expected.append((*place, "bad_amount", line_no, record["Amount"]))
+                if user is not None and not (user.is_integer() and -(2**63) <= user < 2**63):
+                    expected.append((*place, "bad_user_id", line_no, record["User ID"]))
+    assert sorted(tuple(row.values()) for row in rows) == expected
+
+
+def check_published_dataset(rows, data_dir):
+    with tempfile.TemporaryDirectory() as folder:
+        for source, table in FEED_TABLES.items():
+            records = enumerate(uploaded_records(export_files(data_dir), source))
+            received = [None] if source == BANK else []
+            write_rows(folder, table, [(no, *list(record.values())[2:], *received) for no, record in records])
+        for table in ("category_map", "merchant_rules"):
+            write_rows(folder, table, [tuple(row.values()) for row in read_rows(data_dir, table)])
+        place = "row_number() OVER (ORDER BY txn_date, source_name, row_no) AS sort_no"
+        expected = run_sql(f"SELECT {place}, {', '.join(LEDGER_COLUMNS[1:])} FROM ({MERGED_ROWS})", folder)
+    assert_same_rows([{name: row[name] for name in expected.column_names} for row in rows], expected.to_pylist())
+    check_split(rows)
+
+
 def grouped(rows, *keys):
     groups = defaultdict(list)
     for row in rows:
@@ -290,11 +336,11 @@ def check_svm_weights(rows, data_dir):
         assert row["objective"] / 1.05 <= bound, row["objective"] / bound
 
 
-def check_learning_curve(rows):
+def check_learning_curve(rows, min_accuracy=0.7):
     rows = sorted(rows, key=lambda row: row["epoch_no"])
     accuracies = [row["validation_accuracy"] for row in rows]
     assert [row["epoch_no"] for row in rows] == list(range(1, len(rows) + 1))
-    assert all(math.isfinite(row["train_loss"]) for row in rows)
+    assert all(math.isfinite(row["train_loss"]) for row in rows) and max(accuracies) >= min_accuracy
     assert [row["epoch_no"] for row in rows if row["is_best"]] == [accuracies.index(max(accuracies)) + 1]
     marks = "".join("s" if no and now < max(accuracies[:no]) + 1e-4 else "-" for no, now in enumerate(accuracies))
     assert "s" * 10 not in marks[:-1] and (marks.endswith("s" * 10) or len(marks) == 300), marks
@@ -306,3 +352,14 @@ def check_search(rows, candidates, min_f1=0.65, folds=3):
     assert best["mean_f1"] == max(row["mean_f1"] for row in rows) >= min_f1, best
     for row in rows:
         assert len(row["fold_f1"]) == folds and math.isclose(row["mean_f1"], sum(row["fold_f1"]) / folds)
+
+
+def check_feature_search(rows, data_dir, candidates=12, folds=3):
+    check_search(rows, candidates, folds=folds)
+    texts = [re.findall("[a-z0-9]{2,}", (row["description"] or "").lower()) for row in read_rows(data_dir, "train_set")]
+    for row in rows:
+        lengths = range(1, row["max_words"] + 1)
+        terms = [[" ".join(text[at : at + n]) for n in lengths for at in range(len(text) - n + 1)] for text in texts]
+        occurrences, holders = (Counter(term for own in terms for term in kind(own)) for kind in (list, set))
+        ranked = sorted((-occurrences[term], term) for term in holders if holders[term] >= row["min_rows"])[: row["cap"]]
+        assert (row["terms"], row["text_entries"]) == (len(ranked), sum(holders[term] for _, term in ranked))

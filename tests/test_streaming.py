@@ -12,7 +12,7 @@ from spendsift.plans.cleaning_sql import MERGED_ROWS
 from spendsift.schemas import BANK, FINANCE
 from spendsift.sources.tables import read_table
 from spendsift.streaming import ingestion, monitoring, results_sql, scoring
-from tests.brute_force import uploaded_records
+from tests.brute_force import upload_status, uploaded_records
 from tests.odd_rows import bank_row, finance_row
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, read_rows, rows_of, write_inbox
 
@@ -89,7 +89,8 @@ def test_each_upload_is_loaded_once(spark, data_dir, tmp_path, out_dir):
         ingestion.stream_feed_files(spark, inbox, out_dir)
     records = ingestion.stream_feed_files(spark, write_inbox(inbox, files[1::2]), out_dir)
     assert_same_rows(rows_of(records), uploaded_records(files))
-    assert all(file["missing_columns"] for file in read_rows(out_dir, "set_aside_files"))
+    unreadable = [file["file_id"] for file in files if upload_status(file)["status"] in ("empty", "missing_column")]
+    assert sorted(file["file_id"] for file in read_rows(out_dir, "set_aside_files")) == sorted(unreadable)
 
 
 def test_streamed_predictions_equal_those_of_the_saved_model(spark, data_dir, out_dir):

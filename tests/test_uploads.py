@@ -3,12 +3,12 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from spendsift.plans.dataset import build_dataset
-from spendsift.plans.uploads import import_exports, read_bank_csv, read_finance_csv, validate_feed_files
+from spendsift.plans.cleaning import clean_bank_feed
+from spendsift.plans.uploads import read_bank_csv, read_finance_csv, validate_feed_files
 from spendsift.schemas import BANK, FINANCE
-from spendsift.sources.exports import read_export
+from spendsift.sources import uploads
 from tests.brute_force import upload_status, uploaded_records
-from tests.odd_rows import BANK_HEADER, FINANCE_HEADER
+from tests.odd_rows import BANK_HEADER, FINANCE_HEADER, bank_row
 from tests.support import assert_same_rows, read_rows, rows_of, session_settings, write_inbox
 
 
@@ -18,12 +18,40 @@ def test_an_inbox_is_read_record_for_record(spark, data_dir, tmp_path, out_dir,
     records = job(spark, write_inbox(tmp_path / "inbox", files), out_dir)
     assert_same_rows(rows_of(records), uploaded_records(files, source))
 
-    # A file of zero bytes never reaches a Spark job.
-    statuses = [upload_status(file) for file in files if file["source_name"] == source and file["csv_text"]]
+    statuses = [upload_status(file) for file in files if file["source_name"] == source]
     unreadable = {file["file_id"] for file in statuses if file["status"] in ("empty", "missing_column")}
     assert {file["file_id"] for file in read_rows(out_dir, "set_aside_files")} == unreadable
 
 
+def test_every_file_is_loaded_or_set_aside_under_an_id_of_its_own(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(uploads, "MAX_UPLOAD_BYTES", 200)
+    inbox, statement = tmp_path / "in box+é", f"{FINANCE_HEADER}\na,b,c,1,d\n"
+    loaded = ["{}/MARCH.CSV", "{}/2024/upload-9.csv", "{}/upload-9.csv", "jan/{}/50% a.csv", "feb/{}/50% a.csv"]
+    refused = {
+        f"{FINANCE}/no tes+é.csv": ("", "empty"),
+        f"{FINANCE}/notes.txt": (statement, "not_csv"),
+        f"{FINANCE}/year.csv": (statement * 9, "too_large"),
+        "stray.csv": (statement, "unknown_source"),
+    }
+    texts = {name.format(FINANCE): statement for name in loaded} | {name: text for name, (text, _) in refused.items()}
+    for name, text in texts.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(text)
+    ids = [row.file_id for row in read_finance_csv(spark, str(inbox), out_dir).collect()]
+    assert len(set(ids)) == len(ids) == len(loaded) and 9 in ids
+    reasons = sorted((file["file_name"], file["reason"]) for file in read_rows(out_dir, "set_aside_files"))
+    assert reasons == [(name, reason) for name, (_, reason) in refused.items()]
+
+
+def test_strict_jobs_name_a_fractional_user_id(spark, tmp_path, make_tables):
+    file = {"file_id": 7, "source_name": BANK, "csv_text": f"{BANK_HEADER}\n17.0\nguest\n1.5\n"}
+    with pytest.raises(PySparkException, match=r"1.5 is not a whole number \(file 7, record 3\)"):
+        read_bank_csv(spark, write_inbox(tmp_path / "inbox", [file]), strict=True).collect()
+    data_dir = make_tables(bank_feed=[bank_row(1, user_id=float("nan")), bank_row(2, user_id=2.5)], category_map=[])
+    with pytest.raises(PySparkException, match=r"2.5 is not a whole number \(row 2\)"):
+        clean_bank_feed(spark, data_dir, strict=True).collect()
+
+
 def test_a_missing_inbox_stops_the_job(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="the inbox"):
         read_bank_csv(spark, str(tmp_path / "nowhere"))
@@ -40,28 +68,3 @@ def test_validation_gives_each_file_its_status(spark, data_dir, out_dir):
     assert_same_rows(rows_of(validate_feed_files(spark, data_dir, out_dir)), expected)
     refused = {file["file_id"]: file["status"] for file in read_rows(out_dir, "refused_files")}
     assert refused == {file["file_id"]: file["status"] for file in expected if file["status"] != "ok"}
-
-
-def test_an_export_keeps_its_order_when_many_tasks_read_it(spark, tmp_path):
-    lines = [FINANCE_HEADER, *(f'2021-03-04,"nails, 5""",Rent,{no},Expense' for no in range(1, 1_001))]
-    (tmp_path / "finance.csv").write_text("\n".join(lines))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        rows = read_export(spark, str(tmp_path / "finance.csv"), FINANCE).collect()
-    assert sorted((row.row_no, row.amount) for row in rows) == [(no, no) for no in range(1, 1_001)]
-
-
-def test_an_export_must_have_its_columns(spark, tmp_path):
-    (tmp_path / "bank.csv").write_text(FINANCE_HEADER)
-    with pytest.raises(ValueError, match="User ID"):
-        read_export(spark, str(tmp_path / "bank.csv"), BANK)
-
-
-def test_two_exports_are_enough_to_build_a_dataset(spark, tmp_path, out_dir):
-    (tmp_path / "finance.csv").write_text(f'{FINANCE_HEADER}\n2020-01-02,"Flat,\n""March""",Rent,-900,Expense\n')
-    bank = [BANK_HEADER, "1,1/2/2018,Starbucks,3.5,debit,Music,Checking", "1,1/3/2018,N/A,4,debit,Music,Checking"]
-    (tmp_path / "bank.csv").write_text("\r\n".join(bank))
-    data_dir = str(tmp_path / "data")
-    counts = import_exports(spark, data_dir, str(tmp_path / "finance.csv"), str(tmp_path / "bank.csv"))
-    assert dict(counts.collect()) == {FINANCE: 1, BANK: 2}
-    labels = build_dataset(spark, data_dir, out_dir).select("description", "category").collect()
-    assert dict(labels) == {"flat march": "Housing", "starbucks": "Food & Dining"}
