@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendsift.functions.text import phrases, tokens
@@ -19,20 +20,21 @@ DEFAULT_MAX_TERMS = 5_000
 
 @dataclass(frozen=True)
 class VocabularySettings:
-    """How many terms to keep, how many rows a term must occur in, and its most words."""
+    """How many terms to keep, how many rows a term must occur in, and its most and fewest words."""
 
     max_terms: int = DEFAULT_MAX_TERMS
     min_rows: int = 2
     max_words: int = 2
+    min_words: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.max_terms, self.min_rows, self.max_words) < 1:
-            raise ValueError(f"Vocabulary settings must be positive: {self}")
+        if min(self.max_terms, self.min_rows, self.min_words) < 1 or self.max_words < self.min_words:
+            raise ValueError(f"Vocabulary settings must be positive, with min_words at most max_words: {self}")
 
 
-def with_terms(rows: DataFrame, max_words: int) -> DataFrame:
-    """Add ``terms``: the description's words and its phrases of up to ``max_words`` words."""
-    by_length = (phrases(F.col("words"), length) for length in range(1, max_words + 1))
+def with_terms(rows: DataFrame, settings: VocabularySettings) -> DataFrame:
+    """Add ``terms``: the description's runs of ``min_words`` to ``max_words`` words."""
+    by_length = (phrases(F.col("words"), length) for length in range(settings.min_words, settings.max_words + 1))
     worded = rows.withColumn("words", tokens("description"))
     return worded.withColumn("terms", F.concat(*by_length)).drop("words")
 
@@ -43,20 +45,29 @@ def learn_vocabulary(train: DataFrame, settings: VocabularySettings) -> DataFram
     Ties at the cap go to the first term by code point. Spark ML's ``CountVectorizer`` leaves them to
     chance, which would give another model on every run.
     """
+    return choose_terms(count_terms(train, settings), train.groupBy().count().scalar(), settings)
+
+
+def count_terms(train: DataFrame, settings: VocabularySettings) -> DataFrame:
+    """Every ``term`` of the training rows, with the rows that hold it (``doc_count``) and its ``occurrences``."""
     is_occurrence = F.col("position") < F.col("term_count")
     # Each row lists its terms twice: as they occur, and then once each.
     listed = F.concat("terms", F.array_distinct("terms"))
-    kept = (
-        with_terms(spread(train).select("description"), settings.max_words)
+    return (
+        with_terms(spread(train).select("description"), settings)
         .withColumn("term_count", F.size("terms"))
         .select("term_count", F.posexplode(listed).alias("position", "term"))
         .groupBy("term")
         .agg(F.count_if(~is_occurrence).alias("doc_count"), F.count_if(is_occurrence).alias("occurrences"))
-        .where(F.col("doc_count") >= settings.min_rows)
-        .orderBy(F.desc("occurrences"), "term")
-        .limit(settings.max_terms)
     )
-    row_count = train.groupBy().count().scalar()
+
+
+def choose_terms(counts: DataFrame, row_count: Column, settings: VocabularySettings) -> DataFrame:
+    """:func:`learn_vocabulary` from the term counts of ``row_count`` rows, which may cover other term lengths too."""
+    fits = F.size(F.split("term", " ")).between(settings.min_words, settings.max_words)
+    # As one condition on the counts, the length is tested once per term and not pushed down to every occurrence.
+    eligible = counts.where(F.when(F.col("doc_count") >= settings.min_rows, fits.cast("int")) > 0)
+    kept = eligible.orderBy(F.desc("occurrences"), "term").limit(settings.max_terms)
     return kept.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("slot"),
@@ -66,12 +77,12 @@ def learn_vocabulary(train: DataFrame, settings: VocabularySettings) -> DataFram
     )
 
 
-def with_term_counts(rows: DataFrame, vocabulary: Sequence[str], max_words: int) -> DataFrame:
+def with_term_counts(rows: DataFrame, vocabulary: Sequence[str], settings: VocabularySettings) -> DataFrame:
     """Add ``terms``, and for those in ``vocabulary`` their ascending ``slots`` there and their ``counts``.
 
     The last two also come as the Spark ML vector ``tf``. Terms are looked up in place, without a shuffle.
     """
-    counted = _term_counter(rows.sparkSession, vocabulary).transform(with_terms(spread(rows), max_words))
+    counted = _term_counter(rows.sparkSession, vocabulary).transform(with_terms(spread(rows), settings))
     return counted.withColumns({"slots": F.unwrap_udt("tf")["indices"], "counts": F.unwrap_udt("tf")["values"]})
 
 
@@ -84,24 +95,29 @@ def _term_counter(spark: SparkSession, vocabulary: Sequence[str]) -> CountVector
 
 @dataclass(frozen=True)
 class TermWeights:
-    """A fitted vocabulary: at most ``max_terms`` terms in slot order, and the idf of each."""
+    """A fitted vocabulary: its terms in slot order, the idf of each, and the settings that chose them."""
 
     terms: list[str]
     idf: list[float]
-    max_words: int
+    settings: VocabularySettings
 
     @classmethod
     def fit(cls, train: DataFrame, settings: VocabularySettings) -> TermWeights:
         """Learn the vocabulary from the descriptions of ``train``."""
-        vocabulary = learn_vocabulary(train, settings).select("term", "idf").toArrow().sort_by("term")
-        return cls(vocabulary["term"].to_pylist(), vocabulary["idf"].to_pylist(), settings.max_words)
+        return cls.of(learn_vocabulary(train, settings).select("term", "idf").toArrow(), settings)
+
+    @classmethod
+    def of(cls, vocabulary: pa.Table, settings: VocabularySettings) -> TermWeights:
+        """From the rows of :func:`learn_vocabulary`."""
+        ordered = vocabulary.sort_by("term")
+        return cls(ordered["term"].to_pylist(), ordered["idf"].to_pylist(), settings)
 
     def transform(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the entries ``(1 + ln tf) * idf`` of each description, scaled to length 1. No shuffle."""
         if not self.terms:
             return rows.withColumn(output, F.array().cast(ENTRIES_TYPE))
         times_idf = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="tf", outputCol="tf_idf")
-        counted = times_idf.transform(with_term_counts(rows, self.terms, self.max_words))
+        counted = times_idf.transform(with_term_counts(rows, self.terms, self.settings))
         products = F.unwrap_udt("tf_idf")["values"]
         dampened = F.zip_with("counts", products, lambda count, product: product / count * (1 + F.log(count)))
         weighted = counted.select(*rows.columns, "slots", dampened.alias("weights"))

@@ -4,6 +4,7 @@ from spendsift.plans import (
     balancing,
     cleaning,
     dataset,
+    diagnostics,
     evaluation,
     experiments,
     features,
@@ -25,6 +26,7 @@ JOBS = (
     uploads.read_finance_csv,
     uploads.read_bank_csv,
     uploads.validate_feed_files,
+    uploads.strict_load_errors,
     cleaning.clean_finance_feed,
     cleaning.clean_bank_feed,
     cleaning.normalize_descriptions,
@@ -33,6 +35,7 @@ JOBS = (
     cleaning.cleaning_funnel,
     dataset.build_dataset,
     dataset.build_dataset_no_denoise,
+    dataset.publish_csv_dataset,
     ledger.drop_duplicates,
     ledger.merge_into_ledger,
     ledger.export_sorted_ledger,
@@ -87,6 +90,8 @@ JOBS = (
     experiments.compare_models,
     experiments.out_of_fold_predictions,
     experiments.compare_balancing,
+    diagnostics.tune_feature_settings,
+    diagnostics.input_importance,
     scoring.score_bank_feed,
     stages.run_all_stages,
     evaluation.model_metrics,
@@ -96,6 +101,7 @@ JOBS = (
     evaluation.ablation_deltas,
     evaluation.model_leaderboard,
     evaluation.class_scores_by_source,
+    evaluation.paired_run_comparison,
     ingestion.stream_feed_files,
     ingestion.stream_clean_bank_feed,
     ingestion.stream_merge_feeds,

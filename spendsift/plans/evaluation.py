@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendsift.functions.numbers import ratio
 from spendsift.operators import metrics
 from spendsift.operators.classes import count_classes
 from spendsift.plans.scorecards import write_classification_report, write_confusion_matrix
@@ -21,6 +22,9 @@ RUN = ["run_id"]
 # Scores are ranked at this many decimals, so that the order of a sum cannot decide a tie.
 _RANKING_DECIMALS = 9
 
+# The chi-square value with one degree of freedom that chance exceeds in 5% of all cases.
+_CRITICAL_CHI_SQUARE = 3.841
+
 
 def _logged_counts(spark: SparkSession, data_dir: str, runs: DataFrame | None = None, *by: str) -> DataFrame:
     """Confusion counts per run, of all runs or only of ``runs``, whose rows are picked before the shuffle."""
@@ -122,3 +126,45 @@ def class_scores_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each class of each test run per source, to show where descriptions carry no signal."""
     counts = _logged_counts(spark, data_dir, _test_runs(spark, data_dir), "source_name")
     return metrics.class_scores(counts, [*RUN, "source_name"])
+
+
+def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two test runs on the transactions that both scored, and apply McNemar's test to their gap.
+
+    Only runs that agree on ``denoised`` are compared. A transaction for which a run logged differing rows is
+    left out of that run's comparisons.
+    """
+    runs = _test_runs(spark, data_dir).select("run_id", "denoised")
+    log = read_table(spark, data_dir, "prediction_log").dropna(subset=["true_category", "predicted_category"])
+    logged = F.struct("source_name", "true_category", "predicted_category")
+    # A transaction has one answer per run. Transactions that all runs answered alike are counted before any
+    # pair is formed, so the pairs follow the number of patterns and not that of the transactions.
+    patterns = (
+        log.join(runs, RUN)
+        .groupBy("txn_id", "run_id", "denoised")
+        .agg(F.min(logged).alias("row"), F.max(logged).alias("last_row"))
+        .where(F.col("row") == F.col("last_row"))
+        .groupBy("txn_id", "denoised", "row.true_category")
+        .agg(F.sort_array(F.collect_list(F.struct("run_id", "row.predicted_category"))).alias("answers"))
+        .groupBy("true_category", "answers")
+        .count()
+    )
+    a, b = F.col("a"), F.col("b")
+    pairs = patterns.withColumn("a", F.explode("answers")).withColumn("b", F.explode("answers"))
+    a_right, b_right = (answer.predicted_category == F.col("true_category") for answer in (a, b))
+    outcomes = {
+        "shared_rows": F.lit(True),
+        "both_right": a_right & b_right,
+        "only_a": a_right & ~b_right,
+        "only_b": ~a_right & b_right,
+        "both_wrong": ~a_right & ~b_right,
+        "same_prediction": a.predicted_category == b.predicted_category,
+    }
+    lead, disputed = F.col("only_a") - F.col("only_b"), F.col("only_a") + F.col("only_b")
+    return (
+        pairs.where(a.run_id < b.run_id)
+        .groupBy(a.run_id.alias("run_a"), b.run_id.alias("run_b"))
+        .agg(*(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in outcomes.items()))
+        .withColumns({"accuracy_gap": lead / F.col("shared_rows"), "chi_square": ratio(lead**2, disputed)})
+        .withColumn("is_significant", F.col("chi_square") > _CRITICAL_CHI_SQUARE)
+    )

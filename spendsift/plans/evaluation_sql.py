@@ -94,3 +94,23 @@ CLASS_SCORES_BY_SOURCE = f"""
 SELECT * FROM ({_class_scores("run_id, source_name")})
 WHERE run_id IN (SELECT run_id FROM model_runs WHERE fold_no IS NULL)
 """
+
+PAIRED_RUNS = f"""
+WITH answers AS (
+    SELECT txn_id, run_id, denoised, true_category, predicted_category, true_category = predicted_category AS is_right
+    FROM ({_LOG}) JOIN model_runs USING (run_id)
+    WHERE fold_no IS NULL
+    QUALIFY count(*) OVER (PARTITION BY run_id, txn_id) = 1
+)
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared_rows,
+    count(*) FILTER (a.is_right AND b.is_right) AS both_right,
+    count(*) FILTER (a.is_right AND NOT b.is_right) AS only_a,
+    count(*) FILTER (NOT a.is_right AND b.is_right) AS only_b,
+    count(*) FILTER (NOT a.is_right AND NOT b.is_right) AS both_wrong,
+    count(*) FILTER (a.predicted_category = b.predicted_category) AS same_prediction,
+    (only_a - only_b) / shared_rows AS accuracy_gap,
+    pow(only_a - only_b, 2) / greatest(only_a + only_b, 1) AS chi_square, chi_square > 3.841 AS is_significant
+FROM answers a JOIN answers b USING (txn_id, denoised, true_category)
+WHERE a.run_id < b.run_id
+GROUP BY a.run_id, b.run_id
+"""

@@ -26,13 +26,14 @@ from spendsift.features.text import (
 from spendsift.functions.calendar import calendar_columns
 from spendsift.functions.cells import parse_us_date
 from spendsift.functions.numbers import ratio
+from spendsift.neighbors.approximate import WINDOW_ROWS
 from spendsift.neighbors.classmates import DEFAULT_NEIGHBORS
 from spendsift.operators.classes import count_classes
 from spendsift.plans.splitting import read_splits, unite_splits
 from spendsift.schemas import DEFAULT_SEED
 from spendsift.sources.reports import write_report
 from spendsift.sources.tables import read_table, write_table
-from spendsift.workspace import concurrently, fresh_folder, local_frame, materialize
+from spendsift.workspace import concurrently, fresh_folder, local_frame, materialize, releasing
 
 logger = logging.getLogger(__name__)
 
@@ -47,24 +48,31 @@ def prepare_features(
     oversample: bool = True,
     neighbors: int = DEFAULT_NEIGHBORS,
     seed: int = DEFAULT_SEED,
+    min_rows: int = VocabularySettings.min_rows,
+    min_words: int = VocabularySettings.min_words,
+    max_words: int = VocabularySettings.max_words,
+    window: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Fit the features on the training split, apply them to both splits, and list every value by name.
 
+    A term has ``min_words`` to ``max_words`` words and occurs in ``min_rows`` training rows or more.
     Writes the ``preprocessor`` and the labelled matrices ``train_features`` and ``test_features``.
     With ``oversample``, the training matrix also gets the synthetic rows that balance its classes.
     """
     out_dir = out_dir or fresh_folder(spark, "features")
     train, test = read_splits(spark, data_dir)
-    preprocessor = Preprocessor.fit(train, VocabularySettings(max_terms))
+    preprocessor = Preprocessor.fit(train, VocabularySettings(max_terms, min_rows, max_words, min_words))
 
     def write_training_matrix() -> DataFrame:
         vectors = preprocessor.labelled_vectors(train)
         if not oversample:
             return write_table(vectors, out_dir, "train_features")
-        vectors = materialize(vectors, "training-vectors")
         plan = SmotePlan.for_classes(preprocessor.labels.code_sizes, neighbors)
-        write_table(with_synthetic(vectors, synthesize(vectors, plan, seed)), out_dir, "train_features")
-        return vectors
+        with releasing(spark):
+            vectors = materialize(vectors, "training-vectors")
+            balanced = with_synthetic(vectors, synthesize(vectors, plan, seed, window))
+            stored = write_table(balanced, out_dir, "train_features")
+        return stored.where(F.col("row_id").isNotNull()).select(*vectors.columns)
 
     train_vectors, test_vectors, _ = concurrently(
         spark,
@@ -162,7 +170,7 @@ def vocabulary_coverage(
 
     within_cap = F.zip_with("slots", "counts", lambda rank, count: F.when(rank < F.col("cap"), count).otherwise(0))
     return (
-        with_term_counts(test, ranked, VocabularySettings.max_words)
+        with_term_counts(test, ranked, VocabularySettings())
         .withColumn("cap", F.explode(F.lit(sorted(set(caps)))))
         .withColumn("known", F.aggregate(within_cap, F.lit(0.0), lambda total, count: total + count).cast("bigint"))
         .groupBy("cap", "category")

@@ -61,6 +61,13 @@ def test_only_training_rows_are_oversampled_and_the_preprocessor_reloads(spark,
     assert_same_rows(rows_of(preprocessor.labelled_vectors(test)), read_rows(out_dir, "test_features"))
 
 
+def test_term_lengths_and_the_least_row_count_reach_the_features(spark, make_tables):
+    data_dir = make_tables(train_set=described("ab cd ef gh"), test_set=[])
+    values = features.prepare_features(spark, data_dir, oversample=False, min_rows=1, min_words=3, max_words=3)
+    terms = {row.feature for row in values.where("feature LIKE 'text%'").collect()}
+    assert terms == {"text__ab cd ef", "text__cd ef gh"}
+
+
 def test_a_missing_split_is_named(spark, make_tables):
     with pytest.raises(FileNotFoundError, match="test_set .build_dataset writes it"):
         features.prepare_features(spark, make_tables(train_set=[]))
