@@ -32,13 +32,13 @@ class _StoreOnce(argparse.Action):
         setattr(namespace, self.dest, values)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser whose result holds the ``job`` and the arguments that were given for it."""
     parser = argparse.ArgumentParser(prog="spendsift", description="Clean, relabel and classify money transactions.")
     parser.add_argument("--master", help="Spark master, such as 'local[*]'; by default that of spark-submit")
     parser.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(job.__name__, help=summary, description=description), job)
@@ -64,9 +64,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job, and show or store its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, master, result_path = (arguments.pop(name) for name in ("job", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendsift").setLevel(logging.INFO)

@@ -69,7 +69,7 @@ def export_files(data_dir):
 
 
 def _first_lines(file):
-    reader, line_no = csv.reader(io.StringIO(file["csv_text"].removeprefix("﻿"), newline="\n")), 1
+    reader, line_no = csv.reader(io.StringIO(file["csv_text"].removeprefix("\ufeff"), newline="\n")), 1
     for record in reader:
         yield from [line_no] if record else []
         line_no = reader.line_num + 1
@@ -361,5 +361,6 @@ def check_feature_search(rows, data_dir, candidates=12, folds=3):
         lengths = range(1, row["max_words"] + 1)
         terms = [[" ".join(text[at : at + n]) for n in lengths for at in range(len(text) - n + 1)] for text in texts]
         occurrences, holders = (Counter(term for own in terms for term in kind(own)) for kind in (list, set))
-        ranked = sorted((-occurrences[term], term) for term in holders if holders[term] >= row["min_rows"])[: row["cap"]]
-        assert (row["terms"], row["text_entries"]) == (len(ranked), sum(holders[term] for _, term in ranked))
+        ranked = sorted((-occurrences[term], term) for term in holders if holders[term] >= row["min_rows"])
+        entries = [holders[term] for _, term in ranked[: row["cap"]]]
+        assert (row["terms"], row["text_entries"]) == (len(entries), sum(entries))

@@ -17,8 +17,8 @@ from tests.odd_rows import BANK_HEADER, FINANCE_HEADER
 from tests.support import read_report, rows_of, session_settings
 
 AWKWARD_BANK_FILE = (
-    f'﻿\r\n{BANK_HEADER}\r\n\r\n1.5,1/2/2020,"two\r\n\nlines, ""quoted""",$1,debit,Rent,Checking\r\n\n\n'
-    '﻿2.5,1/2/2020,"\n9.5,1/2/2020,pasted,$9,debit\n"," 1,5 "\nguest,,,NA\n17.0\n1e19,1/3/2020,😀,"x"'
+    f'\ufeff\r\n{BANK_HEADER}\r\n\r\n1.5,1/2/2020,"two\r\n\nlines, ""quoted""",$1,debit,Rent,Checking\r\n\n\n'
+    '\ufeff2.5,1/2/2020,"\n9.5,1/2/2020,pasted,$9,debit\n"," 1,5 "\nguest,,,NA\n17.0\n1e19,1/3/2020,😀,"x"'
 )
 
 

@@ -1,5 +1,7 @@
 """Jobs on a prepared matrix, compared with dense linear algebra."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -70,17 +72,16 @@ def test_training_stops_early_and_keeps_the_best_epoch(spark, larger_dir, out_di
     assert accuracy == pytest.approx(max(epoch["validation_accuracy"] for epoch in curve))
 
 
-def test_sums_count_every_row_once_and_do_not_depend_on_the_tasks(spark, larger_dir, monkeypatch):
-    vectors, results = LabelledVectors.of(matrices.read_matrix(spark, larger_dir)), []
-    width = len(vectors.columns)
+def rows_and_column_sums(width, block):
+    return [np.array([len(block.labels)]), np.bincount(block.vectors.slots, block.vectors.weights / 3, width)]
 
-    def measure(block):
-        return [np.array([len(block.labels)]), np.bincount(block.vectors.slots, block.vectors.weights / 3, width)]
 
+def test_sums_count_every_row_once_and_do_not_depend_on_the_tasks(spark, larger_dir, monkeypatch):
+    vectors, results = LabelledVectors.of(matrices.read_matrix(spark, larger_dir)), []
     for blocks_per_task in (64, 2):
         monkeypatch.setattr(sharded, "_MAX_BLOCKS_PER_TASK", blocks_per_task)
         with ShardedMatrix.pack(vectors, block_rows=50) as matrix:
-            results.append([part.tolist() for part in matrix.total(measure)])
+            results.append([part.tolist() for part in matrix.total(partial(rows_and_column_sums, matrix.width))])
     assert results[0] == results[1] and results[0][0] == [len(read_rows(larger_dir, "feature_rows"))]
 
 
