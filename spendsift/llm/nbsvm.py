@@ -94,7 +94,8 @@ class NbsvmClassifier:
 
     def probability(self, spark: SparkSession, text: Column | str) -> Column:
         """For each whole text, the probability of label 1. A null text is scored as an empty one."""
-        featurize, machine, slope, intercept = self.featurize, broadcast(spark, self.machine), self.slope, self.intercept
+        featurize, slope, intercept = self.featurize, self.slope, self.intercept
+        machine = broadcast(spark, self.machine)
 
         def classify_texts(texts: pa.Array) -> pa.Array:
             return pa.array(_sigmoid(slope * machine.value.margins(featurize(texts)) + intercept))
@@ -105,7 +106,8 @@ class NbsvmClassifier:
 def log_count_ratios(columns: Ragged, positive: np.ndarray, min_deviations: float) -> np.ndarray:
     """For each column, the log of its smoothed share of positive rows over that of negative rows; 0 if in doubt."""
     sizes = np.array([[positive.sum()], [(~positive).sum()]])
-    counts = np.array([np.bincount(columns.take(rows).values, minlength=2**COLUMN_BITS) for rows in (positive, ~positive)])
+    by_class = columns.take(positive), columns.take(~positive)
+    counts = np.array([np.bincount(rows.values, minlength=2**COLUMN_BITS) for rows in by_class])
     seen = np.flatnonzero(counts.any(axis=0)) if sizes.all() else []
     counts, ratios = counts[:, seen], np.zeros(2**COLUMN_BITS, np.float32)
     shares, overall = (counts + 1) / (sizes + 2), (counts.sum(axis=0) + 1) / (sizes.sum() + 2)

@@ -124,7 +124,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For each embedding whose id is a multiple of ``query_every``, find the ``k`` highest inner products."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantize("embedding", 256).alias("vector"))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 

@@ -45,5 +45,6 @@ def stem_features(texts: pa.Array) -> Ragged:
     features = [whole.with_values(~whole.values)]
     for length in _STEM_BYTES:
         stems = starts.where(lengths >= length)
-        features.append(stems.with_values(hash_spans(words.text.values, stems.values, np.full_like(stems.values, length))))
+        hashes = hash_spans(words.text.values, stems.values, np.full_like(stems.values, length))
+        features.append(stems.with_values(hashes))
     return indicator_columns(features, COLUMN_BITS)

@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "One",
     "one",
     "12345 !!!",
-    "İSTANBUL Straße ǅ K no break\x1c\x00 nul",
-    "😀 emoji 👩‍👩‍👧 中文文本 ﻿",
+    "İSTANBUL Straße ǅ K\u00a0no\u2003break\x1c\x00 nul",
+    "😀 emoji 👩\u200d👩\u200d👧 中文文本 \ufeff",
     "x" * 70_000,
     "again and " * 30_000,
 ]

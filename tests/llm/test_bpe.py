@@ -52,8 +52,8 @@ def test_automaton_agrees_with_merging_on_every_short_word(seed):
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer):
     draw, library = random.Random(0), library_tokenizer()
-    pieces = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", " ", "᠎", "<|endoftext|>", "<|", "²", "Ⅷ"]
-    pieces += ["the", "ing", "é", "é", "中", "😀", "0", "2024", "....", "=" * 70, "\x00", "\U0010ffff"]
+    pieces = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\u00a0", "\u180e", "<|endoftext|>", "<|", "²", "Ⅷ"]
+    pieces += ["the", "ing", "é", "e\u0301", "中", "😀", "0", "2024", "....", "=" * 70, "\x00", "\U0010ffff"]
     texts = [*ODD_TEXTS * 2, *(prose(1, 2_000, language) for language in SYLLABLES), Path(__file__).read_text("utf-8")]
     texts += ["".join(draw.choices(pieces, k=30)) for _ in range(500)]
     texts += [library.decode(draw.choices(range(50_257), k=50), skip_special_tokens=False) for _ in range(500)]

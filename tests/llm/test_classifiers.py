@@ -24,7 +24,8 @@ def labels(spark, values):
 
 def junk(seed):
     words = prose(seed).split()
-    return [" | ".join(words), " ".join(f"{word.upper()}!!" for word in words), " ".join(sorted(words[:8] * 10))][seed % 3]
+    menu, shouting, stutter = " | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:8] * 10))
+    return [menu, shouting, stutter][seed % 3]
 
 
 def insulting(seed, insult, words=40):

@@ -48,7 +48,8 @@ def test_hits_equal_those_of_sliding_windows_with_one_automaton_or_several(spark
         quoted = [draw.choice(items[:12])[1].split()[draw.choice([0, 0, 1, 5]) :] for _ in range(draw.randint(0, 3))]
         words = [*prose(seed, draw.choice([0, 5, 300])).split(), *(word for quote in quoted for word in quote)]
         texts.append("".join(draw.choice([word, word.upper()]) + draw.choice([" ", ", ", "\n_"]) for word in words))
-    found = by_id(find_contamination(documents(spark, texts), benchmark(spark, items), max_pattern_bytes=max_pattern_bytes))
+    docs = documents(spark, texts)
+    found = by_id(find_contamination(docs, benchmark(spark, items), max_pattern_bytes=max_pattern_bytes))
     for number, text in enumerate(texts):
         row, (count, hit, item_ids) = found[number], hits_by_sliding(text, windows_of(items))
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (count, len(hit), item_ids)

@@ -89,7 +89,8 @@ def test_empty_table(spark):
 
 
 def test_more_recall_or_depth_takes_more_trees():
-    counts = [ChosenPathForest(0.8, recall, depth=depth).tree_count() for recall, depth in [(0.9, 3), (0.9, 9), (0.999, 9)]]
+    demands = [(0.9, 3), (0.9, 9), (0.999, 9)]
+    counts = [ChosenPathForest(0.8, recall, depth=depth).tree_count() for recall, depth in demands]
     assert counts == sorted(set(counts)) and ChosenPathForest(1.0).tree_count() == 1
     with pytest.raises(ValueError):
         ChosenPathForest(0.8, recall=1)

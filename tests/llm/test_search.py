@@ -24,7 +24,8 @@ def best_by_sorting(queries, candidates, k):
 
 
 def search(spark, queries, candidates, k, **options):
-    return sorted(map(tuple, top_inner_products(vectors(spark, queries), vectors(spark, candidates), k, **options).collect()))
+    found = top_inner_products(vectors(spark, queries), vectors(spark, candidates), k, **options)
+    return sorted(map(tuple, found.collect()))
 
 
 @pytest.mark.parametrize("options", [{}, {"block_components": 100, "fan_in": 3}])

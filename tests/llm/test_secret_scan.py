@@ -44,7 +44,8 @@ def test_general_kinds_equal_a_full_scan(spark):
     draw = random.Random(0)
     parts = ["PassWord", "passwd", "secret", "ſecret", "token", "toKen", "api_key", "APIKEY", "AKIA", "akia", "=", ":"]
     parts += [" ", '"', "'", "\n", "é", "😀", "abcdef0123456789", "ABCDEF0123", "deadbeef", "x", "=", "ZZZZZZ"]
-    texts = ["".join(draw.choices(parts, k=40)) for _ in range(2_000)] + ODD_TEXTS + ["f" * 100_000, "A" * 40 + "b" * 32]
+    texts = ["".join(draw.choices(parts, k=40)) for _ in range(2_000)]
+    texts += ODD_TEXTS + ["f" * 100_000, "A" * 40 + "b" * 32]
     expected = list(map(secrets_by_full_scan, texts))
     assert spans(spark, texts, SECRET_RULES[:3]) == expected
     assert {kind for row in expected for kind, _, _ in row} == set(BASE_PATTERNS)

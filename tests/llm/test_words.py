@@ -44,7 +44,7 @@ def test_batches_are_bounded_in_bytes(spark):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted text, made up for the test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert broken.select(map_texts(spark, "text", lambda batch: batch, "string")).first()[0] == "a�b"
+    assert broken.select(map_texts(spark, "text", lambda batch: batch, "string")).first()[0] == "a\ufffdb"
 
 
 def test_sample_keeps_its_bounds_and_every_class(spark):
