@@ -24,7 +24,7 @@ from spendsift.functions.numbers import uniform_draw
 from spendsift.linalg.frames import as_lists
 from spendsift.linalg.sharded import LabelledVectors
 from spendsift.linalg.sparse import SparseRows, gather, run_starts
-from spendsift.models.trees import Nodes, TreeGrower, single_precision
+from spendsift.models.trees import Nodes, TreeGrower, draw_distinct, single_precision
 from spendsift.tasks import MAX_BROADCAST_BYTES, supply_library
 from spendsift.workspace import cached
 
@@ -166,7 +166,7 @@ def _grow(
             for number in range(group * _TREES_PER_GROUP, min((group + 1) * _TREES_PER_GROUP, size)):
                 random = np.random.default_rng([seed, number])
                 copies = np.bincount(random.integers(len(rows), size=len(rows)), minlength=len(rows)).astype(float)
-                draw_slots = partial(random.choice, len(columns), grove.features, replace=False, shuffle=False)
+                draw_slots = partial(draw_distinct, random, len(columns), grove.features)
                 *fields, counts = grower.grow(copies, draw_slots, depth, grove.min_leaf)
                 numbers = np.full(len(counts), first_tree + number), np.arange(len(counts))
                 values = [*numbers, *fields, as_lists(counts.astype(np.int32))]

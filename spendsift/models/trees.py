@@ -7,11 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from spendsift.linalg.sparse import SparseRows, gather, run_starts, spans
+from spendsift.linalg.sparse import SparseRows, gather, spans
 
-_CLOSED = -1
+_NOT_SAMPLED = -1
 _ROUNDING = 1e-12
 
+# A slot that is filled in this share of the rows is looked up by row, where the others are read through.
+_WELL_FILLED_SHARE = 1 / 16
+
 
 class Nodes(NamedTuple):
     """Nodes, level by level, and the sampled rows of each class in each.
@@ -34,6 +37,7 @@ class _Splits(NamedTuple):
     threshold: np.ndarray
     far_counts: np.ndarray
     far_rows: np.ndarray
+    far_sizes: np.ndarray
 
 
 def single_precision(weights: np.ndarray) -> np.ndarray:
@@ -41,6 +45,15 @@ def single_precision(weights: np.ndarray) -> np.ndarray:
     return weights.clip(-np.finfo(np.float32).max, np.finfo(np.float32).max).astype(np.float32)
 
 
+def draw_distinct(random: np.random.Generator, width: int, size: int, draws: int) -> np.ndarray:
+    """``draws`` rows of ``size`` different slots each. Rows with a repeat are drawn again; ``size`` must be small."""
+    drawn, again = np.empty((draws, size), np.int64), np.arange(draws)
+    while len(again):
+        drawn[again] = fresh = np.sort(random.integers(width, size=(len(again), size)))
+        again = again[(fresh[:, 1:] == fresh[:, :-1]).any(axis=1)]
+    return drawn
+
+
 class TreeGrower:
     """A sample whose entries are sorted once for all its trees: by slot, by sign, and from the farthest to zero.
 
@@ -49,69 +62,58 @@ class TreeGrower:
     """
 
     def __init__(self, vectors: SparseRows, labels: np.ndarray, class_weights: np.ndarray, width: int):
-        self._vectors = vectors = vectors.keeping(single_precision(vectors.weights) != 0)
-        self._labels, self._class_weights, self._width = labels, class_weights, width
+        vectors = vectors.keeping(single_precision(vectors.weights) != 0)
+        self._labels, self._class_weights = labels, class_weights
         values = single_precision(vectors.weights)
         sides = 2 * vectors.slots.astype(np.int64) + (values < 0)
         # The bits of a positive float sort like its value.
         order = np.argsort((sides << 32) - abs(values).view(np.int32))
         self._rows, self._sides, self._values = vectors.owners[order], sides[order], values[order]
-        self._sorted_place = np.empty_like(order)
-        self._sorted_place[order] = np.arange(len(order))
-        self._slot_sizes = np.bincount(vectors.slots, minlength=width)
-        self._slot_starts = np.cumsum(self._slot_sizes) - self._slot_sizes
+        sizes = np.bincount(vectors.slots, minlength=width)
+        self._is_well_filled = sizes > _WELL_FILLED_SHARE * len(labels)
+        self._slot_starts, self._sparse_sizes = np.cumsum(sizes) - sizes, sizes * ~self._is_well_filled
+        self._place_by_row = {slot: np.full(len(labels), -1, np.int32) for slot in np.flatnonzero(self._is_well_filled)}
+        for slot, place_of in self._place_by_row.items():
+            places = self._slot_starts[slot] + np.arange(sizes[slot])
+            place_of[self._rows[places]] = places
 
-    def grow(self, copies: np.ndarray, draw_slots: Callable[[], np.ndarray], max_depth: int, min_leaf: int) -> Nodes:
-        """The tree for ``copies`` of each row.
+    def grow(self, copies: np.ndarray, draw_slots: Callable[[int], np.ndarray], max_depth: int, min_leaf: int) -> Nodes:
+        """The tree for ``copies`` of each row. ``draw_slots`` gives each of so many nodes a row of slots.
 
         Every impure node tries the slots of its own draw, and takes the threshold that lowers the class-weighted
         Gini impurity most while leaving ``min_leaf`` rows on both sides. Without such a threshold it is a leaf.
         """
-        counts = np.bincount(self._labels, copies, len(self._class_weights))[None]
-        node_of_row, levels, size = np.where(copies > 0, 0, _CLOSED).astype(np.int32), [], 0
+        counts, levels, size = np.bincount(self._labels, copies, len(self._class_weights))[None], [], 0
+        # Rows carry their node's tag. The child on the side of zero inherits it, so most rows are never touched.
+        tag_of_row, tags = np.where(copies > 0, 0, _NOT_SAMPLED).astype(np.int32), np.zeros(1, np.int32)
         while len(counts):
             own = np.arange(size, size := size + len(counts))
             levels.append(level := Nodes(np.zeros_like(own), np.full(len(own), np.inf), own, counts))
-            is_open = ((counts > 0).sum(axis=1) > 1) & (counts.sum(axis=1) >= 2 * min_leaf)
-            if len(levels) > max_depth or not is_open.any():
+            nodes = np.flatnonzero(((counts > 0).sum(axis=1) > 1) & (counts.sum(axis=1) >= 2 * min_leaf))
+            if len(levels) > max_depth or not len(nodes):
                 break
-            nodes = np.flatnonzero(is_open)
-            tried = self._tried_entries(node_of_row, counts, nodes, np.array([draw_slots() for _ in nodes]))
-            splits = self._best_splits(*tried, copies, counts, min_leaf)
-
-            lower = 2 * np.arange(len(splits.node))
-            level.slot[splits.node], level.threshold[splits.node] = splits.slot, splits.threshold
-            level.child[splits.node] = size + lower
-            near = lower + (splits.threshold < 0)
-            near_child = np.full(len(counts) + 1, _CLOSED, np.int32)
-            near_child[splits.node] = near
-            node_of_row = near_child.take(node_of_row)
-            node_of_row[splits.far_rows] ^= 1
-            counts = np.empty((2 * len(near), counts.shape[1]))
-            counts[near], counts[near ^ 1] = level.counts[splits.node] - splits.far_counts, splits.far_counts
+            tried = self._tried_entries(tag_of_row, tags[nodes], draw_slots(len(nodes)))
+            splits = self._best_splits(*tried, copies, counts[nodes], min_leaf)
+
+            parents, lower = nodes[splits.node], 2 * np.arange(len(splits.node))
+            level.slot[parents], level.threshold[parents] = splits.slot, splits.threshold
+            level.child[parents] = size + lower
+            near, far = lower + (splits.threshold < 0), lower + (splits.threshold > 0)
+            counts, tags = counts[parents].repeat(2, axis=0), tags[parents].repeat(2)
+            counts[near] -= splits.far_counts
+            counts[far], tags[far] = splits.far_counts, size + far
+            tag_of_row[splits.far_rows] = tags[far].repeat(splits.far_sizes)
         return Nodes(*map(np.concatenate, zip(*levels)))
 
-    def _tried_entries(
-        self, node_of_row: np.ndarray, counts: np.ndarray, nodes: np.ndarray, drawn: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The node and the sorted place of every entry in a slot that its row's node has drawn, in that order.
-
-        A large node reads its slots and keeps its rows; a small one reads its rows and keeps its slots.
-        """
-        sizes = self._slot_sizes[drawn]
-        large = counts[nodes].sum(axis=1) * len(self._rows) >= sizes.sum(axis=1) * len(self._labels)
-        places = spans(self._slot_starts[drawn[large]].ravel(), sizes[large].ravel())
-        askers = nodes[large].repeat(sizes[large].sum(axis=1))
-        kept = np.flatnonzero(gather(node_of_row, gather(self._rows, places)) == askers)
-        found = [askers[kept] << 32 | places[kept]]
-        if not large.all():
-            wanted = np.zeros((len(counts) + 1, self._width), bool)
-            wanted[nodes[~large, None], drawn[~large]] = True
-            rows = np.flatnonzero(wanted.any(axis=1).take(node_of_row))
-            entries = spans(self._vectors.offsets[rows], self._vectors.lengths[rows])
-            askers = node_of_row[rows].astype(np.int64).repeat(self._vectors.lengths[rows])
-            kept = np.flatnonzero(gather(wanted.ravel(), askers * self._width + gather(self._vectors.slots, entries)))
-            found.append(askers[kept] << 32 | self._sorted_place[entries[kept]])
+    def _tried_entries(self, tag_of_row: np.ndarray, tags: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The node and the sorted place of every entry in a slot that its row's node has drawn, in that order."""
+        sizes = gather(self._sparse_sizes, drawn)
+        places, per_node = spans(gather(self._slot_starts, drawn).ravel(), sizes.ravel()), sizes.sum(axis=1)
+        kept = np.flatnonzero(gather(tag_of_row, gather(self._rows, places)) == tags.repeat(per_node))
+        found = [np.searchsorted(np.cumsum(per_node), kept, side="right") << 32 | places[kept]]
+        for node, column in zip(*np.nonzero(gather(self._is_well_filled, drawn))):
+            places = self._place_by_row[drawn[node, column]].compress(tag_of_row == tags[node])
+            found.append(node << 32 | places.compress(places >= 0))
         ordered = np.sort(np.concatenate(found))
         return ordered >> 32, ordered & 2**32 - 1
 
@@ -119,8 +121,8 @@ class TreeGrower:
         self, nodes: np.ndarray, places: np.ndarray, copies: np.ndarray, counts: np.ndarray, min_leaf: int
     ) -> _Splits:
         rows, sides, values = (gather(column, places) for column in (self._rows, self._sides, self._values))
-        new_side = np.diff(nodes * 2 * self._width + sides, prepend=-1) != 0
-        new_value = new_side | (np.diff(values, prepend=np.float32(0)) != 0)
+        new_side = _changes(nodes) | _changes(sides)
+        new_value = new_side | _changes(values)
         firsts, classes = np.flatnonzero(new_value), counts.shape[1]
 
         # A candidate is a run of equal values. All from the start of its side up to its end goes to the far child.
@@ -131,16 +133,26 @@ class TreeGrower:
         near, before = gather(counts, node) - far, self._purity(counts)[node]
         gain = self._purity(far) + self._purity(near) - before
         smaller_side = np.minimum(far @ np.ones(classes), near @ np.ones(classes))
-        allowed = np.flatnonzero((gain > _ROUNDING * before) & (smaller_side >= min_leaf))
 
         # Gains are compared in single precision, so that rounding cannot decide between equal splits.
-        ranked = allowed[np.lexsort((-gain[allowed].astype(np.float32), node[allowed]))]
-        best = ranked[run_starts(node[ranked])]
+        gain = np.where((gain > _ROUNDING * before) & (smaller_side >= min_leaf), gain, 0).astype(np.float32)
+        highest = np.zeros(len(counts), np.float32)
+        np.maximum.at(highest, node, gain)
+        leading = np.flatnonzero((gain > 0) & (gain == gather(highest, node)))
+        best = leading[_changes(node[leading])]
         starts, ends = firsts[side_first[best]], np.append(firsts[1:], len(rows))[best]
         next_value = np.where(np.append(new_side, True)[ends], 0, values.take(ends, mode="clip"))
         threshold = (values[ends - 1].astype(float) + next_value) / 2
-        return _Splits(node[best], sides[starts] // 2, threshold, far[best], rows[spans(starts, ends - starts)])
+        far_rows = rows[spans(starts, ends - starts)]
+        return _Splits(node[best], sides[starts] // 2, threshold, far[best], far_rows, ends - starts)
 
     def _purity(self, counts: np.ndarray) -> np.ndarray:
         """A node's weight minus its weighted Gini impurity."""
         return counts**2 @ self._class_weights**2 / np.maximum(counts @ self._class_weights, np.finfo(float).tiny)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it, as the first always does."""
+    changed = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changed[1:])
+    return changed
