@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.llm.ragged import Ragged
@@ -28,13 +28,17 @@ _TOKEN_TYPE = np.dtype("<u2")
 _LEVELS_PER_SHUFFLE = 3
 _DRAWS = 2**20
 
+# A node is dense if its sets' mean similarity, estimated from this many tokens, is this share of the threshold.
+_DENSITY_TOKENS = 32
+_DENSE_SHARE = 0.9
+
 
 @dataclass(frozen=True)
 class ChosenPathForest:
     """Enough trees that two sets with similarity ``threshold`` share a leaf with probability ``recall``.
 
-    A node with at most ``leaf_size`` sets is a leaf. So is a node at ``depth``, whatever its size: its sets are
-    too much alike for branching to part them. The recall holds even if every leaf lies at that depth.
+    A node with at most ``leaf_size`` sets is a leaf. So is a dense node of any size, whose sets branching would
+    multiply rather than part, and a node at ``depth``. The recall holds even if every leaf lies at that depth.
     """
 
     threshold: float
@@ -85,19 +89,34 @@ class ChosenPathForest:
                 growing = self._branch(growing)
             sizes = growing.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("pivot"))
             members = store(growing.drop("signature").join(store(sizes.where(F.col("size") > 1)), "node"))
-            large = members.where(F.col("size") > self.leaf_size)
-            if reached + levels == self.depth or large.count() == 0:
+            if reached + levels == self.depth or not (sparse := store(self._to_branch(members, signatures))).count():
                 leaves.append(members)
                 break
-            leaves.append(members.where(F.col("size") <= self.leaf_size))
-            growing = large.select("set_id", "node").join(signatures.select("set_id", "signature"), "set_id")
+            leaves.append(store(members.join(sparse, "node", "left_anti")))
+            branching = members.select("set_id", "node").join(sparse, "node", "left_semi")
+            growing = branching.join(signatures.select("set_id", "signature"), "set_id")
         return reduce(DataFrame.unionByName, leaves).drop("size")
 
+    def _to_branch(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
+        """The nodes that are large but not dense.
+
+        Give each token a random sign. The square of a place's mean sign then estimates how often two of the
+        node's sets agree there, which is their similarity, without any pair being formed.
+        """
+        heads = signatures.select("set_id", F.substring("signature", 1, _DENSITY_TOKENS * _TOKEN_TYPE.itemsize))
+        large = members.where(F.col("size") > self.leaf_size).join(heads.toDF("set_id", "signature"), "set_id")
+        signs = [F.avg(F.signum(F.hash(_token(F.lit(place))))) for place in range(_DENSITY_TOKENS)]
+        nodes = large.groupBy("node").agg((sum(sign**2 for sign in signs) / _DENSITY_TOKENS).alias("similarity"))
+        return nodes.where(F.col("similarity") < _DENSE_SHARE * self.threshold).select("node")
+
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move each set from its node to the children that the node's selected tokens name."""
         draw = F.pmod(F.xxhash64("node"), F.lit(_DRAWS)) / _DRAWS
         branches = F.sequence(F.lit(1), F.floor(draw + 1 / self.threshold).cast("int"))
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(SIGNATURE_TOKENS)).cast("int")
-        token = F.substring("signature", place * _TOKEN_TYPE.itemsize + 1, _TOKEN_TYPE.itemsize)
         branched = members.withColumn("branch", F.explode(branches))
-        return branched.select("set_id", "signature", F.xxhash64("node", "branch", token).alias("node"))
+        return branched.select("set_id", "signature", F.xxhash64("node", "branch", _token(place)).alias("node"))
+
+
+def _token(place: Column) -> Column:
+    return F.substring("signature", place * _TOKEN_TYPE.itemsize + 1, _TOKEN_TYPE.itemsize)

@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets collapse into one set, so exact copies cost nothing further.
 2. Chosen-path trees over MinHash signatures bring similar sets together in leaves.
-3. Each set is compared with the pivots of its leaves. That joins even a huge group of near copies in linear work.
+3. Each set is compared with the pivots of its leaves, and with one block of each pivot's other sets. That joins
+   even a huge group of near copies in linear work.
 4. Each leaf is compared exhaustively, but for the pairs inside its largest group, which have nothing to add.
 
 Signatures only propose; every link is confirmed on the full sets.
@@ -50,10 +51,11 @@ def find_near_duplicates(
         candidates = store(leaves.select(F.col("set_id").alias("doc_id")).distinct())
         sets = store(_full_sets(texts.join(candidates, "doc_id", "left_semi"), shingle_words))
 
-        def components(pools: DataFrame) -> DataFrame:
-            return connected_components(confirmed_links(store(pools), sets, forest.threshold, store), store)
+        def components(pools: DataFrame, first_block_probes: bool = False) -> DataFrame:
+            links = confirmed_links(store(pools), sets, forest.threshold, store, first_block_probes)
+            return connected_components(links, store)
 
-        around_pivots = components(_pivot_pools(leaves))
+        around_pivots = components(_pivot_pools(leaves), first_block_probes=True)
         across_groups = components(_leaf_pools(leaves, around_pivots, store))
 
         labels = distinct_sets.select("digest", F.col("set_id").alias("component_id"))

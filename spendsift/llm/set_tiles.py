@@ -19,12 +19,15 @@ BLOCK_ELEMENTS = 2**19
 _MATRIX_CELLS = 2**22
 
 
-def confirmed_links(pools: DataFrame, sets: DataFrame, threshold: float, store: Store) -> DataFrame:
+def confirmed_links(
+    pools: DataFrame, sets: DataFrame, threshold: float, store: Store, first_block_probes: bool = False
+) -> DataFrame:
     """Pairs of components that are joined by sets with a Jaccard similarity of ``threshold`` or more.
 
     ``pools`` has ``pool``, ``set_id``, ``component`` and ``probing``; each probing set is compared with every set
     of its pool. ``sets`` has ``set_id``, ``size`` and ``elements``. A pool is cut into blocks, and a task gets one
     block of probing sets with one block of all sets. It returns only as many links as keep its components whole.
+    With ``first_block_probes``, so do the sets of one random block per pool, which adds no task.
     """
     members = pools.join(sets.select("set_id", "size"), "set_id")
     grids = members.groupBy("pool").agg(_blocks(F.col("probing")).alias("rows"), _blocks(F.lit(True)).alias("columns"))
@@ -32,11 +35,12 @@ def confirmed_links(pools: DataFrame, sets: DataFrame, threshold: float, store:
     own_row, own_column = F.pmod(F.xxhash64("set_id", "pool"), rows), F.pmod(F.xxhash64("set_id"), columns)
     down = F.sequence(own_column, rows * columns - 1, columns)
     across = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
-    tiles = F.when(F.col("probing"), F.array_union(down, across)).otherwise(down)
+    probing = F.col("probing") | (F.lit(first_block_probes) & (own_column == 0))
+    tiles = F.when(probing, F.array_union(down, across)).otherwise(down)
     placed = (
         pools.join(store(grids.where(rows > 0)), "pool")
         .join(sets, "set_id")
-        .select("pool", F.explode(tiles).alias("tile"), "component", "probing", "elements")
+        .select("pool", F.explode(tiles).alias("tile"), "component", probing.alias("probing"), "elements")
     )
     least = Fraction(threshold).limit_denominator(10_000)
 
