@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spendsift.llm.batches import map_text_rows, map_texts
 from spendsift.llm.ragged import Ragged
-from spendsift.llm.sampling import SampleSize, labelled_sample
+from spendsift.llm.sampling import Sample, SampleSize, labelled_sample
 from spendsift.tasks import broadcast
 
 COLUMN_BITS = 22
@@ -76,16 +76,10 @@ class NbsvmClassifier:
         sample = labelled_sample(docs, labels, settings.sample_size)
         if not set(sample.classes) <= {0, 1}:
             raise ValueError(f"Labels must be 0 or 1, not {sample.classes}.")
+        columns, codes, ranks = _featurized(sample, featurize)
+        positive, folds = np.array(sample.classes, bool)[codes], ranks % _FOLDS
 
-        def featurize_sample(batch: pa.RecordBatch) -> pa.RecordBatch:
-            return batch.select(["rank", "label"]).append_column("columns", featurize(batch["text"]).to_arrow())
-
-        featurized = map_text_rows(sample.rows, featurize_sample, "rank int, label int, columns array<int>")
-        table = featurized.toArrow().sort_by([("rank", "ascending"), ("label", "ascending")])
-        columns, codes = Ragged.of_lists(table["columns"]), table["label"].to_numpy()
-        positive, folds = np.array(sample.classes, bool)[codes], table["rank"].to_numpy() % _FOLDS
-
-        margins = np.zeros(len(table))
+        margins = np.zeros(len(columns))
         for fold in range(_FOLDS):
             machine = _train(columns.take(folds != fold), positive[folds != fold], settings)
             margins[folds == fold] = machine.margins(columns.take(folds == fold))
@@ -103,11 +97,23 @@ class NbsvmClassifier:
         return map_texts(spark, text, classify_texts, "double")
 
 
+def _featurized(sample: Sample, featurize: Featurizer) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The columns, label and rank of each sampled text, in an order that does not depend on the tasks."""
+
+    def featurize_sample(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.select(["rank", "label"]).append_column("columns", featurize(batch["text"]).to_arrow())
+
+    rows = map_text_rows(sample.rows, featurize_sample, "rank int, label int, columns array<int>")
+    table = rows.toArrow().sort_by([("rank", "ascending"), ("label", "ascending")])
+    return Ragged.of_lists(table["columns"]), table["label"].to_numpy(), table["rank"].to_numpy()
+
+
 def log_count_ratios(columns: Ragged, positive: np.ndarray, min_deviations: float) -> np.ndarray:
     """For each column, the log of its smoothed share of positive rows over that of negative rows; 0 if in doubt."""
     sizes = np.array([[positive.sum()], [(~positive).sum()]])
-    by_class = columns.take(positive), columns.take(~positive)
-    counts = np.array([np.bincount(rows.values, minlength=2**COLUMN_BITS) for rows in by_class])
+    counts = np.zeros((2, 2**COLUMN_BITS), np.int32)
+    for places, is_positive in zip(columns.rows(), positive):
+        counts[0 if is_positive else 1][places] += 1
     seen = np.flatnonzero(counts.any(axis=0)) if sizes.all() else []
     counts, ratios = counts[:, seen], np.zeros(2**COLUMN_BITS, np.float32)
     shares, overall = (counts + 1) / (sizes + 2), (counts.sum(axis=0) + 1) / (sizes.sum() + 2)
@@ -143,7 +149,7 @@ def dual_coordinate_descent(
 
 def _scaled(columns: Ragged, ratios: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """The columns that have a ratio, and those ratios, shrunk so that no row is longer than 1."""
-    columns = columns.where(ratios[columns.values] != 0)
+    columns = columns.where((ratios != 0)[columns.values])
     values = ratios[columns.values].astype(float)
     return columns, values / np.repeat(np.sqrt(columns.with_values(values**2).sums() + 1), columns.lengths)
 

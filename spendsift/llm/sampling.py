@@ -20,7 +20,7 @@ class SampleSize:
     """The most documents, and bytes of text, to fit on. The classes get equal shares of both."""
 
     rows: int = 20_000
-    text_bytes: int = 2**26
+    text_bytes: int = 2**25
 
 
 @dataclass(frozen=True)
