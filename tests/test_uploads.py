@@ -9,7 +9,7 @@ from spendsift.schemas import BANK, FINANCE
 from spendsift.sources import uploads
 from tests.brute_force import upload_status, uploaded_records
 from tests.odd_rows import BANK_HEADER, FINANCE_HEADER, bank_row
-from tests.support import assert_same_rows, read_rows, rows_of, session_settings, write_inbox
+from tests.support import assert_same_rows, read_rows, rows_of, write_inbox
 
 
 @pytest.mark.parametrize(("job", "source"), [(read_finance_csv, FINANCE), (read_bank_csv, BANK)])
