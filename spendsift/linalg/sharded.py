@@ -26,7 +26,7 @@ from spendsift.workspace import collect_bounded, concurrently
 BLOCK_ROWS = 4_096
 MAX_COLUMNS = 1_000_000
 
-_MIN_BLOCKS_PER_TASK, _MAX_BLOCKS_PER_TASK = 3, 64
+_MIN_BLOCKS_PER_TASK, _MAX_BLOCKS_PER_TASK = 2, 64
 _SUMMED_BITS = 30
 
 

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from spendsift.sources.filesystem import require
+from spendsift.tasks import MAX_BROADCAST_BYTES
 from spendsift.workspace import local_frame
 
 State = TypeVar("State")
@@ -35,12 +36,14 @@ def save_state(spark: SparkSession, path: str, state: Any) -> None:
         return len(items) - 1
 
     document = json.dumps(state, default=encode).encode()
+    if (size := len(document) + sum(map(len, items.values()))) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"The model takes {size:,} bytes, more than the {MAX_BROADCAST_BYTES:,} that may be loaded.")
     chunks = [
         (item, start, content[start : start + _CHUNK_BYTES])
         for item, content in {**items, _DOCUMENT: document}.items()
         for start in range(0, len(content), _CHUNK_BYTES)
     ]
-    files = sum(map(len, items.values())) // _CHUNK_BYTES + 1
+    files = size // _CHUNK_BYTES + 1
     local_frame(spark, chunks, _SCHEMA).coalesce(files).write.mode("overwrite").parquet(path)
 
 

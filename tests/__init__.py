@@ -1,0 +1,5 @@
+"""Tests run on one machine, where NumPy's threads would compete with Spark's."""
+
+import os
+
+os.environ.setdefault("OMP_NUM_THREADS", "1")

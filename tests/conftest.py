@@ -1,14 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from spendsift.schemas import TABLE_SCHEMAS
 from spendsift.session import open_session
 from tests.odd_rows import ODD_ROWS
-from tests.support import read_rows, write_rows
+from tests.support import folder_from, read_rows, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +13,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, which end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -28,7 +27,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples():
     """The folder of the sample tables at their several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return folder_from("TEST_DATA_DIR")
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import csv
 import itertools
 import json
 import math
+import os
 import zlib
 from contextlib import contextmanager
 from datetime import date
@@ -13,6 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,13 @@ class Stopped(Exception):
     """Stands for whatever ends a job half way."""
 
 
+def folder_from(variable):
+    """The folder that an environment variable names. Without it, the test that asks is skipped."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set")
+    return Path(os.environ[variable])
+
+
 @contextmanager
 def stop_after(owner, name, calls=1):
     """Let a function or method do its work ``calls`` times, and then stop the job."""
