@@ -1,6 +1,5 @@
 """The token automaton, against merging pair by pair and against the tokenizers library."""
 
-import os
 import random
 from itertools import product
 from pathlib import Path
@@ -12,17 +11,18 @@ from spendsift.llm.bpe import DEFAULT_VOCABULARY, BpeTokenizer
 from spendsift.llm.bpe_automaton import TokenAutomaton
 from spendsift.workspace import local_frame
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, column_values, prose
+from tests.support import folder_from
 
 BYTE_IDS = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_tokenizer():
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
+    return Tokenizer.from_file(str(folder_from("TOKENIZER_DIR") / DEFAULT_VOCABULARY))
 
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
-    return BpeTokenizer(spark)
+    return BpeTokenizer(spark, str(folder_from("TOKENIZER_DIR") / DEFAULT_VOCABULARY))
 
 
 def merged_pair_by_pair(word, merges):
@@ -76,6 +76,6 @@ def test_empty_table(spark, tokenizer):
 
 def test_vocabularies_of_other_kinds_are_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        BpeTokenizer(spark, str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+        BpeTokenizer(spark, str(folder_from("TOKENIZER_DIR") / "word_bpe_49k.json"))
     with pytest.raises(ValueError, match="before its parts"):
         TokenAutomaton.compile(BYTE_IDS, [(b"ab", b"c")])

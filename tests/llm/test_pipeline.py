@@ -6,7 +6,7 @@ from spendsift.sources.tables import write_table
 from spendsift.workspace import local_frame, materialize
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, prose, with_clashing_columns
 from tests.llm.test_bpe import library_tokenizer
-from tests.support import rows_of
+from tests.support import folder_from, rows_of
 
 QUESTION = prose(1_000, 30)
 CLEAN = [(prose(seed, 150, language), language) for language in SYLLABLES for seed in range(20)]
@@ -17,6 +17,7 @@ def document_rows(texts):
 
 
 def data_folder(spark, folder, documents):
+    folder_from("TOKENIZER_DIR")
     for name, rows in {"documents": documents, "benchmark": [(1, QUESTION)]}.items():
         write_table(local_frame(spark, rows, CORPUS_SCHEMAS[name]), str(folder), name)
     return str(folder)

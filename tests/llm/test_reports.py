@@ -52,7 +52,7 @@ def test_contamination_report(spark, larger_dir, texts):
 
 
 def test_token_round_trip(spark, larger_dir, texts):
-    found, library = by_id(reports.token_round_trip(spark, larger_dir)), library_tokenizer()
+    library, found = library_tokenizer(), by_id(reports.token_round_trip(spark, larger_dir))
     for doc_id, text in texts.items():
         ids = library.encode(text, add_special_tokens=False).ids
         packed = b"".join(number.to_bytes(4, "little") for number in ids)
