@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.llm.ragged import Ragged
@@ -23,14 +23,12 @@ from spendsift.llm.words import scramble
 from spendsift.workspace import Store
 
 SIGNATURE_TOKENS = 192
+SIGNATURE_TYPE = "struct<tokens binary, bits int>"
 
 _TOKEN_TYPE = np.dtype("<u2")
 _LEVELS_PER_SHUFFLE = 3
 _DRAWS = 2**20
-
-# A node is dense if its sets' mean similarity, estimated from this many tokens, is this share of the threshold.
-_DENSITY_TOKENS = 32
-_DENSE_SHARE = 0.9
+_SKETCH_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -65,58 +63,59 @@ class ChosenPathForest:
         return next(trees for trees in itertools.count(1) if chance @ (1 - survival) ** trees <= 1 - self.recall)
 
     def signatures(self, sets: Ragged) -> pa.Array:
-        """For each row of 64-bit hashes, 16 bits of its minimum under each of the permutations."""
+        """For each row of hashes, 16 bits of its minimum under each permutation, and one bit of the first few."""
         draws = scramble(np.arange(SIGNATURE_TOKENS, dtype=np.uint64) + scramble(np.array([self.seed], np.uint64)))
         filled = sets.lengths > 0
         starts, elements = sets.offsets[:-1][filled], (sets.values >> 32).astype(np.uint32)
         tokens, permuted = np.zeros((len(sets), SIGNATURE_TOKENS), _TOKEN_TYPE), np.empty_like(elements)
         for place, multiplier in enumerate(draws.astype(np.uint32) | 1):
             tokens[filled, place] = np.minimum.reduceat(np.multiply(elements, multiplier, out=permuted), starts)
-        return pa.array([row.tobytes() for row in tokens], pa.binary())
+        bits = np.packbits(tokens[:, :_SKETCH_BITS] & 1, axis=1).view(np.int32).ravel()
+        packed = pa.array([row.tobytes() for row in tokens], pa.binary())
+        return pa.StructArray.from_arrays([packed, bits], ["tokens", "bits"])
 
     def leaves(self, signatures: DataFrame, store: Store) -> DataFrame:
         """``node``, ``set_id`` and ``pivot`` (the node's smallest id) for all leaves with more than one set.
 
         ``signatures`` has ``set_id`` and ``signature``. Nodes are sized by a partial aggregate and never gathered.
         """
-        roots = F.explode(F.sequence(F.lit(1), F.lit(self.tree_count()))).alias("node")
-        growing = signatures.select("set_id", "signature", roots)
-        growing = growing.withColumn("node", F.xxhash64("node", F.lit(self.seed)))
-        leaves = []
+        signatures = signatures.select("set_id", "signature.*")
+        roots = F.array(*(F.xxhash64(F.lit(tree), F.lit(self.seed)) for tree in range(self.tree_count())))
+        branching, leaves = signatures.withColumn("nodes", roots), []
         for reached in range(0, self.depth, _LEVELS_PER_SHUFFLE):
             levels = min(_LEVELS_PER_SHUFFLE, self.depth - reached)
+            growing = branching.select("set_id", "tokens", "bits", F.explode("nodes").alias("node"))
             for _ in range(levels):
                 growing = self._branch(growing)
             sizes = growing.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("pivot"))
-            members = store(growing.drop("signature").join(store(sizes.where(F.col("size") > 1)), "node"))
-            if reached + levels == self.depth or not (sparse := store(self._to_branch(members, signatures))).count():
+            members = store(growing.drop("tokens").join(store(sizes.where(F.col("size") > 1)), "node"))
+            if reached + levels == self.depth or (to_branch := store(self._to_branch(members))).count() == 0:
                 leaves.append(members)
                 break
-            leaves.append(store(members.join(sparse, "node", "left_anti")))
-            branching = members.select("set_id", "node").join(sparse, "node", "left_semi")
-            growing = branching.join(signatures.select("set_id", "signature"), "set_id")
-        return reduce(DataFrame.unionByName, leaves).drop("size")
-
-    def _to_branch(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
-        """The nodes that are large but not dense.
-
-        Give each token a random sign. The square of a place's mean sign then estimates how often two of the
-        node's sets agree there, which is their similarity, without any pair being formed.
+            members = store(members.join(to_branch, "node", "left"))
+            leaves.append(members.where(F.col("similarity").isNull()).drop("similarity"))
+            # A set is in a few hundred nodes at most, and fetches its signature once for all of them.
+            inner = members.where(F.col("similarity").isNotNull())
+            branching = inner.groupBy("set_id").agg(F.collect_list("node").alias("nodes")).join(signatures, "set_id")
+        return reduce(DataFrame.unionByName, leaves).select("node", "set_id", "pivot")
+
+    def _to_branch(self, members: DataFrame) -> DataFrame:
+        """The nodes that are large but not dense, with the mean ``similarity`` of their sets.
+
+        Read each sketch bit as a sign. The square of its mean estimates how often two of the node's sets have the
+        same token there, without any pair being formed. From ``threshold**2`` on, the sets that keep together make
+        up for a node's ``1 / threshold`` branches, so that its largest children hold as many rows as it did.
         """
-        heads = signatures.select("set_id", F.substring("signature", 1, _DENSITY_TOKENS * _TOKEN_TYPE.itemsize))
-        large = members.where(F.col("size") > self.leaf_size).join(heads.toDF("set_id", "signature"), "set_id")
-        signs = [F.avg(F.signum(F.hash(_token(F.lit(place))))) for place in range(_DENSITY_TOKENS)]
-        nodes = large.groupBy("node").agg((sum(sign**2 for sign in signs) / _DENSITY_TOKENS).alias("similarity"))
-        return nodes.where(F.col("similarity") < _DENSE_SHARE * self.threshold).select("node")
+        signs = [2 * F.avg(F.getbit("bits", F.lit(place))) - 1 for place in range(_SKETCH_BITS)]
+        similarity = (sum(sign**2 for sign in signs) / _SKETCH_BITS).alias("similarity")
+        large = members.where(F.col("size") > self.leaf_size).groupBy("node").agg(similarity)
+        return large.where(F.col("similarity") < self.threshold**2)
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move each set from its node to the children that the node's selected tokens name."""
         draw = F.pmod(F.xxhash64("node"), F.lit(_DRAWS)) / _DRAWS
         branches = F.sequence(F.lit(1), F.floor(draw + 1 / self.threshold).cast("int"))
         place = F.pmod(F.xxhash64("node", "branch"), F.lit(SIGNATURE_TOKENS)).cast("int")
+        token = F.substring("tokens", place * _TOKEN_TYPE.itemsize + 1, _TOKEN_TYPE.itemsize)
         branched = members.withColumn("branch", F.explode(branches))
-        return branched.select("set_id", "signature", F.xxhash64("node", "branch", _token(place)).alias("node"))
-
-
-def _token(place: Column) -> Column:
-    return F.substring("signature", place * _TOKEN_TYPE.itemsize + 1, _TOKEN_TYPE.itemsize)
+        return branched.withColumn("node", F.xxhash64("node", "branch", token)).drop("branch")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsift.llm.batches import map_text_rows
-from spendsift.llm.chosen_path import ChosenPathForest
+from spendsift.llm.chosen_path import SIGNATURE_TYPE, ChosenPathForest
 from spendsift.llm.components import connected_components, relabel
 from spendsift.llm.ragged import Ragged
 from spendsift.llm.set_tiles import confirmed_links
@@ -71,8 +71,8 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of kept rows that share an id, the one with the least text stays. Rows with a null id all stay.
     """
-    verdicts = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    touched = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "near-duplicate-ids")
+    per_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    touched = materialize(per_id.where(~F.col("kept") | (F.col("rows") > 1)), "near-duplicate-ids")
     single, repeated = docs.join(touched, "doc_id", "left_anti").select(docs.columns), touched.where("kept")
     if repeated.count() == 0:
         return single
@@ -100,7 +100,7 @@ def _sketches(texts: DataFrame, shingle_words: int, forest: ChosenPathForest) ->
         columns = [batch["doc_id"], sets.lengths, digests, forest.signatures(sets)]
         return pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "signature"])
 
-    sketches = map_text_rows(texts, sketch, "doc_id long, n_shingles long, digest binary, signature binary")
+    sketches = map_text_rows(texts, sketch, f"doc_id long, n_shingles long, digest binary, signature {SIGNATURE_TYPE}")
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     return sketches.withColumn("digest", F.when(linkable, F.col("digest")))
 
