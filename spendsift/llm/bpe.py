@@ -60,6 +60,19 @@ class BpeTokenizer:
 
         return map_texts(self._spark, text, encode_texts, "array<int>")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` that :meth:`encode` gives and the text ``decoded`` from them.
+
+        Both are computed by one Python worker, so the ids do not stream through a second one.
+        """
+        codec = self._codec
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+        return map_texts(self._spark, text, encode_and_decode, "struct<ids array<int>, decoded string>")
+
     def decode(self, ids: Column | str) -> Column:
         """The text that each array of ids spells, special tokens included.
 

@@ -132,12 +132,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document with a byte-level BPE vocabulary, decode it again, and digest both results."""
     tokenizer = BpeTokenizer(spark, vocabulary)
-    encoded = _documents(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    encoded = _documents(spark, data_dir).select("doc_id", tokenizer.round_trip("text").alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_digest_ids, "string")("trip.ids").alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
