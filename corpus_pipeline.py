@@ -50,10 +50,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and tell whether they decode to it again. A null text has no tokens."""
-    tokenizer = BpeTokenizer(spark)
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    lossless = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless}).drop("text")
+    return docs.withColumn("trip", BpeTokenizer(spark).round_trip("text")).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        (F.col("trip.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
+    )
 
 
 STAGES = [
