@@ -27,7 +27,7 @@ def confirmed_links(
     ``pools`` has ``pool``, ``set_id``, ``component`` and ``probing``; each probing set is compared with every set
     of its pool. ``sets`` has ``set_id``, ``size`` and ``elements``. A pool is cut into blocks, and a task gets one
     block of probing sets with one block of all sets. It returns only as many links as keep its components whole.
-    With ``first_block_probes``, so do the sets of one random block per pool, which adds no task.
+    With ``first_block_probes``, the sets of one random block per pool probe too, which adds no task.
     """
     members = pools.join(sets.select("set_id", "size"), "set_id")
     grids = members.groupBy("pool").agg(_blocks(F.col("probing")).alias("rows"), _blocks(F.lit(True)).alias("columns"))
