@@ -35,7 +35,8 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         freeze_imports()
-        return function(batches)
+        yield from function(batches)
+        _release_memory()
 
     return rows.mapInArrow(_named_after(function, run), schema)
 
@@ -48,7 +49,8 @@ def map_column(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         freeze_imports()
-        return map(function, batches)
+        yield from map(function, batches)
+        _release_memory()
 
     return F.arrow_udf(_named_after(function, run), result_type)(column)
 
@@ -109,3 +111,9 @@ def freeze_imports() -> None:
     """
     if not gc.get_freeze_count():
         gc.freeze()
+
+
+def _release_memory() -> None:
+    """Hand a finished task's free memory back, so that a reused worker does not stay at its highest mark."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
