@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 _LONGEST_NGRAM = 4
 _COLUMN_BITS = 16
 _COLUMNS = 2**_COLUMN_BITS
-_TEXTS_PER_PRODUCT = 64
+_TEXTS_PER_PRODUCT = 16
 
 # Knuth's multiplier for hashing 32-bit numbers.
 _MULTIPLIER = np.uint32(2654435761)
@@ -61,11 +61,12 @@ class LanguageIdentifier:
             return cls([UNDETERMINED], np.zeros((_COLUMNS, 1), np.float32))
         marks = _landmarks(sample, max(landmarks // len(sample.classes), 1))
         products, targets = np.hsplit(_normal_equations(sample, marks), [len(marks)])
-        presence = _unpacked(marks)
-        scales = _scales(presence)
-        penalty = ridge * (presence @ presence.T) * scales * scales.T
-        coefficients = np.linalg.lstsq(products + penalty, targets, rcond=1e-10)[0]
-        return cls(sample.classes, presence.T @ (coefficients * scales).astype(np.float32))
+        coefficients = np.linalg.lstsq(products + ridge * _kernel(marks, marks), targets, rcond=1e-10)[0]
+        weights = np.zeros((_COLUMNS, len(sample.classes)))
+        for mark, own in zip(marks, coefficients):
+            columns = np.flatnonzero(np.unpackbits(mark))
+            weights[columns] += own / np.sqrt(max(len(columns), 1))
+        return cls(sample.classes, weights.astype(np.float32))
 
     def predict(self, spark: SparkSession, text: Column | str) -> Column:
         """For each whole text, a struct of ``lang`` and ``score``, its regression's output cut to the range 0 to 1.
@@ -103,15 +104,22 @@ def _scales(presence: np.ndarray) -> np.ndarray:
     return 1 / np.sqrt(np.maximum(presence @ np.ones((_COLUMNS, 1), np.float32), 1), dtype=float)
 
 
-def _unpacked(bits: np.ndarray) -> np.ndarray:
-    return np.unpackbits(bits, axis=1).astype(np.float32)
+def _packed_presence(texts: pa.Array) -> np.ndarray:
+    return np.vstack([np.packbits(block > 0, axis=1) for block in presence_blocks(texts)])
+
+
+def _kernel(texts: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The kernel between packed presence rows. Counting bits spares a task the landmarks as a dense matrix."""
+    texts, marks = texts.view(np.uint64), marks.view(np.uint64)
+    shared = np.array([np.bitwise_count(marks & text).sum(axis=1) for text in texts])
+    return shared / np.sqrt(np.outer(*(np.bitwise_count(side).sum(axis=1) for side in (texts, marks))).clip(1))
 
 
 def _landmarks(sample: Sample, per_language: int) -> np.ndarray:
     """The distinct presence rows of each language's first few texts, packed into bits."""
 
     def pack_presence(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [np.packbits(row > 0).tobytes() for block in presence_blocks(batch["text"]) for row in block]
+        rows = [row.tobytes() for row in _packed_presence(batch["text"])]
         return pa.record_batch({"bits": pa.array(rows, pa.binary())})
 
     chosen = sample.rows.where(F.col("rank") < per_language).select("text")
@@ -124,9 +132,7 @@ def _normal_equations(sample: Sample, marks: np.ndarray) -> np.ndarray:
     sent, targets = broadcast(sample.rows.sparkSession, marks), np.eye(len(sample.classes))
 
     def multiply_kernels(batch: pa.RecordBatch) -> pa.RecordBatch:
-        landmarks = _unpacked(sent.value)
-        kernel = np.vstack([block @ landmarks.T * _scales(block) for block in presence_blocks(batch["text"])])
-        kernel *= _scales(landmarks).T
+        kernel = _kernel(_packed_presence(batch["text"]), sent.value)
         sums = kernel.T @ np.hstack([kernel, targets[batch["label"].to_numpy()]])
         return pa.record_batch({"landmark": np.arange(len(sums)), "sums": pa.array(list(sums))})
 
