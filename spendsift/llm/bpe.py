@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,20 +14,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.llm.batches import limit_batches, map_texts
 from spendsift.llm.bpe_automaton import TokenAutomaton
+from spendsift.llm.bpe_words import WordSplitter
 from spendsift.llm.ragged import Ragged
 from spendsift.tasks import broadcast, supply_library
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# How byte-level vocabularies split a text into words before any merge.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
 # Vocabulary files write these bytes as themselves, and the others, in order, as the code points from 256 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -106,6 +104,7 @@ class _WordCache(dict):
 
 @dataclass
 class _Codec:
+    splitter: WordSplitter
     automaton: TokenAutomaton
     special_ids: dict[str, int]
     arc_labels: pa.Array
@@ -115,9 +114,9 @@ class _Codec:
         return _WordCache(self.automaton.encode)
 
     @cached_property
-    def _special_tokens(self) -> regex.Pattern:
+    def _special_tokens(self) -> re.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         packed = Ragged.of_bytes(pa.array(map(self._packed_ids, texts.to_pylist()), pa.large_binary()))
@@ -136,7 +135,7 @@ class _Codec:
             if place % 2:
                 packed.append(struct.pack("=i", self.special_ids[part]))
             else:
-                packed += map(self._words.__getitem__, _WORDS.findall(part, concurrent=False))
+                packed += map(self._words.__getitem__, self.splitter.split(part))
         return b"".join(packed)
 
 
@@ -156,7 +155,8 @@ def _compile(definition: str) -> _Codec:
     special_ids = {token["content"]: token["id"] for token in settings.get("added_tokens", [])}
     labels = {number: token for token, number in vocabulary.items()}
     labels |= {number: token.encode() for token, number in special_ids.items()}
-    return _Codec(automaton, special_ids, pa.array([labels.get(number, b"") for number in range(max(labels) + 2)]))
+    arc_labels = pa.array([labels.get(number, b"") for number in range(max(labels) + 2)])
+    return _Codec(WordSplitter.as_in_tokenizers(), automaton, special_ids, arc_labels)
 
 
 def _require_plain_byte_level(settings: dict) -> None:

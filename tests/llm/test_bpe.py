@@ -1,6 +1,7 @@
 """The token automaton, against merging pair by pair and against the tokenizers library."""
 
 import random
+import sys
 from itertools import product
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 from spendsift.llm.bpe import DEFAULT_VOCABULARY, BpeTokenizer
 from spendsift.llm.bpe_automaton import TokenAutomaton
+from spendsift.llm.bpe_words import WordSplitter
 from spendsift.workspace import local_frame
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, column_values, prose
 from tests.support import folder_from
@@ -62,6 +64,20 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer):
     assert column_values(spark, texts, tokenizer.decode(tokenizer.encode("text"))) == [text or "" for text in texts]
 
 
+def test_every_code_point_splits_words_as_in_the_library():
+    splitter, library = WordSplitter.as_in_tokenizers(), library_tokenizer().pre_tokenizer
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    for first in range(0, len(characters), 2_048):
+        text = "".join(f"a{character}1{character}!" for character in characters[first : first + 2_048])
+        assert splitter.split(text) == [text[start:end] for _, (start, end) in library.pre_tokenize_str(text)]
+
+
+def test_letters_and_digits_of_recent_unicode_versions_get_the_librarys_ids(spark, tokenizer):
+    texts = [f"word{character}'s {character}'ll 7" for character in "\u0558\u1c89\U00011de0\U00010d40\U000323b0"]
+    expected = [library_tokenizer().encode(text, add_special_tokens=False).ids for text in texts]
+    assert column_values(spark, texts, tokenizer.encode("text")) == expected
+
+
 def test_any_ids_decode_as_in_the_library(spark, tokenizer):
     draw, library = random.Random(0), library_tokenizer()
     lists = [draw.choices([*range(90, 260), 50_256, 60_000], k=12) for _ in range(300)]
