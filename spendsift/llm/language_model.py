@@ -21,9 +21,10 @@ from spendsift.llm.bloom import LogFrequencyFilter, build_shard, shard_of, typic
 from spendsift.llm.ragged import Ragged
 from spendsift.llm.words import distinct_with_inverse, ngram_hashes, word_hashes
 from spendsift.tasks import broadcast
-from spendsift.workspace import materialize
+from spendsift.workspace import Store, materialize, scratch_tables
 
 MAX_BROADCAST_FILTER_BYTES = 2**28
+KEYS_PER_LANE = 2**21
 
 _END_TOKEN = 0
 _LENGTH_BITS = 3
@@ -154,13 +155,29 @@ class BloomLanguageModel:
         batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_batch_count(docs)))
 
         def batches() -> DataFrame:
-            return docs.select("doc_id", whole_text("text").alias("text"), batch.alias("batch"))
+            return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"), batch.alias("batch"))
 
-        asked = batches().groupBy("batch").applyInArrow(ask, "batch long, shard long, keys array<long>")
-        at_shards = asked.groupBy("shard").cogroup(self.shards.select("shard", "words").groupBy("shard"))
-        answers = at_shards.applyInArrow(_probe_shard, "batch long, keys array<long>, levels array<byte>")
-        answered = batches().groupBy("batch").cogroup(answers.groupBy("batch"))
-        return answered.applyInArrow(score_texts, "doc_id long, score double")
+        with scratch_tables(docs.sparkSession, "ngram-probes") as store:
+            asked = store(batches().groupBy("batch").applyInArrow(ask, "batch long, shard long, keys array<long>"))
+            probes, copies = (side.groupBy("shard", "lane") for side in deal_into_lanes(asked, self.shards, store))
+            schema = "batch long, keys array<long>, levels array<byte>"
+            answers = probes.cogroup(copies).applyInArrow(_probe_shard, schema)
+            answered = batches().groupBy("batch").cogroup(answers.groupBy("batch"))
+            return materialize(answered.applyInArrow(score_texts, "doc_id long, score double"), "ngram-scores")
+
+
+def deal_into_lanes(asked: DataFrame, shards: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The probes (``batch``, ``shard``, ``keys``) with a ``lane``, and a copy of each shard for each of its lanes.
+
+    Every batch asks for the commonest n-grams, so the probes of their shards grow with the corpus. A shard gets
+    one lane for every ``KEYS_PER_LANE`` keys that it is asked for.
+    """
+    lanes = store(asked.groupBy("shard").agg(F.ceil(F.sum(F.size("keys")) / KEYS_PER_LANE).alias("lanes")))
+    own_lane, every_lane = F.pmod(F.xxhash64("batch"), "lanes"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    return (
+        asked.join(lanes, "shard").select("shard", own_lane.alias("lane"), "batch", "keys"),
+        shards.join(lanes, "shard").select("shard", every_lane.alias("lane"), "words"),
+    )
 
 
 def _batch_count(docs: DataFrame) -> int:

@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from spendsift.llm import language_model
 from spendsift.llm.bloom import LogFrequencyFilter, build_shard, typical_counts
-from spendsift.llm.language_model import BloomLanguageModel
+from spendsift.llm.language_model import BloomLanguageModel, deal_into_lanes
 from spendsift.llm.unigrams import UnigramModel
+from spendsift.workspace import local_frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
 
 TRAINING = [prose(seed) for seed in range(60)] + [prose(0)] * 3 + ODD_TEXTS
@@ -70,6 +72,26 @@ def test_filter_too_large_to_broadcast_gives_the_same_scores(spark, trigrams):
     assert in_order(trigrams.score(docs, max_broadcast_bytes=0)) == in_order(trigrams.score(docs))
 
 
+def test_scores_stay_the_same_when_shards_are_split_into_lanes(spark, trigrams, monkeypatch):
+    docs = documents(spark, [None, "", *(prose(seed, words=12) for seed in range(30))])
+    expected = in_order(trigrams.score(docs))
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 300)
+    monkeypatch.setattr(language_model, "KEYS_PER_LANE", 2)
+    assert in_order(trigrams.score(docs, max_broadcast_bytes=0)) == expected
+    assert trigrams.score(documents(spark, []), max_broadcast_bytes=0).count() == 0
+
+
+def test_a_shard_that_every_batch_asks_is_spread_and_no_other_is_copied(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KEYS_PER_LANE", 50)
+    probes = [(batch, shard, [7]) for batch in range(500) for shard in (0, 1 + batch % 20)]
+    asked = local_frame(spark, probes, "batch long, shard long, keys array<long>")
+    shards = local_frame(spark, [(shard, b"") for shard in range(30)], "shard long, words binary")
+    dealt, copies = deal_into_lanes(asked, shards, lambda rows: rows)
+    loads = Counter((row.shard, row.lane) for row in dealt.collect())
+    assert loads.total() == len(probes) and max(loads.values()) < 75
+    assert sorted((row.shard, row.lane) for row in copies.collect()) == sorted(loads) and len(loads) == 10 + 20
+
+
 def test_word_order_counts_on_held_out_text(spark):
     draw, phrases = random.Random(0), [prose(seed, words=6) for seed in range(40)]
     model = BloomLanguageModel.fit(documents(spark, [" ".join(draw.sample(phrases, 8)) for _ in range(50)]))
