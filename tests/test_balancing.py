@@ -10,6 +10,7 @@ from spendsift.neighbors import exact
 from spendsift.neighbors.approximate import search_in_windows
 from spendsift.plans import balancing
 from spendsift.plans.matrices import read_matrix
+from spendsift.workspace import local_frame
 from tests.brute_force import check_neighbors, check_synthetic_rows
 from tests.support import assert_same_rows, read_rows, rows_of
 
@@ -50,6 +51,16 @@ def test_the_exact_search_is_exact_across_many_blocks(spark, crowded_dir, monkey
     check_neighbors(rows_of(balancing.class_neighbors(spark, crowded_dir)), crowded_dir)
 
 
+def test_a_target_block_travels_once_to_each_tile_that_needs_it(spark):
+    every_pair = [(0, query, target, float(abs(query - target))) for query in range(12) for target in range(12)]
+    pairs = local_frame(spark, every_pair, "class_code int, query bigint, target bigint, gap double")
+    visits = exact.visits_by_tile(pairs, 4).collect()
+    assert len(visits) == len(every_pair) // 4
+    for visit in visits:
+        assert sorted(visit.queries) == list(range(4 * visit.tile, 4 * visit.tile + 4))
+        assert visit.is_own == (visit.target // 4 == visit.tile)
+
+
 def test_windows_find_most_neighbours_whatever_the_storage_order(spark, larger_dir):
     vectors = read_matrix(spark, larger_dir)
     found, again = (
