@@ -155,13 +155,20 @@ def _scan(texts: DataFrame, patterns: _Patterns) -> DataFrame:
 
 
 def _joined_spans(spans: Column) -> Column:
-    """Spans in order, with those that touch or overlap made one."""
+    """Spans in order, with those that touch or overlap made one.
 
-    def add(joined: Column, span: Column) -> Column:
-        last = F.try_element_at(joined, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(joined, 1, F.size(joined) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(F.array_append(joined, span))
+    Starts and ends are sorted apart. Wherever a start lies beyond the end before it, no span is open: that is a
+    gap, and a joined span reaches from one gap to the next.
+    """
+    opens = F.sort_array(F.transform(spans, lambda span: span.dropFields("end_word", "end")))
+    closes = F.sort_array(F.transform(spans, lambda span: span.dropFields("first_word", "start")))
+    edges = F.zip_with(
+        F.array_prepend(closes, None), opens, lambda left, right: F.struct(left.alias("left"), right.alias("right"))
+    )
+    gaps = F.filter(edges, lambda edge: F.coalesce(edge.left.end_word < edge.right.first_word, F.lit(True)))
+
+    def between(gap: Column, following: Column) -> Column:
+        bounds = F.struct(gap.right.first_word, following.left.end_word, gap.right.start, following.left.end)
+        return bounds.cast(_SPAN_TYPE)
 
-    return F.aggregate(F.array_sort(spans), F.array().cast(f"array<{_SPAN_TYPE}>"), add)
+    return F.zip_with(F.slice(gaps, 1, F.size(gaps) - 1), F.slice(gaps, 2, F.size(gaps) - 1), between)

@@ -70,3 +70,10 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b")])).count() == 0
     [row] = rows_of(find_contamination(documents(spark, ["a b"]), benchmark(spark, [])))
     assert (row["n_words"], row["n_hit"], row["contaminated"]) == (2, 0, False)
+
+
+def test_a_long_text_with_very_many_separate_hits_keeps_every_span(spark):
+    items, hits = local_frame(spark, [("short", "needle")], "item_id string, text string"), 50_000
+    [found] = find_contamination(documents(spark, ["needle hay " * hits]), items).collect()
+    assert (found.n_words, found.n_hit) == (2 * hits, hits)
+    assert found.spans == [(2 * no, 2 * no + 1, 11 * no, 11 * no + 6) for no in range(hits)]
