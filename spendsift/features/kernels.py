@@ -10,9 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from spendsift.functions.numbers import seeded_hash
 from spendsift.linalg.distances import DistanceIndex
-from spendsift.linalg.sharded import LabelledVectors
 from spendsift.linalg.sparse import SparseRows
 from spendsift.schemas import DEFAULT_SEED
 
@@ -55,12 +53,6 @@ def gaussian_kernel(squared_distances: np.ndarray, gamma: float) -> np.ndarray:
     return np.exp(exponents.clip(_MIN_EXPONENT, 0, out=exponents), out=exponents)
 
 
-def draw_landmarks(vectors: LabelledVectors, count: int) -> SparseRows:
-    """``count`` pseudo-random rows, against which the kernel of every row will be measured."""
-    drawn = vectors.rows.orderBy(seeded_hash(vectors.seed, "landmark", "row_id")).limit(count).select("entries")
-    return SparseRows.from_arrow(drawn.toArrow()["entries"]).on_columns(vectors.columns)
-
-
 def landmark_basis(landmarks: SparseRows, gamma: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The Nystroem map (Williams and Seeger, 2001), with the mean and the mean square of each feature.
 

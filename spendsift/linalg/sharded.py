@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -32,8 +33,9 @@ _SUMMED_BITS = 30
 
 @dataclass(frozen=True)
 class Block:
-    """Rows in pseudo-random order: a class code, a hold-out flag and a vector each."""
+    """Rows in pseudo-random order: a class code, a hold-out flag and a vector each. Blocks are numbered from 0."""
 
+    number: int
     labels: np.ndarray
     held_out: np.ndarray
     vectors: SparseRows | np.ndarray
@@ -99,7 +101,7 @@ class ShardedMatrix:
             .repartitionById(tasks, "block")
             .groupBy("block")
             .agg(F.sort_array(F.collect_list("member")).alias("members"))
-            .select("members.class_code", "members.held_out", "members.length", entries.slot, entries.weight)
+            .select("block", "members.class_code", "members.held_out", "members.length", entries.slot, entries.weight)
         )
         supply_library(spark)
         blocks = packed.rdd.map(partial(_as_block, np.array(classes), vectors.columns))
@@ -122,6 +124,15 @@ class ShardedMatrix:
         """The number of columns."""
         return len(self.columns)
 
+    def sample(self, count: int) -> SparseRows:
+        """``count`` pseudo-random rows, or all if there are fewer: the first ones of the first few blocks."""
+        sizes = self.blocks.map(lambda block: (block.number, len(block.labels))).takeOrdered(count)
+        rows_before = accumulate((size for _, size in sizes), initial=0)
+        wanted = {number: slice(0, count - before) for (number, _), before in zip(sizes, rows_before) if before < count}
+        chosen = self.blocks.filter(lambda block: block.number in wanted)
+        heads = chosen.map(lambda block: (block.number, block.vectors.within(wanted[block.number]))).collectAsMap()
+        return SparseRows.stacked([heads[number] for number in wanted])
+
     def with_vectors(self, convert: Callable[[SparseRows], np.ndarray]) -> ShardedMatrix:
         """The same blocks with converted vectors, in a cache of their own."""
         blocks = self.blocks.map(lambda block: replace(block, vectors=convert(block.vectors)))
@@ -144,10 +155,10 @@ class ShardedMatrix:
 
 
 def _as_block(classes: np.ndarray, columns: np.ndarray, packed: Row) -> Block:
-    codes, held_out, lengths, slots, weights = packed
+    number, codes, held_out, lengths, slots, weights = packed
     vectors = SparseRows.of_lengths(lengths, np.array(slots, np.int64), np.array(weights, float))
     nonzero = vectors.keeping(vectors.weights != 0).on_columns(columns)
-    return Block(np.searchsorted(classes, codes).astype(np.int32), np.array(held_out), nonzero)
+    return Block(number, np.searchsorted(classes, codes).astype(np.int32), np.array(held_out), nonzero)
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:

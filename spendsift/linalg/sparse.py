@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,6 +49,11 @@ class SparseRows:
         slots, weights = (np.asarray(pc.struct_field(flat, name)) for name in ("slot", "weight"))
         return cls.of_lengths(np.asarray(pc.list_value_length(entries)), slots, weights).keeping(weights != 0)
 
+    @classmethod
+    def stacked(cls, parts: Sequence[SparseRows]) -> SparseRows:
+        """The rows of one or more ``parts``, in order."""
+        return cls.of_lengths(*map(np.concatenate, zip(*((part.lengths, part.slots, part.weights) for part in parts))))
+
     def to_arrow(self) -> pa.ListArray:
         """The rows as an Arrow column of entries."""
         entries = pa.StructArray.from_arrays([self.slots.astype(np.int32), self.weights], ["slot", "weight"])

@@ -15,12 +15,11 @@ from functools import partial
 
 import numpy as np
 
-from spendsift.features.kernels import draw_landmarks, gaussian_kernel, landmark_basis
+from spendsift.features.kernels import gaussian_kernel, landmark_basis
 from spendsift.linalg.distances import DistanceIndex
 from spendsift.linalg.sharded import Block, LabelledVectors, ShardedMatrix
 from spendsift.linalg.sparse import SparseRows
 from spendsift.models.lbfgs import Lbfgs
-from spendsift.workspace import concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -117,9 +116,7 @@ def fit_svms(
     if len(counts) > 1:
         raise ValueError("Machines that are trained together must agree on the number of landmarks.")
     with ShardedMatrix.pack(vectors) as matrix:
-        totals, landmarks = concurrently(
-            matrix.spark, lambda: _ColumnTotals.of(matrix), lambda: draw_landmarks(vectors, *counts) if counts else None
-        )
+        totals, landmarks = _ColumnTotals.of(matrix), matrix.sample(*counts) if counts else None
         gammas = [totals.gamma_for(settings) for settings in candidates]
         maps = {gamma: landmark_basis(landmarks, gamma) for gamma in set(gammas) - {None}}
         solving = [_Machines.start(*each, totals, maps, precision) for each in zip(candidates, gammas)]

@@ -85,6 +85,17 @@ def test_sums_count_every_row_once_and_do_not_depend_on_the_tasks(spark, larger_
     assert results[0] == results[1] and results[0][0] == [len(read_rows(larger_dir, "feature_rows"))]
 
 
+def test_a_sample_spans_blocks_repeats_no_row_and_does_not_depend_on_the_tasks(spark, make_tables, monkeypatch):
+    data_dir = make_tables(feature_rows=[(no, no % 2, [(0, no + 1.0)]) for no in range(100)])
+    vectors, samples = LabelledVectors.of(matrices.read_matrix(spark, data_dir)), []
+    for blocks_per_task, count in ((64, 25), (1, 500)):
+        monkeypatch.setattr(sharded, "_MAX_BLOCKS_PER_TASK", blocks_per_task)
+        with ShardedMatrix.pack(vectors, block_rows=10) as matrix:
+            samples.append(matrix.sample(count).weights.tolist())
+    some, everything = samples
+    assert some == everything[:25] and sorted(everything) == list(range(1, 101)) != everything
+
+
 def test_too_wide_a_matrix_is_refused_before_any_fitting(spark):
     with pytest.raises(ValueError, match="feature columns at most"):
         LabelledVectors(spark.range(0), {}, np.arange(sharded.MAX_COLUMNS + 1))
