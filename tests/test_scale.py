@@ -9,6 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendsift import tasks
+from spendsift.functions.vectors import entry
+from spendsift.linalg import sharded
+from spendsift.linalg.sharded import LabelledVectors
+from spendsift.linalg.sparse import SparseRows, SplitRows
+from spendsift.models import svm
+from spendsift.models.lbfgs import Lbfgs
 from spendsift.operators.lookup import look_up
 from spendsift.operators.ranking import number_rows
 from spendsift.plans import cleaning, dataset, features, ledger, profiling, rules
@@ -26,6 +32,17 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
+def banded_vectors(spark, count):
+    """Points on a line, in hundreds. The middle half of them is class 1."""
+    place = F.col("id") % 100
+    rows = spark.range(count).select(
+        F.col("id").alias("row_id"),
+        place.between(25, 74).cast("int").alias("class_code"),
+        F.array(entry(F.lit(0), (place + 1) / 10)).alias("entries"),
+    )
+    return LabelledVectors.of(rows)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in materialize(spark.range(3), "ids").inputFiles())
 
@@ -95,3 +112,30 @@ def test_scans_read_only_the_rows_and_columns_needed(plan_of):
     plan = plan_of(rules.label_change_matrix)
     assert "EqualTo(source_name,personal_transactions)" in plan
     assert "struct<description:string,category:string,source_name:string>" in plan
+
+
+def test_gaussian_machines_on_many_blocks_get_as_far_in_fewer_passes_over_all_rows(spark, monkeypatch):
+    vectors, step, steps = banded_vectors(spark, 8 * sharded.BLOCK_ROWS), Lbfgs.step, []
+
+    def noting(solver, values, gradient):
+        steps.append((solver, values.sum()))
+        step(solver, values, gradient)
+
+    def objectives(least_blocks):
+        monkeypatch.setattr(svm, "_MIN_WARM_START_BLOCKS", least_blocks)
+        svm.fit_svms(vectors, [svm.SvmSettings(landmarks=32)])
+        return [value for solver, value in steps if solver is steps[-1][0]]
+
+    monkeypatch.setattr(Lbfgs, "step", noting)
+    warm, cold = objectives(1), objectives(2)
+    assert len(warm) < len(cold) and min(warm) == pytest.approx(min(cold), rel=svm.FOR_PREDICTION.tolerance)
+
+
+@pytest.mark.parametrize("filled", [[1, 0.5, 0.02, 0.01, 0], [0] * 5, [1] * 5])
+def test_split_rows_multiply_like_dense_ones(filled):
+    random = np.random.default_rng(0)
+    dense = random.normal(size=(500, 5)) * (random.random((500, 5)) < filled)
+    rows = SplitRows(SparseRows.of_lengths((dense != 0).sum(axis=1), dense.nonzero()[1], dense[dense != 0]), 5)
+    by_slot, by_row = random.normal(size=(5, 3)), random.normal(size=(500, 3))
+    np.testing.assert_allclose(rows @ by_slot, dense @ by_slot)
+    np.testing.assert_allclose(rows.weighted_sums(by_row), dense.T @ by_row)
