@@ -13,7 +13,7 @@ from spendsift.functions.vectors import entry
 from spendsift.linalg import sharded
 from spendsift.linalg.sharded import LabelledVectors
 from spendsift.linalg.sparse import SparseRows, SplitRows
-from spendsift.models import svm
+from spendsift.models import mlp, svm
 from spendsift.models.lbfgs import Lbfgs
 from spendsift.operators.lookup import look_up
 from spendsift.operators.ranking import number_rows
@@ -139,3 +139,18 @@ def test_split_rows_multiply_like_dense_ones(filled):
     by_slot, by_row = random.normal(size=(5, 3)), random.normal(size=(500, 3))
     np.testing.assert_allclose(rows @ by_slot, dense @ by_slot)
     np.testing.assert_allclose(rows.weighted_sums(by_row), dense.T @ by_row)
+
+
+def test_more_rows_lengthen_the_runs_of_a_network_and_no_dense_rows_are_kept(spark, monkeypatch):
+    run_epoch, layouts = mlp._run_epoch, set()
+
+    def noting(inputs, runs):
+        sizes = inputs.blocks.map(lambda block: len(block.labels)).collect()
+        layouts.add((len(sizes), sum(sizes), inputs.blocks.is_cached))
+        run_epoch(inputs, runs)
+
+    monkeypatch.setattr(mlp, "_run_epoch", noting)
+    monkeypatch.setattr(mlp, "MAX_EPOCHS", 1)
+    mlp.fit_mlps(banded_vectors(spark, 2_400), [mlp.MlpSettings(layers=(4,), rows_per_average=20)])
+    assert layouts == {(24, 2_400, False)}
+    assert [mlp.rows_per_copy(rows, mlp.MlpSettings()) for rows in (64_000, 10**9)] == [4_096, 65_536]
