@@ -1,6 +1,7 @@
 """What keeps the jobs safe on large data: size checks, shared folders and the shape of the plans."""
 
 import re
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from spendsift import tasks
 from spendsift.functions.vectors import entry
 from spendsift.linalg import sharded
-from spendsift.linalg.sharded import LabelledVectors
+from spendsift.linalg.sharded import LabelledVectors, ShardedMatrix
 from spendsift.linalg.sparse import SparseRows, SplitRows
 from spendsift.models import mlp, svm
 from spendsift.models.lbfgs import Lbfgs
@@ -114,6 +115,21 @@ def test_scans_read_only_the_rows_and_columns_needed(plan_of):
     assert "struct<description:string,category:string,source_name:string>" in plan
 
 
+def row_count_in_every_cell(block):
+    return [np.full((1_000, 500), len(block.labels))]
+
+
+def test_the_sums_of_a_pass_are_collected_once_however_many_tasks_ran(spark, monkeypatch):
+    monkeypatch.setattr(sharded, "_MAX_BLOCKS_PER_TASK", 1)
+    with ShardedMatrix.pack(banded_vectors(spark, 600), block_rows=50) as matrix:
+        tracemalloc.start()
+        [sums] = matrix.total(row_count_in_every_cell)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert matrix.blocks.getNumPartitions() == 12
+    assert sums.shape == (1_000, 500) and (sums == 600).all() and peak < 6 * sums.nbytes
+
+
 def test_gaussian_machines_on_many_blocks_get_as_far_in_fewer_passes_over_all_rows(spark, monkeypatch):
     vectors, step, steps = banded_vectors(spark, 8 * sharded.BLOCK_ROWS), Lbfgs.step, []
 
