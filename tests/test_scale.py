@@ -6,7 +6,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from spendsift import tasks
@@ -170,3 +172,14 @@ def test_more_rows_lengthen_the_runs_of_a_network_and_no_dense_rows_are_kept(spa
     mlp.fit_mlps(banded_vectors(spark, 2_400), [mlp.MlpSettings(layers=(4,), rows_per_average=20)])
     assert layouts == {(24, 2_400, False)}
     assert [mlp.rows_per_copy(rows, mlp.MlpSettings()) for rows in (64_000, 10**9)] == [4_096, 65_536]
+
+
+def test_blocks_are_packed_whole_from_batches_that_end_anywhere():
+    entries = [[{"slot": 7, "weight": float(no)}] for no in range(5)]
+    rows = pa.table({"block": [0, 0, 0, 4, 4], "class_code": [3, 9, 3, 9, 9], "entries": entries})
+    batches = rows.append_column("held_out", pa.array([False, True, False, False, True])).to_batches(2)
+    packed = sharded._pack_rows(np.array([3, 9]), np.array([2, 7]), iter(batches))
+    first, second = (sharded._as_block(Row(**batch.to_pylist()[0])) for batch in packed)
+    assert (first.number, first.labels.tolist(), first.held_out.tolist()) == (0, [0, 1, 0], [False, True, False])
+    assert first.vectors.lengths.tolist() == [0, 1, 1]
+    assert second.number == 4 and second.vectors.to_dense(2).tolist() == [[0, 3], [0, 4]]
