@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from spendsift.functions.vectors import entry
 from spendsift.linalg import sharded
 from spendsift.linalg.sharded import LabelledVectors, ShardedMatrix
 from spendsift.linalg.sparse import SparseRows, SplitRows
-from spendsift.models import mlp, svm
+from spendsift.models import forest, mlp, svm
 from spendsift.models.lbfgs import Lbfgs
 from spendsift.operators.lookup import look_up
 from spendsift.operators.ranking import number_rows
@@ -183,3 +184,13 @@ def test_blocks_are_packed_whole_from_batches_that_end_anywhere():
     assert (first.number, first.labels.tolist(), first.held_out.tolist()) == (0, [0, 1, 0], [False, True, False])
     assert first.vectors.lengths.tolist() == [0, 1, 1]
     assert second.number == 4 and second.vectors.to_dense(2).tolist() == [[0, 3], [0, 4]]
+
+
+def test_a_forest_makes_no_features_for_rows_that_no_tree_draws(spark):
+    vectors = banded_vectors(spark, 400)
+    drawn = sorted(forest._samples(vectors, 3, 20).collect())
+    guarded = F.when(F.col("row_id").isin([row.row_id for row in drawn]), F.col("entries"))
+    rows = vectors.rows.withColumn("entries", guarded.otherwise(F.raise_error(F.lit("not drawn"))))
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": "false"}):
+        assert sorted(forest._samples(replace(vectors, rows=rows), 3, 20).collect()) == drawn
+    assert 30 < len(drawn) < 90
