@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.cells import is_bad_amount, is_bad_user_id, parse_decimal
 from spendsift.lookups import starter_lookups
+from spendsift.operators.filtering import where_computed
 from spendsift.schemas import BANK, FINANCE, SOURCES
 from spendsift.sources.exports import cut_segments, export_records, read_export
 from spendsift.sources.filesystem import exists
@@ -109,7 +112,8 @@ def offending_cells(records: DataFrame) -> DataFrame:
             )
         )
     )
-    cells = records.where(F.size(found) > 0).select("*", F.inline_outer(found))
+    has_fault = reduce(or_, (applies for applies, _ in faults.values()))
+    cells = where_computed(records, has_fault).select("*", F.inline_outer(found))
     return cells.select("source_name", "export_id", "record_no", "reason", "line_no", "cell")
 
 

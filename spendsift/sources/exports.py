@@ -75,13 +75,20 @@ def export_records(segments: DataFrame) -> DataFrame:
 
     Files that lack a column of their layout give no records.
     """
-    readable = segments.where(F.size("missing_columns") == 0)
-    records = readable.select("*", F.posexplode("lines").alias("place", "line"))
-    from_here = F.array_join(F.slice("lines", F.col("place") + 1, F.col("records")), "")
+    # Most lines hold one line feed. Only the places of the others go along with a record, not its whole segment.
+    further = F.transform("lines", lambda line, place: F.array_repeat(place, count_character(line, "\n") - 1))
+    readable = segments.where(F.size("missing_columns") == 0).withColumns(
+        {
+            "further_feeds": F.flatten(further),
+            "first_line_no": F.col("running_line_feeds") - count_character(F.array_join("lines", ""), "\n") + 1,
+        }
+    )
+    records = readable.select("*", F.posexplode("lines").alias("place", "line")).drop("lines")
+    skipped = F.size(F.filter("further_feeds", lambda place: place < F.col("place")))
     located = records.withColumns(
         {
             "record_no": F.col("running_records") - F.col("records") + F.col("place"),
-            "line_no": F.col("running_line_feeds") - count_character(from_here, "\n") + 1,
+            "line_no": F.col("first_line_no") + F.col("place") + skipped,
         }
     )
     cells = with_cells(located.where(F.col("record_no") > 0), without_line_ends(F.col("line")))

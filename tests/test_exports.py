@@ -8,8 +8,8 @@ import random
 import pytest
 
 from spendsift.plans.dataset import CSV_HEADER, build_dataset, publish_csv_dataset
-from spendsift.plans.uploads import import_exports, strict_load_errors
-from spendsift.schemas import BANK, FINANCE
+from spendsift.plans.uploads import import_exports, offending_cells, strict_load_errors
+from spendsift.schemas import BANK, FINANCE, TABLE_SCHEMAS
 from spendsift.sources import exports
 from spendsift.sources.exports import read_export
 from tests import brute_force
@@ -93,3 +93,11 @@ def test_two_exports_are_enough_to_build_a_dataset(spark, tmp_path, out_dir):
     build_dataset(spark, data_dir, out_dir, csv=True)
     labels = [(line["description"], line["category"]) for line in read_report(out_dir, "merged_csv")]
     assert labels == [("starbucks", "Food & Dining"), ("flat march", "Housing")]
+
+
+def test_a_record_is_split_into_cells_once_however_many_tests_they_take(spark, capsys):
+    blocks = spark.createDataFrame([(0, 1, BANK, AWKWARD_BANK_FILE)], TABLE_SCHEMAS["export_blocks"])
+    errors = offending_cells(exports.export_records(exports.cut_segments(blocks)))
+    errors.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert sorted(row.line_no for row in errors.collect()) == [4, 4, 9, 14, 14]
