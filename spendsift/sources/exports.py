@@ -7,20 +7,25 @@ segments of whole records, which are parsed independently. Running totals give t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsift.functions.csv_text import count_character, end_of_first_line, split_lines, without_line_ends
-from spendsift.functions.numbers import quotient
-from spendsift.operators.ranking import number_records, with_running_totals
+from spendsift.operators.ranking import number_across_chunks, with_running_totals
 from spendsift.schemas import BANK, SOURCES
 from spendsift.sources.filesystem import require
 from spendsift.sources.uploads import HEADERS, typed_fields, with_cells, with_positions
+from spendsift.tasks import map_batches
 from spendsift.workspace import materialize, settle
 
 MAX_SEGMENT_CHARACTERS = 2**26
 
-_LINES_PER_BLOCK = 64
+_BLOCK_BYTES = 2**14
 
 
 def read_export(spark: SparkSession, path: str, source: str, strict: bool = False) -> DataFrame:
@@ -63,11 +68,12 @@ def cut_segments(blocks: DataFrame) -> DataFrame:
     )
     stored = materialize(segments, "segments")
     totals = with_running_totals(stored.drop("lines"), file, "segment", "records", "line_feeds")
-    totals = materialize(totals.select(*file, "segment", "running_records", "running_line_feeds"), "segment-totals")
-    numbered = stored.join(totals, [*file, "segment"])
-    firsts = numbered.where((F.col("records") > 0) & (F.col("records") == F.col("running_records")))
-    headers = with_positions(firsts.select(*file, F.concat(F.lit("\n"), F.col("lines")[0]).alias("csv_text")))
-    return numbered.join(settle(headers.drop("csv_text")), file)
+    has_header = ((F.col("records") > 0) & (F.col("records") == F.col("running_records"))).alias("has_header")
+    totals = totals.select(*file, "segment", "running_records", "running_line_feeds", has_header)
+    totals = materialize(totals, "segment-totals")
+    first_lines = stored.select(*file, "segment", F.concat(F.lit("\n"), F.get("lines", 0)).alias("csv_text"))
+    headers = with_positions(first_lines.join(totals.where("has_header"), [*file, "segment"]).select(*file, "csv_text"))
+    return stored.join(totals.drop("has_header"), [*file, "segment"]).join(settle(headers.drop("csv_text")), file)
 
 
 def export_records(segments: DataFrame) -> DataFrame:
@@ -124,14 +130,31 @@ def _on_both_sides(head: Column, rest: Column) -> Column:
 
 
 def _read_blocks(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """Files as blocks of a few lines. Spark splits them at any line feed, whether or not it is inside quotes."""
-    lines = spark.read.text(path, lineSep="\n").withColumn("path", F.col("_metadata.file_path"))
-    numbered = number_records(lines, F.col("path"), "position")
-    text = F.concat(F.array_join(F.sort_array(F.collect_list(F.struct("position", "value"))).value, "\n"), F.lit("\n"))
-    blocks = numbered.groupBy("path", quotient(F.col("position"), _LINES_PER_BLOCK))
-    files = settle(numbered.groupBy("path").agg(F.min("position").alias("export_id")))
-    return (
-        blocks.agg(F.min("position").alias("block_id"), text.alias("csv_text"))
-        .join(files, "path")
-        .select("block_id", "export_id", F.lit(source).alias("source_name"), "csv_text")
-    )
+    """Files as stored blocks of whole lines. Spark splits them at any line feed, whether or not it is inside quotes.
+
+    A split is read front to back by one task, which joins its lines without a shuffle. The blocks are stored
+    at once, since another scan might split the files differently.
+    """
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_block_start", "value")
+    joined = map_batches(lines, _join_lines, "file_path string, file_block_start bigint, index bigint, csv_text string")
+    stored = materialize(joined, "blocks").withColumn("chunk", F.struct("file_path", "file_block_start"))
+    blocks = number_across_chunks(stored).withColumnRenamed("number", "block_id")
+    files = settle(blocks.groupBy("file_path").agg(F.min("block_id").alias("export_id")))
+    source_name = F.lit(source).alias("source_name")
+    return blocks.join(files, "file_path").select("block_id", "export_id", source_name, "csv_text")
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Successive lines of each split as blocks of about ``_BLOCK_BYTES``, with an ``index`` that counts up."""
+    blocks_before = 0
+    for batch in filter(len, batches):
+        splits, lines = batch.drop_columns("value"), pc.binary_join_element_wise(batch["value"], "\n", "")
+        lengths = np.asarray(pc.binary_length(lines), np.int64)
+        is_first = np.diff((lengths.cumsum() - lengths) // _BLOCK_BYTES, prepend=-1) > 0
+        for column in splits.columns:
+            is_first[1:] |= np.asarray(pc.not_equal(column[1:], column[:-1]))
+        firsts = np.flatnonzero(is_first)
+        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(lines)).astype(np.int32), lines), "")
+        index = pa.array(blocks_before + np.arange(len(firsts)))
+        yield splits.take(firsts).append_column("index", index).append_column("csv_text", texts)
+        blocks_before += len(firsts)

@@ -101,3 +101,18 @@ def test_a_record_is_split_into_cells_once_however_many_tests_they_take(spark, c
     errors.explain()
     assert capsys.readouterr().out.count("split(") == 1
     assert sorted(row.line_no for row in errors.collect()) == [4, 4, 9, 14, 14]
+
+
+def test_the_lines_of_split_files_become_blocks_without_being_grouped(spark, tmp_path, capsys):
+    texts = ["".join(f'{name},"é\r\n{no}"\n\n' for no in range(rows)) for name, rows in (("a", 6_000), ("b", 3))]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    small_splits = {"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, small_splits):
+        blocks = exports._read_blocks(spark, str(tmp_path), BANK)
+    blocks.explain()
+    assert "collect_list" not in capsys.readouterr().out
+    files = {}
+    for block in sorted(blocks.collect()):
+        files[block.export_id] = files.get(block.export_id, "") + block.csv_text
+    assert list(files.values()) == texts
