@@ -1,8 +1,11 @@
 """What keeps the jobs safe on large data: size checks, shared folders and the shape of the plans."""
 
 import re
+import time
 import tracemalloc
 from dataclasses import replace
+from functools import partial
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +16,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from spendsift import tasks
+from spendsift.features.svd import fit_projection
 from spendsift.functions.vectors import entry
 from spendsift.linalg import sharded
 from spendsift.linalg.sharded import LabelledVectors, ShardedMatrix
@@ -23,7 +27,7 @@ from spendsift.operators.lookup import look_up
 from spendsift.operators.ranking import number_rows
 from spendsift.plans import cleaning, dataset, features, ledger, profiling, rules
 from spendsift.session import CHECKPOINT_SETTING, shared_root
-from spendsift.workspace import collect_bounded, materialize, settle
+from spendsift.workspace import collect_bounded, concurrently, materialize, settle
 from tests.support import session_settings
 
 
@@ -194,3 +198,17 @@ def test_a_forest_makes_no_features_for_rows_that_no_tree_draws(spark):
     with session_settings(spark, {"spark.sql.codegen.wholeStage": "false"}):
         assert sorted(forest._samples(replace(vectors, rows=rows), 3, 20).collect()) == drawn
     assert 30 < len(drawn) < 90
+
+
+def test_projections_started_side_by_side_hold_their_directions_one_at_a_time(spark):
+    passes = []
+
+    def total(fold, measure):
+        passes.append(fold)
+        time.sleep(0.05)
+        return measure(SimpleNamespace(vectors=SparseRows.of_lengths([1, 1], np.arange(2), np.array([2.0, 1.0]))))
+
+    folds = [SimpleNamespace(rows=2, width=2, columns=[0, 1], seed=0, total=partial(total, no)) for no in range(3)]
+    projections = concurrently(spark, *(partial(fit_projection, matrix, 2) for matrix in folds))
+    assert sorted(fold for fold, _ in groupby(passes)) == [0, 1, 2]
+    np.testing.assert_allclose([each.singular_values for each in projections], [[2, 1]] * 3, rtol=1e-6)
