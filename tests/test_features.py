@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendsift.features.indicators import learn_levels, with_indicators
 from spendsift.features.preprocessor import Preprocessor
@@ -71,3 +72,16 @@ def test_term_lengths_and_the_least_row_count_reach_the_features(spark, make_tab
 def test_a_missing_split_is_named(spark, make_tables):
     with pytest.raises(FileNotFoundError, match="test_set .build_dataset writes it"):
         features.prepare_features(spark, make_tables(train_set=[]))
+
+
+def test_vectors_are_put_together_by_batch_and_no_phrase_spans_two_rows(spark, make_tables, capsys):
+    data_dir = make_tables(train_set=described("ab cd", "ab cd"), test_set=described("ab", "cd", None, "AB, cd"))
+    train, test = read_splits(spark, data_dir)
+    accounts = F.when(F.col("txn_id") > 0, F.col("account"))
+    vectors = Preprocessor.fit(train).transform(test.withColumn("account", accounts))
+    vectors.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
+    slots = {row.txn_id: [entry.slot for entry in row.entries] for row in vectors.collect()}
+    others = list(range(3, 11))
+    assert slots == {0: [0, 3, *others[2:]], 1: [2, *others], 2: others, 3: [0, 1, 2, *others]}
