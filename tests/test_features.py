@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendsift.features.indicators import learn_levels, with_indicators
 from spendsift.features.preprocessor import Preprocessor
+from spendsift.features.text import VocabularySettings, count_terms
 from spendsift.plans import features
 from spendsift.plans.splitting import read_splits
 from spendsift.sources.tables import read_table
@@ -85,3 +86,12 @@ def test_vectors_are_put_together_by_batch_and_no_phrase_spans_two_rows(spark, m
     slots = {row.txn_id: [entry.slot for entry in row.entries] for row in vectors.collect()}
     others = list(range(3, 11))
     assert slots == {0: [0, 3, *others[2:]], 1: [2, *others], 2: others, 3: [0, 1, 2, *others]}
+
+
+def test_only_a_row_that_repeats_a_term_lists_its_terms_twice(spark, make_tables, monkeypatch):
+    train = read_table(spark, make_tables(train_set=described("ab cd", "ab ef ab", None)), "train_set")
+    words = VocabularySettings(max_words=1)
+    assert sorted(map(tuple, count_terms(train, words).collect())) == [("ab", 2, 3), ("cd", 1, 1), ("ef", 1, 1)]
+    monkeypatch.setattr(F, "count_if", lambda _: F.count("*"))
+    listings = {row.term: row.occurrences for row in count_terms(train, words).collect()}
+    assert listings == {"ab": 4, "cd": 1, "ef": 2}
