@@ -12,7 +12,7 @@ from spendsift.plans import balancing
 from spendsift.plans.matrices import read_matrix
 from spendsift.workspace import local_frame
 from tests.brute_force import check_neighbors, check_synthetic_rows
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, session_settings
 
 
 def links(neighbor_lists):
@@ -61,6 +61,21 @@ def test_a_target_block_travels_once_to_each_tile_that_needs_it(spark):
         assert visit.is_own == (visit.target // 4 == visit.tile)
 
 
+def test_more_rows_and_partitions_do_not_multiply_the_copies_of_a_target(spark, make_tables, monkeypatch):
+    cores, by_tile, tiles = spark.sparkContext.defaultParallelism, exact.visits_by_tile, []
+
+    def noting(pairs, tile_blocks):
+        tiles.append(by_tile(pairs, tile_blocks).select("tile").distinct().count())
+        return by_tile(pairs, tile_blocks)
+
+    monkeypatch.setattr(exact, "visits_by_tile", noting)
+    monkeypatch.setattr(exact, "BLOCK_ROWS", 8)
+    data_dir = make_tables(feature_rows=scattered(100 * cores))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
+        check_neighbors(rows_of(balancing.class_neighbors(spark, data_dir)), data_dir)
+    assert cores <= tiles[0] <= 4 * cores
+
+
 def test_windows_find_most_neighbours_whatever_the_storage_order(spark, larger_dir):
     vectors = read_matrix(spark, larger_dir)
     found, again = (
