@@ -1,7 +1,9 @@
 """The work that a training pass of Gaussian machines shares."""
 
 import numpy as np
+import pytest
 
+from spendsift.features import kernels
 from spendsift.linalg.sharded import Block
 from spendsift.linalg.sparse import SparseRows
 from spendsift.models import svm
@@ -23,3 +25,30 @@ def test_landmarks_are_indexed_once_for_all_blocks_of_a_pass(monkeypatch):
     first, second = (svm._block_losses(model, [COSTS], 0.4, block) for _ in range(2))
     np.testing.assert_equal(first, second)
     assert len(built) == 1
+
+
+def test_candidates_of_one_gamma_share_their_products_and_get_what_they_would_alone():
+    random, classes = np.random.default_rng(0), 12
+    rows = SparseRows.of_lengths(np.full(600, 2), np.tile([0, 1], 600), random.normal(size=1_200))
+    block = Block(0, random.integers(classes, size=600), np.zeros(600, bool), rows)
+    gammas, landmarks = [0.1, 0.5, 0.1, 0.1], rows.within(slice(0, 512))
+    weights = list(random.normal(scale=0.05, size=(4, 513, classes)).astype(np.float32))
+    costs = [svm.row_costs(svm.SvmSettings(c=c), np.bincount(block.labels)) for c in (1, 1, 10, 100)]
+    grid = svm.SvmModel(gammas, weights, landmarks)
+    # The last few rows make products that are too small to share.
+    assert [scores.shape[1] // classes for *_, scores in grid.scores(rows)] == [3, 1, 1, 1, 1, 1]
+
+    together = svm._block_losses(grid, costs, 0.4, block)
+    for no, gamma in enumerate(gammas):
+        alone = svm.SvmModel([gamma], [weights[no]], landmarks)
+        np.testing.assert_array_equal(grid.predict(rows)[:, [no]], alone.predict(rows))
+        for shared, own in zip(together[no :: len(gammas)], svm._block_losses(alone, [costs[no]], 0.4, block)):
+            np.testing.assert_allclose(shared, own, atol=1e-6 * abs(own).max())
+
+
+@pytest.mark.parametrize("outlier", [1.0, -1e-3, 1e4])
+def test_kernels_of_several_gammas_equal_each_by_itself(outlier):
+    squared, gammas = np.random.default_rng(0).random((300, 500), np.float32) * 30, [0.01, 0.1, 2.0]
+    squared[-1, 7] = outlier
+    for gamma, kernel in zip(gammas, kernels.gaussian_kernels(squared, gammas), strict=True):
+        np.testing.assert_array_equal(kernel, kernels.gaussian_kernel(squared, gamma))
