@@ -10,7 +10,7 @@ from spendsift.models.families import LINEAR_SVM
 from spendsift.operators.cleaning import defects, is_valid, parse_bank_cells
 from spendsift.sources.filesystem import is_complete
 from spendsift.sources.tables import read_table, write_table
-from spendsift.workspace import fresh_folder
+from spendsift.workspace import fresh_folder, short_scans
 
 
 def saved_classifier(spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None) -> Classifier:
@@ -34,14 +34,12 @@ def score_bank_feed(
     out_dir = out_dir or fresh_folder(spark, "scoring")
     cleaned = parse_bank_cells(read_table(spark, data_dir, "bank_feed").drop("category"))
     usable = is_valid(labelled=False)
-    scored = (
-        saved_classifier(spark, data_dir, out_dir, model_dir)
-        .predict(cleaned)
-        .select(
+    with short_scans(spark):
+        classifier = saved_classifier(spark, data_dir, out_dir, model_dir)
+        scored = classifier.predict(cleaned).select(
             "row_no",
             F.when(usable, F.col("predicted")).alias("predicted"),
             *(flag.alias(name) for name, flag in defects(labelled=False).items()),
             F.when(usable, "scored").otherwise("set_aside").alias("outcome"),
         )
-    )
-    return write_table(scored, out_dir, "scored_rows", ["outcome"]).select("row_no", "predicted")
+        return write_table(scored, out_dir, "scored_rows", ["outcome"]).select("row_no", "predicted")

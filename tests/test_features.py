@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendsift.features.indicators import learn_levels, with_indicators
 from spendsift.features.preprocessor import Preprocessor
 from spendsift.features.text import VocabularySettings, count_terms
+from spendsift.functions.text import batch_tokens, lowered, tokens
 from spendsift.plans import features
 from spendsift.plans.splitting import read_splits
 from spendsift.sources.tables import read_table
@@ -95,3 +96,22 @@ def test_only_a_row_that_repeats_a_term_lists_its_terms_twice(spark, make_tables
     monkeypatch.setattr(F, "count_if", lambda _: F.count("*"))
     listings = {row.term: row.occurrences for row in count_terms(train, words).collect()}
     assert listings == {"ab": 4, "cd": 1, "ef": 2}
+
+
+def test_a_batch_of_texts_has_the_tokens_that_spark_finds(spark):
+    # Made up for the test: odd letters, some of which turn into plain ones in lower case.
+    odd = ["\u212aM \u0130STANBUL", "caf\u00e9s \U0001f600ab\x00cd\n42", "\uff11\uff12 x\u0301yz"]
+    texts = ["skipped", "AB", "cd", None, "", "a", " a&b c-d EF_9z ", "q" * 70_000, *odd, "zz"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    given, expected = (column.combine_chunks() for column in rows.select(lowered("text"), tokens("text")).toArrow())
+    for part in (slice(1, None), slice(3, 6), slice(0, 0)):
+        assert batch_tokens(given[part]).to_pylist() == expected[part].to_pylist()
+
+
+def test_descriptions_reach_the_tasks_whole_and_not_as_lists_of_words(spark, make_tables, capsys):
+    train = read_table(spark, make_tables(train_set=described("ab cd", "ab cd")), "train_set")
+    preprocessor = Preprocessor.fit(train)
+    preprocessor.transform(train).explain()
+    preprocessor.text.transform(train, "entries").explain()
+    plans = capsys.readouterr().out
+    assert plans.count("ArrowEvalPython") == 2 and "regexp_extract_all" not in plans
