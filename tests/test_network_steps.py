@@ -1,10 +1,37 @@
-"""A network's training step leaves no subnormal weights."""
+"""A network's training step gives the textbook numbers, in place and without subnormal weights."""
+
+import math
+import tracemalloc
 
 import numpy as np
 
 from spendsift.models.network import Adam, loss_and_gradients, new_network
 
 
+def test_adam_follows_the_textbook_to_the_last_bit():
+    random, network = np.random.default_rng(0), new_network([400, 256], seed=0)
+    adam, [weights] = Adam(network, 1e-3), network
+    mean = square = np.zeros_like(weights)
+    for step in range(1, 5):
+        gradient = random.normal(size=weights.shape).astype(np.float32)
+        mean = mean + (1 - 0.9) * (gradient - mean)
+        square = square + (1 - 0.999) * (gradient * gradient - square)
+        rate = 1e-3 * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        weights = weights - rate * mean / (np.sqrt(square) + 1e-8)
+        adam.step([gradient])
+    np.testing.assert_array_equal(adam.network[0], weights)
+
+
+def test_a_step_makes_no_copy_of_a_layer_besides_its_gradient():
+    random, adam = np.random.default_rng(0), Adam(new_network([1_000, 500, 3], seed=0), 1e-3)
+    inputs, labels = random.normal(size=(16, 1_000)).astype(np.float32), random.integers(3, size=16)
+    tracemalloc.start()
+    adam.step(loss_and_gradients(adam.network, inputs, labels, 1e-4)[1])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * adam.network[0].nbytes
+
+
 def test_the_weights_of_a_silent_unit_become_zero_and_never_subnormal():
     random, network = np.random.default_rng(0), new_network([4, 3, 2], seed=0)
     inputs, labels = random.normal(size=(16, 4)).astype(np.float32), random.integers(2, size=16)
